@@ -9,7 +9,7 @@ from skyledger.config import DEFAULT_WINDOW, DateWindow
 from skyledger.functions.dates import timestamp_literal, utc_now
 from skyledger.models import WeatherModels
 from skyledger.operators import merging
-from skyledger.operators.relational import without_matches
+from skyledger.operators.joins import shuffled, without_matches
 from skyledger.schemas import MART_KEY, STATION_DAY
 from skyledger.session import materialize
 from skyledger.sources.observation_lines import (
@@ -57,7 +57,7 @@ def refresh_mart(warehouse: Warehouse, models: WeatherModels, touched: DataFrame
 
     raw = merging.observations_of_days(warehouse.table("raw_observations").read(months), touched)
     new_rows = models.with_tables(raw_observations=raw).mart_daily_weather
-    old_rows = mart.read(months).join(touched, STATION_DAY, "left_semi")
+    old_rows = mart.read(months).join(shuffled(touched), STATION_DAY, "left_semi")
     changes = materialize(merging.mart_changes(old_rows, new_rows), "mart-changes")
 
     changed_months = mart.months_of(changes)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import season_angle
 from skyledger.functions.measures import plausible_temperature
 from skyledger.learning.linear import clipped, fit_weights, least_squares, weighted_sum
+from skyledger.operators.joins import join_per_station
 from skyledger.operators.series import by_date, on_day
 from skyledger.schemas import STATION_DAY
 
@@ -47,7 +48,7 @@ def forecast_examples(history: DataFrame, sites: DataFrame) -> DataFrame:
         .withColumn("low", F.when(plausible_temperature("tmin_c"), F.col("tmin_c")))
         .withColumns(known)
         .dropna(subset="previous_c")
-        .join(sites, "station_id", "left")
+        .transform(join_per_station, sites, "left")
         .withColumns({"actual_c": F.col("tmax_c"), **features})
         .select(*_SHOWN, *features)
     )

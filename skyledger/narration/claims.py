@@ -10,22 +10,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import MEASURES, WRITTEN_UNITS, tenths
+from skyledger.functions.rules import first_that_applies
 
 _MINUS_SIGN = "−"
+_UNITS = list(dict.fromkeys(WRITTEN_UNITS.values()))
 # The look-behind and the possessive runs keep the search linear on long strings of digits.
-_CLAIM = rf"([-{_MINUS_SIGN}]?(?<![0-9])[0-9]++(?:\.[0-9]++)?) ?(°C|mm|m/s)"
+_CLAIM = rf"[-{_MINUS_SIGN}]?+\d(?<!\d\d)\d*+(?:\.\d++)? ?(?:{'|'.join(_UNITS)})"
 
 
 def claims_in(text: Column) -> Column:
     """An array of the claims anywhere in a text, each with its value in `tenths` and its `unit`."""
 
-    def claim(number: Column, unit: Column) -> Column:
+    def claim(written: Column) -> Column:
+        number = F.btrim(written, F.lit(" " + "".join(_UNITS)))
         # Shifting the exponent scales the written decimal exactly, unlike a multiplication.
-        shifted = F.concat(F.translate(number, _MINUS_SIGN, "-"), F.lit("e1"))
+        shifted = F.concat(F.replace(number, F.lit(_MINUS_SIGN), F.lit("-")), F.lit("e1"))
+        unit = first_that_applies({unit: written.endswith(unit) for unit in _UNITS})
         return F.struct(shifted.cast("double").alias("tenths"), unit.alias("unit"))
 
-    numbers, units = (F.regexp_extract_all(text, F.lit(_CLAIM), group) for group in (1, 2))
-    return F.zip_with(numbers, units, claim)
+    return F.transform(F.regexp_extract_all(text, F.lit(_CLAIM), 0), claim)
 
 
 def is_supported(claim: Column, measures: Iterable[str] = MEASURES) -> Column:

@@ -96,7 +96,9 @@ def _judged(narratives: DataFrame, days: DataFrame) -> DataFrame:
     text = F.replace("narrative", "city", F.lit("<city>"))
     pieces = F.filter(F.split(text, _STATEMENT_BREAK), lambda piece: piece.rlike(r"[\p{L}\p{N}]"))
     statements = F.transform(F.transform(pieces, _understand), _judge)
-    return computed_once(beside_measures(narratives, days), statements=statements)
+    # Judging a row costs far more than moving it, so the rows are dealt out evenly first.
+    rows = beside_measures(narratives, days).hint("rebalance")
+    return computed_once(rows, statements=statements)
 
 
 def _understand(text: Column) -> Column:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import MEASURES
 from skyledger.models import WeatherModels
 from skyledger.narration.template import template_text
+from skyledger.operators.joins import join_lookup, shuffled
 from skyledger.operators.mart import daily_measures, station_days
+from skyledger.operators.staging import valid_readings
 from skyledger.schemas import STATION_DAY
 from skyledger.session import materialize
 
@@ -23,17 +25,22 @@ def rate_narratives(narratives: DataFrame, days: DataFrame) -> DataFrame:
     """
     age = F.timestamp_diff("MICROSECOND", "generated_at", F.expr("timestamp_ntz '1970-01-01'"))
     merit = F.struct(age.alias("age"), "model_name", "narrative", "city")
-    rows = narratives.groupBy(_NARRATIVE_COLUMNS).agg(F.count("*").alias("copies"))
+    real_days = shuffled(days.select(*STATION_DAY, F.struct("city").alias("day")))
     keys = (
         narratives.groupBy(STATION_DAY)
         .agg(F.min(merit).alias("best"), F.min("city").alias("stored_city"))
-        .join(days.select(*STATION_DAY, F.struct("city").alias("day")), STATION_DAY, "left")
+        .join(real_days, STATION_DAY, "left")
     )
-    return rows.join(keys, STATION_DAY).select(
-        *rows.columns,
-        F.col("day").isNull().alias("orphaned"),
-        (F.col("day").isNotNull() & (merit == F.col("best"))).alias("keeps"),
-        F.coalesce("day.city", "stored_city").alias("right_city"),
+    fate = {
+        "orphaned": F.col("day").isNull(),
+        "keeps": F.col("day").isNotNull() & (merit == F.col("best")),
+        "right_city": F.coalesce("day.city", "stored_city"),
+    }
+    return (
+        join_lookup(narratives, keys, STATION_DAY)
+        .withColumns(fate)
+        .groupBy(*_NARRATIVE_COLUMNS, *fate)
+        .agg(F.count("*").alias("copies"))
     )
 
 
@@ -61,8 +68,8 @@ def stale_narratives(models: WeatherModels, narratives: DataFrame) -> DataFrame:
     )
     late = F.coalesce(F.col("received_at") > F.col("previous_generated_at"), F.lit(False))
     readings = (
-        models.in_window(models.received_readings)
-        .join(written, STATION_DAY)
+        valid_readings(models.in_window(models.received_readings))
+        .transform(join_lookup, written.drop("stored_city"), STATION_DAY)
         .select(*STATION_DAY, "element", "raw_value", "quality_flag", late.alias("late"))
     )
     readings = materialize(readings, "narrated-readings")
@@ -70,12 +77,13 @@ def stale_narratives(models: WeatherModels, narratives: DataFrame) -> DataFrame:
     inventory, catalog = models.stg_inventory, models.read("element_metadata")
     now = station_days(daily_measures(readings, inventory, catalog), models.int_target_stations)
     then = daily_measures(readings.where(~F.col("late")), inventory, catalog)
+    then = then.select(*STATION_DAY, F.struct(MEASURES).alias("then"))
     changes = sum((~F.col(m).eqNullSafe(F.col("then")[m])).cast("int") for m in MEASURES)
     return (
-        now.join(then.select(*STATION_DAY, F.struct(MEASURES).alias("then")), STATION_DAY, "left")
+        now.join(shuffled(then), STATION_DAY, "left")
         .withColumn("changed_measures", changes)
         .where(F.col("changed_measures") > 0)
-        .join(written, STATION_DAY)
+        .join(shuffled(written), STATION_DAY)
         .select(
             F.coalesce("city", "stored_city").alias("city"),
             *STATION_DAY,

@@ -18,8 +18,9 @@ from skyledger.operators.enrichment import (
     covering_ranges,
     within_inventory_years,
 )
+from skyledger.operators.joins import mark_matches, shuffled
 from skyledger.operators.proximity import has_usable_coordinates
-from skyledger.operators.relational import mark_matches, rows_per_rule, union_all
+from skyledger.operators.relational import rows_per_rule, union_all
 from skyledger.operators.staging import valid_readings
 
 _SERIES = ["station_id", "element"]
@@ -144,7 +145,7 @@ def monthly_completeness(
     )
     expected_days = F.dayofmonth(F.last_day("month"))
     return (
-        due.join(reported, [*_SERIES, "month"], "left")
+        due.join(shuffled(reported), [*_SERIES, "month"], "left")
         .fillna({"reported_days": 0, "valid_days": 0})
         .select(
             *_SERIES,

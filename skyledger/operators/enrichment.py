@@ -1,8 +1,7 @@
 """Enrichment: restrict readings to the configured scope and explain them from metadata.
 
 These joins multiply rows where the metadata repeats itself, which is what the uniqueness checks
-exist to expose. They carry no broadcast hints: the metadata grows with the network, so Spark
-broadcasts it while its measured size allows, and otherwise shuffles and splits hot stations.
+exist to expose. Station metadata grows with the network, so it is never broadcast unmeasured.
 """
 
 from __future__ import annotations
@@ -10,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import join_lookup
+
 ENRICHED_COLUMNS = [
     "city",
     "station_id",
@@ -49,7 +50,7 @@ def attach_station(rows: DataFrame, targets: DataFrame) -> DataFrame:
 
 def match_inventory(readings: DataFrame, ranges: DataFrame) -> DataFrame:
     """Pair each reading with the inventory ranges of its station and element."""
-    return readings.join(ranges, ["station_id", "element"])
+    return join_lookup(readings, ranges, ["station_id", "element"])
 
 
 def within_inventory_years(day: str = "observation_date") -> Column:

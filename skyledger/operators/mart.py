@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import ELEMENT_COLUMNS
 from skyledger.operators.enrichment import (
     attach_element_metadata,
-    attach_station,
     covering_ranges,
     within_inventory_years,
 )
+from skyledger.operators.joins import join_per_station
 from skyledger.operators.relational import first_per_group
 from skyledger.operators.staging import valid_readings
 from skyledger.schemas import MART_KEY, STATION_DAY
@@ -82,8 +82,7 @@ def daily_measures(
     ranges = attach_element_metadata(covering_ranges(inventory), catalog).select("*", slot)
     of_slot = " ".join(f"when {n} then value_{n}" for n in slots)
     covered = (
-        days.repartition("station_id")
-        .join(ranges, "station_id")
+        join_per_station(days.repartition("station_id"), ranges)
         .withColumn("value", F.expr(f"case slot {of_slot} end"))
         .where("value is not null or other_element = element")
         .where(within_inventory_years())
@@ -118,4 +117,4 @@ def _identity_order() -> list[Column]:
 
 def _named(measures: DataFrame, identities: DataFrame) -> DataFrame:
     values = [column for column in measures.columns if column not in STATION_DAY]
-    return attach_station(measures, identities).select(*MART_KEY, *values)
+    return join_per_station(measures, identities).select(*MART_KEY, *values)

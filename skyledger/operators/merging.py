@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import MEASURES
 from skyledger.functions.rules import first_that_applies
-from skyledger.operators.relational import first_per_group, mark_matches
-from skyledger.schemas import MART_KEY
+from skyledger.operators.joins import join_lookup, mark_matches, shuffled
+from skyledger.operators.relational import first_per_group
+from skyledger.schemas import MART_KEY, STATION_DAY
 
 _MERGE_KEY = ["key_station", "obs_date", "key_element"]
 
@@ -31,11 +32,12 @@ def merge_readings(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     Padding around the id or element does not make another key. Delivered rows get the `origin`
     'updated' if they replaced something, and 'inserted' if not.
     """
-    old, new = _keyed(stored), _keyed(delivery)
-    kept = old.join(new, _MERGE_KEY, "left_anti")
-    replaced = old.join(new, _MERGE_KEY, "left_semi")
-    origin = F.when(F.col("replaces"), "updated").otherwise("inserted")
-    incoming = mark_matches(new, replaced, _MERGE_KEY, "replaces").withColumn("origin", origin)
+    new = _keyed(delivery)
+    delivered_keys = new.select(*_MERGE_KEY, F.lit(True).alias("replaced"))
+    old = join_lookup(_keyed(stored), delivered_keys, _MERGE_KEY, "left")
+    kept = old.where(F.col("replaced").isNull())
+    incoming = mark_matches(new, shuffled(old.where("replaced")), _MERGE_KEY, "replaces")
+    incoming = incoming.withColumn("origin", F.expr("if(replaces, 'updated', 'inserted')"))
     return kept.select(stored.columns).unionByName(incoming.select(stored.columns))
 
 
@@ -48,9 +50,8 @@ def touched_days(delivery: DataFrame) -> DataFrame:
 
 def observations_of_days(raw: DataFrame, days: DataFrame) -> DataFrame:
     """The raw observations that feed some station-days."""
-    wanted = days.select(F.col("station_id").alias("wanted_id"), "observation_date")
-    same_day = [F.trim("station_id") == F.col("wanted_id"), F.expr("obs_date = observation_date")]
-    return raw.join(wanted, same_day, "left_semi")
+    wanted = days.select(STATION_DAY).toDF("key_station", "obs_date")
+    return join_lookup(_keyed(raw), wanted, wanted.columns, "left_semi").select(raw.columns)
 
 
 def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from skyledger.functions.measures import range_failures
 from skyledger.functions.rules import first_that_applies
 from skyledger.operators.checks import check_unique
 from skyledger.operators.enrichment import normalize_units
-from skyledger.operators.relational import mark_matches
+from skyledger.operators.joins import join_lookup
 from skyledger.operators.staging import stage_observations
 
 
@@ -54,7 +54,8 @@ def screen_observations(
 
 
 def _mark_repeated_ids(rows: DataFrame) -> DataFrame:
-    return mark_matches(rows, check_unique(rows, "station_id"), ["station_id"], "repeated")
+    repeated = check_unique(rows, "station_id").withColumn("repeated", F.lit(True))
+    return join_lookup(rows, repeated, ["station_id"], "left")
 
 
 def _screen(rows: DataFrame, columns: Sequence[str], rules: Mapping[str, Column]) -> Screened:

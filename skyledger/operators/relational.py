@@ -71,19 +71,6 @@ def first_per_group(
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
-def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in `others`. Here null equals null."""
-    taken = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    same_key = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]
-    return rows.join(taken, same_key, "left_anti")
-
-
-def mark_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add a boolean column `flag`: whether the row's keys occur in `others`. Keeps rows single."""
-    known = others.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return rows.join(known, list(keys), "left").withColumn(flag, F.col(flag).isNotNull())
-
-
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in one overall order, without passing them through one task.
 

@@ -15,6 +15,7 @@ from skyledger.functions.measures import (
 )
 from skyledger.functions.rules import first_that_applies
 from skyledger.functions.text import country_code
+from skyledger.operators.joins import join_per_station
 from skyledger.operators.relational import first_per_group, stack_values, top_per_group
 from skyledger.operators.series import WET_DAY_MM
 from skyledger.schemas import CITY_DAY, STATION_DAY
@@ -43,7 +44,7 @@ def city_daily_weather(measures: DataFrame, targets: DataFrame) -> DataFrame:
     members = targets.select("city", "station_id").dropna(subset="city").distinct()
     warmth = F.when(F.col("tmax_c").isNotNull(), F.struct(-tenths("tmax_c"), "station_id"))
     return (
-        measures.join(members, "station_id")
+        join_per_station(measures, members)
         .groupBy(CITY_DAY)
         .agg(
             F.count("*").alias("station_count"),
@@ -76,7 +77,7 @@ def regional_rollup(days: DataFrame, sites: DataFrame, countries: DataFrame) ->
     }
     names = countries.groupBy("country_code").agg(F.min("country_name").alias("country_name"))
     return (
-        station_months.join(sites, "station_id")
+        join_per_station(station_months, sites)
         .withColumn("country_code", country_code())
         .groupingSets([region, region[:2], region[:1]], *region)
         .agg(level.alias("region_level"), *(total.alias(name) for name, total in totals.items()))
@@ -96,7 +97,7 @@ def gridded_monthly_temperature(days: DataFrame, sites: DataFrame, min_days: int
     cell_lat = F.floor("latitude").cast("int").alias("cell_lat")
     cell_lon = F.floor("longitude").cast("int").alias("cell_lon")
     return (
-        station_months.join(sites, "station_id")
+        join_per_station(station_months, sites)
         .groupBy(cell_lat, cell_lon, "month")
         .agg(F.count("*").alias("station_count"), F.avg("mean_c").alias("mean_temperature_c"))
     )
@@ -160,7 +161,7 @@ def snow_season_summary(history: DataFrame, sites: DataFrame, cover_mm: float =
     snowy_day = F.when(snowfall > 0, day)
     return (
         history.where(snowfall.isNotNull() | depth.isNotNull())
-        .join(sites, "station_id", "left")
+        .transform(join_per_station, sites, "left")
         .groupBy("station_id", season_start.alias("season_start"))
         .agg(
             F.sum(snowfall).alias("total_snowfall_mm"),

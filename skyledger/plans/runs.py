@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.jobs.full_run import run_all
 from skyledger.jobs.load import LoadRequest
 from skyledger.operators.checks import QualityGateError
-from skyledger.operators.relational import mark_matches
+from skyledger.operators.joins import mark_matches, shuffled
 from skyledger.schemas import STATION_DAY
 from skyledger.sources.archive import Archive
 from skyledger.sources.fixed_width import INVENTORY, STATIONS
@@ -33,5 +33,5 @@ def full_run_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     request = LoadRequest.from_archive(archive, metadata=[STATIONS, INVENTORY])
     appended = run_all(warehouse, request, quarantine=True).appended
     mart = warehouse.read("mart_daily_weather")
-    marked = mark_matches(mart, appended, STATION_DAY, "newly_narrated")
+    marked = mark_matches(mart, shuffled(appended), STATION_DAY, "newly_narrated")
     return marked.select(*mart.columns, "newly_narrated")

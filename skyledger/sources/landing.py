@@ -68,9 +68,8 @@ def missing_source_files(
         [(name, "metadata", "/") for name in names],
         "file_name string, kind string, folder string",
     )
-    observations = station_file_names(configured).withColumns(
-        {"kind": F.lit("observations"), "folder": F.lit("/by_station/")}
-    )
+    of_station = {"kind": F.lit("observations"), "folder": F.lit("/by_station/")}
+    observations = station_file_names(configured).distinct().withColumns(of_station)
     url = F.concat(F.lit(base_url.rstrip("/")), "folder", "file_name")
     return (
         observations.unionByName(always_required)

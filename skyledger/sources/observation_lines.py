@@ -17,9 +17,9 @@ _FAULTS = ["bad_date", "bad_value", "too_few_fields"]
 
 
 def station_file_names(configured: DataFrame) -> DataFrame:
-    """The `file_name` of each configured station, once each."""
+    """The `file_name` for each configured row that has a station id."""
     name = F.concat("station_id", F.lit(STATION_FILE_SUFFIX)).alias("file_name")
-    return configured.where(F.col("station_id").isNotNull()).select(name).distinct()
+    return configured.where(F.col("station_id").isNotNull()).select(name)
 
 
 def lines_in_scope(lines: DataFrame, configured: DataFrame) -> DataFrame:

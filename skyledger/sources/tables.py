@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.functions.dates import month_of
-from skyledger.operators.relational import literal_rows, without_matches
+from skyledger.operators.joins import without_matches
+from skyledger.operators.relational import literal_rows
 from skyledger.sources.folders import Folder
 
 

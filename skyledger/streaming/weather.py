@@ -14,7 +14,7 @@ from skyledger.functions.measures import MEASURES
 from skyledger.jobs.narrate import narrate_from_template
 from skyledger.models import WeatherModels
 from skyledger.operators import enrichment, mart
-from skyledger.operators.relational import without_matches
+from skyledger.operators.joins import without_matches
 from skyledger.operators.staging import valid_readings
 from skyledger.schemas import MART_KEY, STATION_DAY
 from skyledger.session import materialize
