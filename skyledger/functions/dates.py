@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime, timezone
+from collections.abc import Collection
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,14 @@ def month_of(day: str = "observation_date") -> Column:
     return F.trunc(day, "month")
 
 
+def within_months(months: Collection[date], day: str) -> Column:
+    """True from the first to the last of `months`, in a form that lets Parquet skip other files."""
+    if not months:
+        return F.lit(False)
+    first, last = (F.lit(month.isoformat()).cast("date") for month in (min(months), max(months)))
+    return F.col(day).between(first, F.last_day(last))
+
+
 def leap_day_number(day: str = "observation_date") -> Column:
     """The number, 1 to 366, that the date's month and day have in a leap year."""
     return F.dayofyear(F.make_date(F.lit(_A_LEAP_YEAR), F.month(day), F.dayofmonth(day)))
@@ -38,14 +47,18 @@ def season_angle(day: str = "observation_date") -> Column:
     return F.dayofyear(day) * (2 * math.pi / DAYS_PER_YEAR)
 
 
-def count_days_of_month(where: Column | None = None, day: str = "observation_date") -> Column:
-    """Aggregate: how many different days of one month have a row (that meets `where`).
+def days_of_month(day: str = "observation_date", where: Column | None = None) -> Column:
+    """Aggregate: the days of one month that have a row (that meets `where`), as one bit each.
 
-    One bit per day makes it an ordinary mergeable aggregate, with no shuffle for the distinct step.
+    A month's set of days thus fits in a number, which is cheap to merge, shuffle and count.
     """
     bit = F.expr(f"shiftleft(1L, dayofmonth({day}))")
-    days = F.bit_or(bit if where is None else F.when(where, bit))
-    return F.coalesce(F.bit_count(days), F.lit(0))
+    return F.coalesce(F.bit_or(bit if where is None else F.when(where, bit)), F.lit(0))
+
+
+def includes_day(days: str, day: str) -> Column:
+    """Whether a set from `days_of_month` includes the date's day. A null set includes none."""
+    return F.coalesce(F.bit_get(days, F.dayofmonth(day)) == 1, F.lit(False))
 
 
 def hours_between(start: Column, end: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.config import DEFAULT_WINDOW, DateWindow
-from skyledger.functions.dates import timestamp_literal, utc_now
+from skyledger.functions.dates import timestamp_literal, utc_now, within_months
 from skyledger.models import WeatherModels
 from skyledger.operators import merging
 from skyledger.operators.joins import shuffled, without_matches
@@ -48,14 +48,15 @@ def upsert_readings(
 def refresh_mart(warehouse: Warehouse, models: WeatherModels, touched: DataFrame) -> DataFrame:
     """Recompute the `touched` station-days of the stored mart, and return what changed.
 
-    The readings come from the warehouse; `models` supplies the metadata and the window. Days are
-    compared with what the mart holds now, so after a stop the next run makes up whatever is left.
+    `models` must stand on the merged readings. Days are compared with what the mart holds now, so
+    after a stop the next run makes up whatever is left.
     """
     mart = warehouse.table("mart_daily_weather")
     touched = materialize(touched, "touched-days")
     months = mart.months_of(touched)
 
-    raw = merging.observations_of_days(warehouse.table("raw_observations").read(months), touched)
+    raw = models.read("raw_observations").where(within_months(months, "obs_date"))
+    raw = merging.observations_of_days(raw, touched)
     new_rows = models.with_tables(raw_observations=raw).mart_daily_weather
     old_rows = mart.read(months).join(shuffled(touched), STATION_DAY, "left_semi")
     changes = materialize(merging.mart_changes(old_rows, new_rows), "mart-changes")

@@ -1,7 +1,7 @@
 """Audits of the readings and their metadata: what is dropped, disputed, flagged or missing.
 
-Each one counts the readings down to stations, elements and periods first, and only then consults
-the metadata. No join ever sees a station's individual readings.
+Readings are counted down to stations, elements and periods before they meet any metadata, so a
+station that sends a great many costs no more in the joins than any other.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.config import DateWindow
-from skyledger.functions.dates import count_days_of_month, month_of
+from skyledger.functions.dates import days_of_month, month_of
 from skyledger.functions.rules import first_that_applies
 from skyledger.functions.text import country_code
 from skyledger.operators.enrichment import (
@@ -18,7 +18,7 @@ from skyledger.operators.enrichment import (
     covering_ranges,
     within_inventory_years,
 )
-from skyledger.operators.joins import mark_matches, shuffled
+from skyledger.operators.joins import join_lookup, mark_matches, shuffled
 from skyledger.operators.proximity import has_usable_coordinates
 from skyledger.operators.relational import rows_per_rule, union_all
 from skyledger.operators.staging import valid_readings
@@ -89,7 +89,7 @@ def inventory_reconciliation(
     observed = (
         valid_readings(readings)
         .groupBy(*_SERIES, month_of().alias("month"))
-        .agg(count_days_of_month().alias("days"))
+        .agg(F.bit_count(days_of_month()).alias("days"))
         .transform(_mark_coverage, inventory, "month")
         .groupBy(_SERIES)
         .agg(
@@ -140,8 +140,8 @@ def monthly_completeness(
     )
     usable = F.col("quality_flag").isNull() & F.col("raw_value").isNotNull()
     reported = readings.groupBy(*_SERIES, month_of().alias("month")).agg(
-        count_days_of_month().alias("reported_days"),
-        count_days_of_month(where=usable).alias("valid_days"),
+        F.bit_count(days_of_month()).alias("reported_days"),
+        F.bit_count(days_of_month(where=usable)).alias("valid_days"),
     )
     expected_days = F.dayofmonth(F.last_day("month"))
     return (
@@ -160,26 +160,30 @@ def monthly_completeness(
 
 
 def conflicting_readings(received_readings: DataFrame) -> DataFrame:
-    """Days with different valid values for one element, and whether the largest is the latest."""
+    """Days with different valid values for one element, and whether the largest is the latest.
+
+    Few keys are disputed. They are found first, and only their readings are tallied by value.
+    """
     key = ["station_id", "observation_date", "element"]
+    readings = valid_readings(received_readings).dropna(subset=["element", "raw_value"])
+    disputed = (
+        readings.groupBy(key)
+        .agg((F.min("raw_value") < F.max("raw_value")).alias("disputed"))
+        .where("disputed")
+    )
     values = (
-        valid_readings(received_readings)
-        .dropna(subset=["element", "raw_value"])
+        join_lookup(readings, disputed.select(key), key, "left_semi")
         .groupBy(*key, "raw_value")
         .agg(F.count("*").alias("copies"), F.max("received_at").alias("last_received_at"))
     )
-    return (
-        values.groupBy(key)
-        .agg(
-            F.sum("copies").alias("reading_count"),
-            F.count("*").alias("value_count"),
-            F.min("raw_value").alias("min_value"),
-            F.max("raw_value").alias("max_value"),
-            F.max(F.struct("last_received_at", "raw_value"))["raw_value"].alias("latest_value"),
-        )
-        .where(F.col("value_count") > 1)
-        .withColumn("latest_differs", F.col("latest_value") < F.col("max_value"))
+    summary = values.groupBy(key).agg(
+        F.sum("copies").alias("reading_count"),
+        F.count("*").alias("value_count"),
+        F.min("raw_value").alias("min_value"),
+        F.max("raw_value").alias("max_value"),
+        F.max(F.struct("last_received_at", "raw_value"))["raw_value"].alias("latest_value"),
     )
+    return summary.withColumn("latest_differs", F.col("latest_value") < F.col("max_value"))
 
 
 def quality_flag_summary(readings: DataFrame, flags: DataFrame) -> DataFrame:

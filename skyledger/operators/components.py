@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.session import materialize
@@ -20,7 +20,7 @@ def label_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
     """Add `component` to rows that have a `node`, given undirected `edges` from `a` to `b`.
 
     Two rows get the same label exactly if a chain of edges connects their nodes. The label is one
-    of the component's nodes. Nodes may be of any type that can be compared.
+    of the component's nodes. Nodes may be of any type that can be compared; numbers are fastest.
     """
     steps = []
     edges = materialize(edges.select("a", "b"), "edges")
@@ -38,12 +38,12 @@ def label_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    tickets = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    )
-    offers = edges.select(F.least(*tickets).alias("best"), F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy("node").agg(F.min("best")["node"].alias("component"))
+    def ticket(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    better_end = F.when(ticket("a") < ticket("b"), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(better_end.alias("offer"), F.explode(F.array("a", "b")).alias("node"))
+    return offers.groupBy("node").agg(F.min_by("offer", ticket("offer")).alias("component"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

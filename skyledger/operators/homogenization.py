@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_of
 from skyledger.functions.measures import plausible_temperature
-from skyledger.operators.neighbour_weather import beside_neighbours
+from skyledger.operators.neighbour_weather import paired_days
 from skyledger.operators.relational import first_per_group, stack_values
 from skyledger.operators.series import TEMPERATURE_SERIES, temperature_series
 from skyledger.schemas import STATION_DAY
@@ -83,13 +83,12 @@ def _monthly_differences(history: DataFrame, neighbours: DataFrame, min_days: in
     )
     trimmed_means = []
     for measure in TEMPERATURE_SERIES:
-        gap = F.col("own")[measure] - F.col("value")[measure]
+        gap = F.col("own")[measure] - F.col("neighbour_value")[measure]
         trimmed = F.try_divide(F.sum(gap) - F.min(gap) - F.max(gap), F.count(gap) - 2)
         trimmed_means.append(F.when(F.count(gap) >= min_days, trimmed).alias(measure))
     pair_months = (
-        beside_neighbours(series, "own", neighbours)
-        .select("station_id", month_of().alias("month"), "own", F.inline("nearby"))
-        .groupBy("station_id", "neighbour_id", "month")
+        paired_days(series, "own", neighbours)
+        .groupBy("station_id", "neighbour_id", month_of().alias("month"))
         .agg(*trimmed_means)
     )
     values = {measure: F.col(measure) for measure in TEMPERATURE_SERIES}

@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from skyledger.session import materialize
 
 BROADCAST_LIMIT_BYTES = 16 * 2**20
+HASH_LIMIT_BYTES = 64 * 2**20
 _FIELD_BYTES = 8
 # Keys are watched down to about a thousandth of the rows, and split into parts of that size.
 _WATCHED_KEYS = 1000
@@ -37,16 +38,20 @@ def join_lookup(
     size = Observation()
     row_bytes = _bytes_in_memory(F.struct(lookup.columns), lookup.schema)
     lookup = materialize(lookup.observe(size, F.sum(row_bytes).alias("bytes")), "lookup")
-    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    if (size.get["bytes"] or 0) <= BROADCAST_LIMIT_BYTES and not threshold.startswith("-"):
+    lookup_bytes, setting = size.get["bytes"] or 0, rows.sparkSession.conf.get
+    broadcasts_allowed = not setting("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if broadcasts_allowed and lookup_bytes <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
+    # Hashing saves sorting the rows, but needs a task's share of the lookup to fit in memory.
+    share = lookup_bytes / int(setting("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if share <= HASH_LIMIT_BYTES else "merge"
     parts = _parts_per_key(rows, keys)
     if parts is None:
-        return rows.join(shuffled(lookup), list(keys), how)
+        return rows.join(lookup.hint(strategy), list(keys), how)
     dealt = rows.withColumn("_part", F.pmod(F.monotonically_increasing_id(), parts))
     copied = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.join(shuffled(copied), [*keys, "_part"], how).drop("_part")
+    return dealt.join(copied.hint(strategy), [*keys, "_part"], how).drop("_part")
 
 
 def _bytes_in_memory(value: Column, data_type: DataType) -> Column:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.dates import days_of_month, includes_day, month_of
 from skyledger.functions.measures import MEASURES
 from skyledger.functions.rules import first_that_applies
-from skyledger.operators.joins import join_lookup, mark_matches, shuffled
+from skyledger.operators.joins import join_lookup, shuffled
 from skyledger.operators.relational import first_per_group
 from skyledger.schemas import MART_KEY, STATION_DAY
 
@@ -16,7 +17,12 @@ _MERGE_KEY = ["key_station", "obs_date", "key_element"]
 
 def _keyed(observations: DataFrame) -> DataFrame:
     trimmed = {"key_station": F.trim("station_id"), "key_element": F.trim("element")}
-    return observations.withColumns(trimmed)
+    return observations.withColumns({**trimmed, "month": month_of("obs_date")})
+
+
+def _days_by(keyed: DataFrame, month_key: list[str]) -> DataFrame:
+    """The `days` present under each monthly key: the same keys in up to 31 times fewer rows."""
+    return keyed.groupBy(month_key).agg(days_of_month("obs_date").alias("days"))
 
 
 def last_word_per_reading(delivered: DataFrame) -> DataFrame:
@@ -32,12 +38,12 @@ def merge_readings(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     Padding around the id or element does not make another key. Delivered rows get the `origin`
     'updated' if they replaced something, and 'inserted' if not.
     """
-    new = _keyed(delivery)
-    delivered_keys = new.select(*_MERGE_KEY, F.lit(True).alias("replaced"))
-    old = join_lookup(_keyed(stored), delivered_keys, _MERGE_KEY, "left")
-    kept = old.where(F.col("replaced").isNull())
-    incoming = mark_matches(new, shuffled(old.where("replaced")), _MERGE_KEY, "replaces")
-    incoming = incoming.withColumn("origin", F.expr("if(replaces, 'updated', 'inserted')"))
+    old, new = _keyed(stored), _keyed(delivery)
+    series_month = ["key_station", "key_element", "month"]
+    is_listed = includes_day("days", "obs_date")
+    kept = join_lookup(old, _days_by(new, series_month), series_month, "left").where(~is_listed)
+    incoming = new.join(shuffled(_days_by(old, series_month)), series_month, "left")
+    incoming = incoming.withColumn("origin", F.when(is_listed, "updated").otherwise("inserted"))
     return kept.select(stored.columns).unionByName(incoming.select(stored.columns))
 
 
@@ -50,8 +56,11 @@ def touched_days(delivery: DataFrame) -> DataFrame:
 
 def observations_of_days(raw: DataFrame, days: DataFrame) -> DataFrame:
     """The raw observations that feed some station-days."""
+    station_month = ["key_station", "month"]
     wanted = days.select(STATION_DAY).toDF("key_station", "obs_date")
-    return join_lookup(_keyed(raw), wanted, wanted.columns, "left_semi").select(raw.columns)
+    wanted = _days_by(wanted.withColumn("month", month_of("obs_date")), station_month)
+    matched = join_lookup(_keyed(raw), wanted, station_month)
+    return matched.where(includes_day("days", "obs_date")).select(raw.columns)
 
 
 def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -5,58 +5,76 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_of
 from skyledger.functions.measures import plausible_temperature, tenths
 from skyledger.functions.rules import first_that_applies
 from skyledger.operators.components import label_components
+from skyledger.operators.joins import shuffled
 from skyledger.operators.relational import computed_once
 from skyledger.operators.series import by_date
 from skyledger.schemas import STATION_DAY
 from skyledger.session import materialize
 
+_STATION_MONTH = ["station_id", "month"]
 
-def beside_neighbours(series: DataFrame, value: str, neighbours: DataFrame) -> DataFrame:
-    """Add to each day of `series` an array `nearby`: its neighbours' values on the same date.
 
-    Entries have `neighbour_id`, `distance_m` and a non-null `value`. The series is packed by month
-    before it is copied to the stations that need it, so the joins move one row per pair and month
-    instead of one per pair and day. A station that is everyone's neighbour spreads over its months.
-    """
-    month_key = ["station_id", "month"]
-    day = F.struct([column for column in series.columns if column != "station_id"])
-    months = series.groupBy("station_id", month_of().alias("month")).agg(
-        F.collect_list(day).alias("days")
+def paired_days(series: DataFrame, value: str, neighbours: DataFrame) -> DataFrame:
+    """Each day of `series` once per neighbour that has a `value` that day, as `neighbour_value`."""
+    months = _packed_by_month(series)
+    theirs = F.try_element_at("their_days", F.col("observation_date"))
+    return (
+        _meet_neighbours(months, months, value, neighbours)
+        .select("station_id", "neighbour_id", "their_days", F.inline("days"))
+        .transform(computed_once, neighbour_value=theirs)
+        .where(F.col("neighbour_value").isNotNull())
+        .drop("their_days")
     )
-    months = materialize(months, "station-months")
 
-    by_day = F.map_from_arrays("days.observation_date", f"days.{value}").alias("by_day")
-    offered = months.select(F.col("station_id").alias("neighbour_id"), "month", by_day)
+
+def beside_neighbours(series: DataFrame, value: str, neighbours: DataFrame) -> DataFrame:
+    """Add to each day of `series` an array `nearby`: its neighbours' `value` and `distance_m`."""
+    months = _packed_by_month(series)
     gathered = (
-        months.select(month_key)
-        .join(neighbours, "station_id")
-        .join(offered.hint("shuffle_hash"), ["neighbour_id", "month"])
-        .groupBy(month_key)
-        .agg(F.collect_list(F.struct("neighbour_id", "distance_m", "by_day")).alias("gathered"))
+        _meet_neighbours(months.select(_STATION_MONTH), months, value, neighbours)
+        .groupBy(_STATION_MONTH)
+        .agg(F.collect_list(F.struct("distance_m", "their_days")).alias("gathered"))
     )
-    on_the_day = F.transform(
-        F.coalesce("gathered", F.array()),
-        lambda other: F.struct(
-            other["neighbour_id"].alias("neighbour_id"),
-            other["distance_m"].alias("distance_m"),
-            F.try_element_at(other["by_day"], F.col("observation_date")).alias("value"),
-        ),
-    )
-    nearby = F.filter(on_the_day, lambda other: other["value"].isNotNull())
+
+    def on_the_day(other: Column) -> Column:
+        theirs = F.try_element_at(other["their_days"], F.col("observation_date"))
+        return F.struct(theirs.alias("value"), other["distance_m"].alias("distance_m"))
+
+    everyone = F.transform(F.coalesce("gathered", F.array()), on_the_day)
+    nearby = F.filter(everyone, lambda other: other["value"].isNotNull())
     return (
-        months.join(gathered.hint("merge"), month_key, "left")
+        months.join(shuffled(gathered), _STATION_MONTH, "left")
         .select("station_id", F.inline("days"), "gathered")
         .select(*series.columns, nearby.alias("nearby"))
     )
 
 
+def _packed_by_month(series: DataFrame) -> DataFrame:
+    """One row per station and month, so that joins to neighbours move a thirtieth of the rows."""
+    day = F.struct([column for column in series.columns if column != "station_id"])
+    months = series.groupBy("station_id", month_of().alias("month"))
+    return materialize(months.agg(F.collect_list(day).alias("days")), "station-months")
+
+
+def _meet_neighbours(
+    asking: DataFrame, months: DataFrame, value: str, neighbours: DataFrame
+) -> DataFrame:
+    """Each station-month of `asking` once per neighbour, with a map of `their_days` to values.
+
+    A station that is everyone's neighbour is spread over its months.
+    """
+    by_date = F.map_from_arrays("days.observation_date", f"days.{value}").alias("their_days")
+    offered = months.select(F.col("station_id").alias("neighbour_id"), "month", by_date)
+    return asking.join(neighbours, "station_id").join(shuffled(offered), ["neighbour_id", "month"])
+
+
 def spatial_outliers(
     days: DataFrame, neighbours: DataFrame, limit_c: float = 10.0, min_neighbours: int = 3
 ) -> DataFrame:
@@ -84,12 +102,11 @@ def neighbour_correlations(
 ) -> DataFrame:
     """How closely each station's plausible highs follow each neighbour's, and at what offset."""
     highs = days.where(plausible_temperature("tmax_c")).select(*STATION_DAY, "tmax_c")
-    own, other = F.col("tmax_c"), F.col("value")
+    own, other = F.col("tmax_c"), F.col("neighbour_value")
     # `corr` divides by zero for a constant series, which is an error in ANSI mode.
     correlation = F.try_divide(F.covar_pop(own, other), F.stddev_pop(own) * F.stddev_pop(other))
     return (
-        beside_neighbours(highs, "tmax_c", neighbours)
-        .select("station_id", "tmax_c", F.inline_outer("nearby"))
+        paired_days(highs, "tmax_c", neighbours)
         .groupBy("station_id", "neighbour_id")
         .agg(
             F.count(other).cast("int").alias("shared_days"),
@@ -97,7 +114,7 @@ def neighbour_correlations(
             F.avg(own - other).alias("mean_difference_c"),
             F.avg(F.abs(own - other)).alias("mean_abs_difference_c"),
         )
-        .where(F.col("shared_days") >= max(min_days, 1))
+        .where(F.col("shared_days") >= min_days)
     )
 
 
@@ -111,15 +128,13 @@ def fill_temperature_gaps(
     """
     calendar = _bridged_calendar(days, max_bridged_days)
 
-    def weighted_total(term):
-        return F.aggregate(
-            "nearby",
-            F.lit(0.0),
-            lambda total, other: total
-            + term(other) / F.pow(F.greatest(other["distance_m"], F.lit(min_distance_m)), 2),
-        )
+    def weight(other: Column) -> Column:
+        return F.pow(F.greatest(other["distance_m"], F.lit(min_distance_m)), -2)
 
-    borrowed = F.try_divide(weighted_total(lambda o: o["value"]), weighted_total(lambda o: 1.0))
+    borrowed = F.try_divide(
+        F.aggregate("nearby", F.lit(0.0), lambda total, o: total + weight(o) * o["value"]),
+        F.aggregate("nearby", F.lit(0.0), lambda total, o: total + weight(o)),
+    )
     filled = F.coalesce("observed_c", "bridged_c", borrowed)
     method = first_that_applies(
         {
@@ -156,12 +171,9 @@ def _bridged_calendar(days: DataFrame, max_bridged_days: int) -> DataFrame:
 
 def heavy_rain_events(days: DataFrame, neighbours: DataFrame, heavy_mm: float = 20.0) -> DataFrame:
     """Join heavy-rain days into events: chains of days at most one date and one neighbour apart."""
-    heavy = days.where(tenths("precipitation_mm") >= tenths(heavy_mm)).select(
-        *STATION_DAY, "precipitation_mm"
-    )
-    heavy = materialize(heavy, "heavy-rain").withColumn(
-        "node", F.struct("observation_date", "station_id")
-    )
+    heavy = days.where(tenths("precipitation_mm") >= tenths(heavy_mm))
+    node = F.monotonically_increasing_id().alias("node")
+    heavy = materialize(heavy.select(*STATION_DAY, "precipitation_mm", node), "heavy-rain")
 
     starts = heavy.select(*STATION_DAY, F.col("node").alias("a"))
     adjacent_dates = F.array(*(F.date_add("observation_date", shift) for shift in (-1, 0, 1)))
@@ -172,14 +184,15 @@ def heavy_rain_events(days: DataFrame, neighbours: DataFrame, heavy_mm: float =
     )
     next_day = starts.withColumn("observation_date", F.date_add("observation_date", 1))
     ends = heavy.select(*STATION_DAY, F.col("node").alias("b"))
-    edges = next_door.unionByName(next_day).join(ends, STATION_DAY)
+    edges = next_door.unionByName(next_day).join(shuffled(ends), STATION_DAY)
 
+    first_day = F.struct("observation_date", "station_id")
     return (
         label_components(heavy, edges)
         .groupBy("component")
         .agg(
             F.min("observation_date").alias("start_date"),
-            F.min("node")["station_id"].alias("first_station_id"),
+            F.min_by("station_id", first_day).alias("first_station_id"),
             F.max("observation_date").alias("end_date"),
             F.countDistinct("station_id").alias("station_count"),
             F.count("*").alias("day_count"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import geo
 from skyledger.operators.components import label_components
+from skyledger.operators.joins import join_lookup
 from skyledger.operators.relational import first_per_group, top_per_group, union_all
 from skyledger.session import materialize
 
@@ -77,7 +78,7 @@ def nearest_neighbours(sites: DataFrame, count: int = 10, radius_m: int = 50_000
     )
     others = F.filter("nearest", lambda other: other["neighbour_id"] != F.col("station_id"))
     return (
-        located.join(lists, _SPOT)
+        join_lookup(located, lists, _SPOT)
         .select("station_id", F.posexplode(F.slice(others, 1, count)).alias("index", "other"))
         .select(
             "station_id",
@@ -140,8 +141,9 @@ def colocated_groups(sites: DataFrame, link_m: int = 2000) -> DataFrame:
     groups = cells.groupBy("component").agg(
         F.min("first_id").alias("group_id"), F.sum("sites").alias("group_size")
     )
-    grouped_cells = cells.join(groups, "component")
-    return located.join(grouped_cells, "node").select("station_id", "group_id", "group_size")
+    grouped_cells = join_lookup(cells, groups, ["component"]).select("node", "group_id", "group_size")
+    grouped = join_lookup(located, grouped_cells, ["node"])
+    return grouped.select("station_id", "group_id", "group_size")
 
 
 def _linked_cells(located: DataFrame, reach: float, side: float) -> DataFrame:

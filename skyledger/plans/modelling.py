@@ -98,7 +98,8 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     lines = models.read("observation_lines")
     touched = upsert_readings(warehouse, lines, models.stg_configured_stations)
-    return refresh_mart(warehouse, models, touched)
+    merged = models.with_tables(raw_observations=warehouse.read("raw_observations"))
+    return refresh_mart(warehouse, merged, touched)
 
 
 def backfill_history_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.models import WeatherModels
-from skyledger.session import fresh_folder
+from skyledger.session import few_listing_tasks, fresh_folder
 from skyledger.sources.archive import Archive
 from skyledger.sources.restore import restore_warehouse, write_station_files
 from skyledger.sources.warehouse import Warehouse
@@ -32,11 +32,12 @@ def _replay(archive: Archive, job: Callable[..., DataStreamWriter], *arguments:
 def stream_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the station files as they land in two waves, and account for each file."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.fresh(spark)
-    landing = fresh_folder(spark, "landing")
+    landing, configured = fresh_folder(spark, "landing"), archive.read("configured_stations")
     lands_early = F.xxhash64("file_name") < 0
-    for wave in (lands_early, ~lands_early):
-        write_station_files(archive.read("observation_lines").where(wave), landing)
-        run_until_idle(load_station_files(warehouse, landing, archive.read("configured_stations")))
+    with few_listing_tasks(spark):
+        for wave in (lands_early, ~lands_early):
+            write_station_files(archive.read("observation_lines").where(wave), landing)
+            run_until_idle(load_station_files(warehouse, landing, configured))
     return warehouse.table("loaded_files").ensure().read()
 
 

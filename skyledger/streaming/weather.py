@@ -14,9 +14,8 @@ from skyledger.functions.measures import MEASURES
 from skyledger.jobs.narrate import narrate_from_template
 from skyledger.models import WeatherModels
 from skyledger.operators import enrichment, mart
-from skyledger.operators.joins import without_matches
 from skyledger.operators.staging import valid_readings
-from skyledger.schemas import MART_KEY, STATION_DAY
+from skyledger.schemas import MART_KEY
 from skyledger.session import materialize
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.feed import for_each_batch
@@ -46,9 +45,7 @@ def _mart_of_batch(batch: DataFrame, models: WeatherModels) -> DataFrame:
     identities = models.int_target_stations.select("station_id", "city", "station_name").distinct()
     scope = enrichment.attach_station(enrichment.covering_ranges(models.stg_inventory), identities)
     return (
-        batch.groupBy(*STATION_DAY, "element", "quality_flag")
-        .agg(F.max("raw_value").alias("raw_value"), F.max("received_at").alias("received_at"))
-        .transform(enrichment.match_inventory, scope)
+        enrichment.match_inventory(batch, scope)
         .transform(enrichment.filter_inventory_years)
         .transform(enrichment.normalize_units, models.read("element_metadata"))
         .transform(enrichment.flag_validity)
@@ -65,9 +62,10 @@ def pass_distinct_readings(readings: DataFrame, warehouse: Warehouse) -> DataStr
     table = warehouse.table("distinct_readings").ensure()
 
     def save(batch: DataFrame, _batch_id: int) -> None:
-        arrived = materialize(batch.distinct(), "batch-readings")
-        seen = table.read(table.months_of(arrived))
-        table.append(without_matches(arrived, seen, arrived.columns))
+        seen = table.read(table.months_of(batch)).withColumn("seen", F.lit(True))
+        both = batch.withColumn("seen", F.lit(False)).unionByName(seen)
+        distinct = both.groupBy(batch.columns).agg(F.bool_or("seen").alias("seen"))
+        table.append(distinct.where(~F.col("seen")))
 
     return for_each_batch(readings.drop("received_at"), warehouse, "distinct_readings", save)
 
