@@ -24,7 +24,6 @@ from skyledger.session import build_session
 from skyledger.sources.catalogs import read_configured_stations
 from skyledger.sources.fetch import fetch_files
 from skyledger.sources.fixed_width import METADATA_FILES
-from skyledger.sources.folders import Folder
 from skyledger.sources.landing import list_landed_files, missing_source_files, scan_numbered_lines
 from skyledger.sources.warehouse import Warehouse
 
@@ -42,7 +41,6 @@ def run(warehouse: Warehouse, options: Namespace) -> None:
         metadata=[replace(file, file_name=prefix + file.file_name) for file in METADATA_FILES],
     )
     if options.base_url:
-        Folder(spark, request.landing).create()
         landed = list_landed_files(spark, request.landing)
         due = missing_source_files(request.configured, landed, options.base_url, request.metadata)
         failed = fetch_files(due, request.landing).dropna(subset="error_text")

@@ -63,7 +63,9 @@ def includes_day(days: str, day: str) -> Column:
 
 def hours_between(start: Column, end: Column) -> Column:
     """The fractional hours from one zoneless timestamp to another."""
-    return F.timestamp_diff("MICROSECOND", start, end) / 3.6e9
+    # `timestamp_diff` would pass through the session's zone, and be an hour off at a clock change.
+    seconds = (end - start).cast("decimal(18, 6)")
+    return seconds.cast("double") / 3600
 
 
 def utc_now() -> datetime:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.config import DEFAULT_WINDOW, DateWindow
+from skyledger.operators.joins import without_matches
 from skyledger.session import materialize
 from skyledger.sources.archive import Archive
 from skyledger.sources.catalogs import element_catalog, quality_flag_catalog
@@ -86,7 +87,7 @@ def load_raw_layer(warehouse: Warehouse, request: LoadRequest) -> None:
 def _observation_tables(request: LoadRequest) -> dict[str, DataFrame]:
     if request.strict:
         landed = list_landed_files(request.configured.sparkSession, request.landing)
-        absent = station_file_names(request.configured).join(landed, "file_name", "left_anti")
+        absent = without_matches(station_file_names(request.configured), landed, ["file_name"])
         if file := absent.first():
             raise StrictLoadError(f"the station file {file.file_name} has not landed")
 

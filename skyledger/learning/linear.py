@@ -18,7 +18,7 @@ _INTERCEPT = "(intercept)"
 
 
 def least_squares() -> LinearRegression:
-    """A one-pass regression, with just enough penalty to survive features that repeat each other."""
+    """A one-pass regression, with just enough penalty to survive collinear features."""
     return LinearRegression(solver="normal", regParam=1e-6)
 
 

@@ -23,7 +23,7 @@ _TERMS = ("cosine", "sine", "time")
 def seasonal_trend_fit(
     history: DataFrame, origin: date = date(2024, 1, 1), min_days: int = 700
 ) -> DataFrame:
-    """Fit high = level + trend * t + c * cos(2 pi t) + d * sin(2 pi t), t in years from `origin`."""
+    """Fit high = level + trend t + c cos(2 pi t) + d sin(2 pi t), t in years from `origin`."""
     years = F.datediff("observation_date", F.lit(origin.isoformat())) / DAYS_PER_YEAR
     variables = {
         "cosine": F.cos(2 * math.pi * years),

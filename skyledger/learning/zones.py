@@ -42,14 +42,24 @@ def fit_zones(climates: DataFrame, model_path: str, zones: int = 5, seed: int =
         means, spreads = climates.agg(
             F.array(*map(F.avg, TRAITS)), F.array(*map(F.stddev_pop, TRAITS))
         ).first()
-        point = array_to_vector(F.array(*_standardized(means, spreads))).alias("features")
-        model = KMeans(k=zones, seed=seed, maxIter=100).fit(climates.select(point))
-        coldest_first = sorted(centre.tolist() for centre in model.clusterCenters())
-        rows = [(zone, centre, means, spreads) for zone, centre in enumerate(coldest_first)]
+        centres = _cluster(climates, means, spreads, KMeans(k=zones, seed=seed, maxIter=100))
+        rows = [(zone, centre, means, spreads) for zone, centre in enumerate(centres)]
     spark = climates.sparkSession
     Table(spark, model_path, _ZONES).replace(literal_rows(spark, rows, _ZONES))
 
 
+def _cluster(
+    climates: DataFrame, means: Sequence[float], spreads: Sequence[float], k_means: KMeans
+) -> list[list[float]]:
+    """The centres in standardized traits, coldest first."""
+    if max(spreads) <= _NO_SPREAD:
+        # All stations are alike, which MLlib's k-means cannot handle.
+        return [[0.0] * len(TRAITS)]
+    point = array_to_vector(F.array(*_standardized(means, spreads)))
+    model = k_means.fit(climates.select(point.alias("features")))
+    return sorted(centre.tolist() for centre in model.clusterCenters())
+
+
 def assign_zones(climates: DataFrame, model_path: str) -> DataFrame:
     """Add the `zone` with the nearest stored centre. The stations need not have been in the fit."""
     options = []

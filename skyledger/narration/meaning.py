@@ -8,6 +8,8 @@ not understand is 'unverifiable', never 'supported'.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,11 @@ from skyledger.operators.relational import computed_once
 from skyledger.schemas import STATION_DAY
 
 _NARRATIVE_ID = [*STATION_DAY, "model_name", "generated_at"]
-_STATEMENT_BREAK = r"(?<=[.!?,;])\s++|(?<!\s)\s++(?=(?:and|but|after|before|while|with)\s++\p{L})"
+# A statement ends with its sentence, at a comma after a measurement, or before a conjunction.
+_STATEMENT_BREAK = (
+    r"(?<=[.!?;]|°C,|mm,|m/s,)\s++"
+    r"|(?<!\s)\s++(?=(?:and|but|after|before|while|with)\s++\p{L})"
+)
 _NEGATION = ["no", "not", "nothing", "never", "without", r"\p{L}+n['’]t"]
 
 # Subjects that the measures cannot settle, and their cue words.
@@ -32,28 +38,43 @@ _UNMEASURED = {
     ],
     "absent_data": NULL_MENTIONS,
 }
-# What a number is about: its unit, its cue words, and the measures that it may state.
-_NUMBER_SUBJECTS = {
-    "temperature_range": ("°C", ["rang(?:ed?|ing)", "between"], ["tmax_c", "tmin_c"]),
-    "high": ("°C", ["high(?:s|est)?", "max(?:imum)?", "peak(?:ed)?", "topped", "warmed"], ["tmax_c"]),
-    "low": ("°C", ["low(?:s|est)?", "min(?:imum)?", "dipp(?:ed|ing)", "bottomed"], ["tmin_c"]),
-    "mean_temperature": ("°C", ["mean", "averag(?:ed?|ing)"], ["tavg_c"]),
-    "snow_depth": ("mm", ["deep", "depth", "ground"], ["snow_depth_mm"]),
-    "snowfall": ("mm", ["snow(?:fall|ed)?"], ["snowfall_mm"]),
-    "precipitation": ("mm", ["precipitation", "rain(?:fall)?", "gauge", "fell"], ["precipitation_mm"]),
-    "wind": ("m/s", ["winds?", "breeze"], ["avg_wind_speed_ms"]),
+
+
+class _Quantity(NamedTuple):
+    """What a number can be about: the measures that it may state, and the words that say so."""
+
+    measures: list[str]
+    cues: str
+
+
+class _Condition(NamedTuple):
+    """A statement without a number: what must hold of the day, and the words that claim it."""
+
+    test: str
+    cues: str
+
+
+# In both tables, the first entry whose cues occur in a statement is its subject.
+_QUANTITIES = {
+    "temperature_range": _Quantity(["tmax_c", "tmin_c"], "ranged?|ranging|between"),
+    "high": _Quantity(["tmax_c"], "highs?|highest|max|maximum|peak|peaked|topped|warmed"),
+    "low": _Quantity(["tmin_c"], "lows?|lowest|min|minimum|dipped|dipping|bottomed"),
+    "mean_temperature": _Quantity(["tavg_c"], "mean|averaged?|averaging"),
+    "snow_depth": _Quantity(["snow_depth_mm"], "deep|depth|ground"),
+    "snowfall": _Quantity(["snowfall_mm"], "snow|snowfall|snowed"),
+    "precipitation": _Quantity(["precipitation_mm"], "precipitation|rain|rainfall|gauge|fell"),
+    "wind": _Quantity(["avg_wind_speed_ms"], "winds?|breeze"),
 }
-# Statements without a number: their cue words, and what must hold of the day.
-_WORD_SUBJECTS = {
-    "dry_day": (["dry", "rainless"], "precipitation_mm = 0"),
-    "snow_cover": (["snow (?:cover|lay|on the ground)"], "snow_depth_mm > 0"),
-    "snowy_day": (["snow(?:fall|ed|y)?", "flurries"], "snowfall_mm > 0"),
-    "wet_day": (["rain(?:fall|ed|y)?", "wet", "precipitation", "gauge"], "precipitation_mm > 0"),
-    "frost_free": (["above freezing", "frost-free"], "tmin_c > 0"),
-    "frost": (["frosty?", "below (?:freezing|zero)"], "tmin_c < 0"),
-    "hot_day": (["hot", "heat"], "tmax_c >= 25"),
-    "calm_day": (["calm"], "avg_wind_speed_ms < 2"),
-    "windy_day": (["windy", "breezy"], "avg_wind_speed_ms >= 5"),
+_CONDITIONS = {
+    "dry_day": _Condition("precipitation_mm = 0", "dry|rainless"),
+    "snow_cover": _Condition("snow_depth_mm > 0", "snow cover|snow lay|snow on the ground"),
+    "snowy_day": _Condition("snowfall_mm > 0", "snowy?|snowfall|snowed|flurries"),
+    "wet_day": _Condition("precipitation_mm > 0", "rainy?|rainfall|rained|wet|precipitation|gauge"),
+    "frost_free": _Condition("tmin_c > 0", "above freezing|frost-free"),
+    "frost": _Condition("tmin_c < 0", "frosty?|below freezing|below zero"),
+    "hot_day": _Condition("tmax_c >= 25", "hot|heat"),
+    "calm_day": _Condition("avg_wind_speed_ms < 2", "calm"),
+    "windy_day": _Condition("avg_wind_speed_ms >= 5", "windy|breezy"),
 }
 _FRAMING = ["daily (?:report|summary)", "filed its"]
 
@@ -73,7 +94,8 @@ def meaning_review(narratives: DataFrame, days: DataFrame) -> DataFrame:
     def having(verdict: str) -> Column:
         return F.filter("statements", lambda statement: statement["verdict"] == verdict)
 
-    counts = {f"{v}_count": F.size(having(v)) for v in ("supported", "contradicted", "unverifiable")}
+    counted = ("supported", "contradicted", "unverifiable")
+    counts = {f"{name}_count": F.size(having(name)) for name in counted}
     verdict = first_that_applies(
         {
             "no_station_day": F.col("has_day").isNull(),
@@ -104,38 +126,40 @@ def _judged(narratives: DataFrame, days: DataFrame) -> DataFrame:
 def _understand(text: Column) -> Column:
     """What a statement is about, the numbers that it gives, and whether it is negated."""
 
-    def says(cues: list[str]) -> Column:
+    def says(*cues: str) -> Column:
         return text.rlike(word_pattern(*cues))
 
+    def states(quantity: _Quantity) -> Column:
+        return text.contains(WRITTEN_UNITS[quantity.measures[0]]) & says(quantity.cues)
+
     claims = claims_in(text)
     of_number = first_that_applies(
-        {name: text.contains(unit) & says(cues) for name, (unit, cues, _) in _NUMBER_SUBJECTS.items()},
-        otherwise="any_measure",
+        {name: states(quantity) for name, quantity in _QUANTITIES.items()}, otherwise="any_measure"
     )
     of_words = first_that_applies(
         {
-            "framing": says(_FRAMING),
+            "framing": says(*_FRAMING),
             "other_number": text.rlike("[0-9]"),
-            **{name: says(cues) for name, (cues, _) in _WORD_SUBJECTS.items()},
+            **{name: says(condition.cues) for name, condition in _CONDITIONS.items()},
         },
         otherwise="unknown",
     )
-    unmeasured = first_that_applies({name: says(cues) for name, cues in _UNMEASURED.items()})
+    unmeasured = first_that_applies({name: says(*cues) for name, cues in _UNMEASURED.items()})
     subject = F.coalesce(unmeasured, F.when(F.size(claims) > 0, of_number).otherwise(of_words))
     return F.struct(
         text.alias("text"),
         subject.alias("subject"),
         claims.alias("claims"),
-        says(_NEGATION).alias("negated"),
+        says(*_NEGATION).alias("negated"),
     )
 
 
 def _judge(statement: Column) -> Column:
-    subject, claims = statement["subject"], statement["claims"]
+    subject, claims, negated = statement["subject"], statement["claims"], statement["negated"]
     tests = {
-        **{name: _numbers_hold(claims, stated) for name, (_, _, stated) in _NUMBER_SUBJECTS.items()},
+        **{name: _numbers_hold(claims, stated.measures) for name, stated in _QUANTITIES.items()},
         "any_measure": _numbers_hold(claims, MEASURES),
-        **{name: F.expr(test) != statement["negated"] for name, (_, test) in _WORD_SUBJECTS.items()},
+        **{name: F.expr(claimed.test) != negated for name, claimed in _CONDITIONS.items()},
     }
     holds = F.coalesce(*(F.when(subject == name, test) for name, test in tests.items()))
     verdict = first_that_applies(

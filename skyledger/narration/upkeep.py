@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.dates import timestamp_literal, utc_now
 from skyledger.functions.measures import MEASURES
 from skyledger.models import WeatherModels
 from skyledger.narration.template import template_text
@@ -23,7 +24,7 @@ def rate_narratives(narratives: DataFrame, days: DataFrame) -> DataFrame:
     `orphaned` marks keys without a station-day. `keeps` marks one row for every other key: the
     newest, then the first by model and text. `right_city` is the city that it should name.
     """
-    age = F.timestamp_diff("MICROSECOND", "generated_at", F.expr("timestamp_ntz '1970-01-01'"))
+    age = timestamp_literal(utc_now()) - F.col("generated_at")
     merit = F.struct(age.alias("age"), "model_name", "narrative", "city")
     real_days = shuffled(days.select(*STATION_DAY, F.struct("city").alias("day")))
     keys = (

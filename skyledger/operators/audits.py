@@ -35,8 +35,9 @@ def dropped_reading_funnel(
     window: DateWindow,
 ) -> DataFrame:
     """Per station, how many readings feed the mart ('used') and how many each rule drops first."""
+    in_window = window.contains("observation_date")
     traits = {
-        "year_start": F.when(window.contains("observation_date"), F.trunc("observation_date", "yy")),
+        "year_start": F.when(in_window, F.trunc("observation_date", "year")),
         "flagged": F.col("quality_flag").isNotNull(),
         "no_value": F.col("raw_value").isNull(),
     }

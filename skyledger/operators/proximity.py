@@ -141,9 +141,8 @@ def colocated_groups(sites: DataFrame, link_m: int = 2000) -> DataFrame:
     groups = cells.groupBy("component").agg(
         F.min("first_id").alias("group_id"), F.sum("sites").alias("group_size")
     )
-    grouped_cells = join_lookup(cells, groups, ["component"]).select("node", "group_id", "group_size")
-    grouped = join_lookup(located, grouped_cells, ["node"])
-    return grouped.select("station_id", "group_id", "group_size")
+    cells = join_lookup(cells, groups, ["component"]).select("node", "group_id", "group_size")
+    return join_lookup(located, cells, ["node"]).select("station_id", "group_id", "group_size")
 
 
 def _linked_cells(located: DataFrame, reach: float, side: float) -> DataFrame:

@@ -31,8 +31,8 @@ def next_day_tmax_forecast(spark: SparkSession, data_dir: str, test_year: int =
 
 def estimate_daily_mean(spark: SparkSession, data_dir: str, test_year: int = 2025) -> DataFrame:
     """Daily means for `test_year` estimated from highs and lows, learned from the year before."""
-    days, year = WeatherModels.from_archive(spark, data_dir).station_days, F.year("observation_date")
-    examples = materialize(daily_mean.daily_mean_examples(days), "daily-mean-examples")
+    models, year = WeatherModels.from_archive(spark, data_dir), F.year("observation_date")
+    examples = materialize(daily_mean.daily_mean_examples(models.station_days), "mean-examples")
     model_path = fresh_folder(spark, "daily-mean")
     daily_mean.fit_daily_mean(examples.where(year == test_year - 1), model_path)
     return daily_mean.apply_daily_mean(examples.where(year == test_year), model_path)
@@ -40,8 +40,8 @@ def estimate_daily_mean(spark: SparkSession, data_dir: str, test_year: int = 202
 
 def suspect_reading_scores(spark: SparkSession, data_dir: str, test_year: int = 2025) -> DataFrame:
     """How doubtful each high and low from `test_year` on is, learned from earlier quality flags."""
-    readings, year = WeatherModels.from_archive(spark, data_dir).readings, F.year("observation_date")
-    examples = materialize(suspects.suspect_examples(readings), "suspect-examples")
+    models, year = WeatherModels.from_archive(spark, data_dir), F.year("observation_date")
+    examples = materialize(suspects.suspect_examples(models.readings), "suspect-examples")
     model_path = fresh_folder(spark, "suspects")
     suspects.fit_suspect_model(examples.where(year < test_year), model_path)
     return suspects.score_suspects(examples.where(year >= test_year), model_path)

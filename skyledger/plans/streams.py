@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.models import WeatherModels
-from skyledger.session import few_listing_tasks, fresh_folder
+from skyledger.session import LISTING_TASKS, SESSION_DEFAULTS, fresh_folder, session_setting
 from skyledger.sources.archive import Archive
 from skyledger.sources.restore import restore_warehouse, write_station_files
 from skyledger.sources.warehouse import Warehouse
@@ -34,7 +34,7 @@ def stream_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, warehouse = Archive(spark, data_dir), Warehouse.fresh(spark)
     landing, configured = fresh_folder(spark, "landing"), archive.read("configured_stations")
     lands_early = F.xxhash64("file_name") < 0
-    with few_listing_tasks(spark):
+    with session_setting(spark, LISTING_TASKS, SESSION_DEFAULTS[LISTING_TASKS]):
         for wave in (lands_early, ~lands_early):
             write_station_files(archive.read("observation_lines").where(wave), landing)
             run_until_idle(load_station_files(warehouse, landing, configured))

@@ -10,7 +10,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings compress to a few bytes each, so even a small file is worth a task of its own.
     "spark.sql.files.openCostInBytes": "256k",
+    # Left to itself, a file stream starts one listing task for every new file.
+    LISTING_TASKS: "32",
 }
 
 
@@ -32,14 +34,14 @@ def build_session(
 
 
 @contextmanager
-def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
-    """While inside, list files with one task per core, not one per file, as a file stream would."""
-    before = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(before), spark.sparkContext.defaultParallelism))
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session, and put it back afterwards."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_LISTING_TASKS, before)
+        spark.conf.set(name, before)
 
 
 def scratch_root(spark: SparkSession) -> str:

@@ -56,11 +56,16 @@ class Folder:
 
 
 class TaskFolder:
-    """A folder as a Python task sees it, for files that must bear exact names."""
+    """A folder as a Python task sees it, for work on files by their exact names."""
 
     def __init__(self, uri: str) -> None:
         self._fs, self._path = arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
+    def names(self) -> list[str]:
+        """The names inside the folder; none if it does not exist."""
+        entries = self._fs.get_file_info(arrow_fs.FileSelector(self._path, allow_not_found=True))
+        return [entry.base_name for entry in entries]
+
     @contextmanager
     def create(self, name: str) -> Iterator[BinaryIO]:
         """Write a file under a hidden name, and reveal it once it is complete.
@@ -68,8 +73,13 @@ class TaskFolder:
         A lost or repeated task therefore never leaves half a file where readers look.
         """
         draft = f"{self._path}/{_draft_name()}"
-        with self._fs.open_output_stream(draft, compression=None) as stream:
-            yield stream
+        stream = self._fs.open_output_stream(draft, compression=None)
+        try:
+            with stream:
+                yield stream
+        except Exception:
+            self._fs.delete_file(draft)
+            raise
         self._fs.move(draft, f"{self._path}/{name}")
 
 

@@ -7,18 +7,21 @@ file may also be a folder of parts under the same name.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from urllib.parse import quote
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from skyledger import schemas
 from skyledger.config import DEFAULT_BASE_URL, DateWindow
+from skyledger.operators.joins import shuffled
 from skyledger.operators.relational import literal_rows
 from skyledger.session import materialize
 from skyledger.sources.fixed_width import METADATA_FILES, FixedWidthFile
+from skyledger.sources.folders import Folder, TaskFolder
 from skyledger.sources.observation_lines import (
     STATION_FILE_SUFFIX,
     lines_in_scope,
@@ -51,8 +54,17 @@ def _scanned_file_name() -> Column:
 
 
 def list_landed_files(spark: SparkSession, landing: str) -> DataFrame:
-    """The `file_name` of everything in the folder that has contents. No file is opened."""
-    return spark.read.format("binaryFile").load(landing).select(_scanned_file_name())
+    """The `file_name` of everything in the folder. No file is opened.
+
+    Spark's own file sources leave out files of zero bytes, which have landed all the same.
+    """
+    uri = Folder(spark, landing).uri
+
+    def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.array(map(unquote, TaskFolder(uri).names()), pa.string())
+        yield from pa.table({"file_name": names}).to_batches(max_chunksize=10_000)
+
+    return spark.range(0, 1, 1, 1).mapInArrow(list_folder, "file_name string")
 
 
 def missing_source_files(
@@ -73,7 +85,7 @@ def missing_source_files(
     url = F.concat(F.lit(base_url.rstrip("/")), "folder", "file_name")
     return (
         observations.unionByName(always_required)
-        .join(landed, "file_name", "left_anti")
+        .join(shuffled(landed), "file_name", "left_anti")
         .select("file_name", "kind", url.alias("url"))
     )
 
@@ -88,7 +100,8 @@ def scan_station_lines(reader: DataFrameReader | DataStreamReader, landing: str)
 
     The files have no quoting. Reading whole lines keeps a malformed one intact for the quarantine.
     """
-    files = reader.schema(schemas.TEXT_LINES).option("pathGlobFilter", f"*{STATION_FILE_SUFFIX}")
+    station_files = f"{{*{STATION_FILE_SUFFIX},{name_on_disk(STATION_FILE_SUFFIX)}}}"
+    files = reader.schema(schemas.TEXT_LINES).option("pathGlobFilter", station_files)
     return files.text(landing).select(_scanned_file_name(), "line")
 
 

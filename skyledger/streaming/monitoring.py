@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.config import DEFAULT_BOUNDS, ValueBounds
-from skyledger.functions.dates import hours_between, timestamp_literal
+from skyledger.functions.dates import hours_between
 from skyledger.functions.measures import range_failures
 from skyledger.functions.rules import first_that_applies
 from skyledger.operators.enrichment import normalize_units
@@ -55,7 +53,7 @@ def monitor_feed_quality(
 
 
 def watch_for_silences(
-    readings: DataFrame, warehouse: Warehouse, configured: DataFrame, max_hours: float = 72.0
+    readings: DataFrame, warehouse: Warehouse, configured: DataFrame, max_hours: int = 72
 ) -> DataStreamWriter:
     """Raise an alert when a configured station sends nothing for more than `max_hours`.
 
@@ -66,9 +64,7 @@ def watch_for_silences(
     ended = warehouse.table("ended_silences").ensure()
     still_open = warehouse.table("open_silences").ensure()
     # No silence fits inside a slot of `max_hours`, so a slot's first and last arrival suffice.
-    slot = F.floor(
-        hours_between(timestamp_literal(datetime(2000, 1, 1)), F.col("received_at")) / max_hours
-    )
+    slot = F.window("received_at", f"{max_hours} hours")
 
     def alerts(rows: DataFrame, since: Column, resumed: Column, until: Column) -> DataFrame:
         silences = rows.select(
@@ -86,11 +82,13 @@ def watch_for_silences(
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
         )
-        spans = materialize(spans, "batch-arrivals").unionByName(arrivals.read(), True)
+        spans = materialize(spans, "batch-arrivals")
+        spans = spans.unionByName(arrivals.read(), allowMissingColumns=True)
         previous = F.lag(last).over(Window.partitionBy("station_id").orderBy(last, first))
         append_once(ended, alerts(spans, previous, first, first), batch_id)
 
-        latest = arrivals.replace(spans.groupBy("station_id").agg(F.max(last).alias("last_received_at")))
+        latest = spans.groupBy("station_id").agg(F.max(last).alias("last_received_at"))
+        latest = arrivals.replace(latest)
         clock = latest.agg(F.max(last)).scalar()
         still_open.replace(alerts(latest, last, F.lit(None), clock))
 

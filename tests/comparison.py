@@ -1,7 +1,9 @@
-"""Comparing a Spark result with the result of a DuckDB statement over the same tables."""
+"""Looking at a Spark result: its plan, and its rows next to those of a DuckDB statement."""
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,13 @@ from pyspark.sql import DataFrame
 from skyledger.sources.archive import ARCHIVE_SCHEMAS
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The statement's result, with the archive's tables visible under their names."""
     with duckdb.connect() as connection:
