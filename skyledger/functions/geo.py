@@ -47,6 +47,12 @@ def cell_of(point: Column, side: Column | float) -> Column:
     return _vector(*(F.floor(point[axis] / side) for axis in _AXES))
 
 
+def farthest_in_cell(point: Column, side: Column) -> Column:
+    """The distance from a position to the farthest corner of its own cube."""
+    offsets = (F.pmod(point[axis], side) for axis in _AXES)
+    return _length(*(F.greatest(offset, side - offset) for offset in offsets))
+
+
 def cells_within(point: Column, reach: Column | float, side: Column | float) -> Column:
     """An array of cubes that together hold every position within `reach` of `point`."""
     xs, ys, zs = (
@@ -67,12 +73,6 @@ def bounding_box(point: Column) -> Column:
     return F.struct(low.alias("low"), high.alias("high"))
 
 
-def farthest_corner(point: Column, box: Column) -> Column:
-    """A distance from `point` within which everything in the box lies."""
-    low, high = box["low"], box["high"]
-    return _length(*(F.greatest(point[a] - low[a], high[a] - point[a]) for a in _AXES))
-
-
 def gap_between(box: Column, other: Column) -> Column:
     """A distance that no position in one box can undercut to a position in the other."""
     gaps = (

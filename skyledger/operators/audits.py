@@ -18,7 +18,7 @@ from skyledger.operators.enrichment import (
     covering_ranges,
     within_inventory_years,
 )
-from skyledger.operators.joins import join_lookup, mark_matches, shuffled
+from skyledger.operators.joins import code_list, join_lookup, mark_matches, shuffled
 from skyledger.operators.proximity import has_usable_coordinates
 from skyledger.operators.relational import rows_per_rule, union_all
 from skyledger.operators.staging import valid_readings
@@ -46,7 +46,7 @@ def dropped_reading_funnel(
         .groupBy(*_SERIES, *traits)
         .agg(F.count("*").alias("readings"))
         .transform(_mark_coverage, inventory, "year_start")
-        .transform(mark_matches, catalog, ["element"], "catalogued")
+        .transform(mark_matches, code_list(catalog), ["element"], "catalogued")
         .transform(mark_matches, configured, ["station_id"], "configured")
         .transform(mark_matches, stations, ["station_id"], "listed")
     )
@@ -132,7 +132,7 @@ def monthly_completeness(
     """Valid, unusable and missing days for every month in which a catalogued element is due."""
     due = (
         covering_ranges(inventory)
-        .join(catalog, "element", "left_semi")
+        .join(code_list(catalog), "element", "left_semi")
         .join(targets, "station_id", "left_semi")
         .withColumn("month", F.explode(window.months()))
         .where(within_inventory_years("month"))
@@ -237,7 +237,7 @@ def metadata_rule_violations(
 def _station_violations(stations: DataFrame, countries: DataFrame) -> DataFrame:
     placed = stations.withColumns({"country_code": country_code(), "rows": F.lit(1)})
     rules = {"bad_coordinates": ~has_usable_coordinates(), "unknown_country": ~F.col("known")}
-    marked = mark_matches(placed, countries, ["country_code"], "known")
+    marked = mark_matches(placed, code_list(countries), ["country_code"], "known")
     return rows_per_rule(marked, rules, "rule_name")
 
 
@@ -260,8 +260,8 @@ def _reading_violations(readings: DataFrame, catalog: DataFrame, flags: DataFram
     tallies = (
         readings.groupBy(*_SERIES, "quality_flag")
         .agg(F.count("*").alias("rows"))
-        .transform(mark_matches, flags, ["quality_flag"], "known_flag")
-        .transform(mark_matches, catalog, ["element"], "catalogued")
+        .transform(mark_matches, code_list(flags), ["quality_flag"], "known_flag")
+        .transform(mark_matches, code_list(catalog), ["element"], "catalogued")
     )
     rules = {
         "unknown_quality_flag": F.col("quality_flag").isNotNull() & ~F.col("known_flag"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import code_list, join_lookup
 
 ENRICHED_COLUMNS = [
     "city",
@@ -78,7 +78,7 @@ def attach_element_metadata(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add `scale_factor`, `unit` and `element_description`; null for uncatalogued elements."""
     described = F.col("description").alias("element_description")
     lookup = catalog.select("element", "scale_factor", "unit", described)
-    return rows.join(lookup, "element", "left")
+    return rows.join(code_list(lookup), "element", "left")
 
 
 def normalize_units(readings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def normalize_units(readings: DataFrame, catalog: DataFrame) -> DataFrame:
 def attach_quality_issue(rows: DataFrame, flags: DataFrame) -> DataFrame:
     """Add `quality_issue`, the meaning of the quality flag; null for none or an unknown one."""
     lookup = flags.select("quality_flag", F.col("description").alias("quality_issue"))
-    return rows.join(lookup, "quality_flag", "left")
+    return rows.join(code_list(lookup), "quality_flag", "left")
 
 
 def flag_validity(readings: DataFrame) -> DataFrame:

@@ -77,6 +77,15 @@ def _parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.when(key.isin(*hot), F.element_at(parts, key)).otherwise(1).cast("bigint")
 
 
+def code_list(side: DataFrame) -> DataFrame:
+    """Mark a side of a join that lists elements, quality flags or countries.
+
+    Such a list has one row per code that the source defines, a few hundred at most however large
+    the archive is. It is always broadcast, since a shuffle on so few codes could not spread at all.
+    """
+    return F.broadcast(side)
+
+
 def shuffled(side: DataFrame) -> DataFrame:
     """Mark one side of a join between two tables that both grow with the readings.
 

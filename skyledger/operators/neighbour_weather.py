@@ -70,9 +70,10 @@ def _meet_neighbours(
 
     A station that is everyone's neighbour is spread over its months.
     """
-    by_date = F.map_from_arrays("days.observation_date", f"days.{value}").alias("their_days")
-    offered = months.select(F.col("station_id").alias("neighbour_id"), "month", by_date)
-    return asking.join(neighbours, "station_id").join(shuffled(offered), ["neighbour_id", "month"])
+    their_days = F.map_from_arrays("days.observation_date", f"days.{value}").alias("their_days")
+    offered = months.select(F.col("station_id").alias("neighbour_id"), "month", their_days)
+    pairs = asking.join(shuffled(neighbours), "station_id")
+    return pairs.join(shuffled(offered), ["neighbour_id", "month"])
 
 
 def spatial_outliers(
@@ -177,7 +178,7 @@ def heavy_rain_events(days: DataFrame, neighbours: DataFrame, heavy_mm: float =
 
     starts = heavy.select(*STATION_DAY, F.col("node").alias("a"))
     adjacent_dates = F.array(*(F.date_add("observation_date", shift) for shift in (-1, 0, 1)))
-    next_door = starts.join(neighbours, "station_id").select(
+    next_door = starts.join(shuffled(neighbours), "station_id").select(
         F.col("neighbour_id").alias("station_id"),
         F.explode(adjacent_dates).alias("observation_date"),
         "a",

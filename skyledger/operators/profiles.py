@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_of
+from skyledger.operators.joins import code_list
 from skyledger.operators.staging import valid_readings
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -24,7 +25,7 @@ def value_quantiles(readings: DataFrame, catalog: DataFrame, accuracy: int = 200
         .dropna(subset="raw_value")
         .groupBy("element", month_of().alias("month"))
         .agg(F.count("*").alias("reading_count"), raw_quantiles.alias("raw"))
-        .join(catalog, "element")
+        .join(code_list(catalog), "element")
         .select("element", "month", "reading_count", *scaled)
         .toDF("element", "month", "reading_count", *QUANTILES)
     )

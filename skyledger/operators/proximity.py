@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
 from skyledger.operators.components import label_components
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import join_lookup, shuffled
 from skyledger.operators.relational import first_per_group, top_per_group, union_all
 from skyledger.session import materialize
 
@@ -63,12 +63,11 @@ def nearest_neighbours(sites: DataFrame, count: int = 10, radius_m: int = 50_000
 
     widest = radius_m + _TIE_MARGIN_M
     levels = max(1, math.ceil(math.log2(widest / _FINEST_CELL_M)) + 1)
-    sides = F.lit([widest / 2**level for level in range(levels)])
-    gridded = contenders.withColumn("side", F.explode(sides)).withColumn(
-        "cell", geo.cell_of(F.col("point"), F.col("side"))
-    )
+    sides = [widest / 2**level for level in range(levels)]
+    gridded = contenders.withColumn("side", F.explode(F.lit(sides)))
+    gridded = gridded.withColumn("cell", geo.cell_of(F.col("point"), F.col("side")))
 
-    nearby = _stations_within_reach(_search_reach(gridded, listed, widest), gridded, sides)
+    nearby = _stations_within_reach(_search_reach(gridded, listed, sides), gridded, sides)
     in_radius = nearby.where(F.col("distance_m") <= radius_m)
     entry = F.struct("distance_m", "neighbour_id")
     lists = (
@@ -89,34 +88,40 @@ def nearest_neighbours(sites: DataFrame, count: int = 10, radius_m: int = 50_000
     )
 
 
-def _search_reach(gridded: DataFrame, needed: int, widest: float) -> DataFrame:
-    """Per spot, a `reach` within which `needed` stations stand, or else the widest one."""
-    full_cells = (
-        gridded.groupBy("side", "cell")
-        .agg(F.count("*").alias("stations"), geo.bounding_box(F.col("point")).alias("box"))
-        .where(F.col("stations") >= needed)
+def _search_reach(gridded: DataFrame, needed: int, sides: list[float]) -> DataFrame:
+    """Per spot, a `reach` within which `needed` stations stand, or else the widest one.
+
+    The finest full cell around a spot is the parent of its coarsest sparse one. Sparse cells are
+    recognised from their first few stations, so a crowded cell is never gathered in one task.
+    """
+    cell, side = ["side", "cell"], F.col("side")
+    sparse = (
+        top_per_group(gridded, cell, ["station_id"], needed, "place_in_cell")
+        .withColumn("stations", F.count("*").over(Window.partitionBy(cell)))
+        .where(F.col("stations") < needed)
+        .select(*_SPOT, "point", (side * 2).alias("side"))
     )
-    enough = F.min(geo.farthest_corner(F.col("point"), F.col("box"))) + _TIE_MARGIN_M
+    finest = gridded.where(side == min(sides)).select(sparse.columns)
+    enough = geo.farthest_in_cell(F.col("point"), F.max(side)) + _TIE_MARGIN_M
     return (
-        gridded.where(F.col("place_on_spot") == 1)
-        .join(full_cells.hint("shuffle_hash"), ["side", "cell"], "left")
+        sparse.unionByName(finest)
         .groupBy(*_SPOT, "point")
-        .agg(F.least(enough, F.lit(widest)).alias("reach"))
+        .agg(F.least(enough, F.lit(max(sides))).alias("reach"))
     )
 
 
-def _stations_within_reach(spots: DataFrame, gridded: DataFrame, sides: Column) -> DataFrame:
+def _stations_within_reach(spots: DataFrame, gridded: DataFrame, sides: list[float]) -> DataFrame:
     """Pair each spot with the stations in its reach, using the grid whose cells just span it."""
     point, reach, other = F.col("point"), F.col("reach"), F.col("other")
-    probes = spots.withColumn("side", F.array_min(F.filter(sides, lambda side: side >= reach)))
+    wide_enough = F.filter(F.lit(sides), lambda side: side >= reach)
+    probes = spots.withColumn("side", F.array_min(wide_enough))
     probes = probes.withColumn("cell", F.explode(geo.cells_within(point, reach, F.col("side"))))
     residents = gridded.select(
         "side", "cell", F.struct("station_id", *_SPOT, "point").alias("other")
     )
     distance = geo.distance_m(*map(F.col, _SPOT), other["latitude"], other["longitude"])
-    # Spark underrates the size of exploded rows, and might broadcast them without the hint.
     return (
-        probes.join(residents.hint("merge"), ["side", "cell"])
+        probes.join(shuffled(residents), ["side", "cell"])
         .where(geo.separation(point, other["point"]) <= reach)
         .select(*_SPOT, other["station_id"].alias("neighbour_id"), distance.alias("distance_m"))
     )
@@ -157,7 +162,7 @@ def _linked_cells(located: DataFrame, reach: float, side: float) -> DataFrame:
     around = geo.cells_within(F.col("part.site"), reach, reach)
     pairs = (
         parts.select(F.col("part").alias("a"), F.explode(around).alias("parent"))
-        .join(parts.withColumnRenamed("part", "b").hint("merge"), "parent")
+        .join(shuffled(parts.withColumnRenamed("part", "b")), "parent")
         .where(a["node"] < b["node"])
     )
 

@@ -15,7 +15,7 @@ from skyledger.functions.measures import (
 )
 from skyledger.functions.rules import first_that_applies
 from skyledger.functions.text import country_code
-from skyledger.operators.joins import join_per_station
+from skyledger.operators.joins import code_list, join_per_station
 from skyledger.operators.relational import first_per_group, stack_values, top_per_group
 from skyledger.operators.series import WET_DAY_MM
 from skyledger.schemas import CITY_DAY, STATION_DAY
@@ -81,7 +81,7 @@ def regional_rollup(days: DataFrame, sites: DataFrame, countries: DataFrame) ->
         .withColumn("country_code", country_code())
         .groupingSets([region, region[:2], region[:1]], *region)
         .agg(level.alias("region_level"), *(total.alias(name) for name, total in totals.items()))
-        .join(names, "country_code", "left")
+        .join(code_list(names), "country_code", "left")
         .select("month", "region_level", "country_code", "province", "country_name", *totals)
     )
 

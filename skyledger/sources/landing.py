@@ -81,7 +81,7 @@ def missing_source_files(
         "file_name string, kind string, folder string",
     )
     of_station = {"kind": F.lit("observations"), "folder": F.lit("/by_station/")}
-    observations = station_file_names(configured).distinct().withColumns(of_station)
+    observations = station_file_names(configured).withColumns(of_station)
     url = F.concat(F.lit(base_url.rstrip("/")), "folder", "file_name")
     return (
         observations.unionByName(always_required)

@@ -9,6 +9,7 @@ from skyledger.config import DateWindow
 from skyledger.functions.dates import parse_compact_date
 from skyledger.functions.rules import first_that_applies
 from skyledger.functions.text import empty_to_null, parse_whole_number, strip
+from skyledger.operators.joins import join_lookup
 from skyledger.operators.relational import computed_once
 from skyledger.schemas import OBSERVATION_FIELDS
 
@@ -17,14 +18,14 @@ _FAULTS = ["bad_date", "bad_value", "too_few_fields"]
 
 
 def station_file_names(configured: DataFrame) -> DataFrame:
-    """The `file_name` for each configured row that has a station id."""
+    """The `file_name` of each configured station, once each."""
     name = F.concat("station_id", F.lit(STATION_FILE_SUFFIX)).alias("file_name")
-    return configured.where(F.col("station_id").isNotNull()).select(name)
+    return configured.where(F.col("station_id").isNotNull()).select(name).distinct()
 
 
 def lines_in_scope(lines: DataFrame, configured: DataFrame) -> DataFrame:
     """The lines of configured stations' files, whichever station each line names."""
-    return lines.join(station_file_names(configured), "file_name", "left_semi")
+    return join_lookup(lines, station_file_names(configured), ["file_name"], "left_semi")
 
 
 def parse_lines(lines: DataFrame, window: DateWindow) -> DataFrame:

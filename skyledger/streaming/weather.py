@@ -14,6 +14,7 @@ from skyledger.functions.measures import MEASURES
 from skyledger.jobs.narrate import narrate_from_template
 from skyledger.models import WeatherModels
 from skyledger.operators import enrichment, mart
+from skyledger.operators.joins import code_list
 from skyledger.operators.staging import valid_readings
 from skyledger.schemas import MART_KEY
 from skyledger.session import materialize
@@ -83,7 +84,7 @@ def maintain_latest_conditions(
     newest = (
         valid_readings(readings)
         .where((F.col("station_id") != "") & F.col("raw_value").isNotNull())
-        .join(catalog, "element", "left_semi")
+        .join(code_list(catalog), "element", "left_semi")
         .groupBy(key)
         .agg(F.max(F.struct("observation_date", "received_at", "raw_value")).alias("newest"))
         .select(*key, "newest.*")
