@@ -104,6 +104,7 @@ def neighbour_correlations(
     """How closely each station's plausible highs follow each neighbour's, and at what offset."""
     highs = days.where(plausible_temperature("tmax_c")).select(*STATION_DAY, "tmax_c")
     own, other = F.col("tmax_c"), F.col("neighbour_value")
+    both_vary = (F.min(own) < F.max(own)) & (F.min(other) < F.max(other))
     # `corr` divides by zero for a constant series, which is an error in ANSI mode.
     correlation = F.try_divide(F.covar_pop(own, other), F.stddev_pop(own) * F.stddev_pop(other))
     return (
@@ -111,7 +112,7 @@ def neighbour_correlations(
         .groupBy("station_id", "neighbour_id")
         .agg(
             F.count(other).cast("int").alias("shared_days"),
-            correlation.alias("correlation"),
+            F.when(both_vary, correlation).alias("correlation"),
             F.avg(own - other).alias("mean_difference_c"),
             F.avg(F.abs(own - other)).alias("mean_abs_difference_c"),
         )

@@ -22,6 +22,9 @@ SESSION_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Left to itself, a file stream starts one listing task for every new file.
     LISTING_TASKS: "32",
+    # A job runs the same few plans again and again; keep their compiled code between uses.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -34,9 +34,7 @@ def fetch_files(
     Returns each `file_name` with its `size_bytes`, or else an `error_text`. A file lands whole or
     not at all, so one that failed is still missing on the next run, and is tried again then.
     """
-    folder = Folder(missing.sparkSession, landing)
-    folder.create()
-    uri = folder.uri
+    uri = Folder(missing.sparkSession, landing).ensure().uri
 
     def download(target: TaskFolder, file_name: str, url: str) -> int:
         address = url.removesuffix(file_name) + quote(file_name, safe="")

@@ -21,12 +21,14 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        """The folder's full address, scheme included."""
-        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+        """The full address of the existing folder, with mount points resolved."""
+        return self._fs.resolvePath(self._path).toUri().toASCIIString()
 
-    def create(self) -> None:
+    def ensure(self) -> Folder:
         """Make the folder unless it exists."""
-        self._fs.mkdirs(self._path)
+        if not self._fs.exists(self._path):
+            self._fs.mkdirs(self._path)
+        return self
 
     def names(self) -> list[str]:
         """The sorted names inside the folder; none if it does not exist."""
@@ -62,8 +64,8 @@ class TaskFolder:
         self._fs, self._path = arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
     def names(self) -> list[str]:
-        """The names inside the folder; none if it does not exist."""
-        entries = self._fs.get_file_info(arrow_fs.FileSelector(self._path, allow_not_found=True))
+        """The names inside the folder."""
+        entries = self._fs.get_file_info(arrow_fs.FileSelector(self._path))
         return [entry.base_name for entry in entries]
 
     @contextmanager

@@ -58,7 +58,7 @@ def list_landed_files(spark: SparkSession, landing: str) -> DataFrame:
 
     Spark's own file sources leave out files of zero bytes, which have landed all the same.
     """
-    uri = Folder(spark, landing).uri
+    uri = Folder(spark, landing).ensure().uri
 
     def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array(map(unquote, TaskFolder(uri).names()), pa.string())

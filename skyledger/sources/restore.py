@@ -51,9 +51,7 @@ def write_station_files(
     Gzip streams can be joined end to end. Blocks of lines are therefore sorted and compressed in
     parallel, and the task that owns a file only streams finished blocks into it.
     """
-    folder = Folder(lines.sparkSession, landing)
-    folder.create()
-    uri = folder.uri
+    uri = Folder(lines.sparkSession, landing).ensure().uri
 
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     text = F.concat(F.array_join(in_order, "\n"), F.lit("\n"))

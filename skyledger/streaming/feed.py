@@ -15,12 +15,12 @@ from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
 
-def arriving_readings(
-    spark: SparkSession, inbox: str, max_files_per_batch: int = 10_000
-) -> DataFrame:
-    """A stream of cleaned readings, with `received_at`, from raw Parquet files put into `inbox`."""
-    reader = spark.readStream.schema(schemas.RAW_OBSERVATIONS)
-    raw = reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(inbox)
+def arriving_readings(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
+    """A stream of cleaned readings, with `received_at`, from raw Parquet files put into `inbox`.
+
+    `options` go to Spark's file source. `maxBytesPerTrigger`, for one, limits a batch's size.
+    """
+    raw = spark.readStream.schema(schemas.RAW_OBSERVATIONS).options(**options).parquet(inbox)
     return stage_observations(raw, "received_at")
 
 
