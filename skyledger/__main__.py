@@ -13,7 +13,7 @@ from skyledger.config import DEFAULT_WINDOW, DateWindow
 from skyledger.jobs.delivery import refresh_mart, upsert_readings
 from skyledger.jobs.full_run import run_all, set_offenders_aside
 from skyledger.jobs.load import LoadRequest, StrictLoadError
-from skyledger.jobs.mart import backfill_history
+from skyledger.jobs.mart import backfill_history, with_landed_history
 from skyledger.jobs.narrate import NarrationSettings, narrate_pending
 from skyledger.jobs.narrative_upkeep import compact_narratives, refresh_stale_narratives
 from skyledger.models import WeatherModels
@@ -54,18 +54,19 @@ def run(warehouse: Warehouse, options: Namespace) -> None:
 
 def deliver(warehouse: Warehouse, options: Namespace) -> None:
     """Merge a folder of corrected station files into the readings, the mart and the narratives."""
-    models = WeatherModels(warehouse.read, _window(options))
-    lines = scan_numbered_lines(warehouse.spark, options.landing)
-    touched = upsert_readings(warehouse, lines, models.stg_configured_stations, models.window)
-    models = _models(warehouse, options)
+    lines, window = scan_numbered_lines(warehouse.spark, options.landing), _window(options)
+    touched = upsert_readings(warehouse, lines, warehouse.read("configured_stations"), window)
+    models = _screened(warehouse, WeatherModels(warehouse.read, window), options)
     log.info("%d mart rows changed", refresh_mart(warehouse, models, touched).count())
     warehouse.table("weather_narratives").ensure()
     log.info("%d narratives rewritten", refresh_stale_narratives(warehouse, models).count())
 
 
 def backfill(warehouse: Warehouse, options: Namespace) -> None:
-    """Extend the stored mart to every year that has stored readings."""
-    log.info("years added: %s", backfill_history(warehouse, _models(warehouse, options)))
+    """Extend the stored mart to every year that the landed station files reach."""
+    models = with_landed_history(WeatherModels(warehouse.read, _window(options)), options.landing)
+    added = backfill_history(warehouse, _screened(warehouse, models, options))
+    log.info("years added: %s", added)
 
 
 def narrate(warehouse: Warehouse, options: Namespace) -> None:
@@ -85,8 +86,7 @@ def _window(options: Namespace) -> DateWindow:
     return DateWindow(options.start, options.end)
 
 
-def _models(warehouse: Warehouse, options: Namespace) -> WeatherModels:
-    models = WeatherModels(warehouse.read, _window(options))
+def _screened(warehouse: Warehouse, models: WeatherModels, options: Namespace) -> WeatherModels:
     return set_offenders_aside(warehouse, models) if options.quarantine else models
 
 
@@ -124,7 +124,7 @@ def _parser() -> ArgumentParser:
     for command, groups in {
         run: [files, load, scope, model],
         deliver: [files, scope],
-        backfill: [scope],
+        backfill: [files, scope],
         narrate: [model],
         compact: [],
     }.items():

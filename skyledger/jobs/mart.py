@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from skyledger.config import DateWindow
 from skyledger.models import WeatherModels
+from skyledger.schemas import OBSERVATION_FIELDS
+from skyledger.session import materialize
+from skyledger.sources.landing import scan_observations
+from skyledger.sources.observation_lines import loaded_rows
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -24,6 +28,15 @@ def months_of_years(years: list[int]) -> set[date]:
     return {date(year, month, 1) for year in years for month in range(1, 13)}
 
 
+def with_landed_history(models: WeatherModels, landing: str) -> WeatherModels:
+    """The same models, with the readings that the load's window left behind in the landed files."""
+    all_dates = DateWindow(date.min, date.max)
+    landed = loaded_rows(scan_observations(landing, models.stg_configured_stations, all_dates))
+    left_out = landed.where(~models.window.contains("obs_date"))
+    raw = models.read("raw_observations").select(OBSERVATION_FIELDS)
+    return models.with_tables(raw_observations=raw.unionByName(materialize(left_out, "history")))
+
+
 def backfill_history(
     warehouse: Warehouse,
     models: WeatherModels,

@@ -2,8 +2,8 @@
 
 `review.fact_check` accepts a number that matches any measure of its unit. Here the wording decides
 which measure is meant, so a swapped high and low is caught, and so is "it stayed dry" on a wet day.
-The judge is a table of English cue words and errs on the side of doubt: a statement that it does
-not understand is 'unverifiable', never 'supported'.
+Statements are understood through tables of English cue words. One that has no known cue and no
+measurement is 'unverifiable'.
 """
 
 from __future__ import annotations
@@ -117,14 +117,19 @@ def _judged(narratives: DataFrame, days: DataFrame) -> DataFrame:
     # A city such as "Dry Creek" or "St. Cloud" must neither end a statement nor count as a cue.
     text = F.replace("narrative", "city", F.lit("<city>"))
     pieces = F.filter(F.split(text, _STATEMENT_BREAK), lambda piece: piece.rlike(r"[\p{L}\p{N}]"))
-    statements = F.transform(F.transform(pieces, _understand), _judge)
+    statements = F.transform(F.transform(F.transform(pieces, _read), _with_subject), _judge)
     # Judging a row costs far more than moving it, so the rows are dealt out evenly first.
     rows = beside_measures(narratives, days).hint("rebalance")
     return computed_once(rows, statements=statements)
 
 
-def _understand(text: Column) -> Column:
-    """What a statement is about, the numbers that it gives, and whether it is negated."""
+def _read(text: Column) -> Column:
+    negated = text.rlike(word_pattern(*_NEGATION))
+    return F.struct(text.alias("text"), claims_in(text).alias("claims"), negated.alias("negated"))
+
+
+def _with_subject(statement: Column) -> Column:
+    text, claims, negated = statement["text"], statement["claims"], statement["negated"]
 
     def says(*cues: str) -> Column:
         return text.rlike(word_pattern(*cues))
@@ -132,26 +137,21 @@ def _understand(text: Column) -> Column:
     def states(quantity: _Quantity) -> Column:
         return text.contains(WRITTEN_UNITS[quantity.measures[0]]) & says(quantity.cues)
 
-    claims = claims_in(text)
     of_number = first_that_applies(
         {name: states(quantity) for name, quantity in _QUANTITIES.items()}, otherwise="any_measure"
     )
     of_words = first_that_applies(
         {
-            "framing": says(*_FRAMING),
             "other_number": text.rlike("[0-9]"),
             **{name: says(condition.cues) for name, condition in _CONDITIONS.items()},
+            "framing": says(*_FRAMING),
         },
         otherwise="unknown",
     )
     unmeasured = first_that_applies({name: says(*cues) for name, cues in _UNMEASURED.items()})
-    subject = F.coalesce(unmeasured, F.when(F.size(claims) > 0, of_number).otherwise(of_words))
-    return F.struct(
-        text.alias("text"),
-        subject.alias("subject"),
-        claims.alias("claims"),
-        says(*_NEGATION).alias("negated"),
-    )
+    gives_number = (F.size(claims) > 0) & ~negated
+    subject = F.coalesce(unmeasured, F.when(gives_number, of_number).otherwise(of_words))
+    return statement.withField("subject", subject)
 
 
 def _judge(statement: Column) -> Column:

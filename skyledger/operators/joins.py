@@ -49,7 +49,7 @@ def join_lookup(
     parts = _parts_per_key(rows, keys)
     if parts is None:
         return rows.join(lookup.hint(strategy), list(keys), how)
-    dealt = rows.withColumn("_part", F.pmod(F.monotonically_increasing_id(), parts))
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), parts))
     copied = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt.join(copied.hint(strategy), [*keys, "_part"], how).drop("_part")
 

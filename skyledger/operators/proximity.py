@@ -32,7 +32,7 @@ def has_usable_coordinates() -> Column:
 
 def sites(stations: DataFrame) -> DataFrame:
     """One location per station that has usable coordinates; of several, the first."""
-    columns = ["latitude", "longitude", "province", "elevation"]
+    columns = ["latitude", "longitude", "province"]
     usable = stations.where(has_usable_coordinates()).select("station_id", *columns)
     return first_per_group(usable, ["station_id"], [F.asc_nulls_last(c) for c in columns])
 

@@ -7,6 +7,7 @@ scheduler would do, so each result also shows that the job resumes correctly.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ def _replay(archive: Archive, job: Callable[..., DataStreamWriter], *arguments:
         run_until_idle(job(arriving_readings(archive.spark, inbox), *arguments))
 
 
+def _one_state_store_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """A streaming aggregate commits one store per shuffle partition, however little it holds."""
+    cores = spark.sparkContext.defaultParallelism
+    return session_setting(spark, "spark.sql.shuffle.partitions", str(cores))
+
+
 def stream_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the station files as they land in two waves, and account for each file."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.fresh(spark)
@@ -58,7 +65,9 @@ def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of flagged, unusable, impossible and late readings per source."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.fresh(spark)
-    _replay(archive, monitoring.monitor_feed_quality, warehouse, archive.read("element_metadata"))
+    catalog = archive.read("element_metadata")
+    with _one_state_store_per_core(spark):
+        _replay(archive, monitoring.monitor_feed_quality, warehouse, catalog)
     return warehouse.read("feed_quality")
 
 
@@ -66,7 +75,8 @@ def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's most recent valid value of every catalogued element."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.fresh(spark)
     catalog = archive.read("element_metadata")
-    _replay(archive, weather.maintain_latest_conditions, warehouse, catalog)
+    with _one_state_store_per_core(spark):
+        _replay(archive, weather.maintain_latest_conditions, warehouse, catalog)
     return warehouse.read("latest_conditions")
 
 

@@ -92,7 +92,8 @@ def missing_source_files(
 
 def scan_metadata(spark: SparkSession, landing: str, file: FixedWidthFile) -> DataFrame:
     """A landed station list, inventory or country list, cut into its text fields."""
-    return file.cut(spark.read.schema(schemas.TEXT_LINES).text(f"{landing}/{file.file_name}"))
+    reader = spark.read.schema(schemas.TEXT_LINES)
+    return file.cut(reader.text(f"{landing}/{file.file_name}", lineSep="\n"))
 
 
 def scan_station_lines(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:

@@ -22,7 +22,7 @@ CLEAN_FILES = {
     "stations.txt": [station_line("XX1")],
     "inventory.txt": [inventory_line(station, "TMAX") for station in ("XX1", "XX2")],
     "countries.txt": ["XX Exampleland"],
-    "XX1.csv.gz": ["XX1,20240101,TMAX,50,,,C,", "XX1,20240102,TMAX,60,,,C,"],
+    "XX1.csv.gz": [f"XX1,{date},TMAX,50,,,C," for date in (20100101, 20240101, 20240102)],
 }
 DIRTY_FILES = CLEAN_FILES | {
     "stations.txt": [station_line(station) for station in ("XX1", "XX2", "XX2")],
@@ -110,6 +110,8 @@ def test_the_command_line_from_fetching_to_a_correction(spark, warehouse, tmp_pa
     corrections = write_landing(tmp_path / "later", {"XX1.csv.gz": ["XX1,20240102,TMAX,15,,,C,"]})
     assert command("narrate") == 0
     assert command("deliver", "--landing", corrections) == 0
-    assert command("compact") == command("backfill") == 0
+    assert command("backfill", "--landing", tmp_path / "landing") == 0
+    assert command("compact") == 0
+    assert rows_of(warehouse.read("mart_daily_weather"), "tmax_c") == [(1.5,), (5.0,), (5.0,)]
     texts = rows_of(warehouse.read("weather_narratives"), "observation_date", "narrative")
     assert [text.rpartition(" of ")[2] for _, text in texts] == ["5.0 °C.", "1.5 °C."]

@@ -38,6 +38,8 @@ VERDICTS = {
     "The high was 5.5 °C. Skies were sunny.": "unverifiable",
     "Snow depth was not available.": "unverifiable",
     "Locals enjoyed the afternoon.": "unverifiable",
+    "The high was not 5.5 °C.": "unverifiable",
+    "The daily report calls it dry.": "contradicted",
     "It rained for 3 hours.": "unverifiable",
     "This is the daily report for St. Cloud.": "no_claims",
     "": "no_claims",
