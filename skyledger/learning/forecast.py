@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import season_angle
@@ -22,7 +22,11 @@ def forecast_examples(history: DataFrame, sites: DataFrame) -> DataFrame:
     days = by_date()
 
     def trailing_mean(column: str, span: int) -> Column:
-        return F.avg(column).over(days.rangeBetween(-span, -1))
+        # Spark re-adds a sliding frame for every row, but extends a running total in one step.
+        end, start = (days.rangeBetween(Window.unboundedPreceding, -n) for n in (1, span + 1))
+        total, count = F.sum(column), F.count(column)
+        in_span = total.over(end) - F.coalesce(total.over(start), F.lit(0.0))
+        return F.try_divide(in_span, count.over(end) - count.over(start))
 
     known = {
         "previous_c": on_day(-1, "tmax_c", days),

@@ -70,7 +70,7 @@ _CONDITIONS = {
     "snow_cover": _Condition("snow_depth_mm > 0", "snow cover|snow lay|snow on the ground"),
     "snowy_day": _Condition("snowfall_mm > 0", "snowy?|snowfall|snowed|flurries"),
     "wet_day": _Condition("precipitation_mm > 0", "rainy?|rainfall|rained|wet|precipitation|gauge"),
-    "frost_free": _Condition("tmin_c > 0", "above freezing|frost-free"),
+    "frost_free": _Condition("tmin_c > 0", "above freezing|frost free"),
     "frost": _Condition("tmin_c < 0", "frosty?|below freezing|below zero"),
     "hot_day": _Condition("tmax_c >= 25", "hot|heat"),
     "calm_day": _Condition("avg_wind_speed_ms < 2", "calm"),
@@ -124,15 +124,20 @@ def _judged(narratives: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def _read(text: Column) -> Column:
-    negated = text.rlike(word_pattern(*_NEGATION))
-    return F.struct(text.alias("text"), claims_in(text).alias("claims"), negated.alias("negated"))
+    spaced = F.concat(F.lit(" "), F.lower(text), F.lit(" "))
+    return F.struct(
+        text.alias("text"),
+        F.regexp_replace(spaced, r"\P{L}+", " ").alias("words"),
+        claims_in(text).alias("claims"),
+        text.rlike(word_pattern(*_NEGATION)).alias("negated"),
+    )
 
 
 def _with_subject(statement: Column) -> Column:
     text, claims, negated = statement["text"], statement["claims"], statement["negated"]
 
     def says(*cues: str) -> Column:
-        return text.rlike(word_pattern(*cues))
+        return statement["words"].rlike(f" (?:{'|'.join(cues)}) ")
 
     def states(quantity: _Quantity) -> Column:
         return text.contains(WRITTEN_UNITS[quantity.measures[0]]) & says(quantity.cues)

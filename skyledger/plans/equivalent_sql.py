@@ -1,4 +1,7 @@
-"""The same queries in DuckDB's SQL, as an independent statement of what each must return."""
+"""The same queries in DuckDB's SQL, as an independent statement of what each must return.
+
+Where a result has open wording, fitted numbers or estimates, `sql/partial` states the rest of it.
+"""
 
 from __future__ import annotations
 

@@ -1,14 +1,3 @@
-SELECT call_id, item_no, model_name,
-       CASE WHEN coalesce(year(try_strptime(
-                     regexp_extract(date_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$'), '%Y-%m-%d')), 0) = 0
-                THEN 'bad_date'
-            WHEN NOT EXISTS (FROM accepted_items a
-                             WHERE a.call_id = i.call_id AND a.item_no = i.item_no)
-                THEN 'not_requested'
-            WHEN item_no > min(item_no) OVER (PARTITION BY call_id, city, station_id, date_text)
-                THEN 'repeated' END AS reason,
-       station_id, date_text
-FROM reply_items i
-QUALIFY reason IS NOT NULL
-UNION ALL
-SELECT call_id, 0, model_name, fault, NULL, NULL FROM judged_calls WHERE fault IS NOT NULL
+SELECT call_id, item_no, model_name, reason, station_id, date_text
+FROM judged_items
+WHERE reason IS NOT NULL

@@ -219,4 +219,20 @@ accepted_items AS (
     SELECT i.*, r.observation_date
     FROM reply_items i JOIN requests r USING (call_id, city, station_id)
     WHERE i.date_text = strftime(r.observation_date, '%Y-%m-%d')
+),
+judged_items AS (
+    SELECT call_id, item_no, model_name, replied_at,
+           CASE WHEN observation_date IS NULL THEN 'bad_date'
+                WHEN NOT EXISTS (FROM accepted_items a
+                                 WHERE a.call_id = i.call_id AND a.item_no = i.item_no)
+                    THEN 'not_requested'
+                WHEN item_no > min(item_no) OVER (PARTITION BY call_id, city, station_id, date_text)
+                    THEN 'repeated' END AS reason,
+           city, station_id, date_text, observation_date, narrative
+    FROM (SELECT *, CASE WHEN date_text SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}' AND date_text > '0001'
+                         THEN try_cast(date_text AS DATE) END AS observation_date
+          FROM reply_items) i
+    UNION ALL BY NAME
+    SELECT call_id, 0 AS item_no, model_name, replied_at, fault AS reason
+    FROM judged_calls WHERE fault IS NOT NULL
 )

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from skyledger.plans.equivalent_sql import equivalent_sql
 from skyledger.sources.archive import ARCHIVE_SCHEMAS
 
 
@@ -31,6 +32,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def run_partial_sql(name: str, data_dir: str) -> pa.Table:
+    """The result of a statement that fixes only some of what its query returns."""
+    return run_sql(equivalent_sql(f"partial/{name}"), data_dir)
+
+
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order. Floats may differ in the ninth decimal."""
     found = actual.toArrow()

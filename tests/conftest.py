@@ -37,9 +37,10 @@ def small_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    """An archive of about eighty stations, enough to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def medium_dir(spark, tmp_path_factory) -> str:
+    """An archive of about eighty stations, enough to learn from, plus the awkward rows."""
+    base = str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return write_archive(tmp_path_factory.mktemp("medium"), base=base, **AWKWARD_ROWS)
 
 
 @pytest.fixture(scope="session")

@@ -16,7 +16,8 @@ def stopped_before_changing(table: str, after: int = 0) -> Iterator[None]:
     create_text, allowed = Folder.create_text, iter(range(after))
 
     def create_or_stop(folder: Folder, name: str, text: str) -> None:
-        if folder.uri.endswith(f"/{table}/_versions") and next(allowed, None) is None:
+        is_target = folder.ensure().uri.endswith(f"/{table}/_versions")
+        if is_target and next(allowed, None) is None:
             raise RuntimeError("stopped by the test")
         create_text(folder, name, text)
 

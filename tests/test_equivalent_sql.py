@@ -29,4 +29,4 @@ def test_query_equals_its_sql(spark, awkward_dir, name):
 
 def test_every_statement_belongs_to_a_query():
     statements = {file.name.removesuffix(".sql") for file in (files(plans) / "sql").iterdir()}
-    assert statements == {*QUERIES, "shared_models"}
+    assert statements == {*QUERIES, "shared_models", "partial"}

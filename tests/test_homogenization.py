@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 
 from skyledger.operators.homogenization import homogenize, level_shifts
+from skyledger.plans import spatial
 from skyledger.session import materialize
-from tests.builders import day, mart_frame
+from tests.builders import day, inventory_line, mart_frame, reading, station_line, write_archive
 
 STATIONS = [f"XX{number}" for number in range(6)]
 DATES = [day(offset) for offset in range(-730, 731)]
@@ -63,3 +64,25 @@ def test_earlier_values_are_brought_to_the_present_level(history, shifts):
         series = (row.station_id, row.measure_name)
         due = shift_so_far(*series, date.max) - shift_so_far(*series, row.observation_date)
         assert abs(row.adjusted_c - row.value_c - due) <= (0.3 if due else 0)
+
+
+def test_a_shift_planted_in_raw_readings_is_undone(spark, tmp_path):
+    noise, moved = np.random.default_rng(12), date(2025, 1, 1)
+    folder = write_archive(
+        tmp_path,
+        configured_stations=[("Alpha", station) for station in STATIONS],
+        station_lines=[station_line(station) for station in STATIONS],
+        inventory_lines=[inventory_line(station, "TMAX") for station in STATIONS],
+        raw_observations=[
+            reading(s, when, "TMAX", round(noise.normal(120 if shifted else 100, 5)))
+            for s in STATIONS
+            for when in DATES
+            for shifted in [s == "XX3" and when >= moved]
+        ],
+    )
+    (shift,) = spatial.station_level_shifts(spark, folder).collect()
+    assert shift == ("XX3", "tmax_c", moved, pytest.approx(2.0, abs=0.1), 5)
+    adjusted = spatial.homogenize_station_series(spark, folder)
+    levels = adjusted.groupBy("station_id").avg("adjusted_c")
+    expected = dict.fromkeys(STATIONS, 10.0) | {"XX3": 12.0}
+    assert dict(levels.collect()) == pytest.approx(expected, abs=0.15)

@@ -13,25 +13,14 @@ from skyledger.learning import daily_mean, forecast, suspects, zones
 from skyledger.models import WeatherModels
 from skyledger.operators.relational import literal_rows
 from skyledger.plans import estimates
-from skyledger.plans.equivalent_sql import with_shared_models
 from skyledger.session import materialize
 from tests.builders import day, mart_frame, rows_of
-from tests.comparison import assert_same_rows, run_sql
-
-
-def expected(statement: str, data_dir: str):
-    return run_sql(with_shared_models(statement), data_dir)
+from tests.comparison import assert_same_rows, run_partial_sql
 
 
 def test_the_forecast_beats_yesterdays_high(spark, medium_dir):
     result = estimates.next_day_tmax_forecast(spark, medium_dir)
-    rows = """
-        SELECT station_id, d.observation_date, d.tmax_c AS actual_c, p.tmax_c AS previous_c
-        FROM history_days d JOIN history_days p USING (station_id)
-        WHERE p.observation_date = d.observation_date - 1 AND year(d.observation_date) = 2025
-          AND d.tmax_c BETWEEN -80 AND 60 AND p.tmax_c BETWEEN -80 AND 60
-    """
-    assert_same_rows(result.drop("predicted_c"), expected(rows, medium_dir))
+    assert_same_rows(result.drop("predicted_c"), run_partial_sql("forecast_days", medium_dir))
     actual, previous, predicted = np.array([row[2:] for row in result.collect()], float).T
     assert np.linalg.norm(predicted - actual) <= 0.98 * np.linalg.norm(previous - actual)
 
@@ -50,14 +39,7 @@ def test_forecast_features_do_not_see_the_day_itself(spark, small_dir):
 
 def test_the_estimated_mean_beats_the_midpoint(spark, medium_dir):
     result = estimates.estimate_daily_mean(spark, medium_dir)
-    rows = """
-        SELECT station_id, observation_date,
-               CASE WHEN tavg_c BETWEEN tmin_c AND tmax_c THEN tavg_c END AS actual_c,
-               (tmax_c + tmin_c) / 2 AS midpoint_c
-        FROM station_days
-        WHERE year(observation_date) = 2025 AND tmin_c BETWEEN -80 AND tmax_c AND tmax_c <= 60
-    """
-    assert_same_rows(result.drop("estimated_c"), expected(rows, medium_dir))
+    assert_same_rows(result.drop("estimated_c"), run_partial_sql("daily_mean_days", medium_dir))
     actual, midpoint, estimated = np.array([row[2:] for row in result.collect()], float).T
     assert np.isfinite(estimated).all()
     assert np.nanmean(abs(estimated - actual)) <= 0.9 * np.nanmean(abs(midpoint - actual))
@@ -73,15 +55,7 @@ def test_the_estimate_with_one_training_day_or_none(spark, tmp_path, reported_me
 
 def test_suspect_scores_rank_flagged_readings_first(spark, medium_dir):
     result = estimates.suspect_reading_scores(spark, medium_dir)
-    rows = """
-        SELECT station_id, observation_date, element, raw_value,
-               count(quality_flag) > 0 AS is_flagged
-        FROM readings
-        WHERE element IN ('TMAX', 'TMIN') AND station_id <> '' AND raw_value IS NOT NULL
-          AND year(observation_date) >= 2025
-        GROUP BY ALL
-    """
-    assert_same_rows(result.drop("score"), expected(rows, medium_dir))
+    assert_same_rows(result.drop("score"), run_partial_sql("scored_readings", medium_dir))
     scored = result.toArrow().to_pandas()
     assert scored.score.between(0, 1).all()
     flagged, valid = scored.is_flagged.sum(), (~scored.is_flagged).sum()
@@ -98,15 +72,7 @@ def test_suspect_features_do_not_see_the_flags(spark, awkward_dir):
 
 def test_climate_zones_are_tight_clusters(spark, medium_dir):
     result = estimates.climate_zones(spark, medium_dir)
-    rows = """
-        SELECT station_id, avg((tmax_c + tmin_c) / 2) AS mean_temperature_c,
-               stddev_pop((tmax_c + tmin_c) / 2) AS temperature_sd_c,
-               avg(precipitation_mm) AS mean_precipitation_mm
-        FROM station_days
-        WHERE tmax_c BETWEEN -80 AND 60 AND tmin_c BETWEEN -80 AND 60 AND precipitation_mm >= 0
-        GROUP BY ALL HAVING count(*) >= 180
-    """
-    assert_same_rows(result.drop("zone"), expected(rows, medium_dir))
+    assert_same_rows(result.drop("zone"), run_partial_sql("station_climates", medium_dir))
     stations = result.toArrow().to_pandas()
     assert set(stations.zone) == set(range(5))
     traits = stations[zones.TRAITS].to_numpy()
@@ -127,14 +93,9 @@ def test_a_new_station_is_assigned_from_the_stored_zones(spark, tmp_path, known,
     assert zones.assign_zones(climates([18.0]), str(tmp_path)).first().zone == zone
 
 
-def test_the_seasonal_fit_equals_least_squares(spark, small_dir):
-    highs = """
-        SELECT station_id, (observation_date - DATE '2024-01-01') / 365.25 AS t, tmax_c
-        FROM history_days WHERE tmax_c BETWEEN -80 AND 60
-        QUALIFY count(*) OVER (PARTITION BY station_id) >= 700
-    """
-    stations = expected(highs, small_dir).to_pandas().groupby("station_id")
-    fits = rows_of(estimates.seasonal_trend_fit(spark, small_dir))
+def test_the_seasonal_fit_equals_least_squares(spark, medium_dir):
+    stations = run_partial_sql("long_running_highs", medium_dir).to_pandas().groupby("station_id")
+    fits = rows_of(estimates.seasonal_trend_fit(spark, medium_dir))
     assert fits
     for fit, (station, days) in zip(fits, stations, strict=True):
         angle = 2 * np.pi * days.t

@@ -16,18 +16,15 @@ from skyledger.narration.backlog import narrative_records
 from skyledger.narration.prompts import assign_batches, build_prompts, records_in
 from skyledger.narration.text_models import StandInModel, generate_batches
 from skyledger.plans import narratives, streams
-from skyledger.plans.equivalent_sql import with_shared_models
 from skyledger.schemas import STATION_DAY
 from skyledger.session import materialize
 from tests.builders import day, mart_frame, rows_of
-from tests.comparison import run_sql
+from tests.comparison import run_partial_sql
 from tests.interruptions import stopped_before_changing
 
-BACKLOG = "FROM pending WHERE city IS NOT NULL ORDER BY observation_date, city, station_id"
 
-
-def expected_rows(statement: str, data_dir: str) -> list[dict]:
-    return run_sql(with_shared_models(statement), data_dir).to_pylist()
+def expected_rows(name: str, data_dir: str) -> list[dict]:
+    return run_partial_sql(name, data_dir).to_pylist()
 
 
 def by_station_day(rows) -> dict:
@@ -68,7 +65,7 @@ def days(spark):
 
 
 def test_templates_state_each_measure_once(spark, awkward_dir):
-    due = by_station_day(expected_rows("FROM station_days", awkward_dir))
+    due = by_station_day(expected_rows("station_days", awkward_dir))
     written = by_station_day(narratives.template_narratives(spark, awkward_dir).collect())
     assert written.keys() == due.keys()
     for key, row in written.items():
@@ -77,7 +74,7 @@ def test_templates_state_each_measure_once(spark, awkward_dir):
 
 
 def test_prompts_carry_the_backlog_in_order(spark, awkward_dir):
-    backlog = expected_rows(BACKLOG, awkward_dir)
+    backlog = expected_rows("narration_backlog", awkward_dir)
     batches = [backlog[start : start + 70] for start in range(0, len(backlog), 70)]
     found = sorted(narratives.narrative_prompts(spark, awkward_dir, size=70).collect())
     for number, (row, batch) in enumerate(zip(found, batches, strict=True), 1):
@@ -91,7 +88,7 @@ def test_prompts_carry_the_backlog_in_order(spark, awkward_dir):
 def test_the_stand_in_narrates_the_whole_backlog(spark, awkward_dir):
     started = utc_now()
     written = by_station_day(narratives.narrate_pending_days(spark, awkward_dir).collect())
-    due = by_station_day(expected_rows(BACKLOG, awkward_dir))
+    due = by_station_day(expected_rows("narration_backlog", awkward_dir))
     assert written.keys() == due.keys()
     for key, row in written.items():
         assert_tells_the_day(row.narrative, due[key])
@@ -101,10 +98,10 @@ def test_the_stand_in_narrates_the_whole_backlog(spark, awkward_dir):
 
 def test_the_stream_narrates_the_whole_backlog(spark, awkward_dir):
     written = streams.stream_narrate_new_days(spark, awkward_dir)
-    statement = f"SELECT city, station_id, observation_date, 'template' {BACKLOG}"
-    due = expected_rows(statement, awkward_dir)
-    found = rows_of(written, "city", *STATION_DAY, "model_name")
-    assert found == sorted(tuple(row.values()) for row in due)
+    due = expected_rows("narration_backlog", awkward_dir)
+    assert rows_of(written, "city", *STATION_DAY, "model_name") == sorted(
+        (row["city"], row["station_id"], row["observation_date"], "template") for row in due
+    )
 
 
 def test_a_rerun_makes_no_call(warehouse, days):

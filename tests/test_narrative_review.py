@@ -14,13 +14,13 @@ from skyledger.narration.meaning import meaning_review, statement_verdicts
 from skyledger.narration.review import fact_check, review_sample
 from skyledger.narration.template import stamp_provenance, template_narratives
 from skyledger.operators.relational import union_all
-from skyledger.plans.equivalent_sql import with_shared_models
+from skyledger.plans import narratives
 from skyledger.schemas import STATION_DAY
 from skyledger.session import materialize
 from skyledger.sources.archive import Archive
 from skyledger.sources.restore import restore_warehouse
 from tests.builders import day, mart_frame, rows_of
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, run_partial_sql
 from tests.interruptions import stopped_before_changing
 
 AT = datetime(2024, 5, 1)
@@ -44,19 +44,6 @@ VERDICTS = {
     "This is the daily report for St. Cloud.": "no_claims",
     "": "no_claims",
 }
-STALE_SQL = """
-    SELECT station_id, observation_date, written AS previous_generated_at,
-           count(*)::INTEGER AS changed_measures
-    FROM (SELECT station_id, observation_date, written, element
-          FROM enriched_history
-          JOIN (SELECT station_id, observation_date, max(generated_at) AS written
-                FROM weather_narratives GROUP BY ALL) USING (station_id, observation_date)
-          WHERE is_quality_valid AND year(observation_date) IN (2024, 2025)
-          GROUP BY ALL
-          HAVING max(normalized_value)
-                 IS DISTINCT FROM max(normalized_value) FILTER (received_at <= written))
-    GROUP BY ALL
-"""
 
 
 def narratives_frame(spark, texts):
@@ -83,6 +70,16 @@ def test_each_statement_gets_its_own_verdict(spark):
     ]
 
 
+def test_both_views_of_the_meaning_review_cover_the_whole_table(spark, awkward_dir):
+    stored = Archive(spark, awkward_dir).read("weather_narratives")
+    reviewed = narratives.narrative_meaning_review(spark, awkward_dir).collect()
+    assert sorted(row[:2] for row in reviewed) == rows_of(stored, *STATION_DAY)
+    statements = narratives.narrative_statement_verdicts(spark, awkward_dir)
+    counts = dict(statements.groupBy("verdict").count().collect())
+    for verdict in ("supported", "contradicted", "unverifiable"):
+        assert sum(row[f"{verdict}_count"] for row in reviewed) == counts[verdict]
+
+
 def test_template_narratives_pass_both_reviews(spark, awkward_dir):
     days = materialize(WeatherModels.from_archive(spark, awkward_dir).station_days, "days")
     texts = stamp_provenance(template_narratives(days.dropna(subset="city")))
@@ -94,7 +91,7 @@ def test_the_sample_is_repeatable_and_its_weights_add_up(spark, awkward_dir):
     stored = Archive(spark, awkward_dir).read("weather_narratives")
     distinct = set(rows_of(stored))
     sizes = Counter((row[4], row[2].replace(day=1)) for row in distinct)
-    sample = rows_of(review_sample(stored))
+    sample = rows_of(narratives.narrative_review_sample(spark, awkward_dir))
     assert sample == rows_of(review_sample(stored.union(stored).repartition(7)))
     assert sample != rows_of(review_sample(stored, seed=1))
     assert len({row[:6] for row in sample} & distinct) == len(sample)
@@ -133,7 +130,7 @@ def test_stale_narratives_are_replaced_and_the_others_left_alone(spark, awkward_
     models = WeatherModels.from_archive(spark, awkward_dir)
     before = warehouse.read("weather_narratives")
     stale = refresh_stale_narratives(warehouse, models)
-    expected = run_sql(with_shared_models(STALE_SQL), awkward_dir)
+    expected = run_partial_sql("stale_station_days", awkward_dir)
     assert_same_rows(stale.drop("city", "narrative"), expected)
 
     after = warehouse.read("weather_narratives")

@@ -6,24 +6,17 @@ from bisect import bisect_left, bisect_right
 
 from skyledger.operators.profiles import QUANTILES
 from skyledger.plans import climate
-from skyledger.plans.equivalent_sql import with_shared_models
-from tests.comparison import run_sql
+from tests.comparison import run_partial_sql
 
 
-def exact(statement: str, data_dir: str) -> dict[tuple, tuple]:
-    table = run_sql(with_shared_models(statement), data_dir)
+def exact(name: str, data_dir: str) -> dict[tuple, tuple]:
+    table = run_partial_sql(name, data_dir)
     rows = [tuple(row.values()) for row in table.to_pylist()]
     return {row[:2]: row[2:] for row in rows}
 
 
 def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, medium_dir):
-    sorted_values = """
-        SELECT element, date_trunc('month', observation_date)::DATE AS month,
-               list_sort(list(raw_value * scale_factor)) AS sorted
-        FROM readings JOIN element_metadata USING (element)
-        WHERE quality_flag IS NULL AND raw_value IS NOT NULL GROUP BY ALL
-    """
-    groups = exact(sorted_values, medium_dir)
+    groups = exact("sorted_element_values", medium_dir)
     for row in climate.approx_value_quantiles(spark, medium_dir).collect():
         (values,) = groups.pop(row[:2])
         assert row.reading_count == len(values)
@@ -35,15 +28,7 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, medium_dir):
 
 
 def test_coverage_is_within_five_percent(spark, medium_dir):
-    counts = """
-        SELECT element, coalesce(year::VARCHAR, 'all') AS period, count(*) AS readings,
-               count(DISTINCT station_id) AS stations,
-               count(DISTINCT (station_id, observation_date)) AS station_dates
-        FROM (SELECT *, year(observation_date) AS year FROM readings)
-        WHERE quality_flag IS NULL AND station_id <> '' AND element IS NOT NULL
-        GROUP BY element, ROLLUP (year)
-    """
-    groups = exact(counts, medium_dir)
+    groups = exact("exact_network_coverage", medium_dir)
     for row in climate.approx_network_coverage(spark, medium_dir).collect():
         reading_count, *truths = groups.pop(row[:2])
         assert row.reading_count == reading_count
