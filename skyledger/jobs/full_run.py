@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain, repeat
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,8 +93,10 @@ def set_offenders_aside(
     return models.with_tables(**{name: screen.kept for name, screen in screened.items()})
 
 
-def _record_steps(warehouse: Warehouse, finished: list[int], failures: int) -> None:
-    outcomes = [("ok", count) for count in finished] + [("failed", failures)]
-    outcomes += [("skipped", 0)] * len(STEPS)
-    rows = [(no, step, *outcome) for no, (step, outcome) in enumerate(zip(STEPS, outcomes), 1)]
+def _record_steps(warehouse: Warehouse, counts: list[int], failed_checks: int) -> None:
+    """The steps with a count were finished, the next one failed, and the rest never ran."""
+    outcomes = chain(
+        (("ok", count) for count in counts), [("failed", failed_checks)], repeat(("skipped", 0))
+    )
+    rows = [(number, step, *next(outcomes)) for number, step in enumerate(STEPS, 1)]
     warehouse.table("run_steps").replace(literal_rows(warehouse.spark, rows, schemas.RUN_STEPS))

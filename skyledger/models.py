@@ -31,7 +31,7 @@ MODEL_LAYERS = {
 
 @dataclass(frozen=True)
 class WeatherModels:
-    """Staging, intermediate and mart models. Each is a plan; nothing runs until it is used.
+    """Staging, intermediate and mart models. No reading is touched until a model is used.
 
     `read` returns a raw table by name, as `Archive.read` and `Warehouse.read` do. Stations and
     elements come from those tables alone, so adding one needs no change of code. A `window` of

@@ -23,18 +23,17 @@ from skyledger.schemas import STATION_DAY
 
 _NARRATIVE_ID = [*STATION_DAY, "model_name", "generated_at"]
 # A statement ends with its sentence, at a comma after a measurement, or before a conjunction.
-_STATEMENT_BREAK = (
-    r"(?<=[.!?;]|°C,|mm,|m/s,)\s++"
-    r"|(?<!\s)\s++(?=(?:and|but|after|before|while|with)\s++\p{L})"
-)
+_AFTER_AN_ENDING = r"(?<=[.!?;]\s|°C,\s|mm,\s|m/s,\s)\s*+"
+_BEFORE_A_CONJUNCTION = r"(?=(?:and|but|after|before|while|with)\s++\p{L})"
+_STATEMENT_BREAK = rf"\s(?:{_AFTER_AN_ENDING}|{_BEFORE_A_CONJUNCTION})"
 _NEGATION = ["no", "not", "nothing", "never", "without", r"\p{L}+n['’]t"]
 
 # Subjects that the measures cannot settle, and their cue words.
 _UNMEASURED = {
     "unmeasured_condition": [
         *INVENTED_CONDITIONS,
-        *["sun", "sky", "skies", "stormy", "thunderstorms?", "lightning", "foggy", "misty?"],
-        *["hail", "gust(?:s|y|ed|ing)?", "humid(?:ity)?", "pressure", "visibility"],
+        "sun|sky|skies|stormy|thunderstorms?|lightning|foggy|misty?|hail",
+        "gusts?|gusty|gusted|gusting|humid|humidity|pressure|visibility",
     ],
     "absent_data": NULL_MENTIONS,
 }

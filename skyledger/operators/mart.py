@@ -23,6 +23,9 @@ from skyledger.operators.relational import first_per_group
 from skyledger.operators.staging import valid_readings
 from skyledger.schemas import MART_KEY, STATION_DAY
 
+# Lies below every 32-bit value, and tells a reading without a value from no reading at all.
+_NO_VALUE = -(2**32)
+
 
 class ExtraElement(NamedTuple):
     """A catalog entry for a further element, and the mart column that it fills."""
@@ -63,36 +66,45 @@ def daily_measures(
     from there on a station has no more rows than the calendar has days, so no station is hot. The
     result is partitioned by station, which the joins and windows that follow reuse.
     """
-    # Slot 0 stands for every element that has no column.
-    slot = F.array_position(F.lit(list(columns)), F.col("element")).alias("slot")
-    # Lies below every 32-bit value, and tells a reading without a value from no reading at all.
-    no_value = -(2**32)
-    slots = range(1, len(columns) + 1)
-
-    reported = valid_readings(readings).select(
-        *STATION_DAY,
-        slot,
-        F.when(~F.col("element").isin(*columns), F.col("element")).alias("other_element"),
-        F.coalesce("raw_value", F.lit(no_value)).alias("value"),
+    codes = list(columns)
+    days = _largest_per_slot(valid_readings(readings), codes).repartition("station_id")
+    ranges = attach_element_metadata(covering_ranges(inventory), catalog)
+
+    # Each inventory range picks its own element's value out of each of the station's days.
+    slot, value = F.col("slot"), F.col("value")
+    picked = F.coalesce(*(F.when(slot == n, F.col(f"slot_{n}")) for n in range(1, len(codes) + 1)))
+    was_reported = value.isNotNull() | (F.col("other_element") == F.col("element"))
+    covered = (
+        join_per_station(days, ranges.withColumn("slot", _slot_of_element(codes)))
+        .withColumn("value", picked)
+        .where(was_reported & within_inventory_years())
     )
-    days = reported.groupBy(*STATION_DAY, "other_element").agg(
-        *(F.expr(f"max(if(slot = {n}, value, null)) as value_{n}") for n in slots)
+    scaled = F.when(value != _NO_VALUE, value * F.col("scale_factor"))
+    return covered.groupBy(STATION_DAY).agg(
+        *(F.max(F.when(slot == n, scaled)).alias(columns[code]) for n, code in enumerate(codes, 1))
     )
 
-    ranges = attach_element_metadata(covering_ranges(inventory), catalog).select("*", slot)
-    of_slot = " ".join(f"when {n} then value_{n}" for n in slots)
-    covered = (
-        join_per_station(days.repartition("station_id"), ranges)
-        .withColumn("value", F.expr(f"case slot {of_slot} end"))
-        .where("value is not null or other_element = element")
-        .where(within_inventory_years())
+
+def _slot_of_element(codes: list[str]) -> Column:
+    """The element's place among `codes`, from 1; 0 for any other element."""
+    return F.array_position(F.lit(codes), F.col("element"))
+
+
+def _largest_per_slot(readings: DataFrame, codes: list[str]) -> DataFrame:
+    """One row per station and day with the largest raw value of each of `codes`, as `slot_<n>`.
+
+    Any `other_element` fills no column but can still give the day a row in the mart, so it is kept
+    as a row of its own.
+    """
+    slotted = readings.select(
+        *STATION_DAY,
+        F.when(~F.col("element").isin(codes), F.col("element")).alias("other_element"),
+        _slot_of_element(codes).alias("slot"),
+        F.coalesce("raw_value", F.lit(_NO_VALUE)).alias("value"),
     )
-    scaled = F.when(F.col("value") != no_value, F.col("value") * F.col("scale_factor"))
-    return covered.groupBy(STATION_DAY).agg(
-        *(
-            F.max(F.when(F.col("slot") == n, scaled)).alias(name)
-            for n, name in zip(slots, columns.values())
-        )
+    slot, value = F.col("slot"), F.col("value")
+    return slotted.groupBy(*STATION_DAY, "other_element").agg(
+        *(F.max(F.when(slot == n, value)).alias(f"slot_{n}") for n in range(1, len(codes) + 1))
     )
 
 

@@ -82,8 +82,8 @@ def spatial_outliers(
     """The highs that are more than `limit_c` from the median of the neighbours' highs that day."""
     highs = days.select(*STATION_DAY, "tmax_c").dropna(subset="tmax_c")
     size = F.size("others")
-    middle = (F.get("others", F.floor(n / 2).cast("int")) for n in (size - 1, size))
-    median_tenths = sum(map(tenths, middle)) / 2
+    lower, upper = F.expr("others[(size(others) - 1) div 2]"), F.expr("others[size(others) div 2]")
+    median_tenths = F.when(size > 0, (tenths(lower) + tenths(upper)) / 2)
     difference_tenths = tenths("tmax_c") - median_tenths
     return (
         beside_neighbours(highs, "tmax_c", neighbours)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
@@ -85,6 +86,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     range_no = F.shiftright("_id", place_bits).cast("int")
     sizes = dict(ranges.groupBy(range_no).count().collect())
     starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=1)
-    first_numbers = F.from_json(F.lit(str(list(starts))), "array<bigint>")
+    # One JSON text makes a far smaller plan than a literal for each of many thousand ranges.
+    first_numbers = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")
     place = F.col("_id").bitwiseAND((1 << place_bits) - 1)
     return ranges.withColumn(name, F.get(first_numbers, range_no) + place).drop("_id")

@@ -48,7 +48,6 @@ MART = (
     "tmax_c double, tmin_c double, tavg_c double, precipitation_mm double, snowfall_mm double, "
     "snow_depth_mm double, avg_wind_speed_ms double"
 )
-MART_CHANGES = f"change_type string, {MART}"
 
 # Narration.
 NARRATIVES = (

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from skyledger import schemas
 from skyledger.config import DEFAULT_BASE_URL, DateWindow
-from skyledger.operators.joins import shuffled
+from skyledger.operators.joins import join_lookup, shuffled
 from skyledger.operators.relational import literal_rows
 from skyledger.session import materialize
 from skyledger.sources.fixed_width import METADATA_FILES, FixedWidthFile
@@ -31,6 +31,7 @@ from skyledger.sources.observation_lines import (
 
 # The source's description of its formats is kept with the data, but never parsed.
 FORMAT_DESCRIPTION = "readme.txt"
+_MOST_NAMES_IN_A_PLAN = 5000
 
 
 def name_on_disk(file_name: str) -> str:
@@ -101,6 +102,7 @@ def scan_station_lines(reader: DataFrameReader | DataStreamReader, landing: str)
 
     The files have no quoting. Reading whole lines keeps a malformed one intact for the quarantine.
     """
+    # The second pattern is the file of a station whose id is empty.
     station_files = f"{{*{STATION_FILE_SUFFIX},{name_on_disk(STATION_FILE_SUFFIX)}}}"
     files = reader.schema(schemas.TEXT_LINES).option("pathGlobFilter", station_files)
     return files.text(landing).select(_scanned_file_name(), "line")
@@ -112,10 +114,23 @@ def scan_observations(landing: str, configured: DataFrame, window: DateWindow) -
     Gzip cannot be split, so a task only unpacks its files and deals the lines out. Parsing then
     runs evenly, however large one station's file is.
     """
-    lines = lines_in_scope(scan_station_lines(configured.sparkSession.read, landing), configured)
+    lines = scan_station_lines(configured.sparkSession.read, landing)
+    lines = lines_in_scope(lines.where(_worth_opening(configured)), configured)
     return parse_lines(lines.hint("rebalance"), window)
 
 
+def _worth_opening(configured: DataFrame) -> Column:
+    """A test on `file_name` by which Spark leaves other stations' files unopened.
+
+    It must be a constant of the plan, so a scope that is too long to spell out opens every file.
+    """
+    names = station_file_names(configured).selectExpr("string(xxhash64(file_name))")
+    hashes = [value for (value,) in names.take(_MOST_NAMES_IN_A_PLAN + 1)]
+    if len(hashes) > _MOST_NAMES_IN_A_PLAN:
+        return F.lit(True)
+    return F.expr(f"xxhash64(file_name) IN ({', '.join(hashes)})") if hashes else F.lit(False)
+
+
 def scan_numbered_lines(spark: SparkSession, landing: str) -> DataFrame:
     """The landed station files as `file_name`, `line_no` (from 1) and `line`.
 
@@ -125,4 +140,4 @@ def scan_numbered_lines(spark: SparkSession, landing: str) -> DataFrame:
     lines = materialize(lines.withColumn("id", F.monotonically_increasing_id()), "lines")
     starts = lines.groupBy("file_name").agg(F.min("id").alias("first_id"))
     line_no = (F.col("id") - F.col("first_id") + 1).alias("line_no")
-    return lines.join(starts, "file_name").select("file_name", line_no, "line")
+    return join_lookup(lines, starts, ["file_name"]).select("file_name", line_no, "line")

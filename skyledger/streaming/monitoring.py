@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -63,38 +63,45 @@ def watch_for_silences(
     arrivals = warehouse.table("last_arrivals").ensure()
     ended = warehouse.table("ended_silences").ensure()
     still_open = warehouse.table("open_silences").ensure()
-    # No silence fits inside a slot of `max_hours`, so a slot's first and last arrival suffice.
-    slot = F.window("received_at", f"{max_hours} hours")
-
-    def alerts(rows: DataFrame, since: Column, resumed: Column, until: Column) -> DataFrame:
-        silences = rows.select(
-            "station_id",
-            since.alias("silent_since"),
-            resumed.cast("timestamp_ntz").alias("resumed_at"),
-            hours_between(since, until).alias("silent_hours"),
-        )
-        too_long = silences.where(F.col("silent_hours") > max_hours)
+
+    def alerts(pauses: DataFrame) -> DataFrame:
+        too_long = pauses.where(F.col("silent_hours") > max_hours)
         return too_long.join(configured, "station_id", "left_semi")
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        first, last = F.col("first_received_at"), F.col("last_received_at")
-        spans = batch.groupBy("station_id", slot.alias("slot")).agg(
-            F.min("received_at").alias("first_received_at"),
-            F.max("received_at").alias("last_received_at"),
-        )
-        spans = materialize(spans, "batch-arrivals")
+        spans = materialize(_active_spans(batch, max_hours), "batch-arrivals")
         spans = spans.unionByName(arrivals.read(), allowMissingColumns=True)
-        previous = F.lag(last).over(Window.partitionBy("station_id").orderBy(last, first))
-        append_once(ended, alerts(spans, previous, first, first), batch_id)
-
-        latest = spans.groupBy("station_id").agg(F.max(last).alias("last_received_at"))
-        latest = arrivals.replace(latest)
-        clock = latest.agg(F.max(last)).scalar()
-        still_open.replace(alerts(latest, last, F.lit(None), clock))
+        # Alerts are stored first: they cannot be found again once the last arrivals have moved on.
+        append_once(ended, alerts(_pauses_between(spans)), batch_id)
+        latest = F.max("last_received_at").alias("last_received_at")
+        last_arrivals = arrivals.replace(spans.groupBy("station_id").agg(latest))
+        still_open.replace(alerts(_pauses_until_now(last_arrivals)))
 
     return for_each_batch(readings.select("station_id", "received_at"), warehouse, "silences", save)
 
 
+def _active_spans(batch: DataFrame, max_hours: int) -> DataFrame:
+    """Each station's first and last arrival per slot of `max_hours`, in which no silence fits."""
+    return batch.groupBy("station_id", F.window("received_at", f"{max_hours} hours")).agg(
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+    )
+
+
+def _pauses_between(spans: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("station_id").orderBy("last_received_at", "first_received_at")
+    since, resumed = F.lag("last_received_at").over(in_order), F.col("first_received_at")
+    hours = hours_between(since, resumed)
+    return spans.withColumns({"silent_since": since, "resumed_at": resumed, "silent_hours": hours})
+
+
+def _pauses_until_now(last_arrivals: DataFrame) -> DataFrame:
+    since, never = F.col("last_received_at"), F.lit(None).cast("timestamp_ntz")
+    hours = hours_between(since, last_arrivals.agg(F.max(since)).scalar())
+    pause = {"silent_since": since, "resumed_at": never, "silent_hours": hours}
+    return last_arrivals.withColumns(pause)
+
+
 def silences(warehouse: Warehouse) -> DataFrame:
     """All alerts so far. `resumed_at` is null for a silence that still lasts."""
     return warehouse.read("ended_silences").unionByName(warehouse.read("open_silences"))

@@ -69,6 +69,19 @@ def test_a_strict_load_fails_and_keeps_the_old_table(warehouse, request_for, fil
     assert warehouse.read("raw_observations").count() == 1
 
 
+def test_files_outside_a_short_scope_are_not_even_opened(warehouse, request_for):
+    request = request_for({"XX1.csv.gz": [GOOD]})
+    Path(request.landing, "XX2.csv.gz").write_bytes(b"this is not gzip")
+    load_observations(warehouse, request)
+    assert warehouse.read("raw_observations").count() == 1
+
+
+def test_a_long_scope_loads_all_its_files_and_no_others(warehouse, request_for):
+    files = {f"XX{number}.csv.gz": [GOOD] for number in range(0, 7000, 250)}
+    load_observations(warehouse, request_for(files, stations=[f"XX{n}" for n in range(6000)]))
+    assert warehouse.read("raw_observations").count() == 24
+
+
 def test_a_file_of_zero_bytes_has_landed(warehouse, request_for):
     request = request_for({}, strict=True)
     Path(request.landing, "XX1.csv.gz").touch()
