@@ -94,7 +94,12 @@ def _narration(options: Namespace) -> NarrationSettings:
     if options.model_url is None:
         return NarrationSettings(max_records=options.max_records)
     model = HostedModel(options.model_name, options.model_url, options.key_variable)
-    return NarrationSettings.for_hosted(model, options.max_concurrency, options.max_records)
+    return NarrationSettings(
+        model,
+        max_concurrency=options.max_concurrency,
+        instalments=options.instalments,
+        max_records=options.max_records,
+    )
 
 
 def _parser() -> ArgumentParser:
@@ -117,6 +122,7 @@ def _parser() -> ArgumentParser:
     model.add_argument("--model-name", help="the hosted model to ask")
     model.add_argument("--key-variable", help="variable that holds the API key on the executors")
     model.add_argument("--max-concurrency", type=int, default=8, help="hosted calls in flight")
+    model.add_argument("--instalments", type=int, default=20, help="saves during a hosted run")
     model.add_argument("--max-records", type=int, help="narrate only this many of the oldest days")
 
     parser = ArgumentParser(prog="skyledger")

@@ -69,6 +69,16 @@ class WeatherModels:
             return readings
         return staging.filter_date_window(readings, self.window, "observation_date")
 
+    def enrich(self, readings: DataFrame) -> DataFrame:
+        """Those of `readings` that are in scope, explained from these models' metadata."""
+        return enrichment.enrich_observations(
+            readings,
+            self.int_target_stations,
+            self.int_station_elements,
+            self.read("element_metadata"),
+            self.read("quality_flag_metadata"),
+        )
+
     @cached_property
     def readings(self) -> DataFrame:
         """Cleaned readings of all stations and dates."""
@@ -112,13 +122,7 @@ class WeatherModels:
     @cached_property
     def int_weather_observations(self) -> DataFrame:
         """In-scope readings, flagged ones included, explained from the metadata."""
-        return enrichment.enrich_observations(
-            self.stg_observations,
-            self.int_target_stations,
-            self.int_station_elements,
-            self.read("element_metadata"),
-            self.read("quality_flag_metadata"),
-        )
+        return self.enrich(self.stg_observations)
 
     @cached_property
     def daily_measures(self) -> DataFrame:

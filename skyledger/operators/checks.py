@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from skyledger.config import DEFAULT_BOUNDS, ValueBounds
 from skyledger.functions.dates import month_of
 from skyledger.functions.measures import range_failures
+from skyledger.functions.rules import first_that_applies
+from skyledger.operators.enrichment import normalize_units
 from skyledger.operators.relational import rows_per_rule, union_all
 
 # The columns that may not be null, by model.
@@ -129,6 +131,14 @@ def duplicate_station_ids(models: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def out_of_range(
+    readings: DataFrame, catalog: DataFrame, bounds: ValueBounds = DEFAULT_BOUNDS
+) -> DataFrame:
+    """The plain readings that would fail a range check, so that only those need be enriched."""
+    fails = first_that_applies(range_failures(bounds)).isNotNull()
+    return normalize_units(readings, catalog).where(fails).select(readings.columns)
+
+
 def value_range_violations(enriched: DataFrame, bounds: ValueBounds = DEFAULT_BOUNDS) -> DataFrame:
     """The enriched readings that fail a range check, with the check's name."""
     return rows_per_rule(enriched, range_failures(bounds), "check_name").select(

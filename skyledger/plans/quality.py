@@ -31,8 +31,9 @@ def value_range_violations(
     spark: SparkSession, data_dir: str, bounds: ValueBounds = DEFAULT_BOUNDS
 ) -> DataFrame:
     """The readings that fail the temperature range or the non-negative precipitation check."""
-    enriched = WeatherModels.from_archive(spark, data_dir).int_weather_observations
-    return checks.value_range_violations(enriched, bounds)
+    models = WeatherModels.from_archive(spark, data_dir)
+    failing = checks.out_of_range(models.stg_observations, models.read("element_metadata"), bounds)
+    return checks.value_range_violations(models.enrich(failing), bounds)
 
 
 def metadata_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,11 +31,13 @@ class Folder:
         return self
 
     def names(self) -> list[str]:
-        """The sorted names inside the folder; none if it does not exist."""
-        if not self._fs.exists(self._path):
-            return []
+        """The sorted names inside the folder."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def contains(self, name: str) -> bool:
+        """Whether the folder exists and has an entry of that name."""
+        return self._fs.exists(self._path_type(self._path, name))
+
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._fs.open(self._path_type(self._path, name))

@@ -59,7 +59,7 @@ def write_station_files(
     blocks = lines.groupBy("file_name", block_no).agg(text.cast("binary").alias("block"))
     return (
         blocks.mapInArrow(_compress_blocks, blocks.schema)
-        .repartition("file_name")
+        .repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_name")
         .sortWithinPartitions("file_name", "block_no")
         .mapInArrow(lambda batches: _write_files(batches, uri), "file_name string")
         .count()

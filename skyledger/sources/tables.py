@@ -142,15 +142,24 @@ class Table:
         return Folder(self.spark, f"{self.path}/_versions")
 
     def _current(self) -> _Version:
-        versions = self._versions()
-        names = [name for name in versions.names() if name.endswith(".json")]
-        if not names:
+        """The newest version, found in doubling steps because a stream leaves too many to list."""
+        versions, number, step = self._versions(), 0, 1
+        while step > 0:
+            if versions.contains(_version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number == 0:
             return _Version(0, [], {})
-        return _Version(**json.loads(versions.read_text(names[-1])))
+        return _Version(**json.loads(versions.read_text(_version_file(number))))
 
     def _commit(self, base: _Version, folders: list[str], progress: dict[str, Any]) -> None:
         version = _Version(base.number + 1, folders, progress)
-        self._versions().create_text(f"{version.number:012d}.json", json.dumps(version._asdict()))
+        self._versions().create_text(_version_file(version.number), json.dumps(version._asdict()))
+
+
+def _version_file(number: int) -> str:
+    return f"{number:012d}.json"
 
 
 def _month(folder: str) -> date:

@@ -139,7 +139,7 @@ def test_a_second_run_sends_only_what_the_first_left_open(warehouse, days):
 
 def test_answers_that_were_logged_before_a_stop_are_not_bought_again(warehouse, days):
     warehouse.table("weather_narratives").ensure()
-    settings = NarrationSettings(batch_size=2, calls_per_save=2)
+    settings = NarrationSettings(batch_size=2, instalments=3)
     with stopped_before_changing("weather_narratives", after=1):
         narrate_pending(warehouse, days, settings)
     assert warehouse.read("weather_narratives").count() == 4

@@ -80,6 +80,12 @@ def test_upsert_matches_null_keys_and_rewrites_touched_months_only(table, frame)
     assert table.folders([JANUARY]) == january
 
 
+def test_the_newest_of_many_versions_is_found(table):
+    for number in range(20):
+        table.publish([], number=number)
+        assert table.progress() == {"number": number}
+
+
 def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(table, frame, monkeypatch):
     stage = Table.stage
 
