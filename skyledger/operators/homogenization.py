@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_of
 from skyledger.functions.measures import plausible_temperature
+from skyledger.operators.joins import join_lookup, shuffled
 from skyledger.operators.neighbour_weather import paired_days
 from skyledger.operators.relational import first_per_group, stack_values
 from skyledger.operators.series import TEMPERATURE_SERIES, temperature_series
@@ -57,21 +58,15 @@ def level_shifts(
 
 def homogenize(history: DataFrame, shifts: DataFrame) -> DataFrame:
     """Each high and low with the `adjustment_c` that brings it to the station's present level."""
-    per_series = shifts.groupBy("station_id").agg(
-        F.collect_list(F.struct("measure_name", "month", "shift_c")).alias("shifts")
-    )
-    later = F.filter(
-        "shifts",
-        lambda shift: (shift["measure_name"] == F.col("measure_name"))
-        & (shift["month"] > F.col("observation_date")),
-    )
+    listed = F.sort_array(F.collect_list(F.struct("month", "shift_c")))
+    per_series = shifts.groupBy(_SERIES).agg(listed.alias("shifts"))
+    later = F.filter("shifts", lambda shift: shift["month"] > F.col("observation_date"))
     total = F.aggregate(later, F.lit(0.0), lambda so_far, shift: so_far + shift["shift_c"])
     return (
-        temperature_series(history)
-        .join(per_series, "station_id", "left")
+        join_lookup(temperature_series(history), per_series, _SERIES, "left")
         .withColumn("adjustment_c", F.coalesce(total, F.lit(0.0)))
+        .select(*STATION_DAY, "measure_name", "value_c", "adjustment_c")
         .withColumn("adjusted_c", F.col("value_c") + F.col("adjustment_c"))
-        .drop("shifts")
     )
 
 
@@ -103,11 +98,14 @@ def _cut_at(differences: DataFrame, shifts: DataFrame) -> DataFrame:
     """
     months = shifts.groupBy(_SERIES).agg(F.collect_list("month").alias("shift_months"))
     latest = F.array_max(F.filter("shift_months", lambda month: month <= F.col("month")))
-    for station, column in (("neighbour_id", "their_shift"), ("station_id", "own_shift")):
-        theirs = months.withColumnRenamed("station_id", station)
-        joined = differences.join(theirs, [station, "measure_name"], "left")
-        differences = joined.withColumn(column, latest).drop("shift_months")
-    return differences.repartition("station_id")
+    theirs = months.withColumnRenamed("station_id", "neighbour_id")
+    return (
+        join_lookup(differences, theirs, ["neighbour_id", "measure_name"], "left")
+        .withColumn("their_shift", latest)
+        .drop("shift_months")
+        .join(shuffled(months), _SERIES, "left")
+        .withColumn("own_shift", latest)
+    )
 
 
 def _clearest_shifts(pieces: DataFrame, test: ShiftTest) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.models import WeatherModels
 from skyledger.operators import homogenization, neighbour_weather, proximity
+from skyledger.operators.joins import join_per_station
 from skyledger.operators.series import TEMPERATURE_SERIES
 from skyledger.schemas import STATION_DAY
 from skyledger.session import materialize
@@ -47,13 +48,19 @@ def heavy_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When, and by how much, a station's highs or lows shifted against those of its neighbours."""
-    models = WeatherModels.from_archive(spark, data_dir)
-    return homogenization.level_shifts(models.history_days, models.neighbours)
+    return homogenization.level_shifts(*_thermometers(spark, data_dir))
 
 
 def homogenize_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """All highs and lows on record, adjusted for the level shifts of moved or new instruments."""
+    history, neighbours = _thermometers(spark, data_dir)
+    return homogenization.homogenize(history, homogenization.level_shifts(history, neighbours))
+
+
+def _thermometers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All highs and lows on record, and the neighbours among the stations that have any."""
     models = WeatherModels.from_archive(spark, data_dir)
-    history = materialize(models.history_days.select(*STATION_DAY, *TEMPERATURE_SERIES), "history")
-    shifts = homogenization.level_shifts(history, models.neighbours)
-    return homogenization.homogenize(history, shifts)
+    history = models.history_days.select(*STATION_DAY, *TEMPERATURE_SERIES)
+    history = materialize(history.dropna(how="all", subset=TEMPERATURE_SERIES), "temperatures")
+    measuring = join_per_station(history.select("station_id").distinct(), models.sites)
+    return history, proximity.nearest_neighbours(measuring)

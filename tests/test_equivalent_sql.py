@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-import inspect
-from importlib import import_module
 from importlib.resources import files
-from pkgutil import iter_modules
 
 import pytest
 
 from skyledger import plans
+from skyledger.plans.__main__ import all_queries, main
 from skyledger.plans.equivalent_sql import equivalent_sql, has_equivalent_sql
 from tests.comparison import assert_same_rows, run_sql
 
-MODULES = [import_module(f".{m.name}", plans.__name__) for m in iter_modules(plans.__path__)]
-QUERIES = {
-    name: function
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and has_equivalent_sql(name)
-}
+QUERIES = {name: query for name, query in all_queries().items() if has_equivalent_sql(name)}
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -30,3 +22,11 @@ def test_query_equals_its_sql(spark, awkward_dir, name):
 def test_every_statement_belongs_to_a_query():
     statements = {file.name.removesuffix(".sql") for file in (files(plans) / "sql").iterdir()}
     assert statements == {*QUERIES, "shared_models", "partial"}
+
+
+def test_a_query_can_be_run_from_the_command_line(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("skyledger.plans.__main__.build_session", lambda: spark)
+    output = str(tmp_path / "result")
+    main(["target_stations", small_dir, "--output", output])
+    expected = run_sql(equivalent_sql("target_stations"), small_dir)
+    assert_same_rows(spark.read.parquet(output), expected)
