@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.config import DEFAULT_BOUNDS, DEFAULT_WINDOW, DateWindow, ValueBounds
 from skyledger.models import WeatherModels
 from skyledger.operators import audits, checks, plausibility, series
+from skyledger.session import materialize
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -33,7 +34,7 @@ def value_range_violations(
     """The readings that fail the temperature range or the non-negative precipitation check."""
     models = WeatherModels.from_archive(spark, data_dir)
     failing = checks.out_of_range(models.stg_observations, models.read("element_metadata"), bounds)
-    return checks.value_range_violations(models.enrich(failing), bounds)
+    return checks.value_range_violations(models.enrich(materialize(failing, "failing")), bounds)
 
 
 def metadata_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
