@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from skyledger.session import materialize
+from skyledger.session import materialize, size_setting
 
-BROADCAST_LIMIT_BYTES = 16 * 2**20
-HASH_LIMIT_BYTES = 64 * 2**20
+_HASH_LIMIT_BYTES = 64 * 2**20
 _FIELD_BYTES = 8
 # Keys are watched down to about a thousandth of the rows, and split into parts of that size.
 _WATCHED_KEYS = 1000
@@ -28,9 +27,10 @@ def join_lookup(
 ) -> DataFrame:
     """Join `rows`, which may have hot keys, to a `lookup` with few rows per key.
 
-    The lookup is computed and measured first. If it is small it is broadcast, and the rows are not
-    shuffled at all. If not, a sketch finds the hot keys; their rows are dealt out over many parts,
-    and their lookup rows copied to each part. `how` is 'inner' or one of the left joins.
+    The lookup is computed and measured first. Within the session's broadcast threshold it is
+    broadcast, and the rows are not shuffled at all. Beyond it, a sketch finds the hot keys; their
+    rows are dealt out over many parts, and their lookup rows copied to each part. `how` is 'inner'
+    or one of the left joins.
 
     `rows` should come straight from files: it may be scanned twice, and a repeated task must see
     its rows in the same order to deal them out the same way.
@@ -38,14 +38,13 @@ def join_lookup(
     size = Observation()
     row_bytes = _bytes_in_memory(F.struct(lookup.columns), lookup.schema)
     lookup = materialize(lookup.observe(size, F.sum(row_bytes).alias("bytes")), "lookup")
-    lookup_bytes, setting = size.get["bytes"] or 0, rows.sparkSession.conf.get
-    broadcasts_allowed = not setting("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if broadcasts_allowed and lookup_bytes <= BROADCAST_LIMIT_BYTES:
+    lookup_bytes, spark = size.get["bytes"] or 0, rows.sparkSession
+    if lookup_bytes <= size_setting(spark, "spark.sql.autoBroadcastJoinThreshold"):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     # Hashing saves sorting the rows, but needs a task's share of the lookup to fit in memory.
-    share = lookup_bytes / int(setting("spark.sql.shuffle.partitions"))
-    strategy = "shuffle_hash" if share <= HASH_LIMIT_BYTES else "merge"
+    share = lookup_bytes / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if share <= _HASH_LIMIT_BYTES else "merge"
     parts = _parts_per_key(rows, keys)
     if parts is None:
         return rows.join(lookup.hint(strategy), list(keys), how)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -47,6 +48,12 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.set(name, before)
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as '10MB' or '-1', in bytes."""
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The folder, visible to every executor, that the cluster names in `spark.checkpoint.dir`.
 

@@ -12,6 +12,7 @@ from tests.builders import rows_of
 from tests.comparison import physical_plan
 
 ROWS = 60_000
+THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
 
 @pytest.fixture(scope="module")
@@ -27,25 +28,32 @@ def lookup(spark):
     return spark.createDataFrame(rows, "key string, value int")
 
 
+@pytest.fixture
+def lookup_counts_as_large(spark):
+    with session_setting(spark, THRESHOLD, "1k"):
+        yield
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("limit", [0, joins.BROADCAST_LIMIT_BYTES])
-def test_a_lookup_join_equals_a_plain_join(skewed, lookup, monkeypatch, how, limit):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
-    joined = joins.join_lookup(skewed, lookup, ["key"], how)
+@pytest.mark.parametrize(("threshold", "broadcast"), [("1k", False), ("1MB", True)])
+def test_a_lookup_join_equals_a_plain_join(spark, skewed, lookup, how, threshold, broadcast):
+    with session_setting(spark, THRESHOLD, threshold):
+        joined = joins.join_lookup(skewed, lookup, ["key"], how)
     assert rows_of(joined) == rows_of(skewed.join(lookup, "key", how))
-    assert ("Broadcast" in physical_plan(joined)) == (limit > 0)
+    assert ("Broadcast" in physical_plan(joined)) == broadcast
 
 
-def test_copies_of_a_hot_key_are_spread_over_the_tasks(skewed, lookup, monkeypatch, spark):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+@pytest.mark.usefixtures("lookup_counts_as_large")
+def test_copies_of_a_hot_key_are_spread_over_the_tasks(spark, skewed, lookup):
     with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
         joined = joins.join_lookup(skewed, lookup, ["key"], "left_semi")
         per_task = joined.groupBy(F.spark_partition_id()).count().collect()
-    assert max(count for _, count in per_task) < ROWS / 4
+    assert len(per_task) == 8 and max(count for _, count in per_task) < ROWS / 4
+    assert "Broadcast" not in physical_plan(joined)
 
 
-def test_a_large_lookup_works_without_hot_keys_or_rows(skewed, lookup, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+@pytest.mark.usefixtures("lookup_counts_as_large")
+def test_a_large_lookup_works_without_hot_keys_or_rows(skewed, lookup):
     for rows in (skewed.where("key != 'hot'"), skewed.where("key = 'absent'")):
         assert joins.join_lookup(rows, lookup, ["key"]).count() == rows.join(lookup, "key").count()
 

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from skyledger.session import materialize, scratch_root
+from skyledger.session import materialize, scratch_root, size_setting
 
 
 def session_without_shared_folder(master: str) -> SimpleNamespace:
@@ -24,3 +24,8 @@ def test_only_a_local_session_may_fall_back_to_a_temporary_folder():
     assert Path(scratch_root(session_without_shared_folder("local[2]"))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(session_without_shared_folder("yarn"))
+
+
+@pytest.mark.parametrize(("text", "size"), [("-1", -1), ("512b", 512), ("10MB", 10 * 2**20)])
+def test_sizes_are_read_as_spark_writes_them(text, size):
+    assert size_setting(SimpleNamespace(conf={"limit": text}), "limit") == size
