@@ -59,7 +59,7 @@ def run_all(
         mart = store_mart(warehouse, models)
         counts.append(mart.count())
 
-        report = quality_report(models.by_name() | {"mart_daily_weather": mart}, bounds)
+        report = quality_report(models.for_counting() | {"mart_daily_weather": mart}, bounds)
         require_passing(warehouse.table("quality_report").replace(report))
         counts.append(0)
 

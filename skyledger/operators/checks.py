@@ -1,7 +1,8 @@
 """The 27 data checks on the eight models, and the gate that they form.
 
 Each `check_*` function returns the offending rows. `quality_report` only counts them, with all of
-a model's row checks fused into one pass.
+a model's row checks fused into one pass. In a model that has a `copies` column, each row counts
+that many times.
 """
 
 from __future__ import annotations
@@ -88,6 +89,10 @@ def quality_report(
     return union_all(parts).withColumn("passed", F.col("failures") == 0)
 
 
+def _copies(rows: DataFrame) -> Column:
+    return F.col("copies") if "copies" in rows.columns else F.lit(1)
+
+
 def _count_failures(
     model: str, rows: DataFrame, tests: Mapping[tuple[str, str], Column]
 ) -> DataFrame:
@@ -96,7 +101,7 @@ def _count_failures(
             F.lit(model).alias("model_name"),
             F.lit(check).alias("check_name"),
             F.lit(column).alias("column_name"),
-            F.count_if(test).alias("failures"),
+            F.coalesce(F.sum(F.when(test, _copies(rows))), F.lit(0)).alias("failures"),
         )
         for (check, column), test in tests.items()
     ]
@@ -111,16 +116,16 @@ def require_passing(report: DataFrame) -> None:
 
 def required_value_violations(models: Mapping[str, DataFrame]) -> DataFrame:
     """Count the nulls in required columns by model, column, station and month."""
+    place = ["model_name", "column_name", "station_id", "month"]
 
     def located(model: str) -> DataFrame:
-        rows = models[model]
+        rows = check_not_null(models[model], *REQUIRED_COLUMNS[model])
         month = month_of() if "observation_date" in rows.columns else F.lit(None).cast("date")
-        return check_not_null(rows, *REQUIRED_COLUMNS[model]).select(
-            F.lit(model).alias("model_name"), "column_name", "station_id", month.alias("month")
-        )
+        placed = rows.withColumns({"model_name": F.lit(model), "month": month})
+        return placed.select(*place, _copies(rows).alias("copies"))
 
     violations = union_all(map(located, REQUIRED_COLUMNS))
-    return violations.groupBy(violations.columns).agg(F.count("*").alias("row_count"))
+    return violations.groupBy(place).agg(F.sum("copies").alias("row_count"))
 
 
 def duplicate_station_ids(models: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ exist to expose. Station metadata grows with the network, so it is never broadca
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import code_list, join_lookup
@@ -111,11 +111,32 @@ def enrich_observations(
     meet station metadata in a single join.
     """
     scope = attach_station(elements.drop("city", "station_name"), targets)
+    return enrich_in_scope(readings, scope, catalog, flags).select(ENRICHED_COLUMNS)
+
+
+def counted_scope(targets: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Each pairing of a target station and an inventory range once, with its number of `copies`.
+
+    That is how many enriched rows it gives a reading. A station that is repeated n times counts n
+    squared, since it is repeated among the stations' elements too.
+    """
+    times = F.count("*")
+    identities = targets.groupBy("station_id", "city", "station_name").agg(
+        (times * F.sum(times).over(Window.partitionBy("station_id"))).alias("pairings")
+    )
+    ranges = inventory.groupBy("station_id", "element", "first_year", "last_year").count()
+    scope = ranges.join(identities, "station_id")
+    return scope.withColumn("copies", F.col("count") * F.col("pairings")).drop("count", "pairings")
+
+
+def enrich_in_scope(
+    readings: DataFrame, scope: DataFrame, catalog: DataFrame, flags: DataFrame
+) -> DataFrame:
+    """Each reading once per row of `scope` that covers it, with both lookups applied."""
     return (
         match_inventory(readings, scope)
         .transform(filter_inventory_years)
         .transform(normalize_units, catalog)
         .transform(attach_quality_issue, flags)
         .transform(flag_validity)
-        .select(ENRICHED_COLUMNS)
     )

@@ -13,13 +13,14 @@ from skyledger.sources.warehouse import Warehouse
 
 def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run and store all 27 data checks. `checks.require_passing` turns the report into a gate."""
-    report = checks.quality_report(WeatherModels.from_archive(spark, data_dir).by_name())
+    report = checks.quality_report(WeatherModels.from_archive(spark, data_dir).for_counting())
     return Warehouse.fresh(spark).table("quality_report").replace(report)
 
 
 def required_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where required values are null, by model, column, station and month."""
-    return checks.required_value_violations(WeatherModels.from_archive(spark, data_dir).by_name())
+    models = WeatherModels.from_archive(spark, data_dir)
+    return checks.required_value_violations(models.for_counting())
 
 
 def duplicate_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:

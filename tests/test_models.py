@@ -54,9 +54,10 @@ def models(spark, tmp_path_factory) -> WeatherModels:
     return WeatherModels.from_archive(spark, folder)
 
 
-def failures(models, **options) -> list[tuple]:
-    report = checks.quality_report(models.by_name(), **options).collect()
+def failures(models) -> list[tuple]:
+    report = checks.quality_report(models.by_name()).collect()
     assert len(report) == 27
+    assert rows_of(checks.quality_report(models.for_counting())) == sorted(report)
     return sorted(row[:4] for row in report if not row.passed)
 
 
@@ -143,3 +144,11 @@ def test_a_station_configured_twice_multiplies_readings_and_fails_checks(spark,
     ]
     assert rows_of(twice.station_days, "city") == [("Alpha",)]
     assert rows_of(station_days_of_mart(twice.mart_daily_weather)) == rows_of(twice.station_days)
+
+
+def test_the_checks_count_billions_of_repeats_without_making_them(spark, models):
+    repeats = 100_000
+    scope = spark.range(repeats).selectExpr("string(null) AS city", f"'{TWO}' AS station_id")
+    counted = models.with_tables(configured_stations=scope).for_counting()
+    violations = rows_of(checks.required_value_violations(counted), "model_name", "row_count")
+    assert dict(violations)["int_weather_observations"] == repeats**2
