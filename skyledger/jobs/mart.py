@@ -29,7 +29,10 @@ def months_of_years(years: list[int]) -> set[date]:
 
 
 def with_landed_history(models: WeatherModels, landing: str) -> WeatherModels:
-    """The same models, with the readings that the load's window left behind in the landed files."""
+    """The same models, with the readings that the load's window left behind in the landed files.
+
+    As in the load, a damaged line outside the window is skipped and is no fault.
+    """
     all_dates = DateWindow(date.min, date.max)
     landed = loaded_rows(scan_observations(landing, models.stg_configured_stations, all_dates))
     left_out = landed.where(~models.window.contains("obs_date"))

@@ -25,6 +25,7 @@ SESSION_DEFAULTS = {
     LISTING_TASKS: "32",
     # A job runs the same few plans again and again; keep their compiled code between uses.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column doubles the calls that build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
