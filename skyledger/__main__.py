@@ -9,16 +9,19 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from skyledger.config import DEFAULT_WINDOW, DateWindow
 from skyledger.jobs.delivery import refresh_mart, upsert_readings
 from skyledger.jobs.full_run import run_all, set_offenders_aside
-from skyledger.jobs.load import LoadRequest, StrictLoadError
-from skyledger.jobs.mart import backfill_history, with_landed_history
+from skyledger.jobs.gate import UncheckedMartError, check_mart, checked_station_days
+from skyledger.jobs.load import LoadRequest, StrictLoadError, load_raw_layer
+from skyledger.jobs.mart import backfill_history, store_mart, with_landed_history
 from skyledger.jobs.narrate import NarrationSettings, narrate_pending
 from skyledger.jobs.narrative_upkeep import compact_narratives, refresh_stale_narratives
 from skyledger.models import WeatherModels
 from skyledger.narration.hosted import HostedModel
-from skyledger.operators.checks import QualityGateError, require_passing
+from skyledger.operators.checks import QualityGateError
 from skyledger.operators.mart import station_days_of_mart
 from skyledger.session import build_session
 from skyledger.sources.catalogs import read_configured_stations
@@ -32,48 +35,60 @@ log = logging.getLogger("skyledger")
 
 def run(warehouse: Warehouse, options: Namespace) -> None:
     """Fetch and load the source files, build the mart, check it, and narrate it."""
-    spark, prefix = warehouse.spark, options.metadata_prefix
-    request = LoadRequest(
-        options.landing,
-        read_configured_stations(spark, options.stations),
-        _window(options),
-        options.strict,
-        metadata=[replace(file, file_name=prefix + file.file_name) for file in METADATA_FILES],
-    )
-    if options.base_url:
-        landed = list_landed_files(spark, request.landing)
-        due = missing_source_files(request.configured, landed, options.base_url, request.metadata)
-        failed = fetch_files(due, request.landing).dropna(subset="error_text")
-        if example := failed.first():
-            log.warning("%d files could not be fetched, such as %s", failed.count(), example)
+    request = _landed_request(warehouse.spark, options)
     try:
         run_all(warehouse, request, quarantine=options.quarantine, narration=_narration(options))
     finally:
         warehouse.read("run_steps").orderBy("step_no").show()
 
 
+def load(warehouse: Warehouse, options: Namespace) -> None:
+    """Fetch the source files and replace the raw tables with them, without touching the mart."""
+    load_raw_layer(warehouse, _landed_request(warehouse.spark, options))
+    log.info("%d observations loaded", warehouse.read("raw_observations").count())
+
+
+def build(warehouse: Warehouse, options: Namespace) -> None:
+    """Build the mart anew from the stored raw tables, and check it."""
+    models = _screened(warehouse, WeatherModels(warehouse.read, _window(options)), options)
+    log.info("%d mart rows stored", store_mart(warehouse, models).count())
+    check_mart(warehouse, models)
+
+
+def narrate(warehouse: Warehouse, options: Namespace) -> None:
+    """Narrate the stored mart's pending days, provided that they have passed the checks."""
+    narrate_pending(warehouse, checked_station_days(warehouse), _narration(options))
+
+
+def sql(warehouse: Warehouse, options: Namespace) -> None:
+    """Run a SQL query over the stored tables and the staging and intermediate models."""
+    WeatherModels(warehouse.read, _window(options)).publish_views()
+    # This comes second, so that the stored mart takes the place of the computed one.
+    warehouse.publish_views()
+    result = warehouse.spark.sql(options.statement)
+    if options.output is None:
+        result.show(options.rows, truncate=False)
+    else:
+        result.write.parquet(options.output)
+
+
 def deliver(warehouse: Warehouse, options: Namespace) -> None:
-    """Merge a folder of corrected station files into the readings, the mart and the narratives."""
+    """Merge corrected station files into the mart, check it, and rewrite stale narratives."""
     lines, window = scan_numbered_lines(warehouse.spark, options.landing), _window(options)
     touched = upsert_readings(warehouse, lines, warehouse.read("configured_stations"), window)
     models = _screened(warehouse, WeatherModels(warehouse.read, window), options)
     log.info("%d mart rows changed", refresh_mart(warehouse, models, touched).count())
+    check_mart(warehouse, models)
     warehouse.table("weather_narratives").ensure()
     log.info("%d narratives rewritten", refresh_stale_narratives(warehouse, models).count())
 
 
 def backfill(warehouse: Warehouse, options: Namespace) -> None:
-    """Extend the stored mart to every year that the landed station files reach."""
+    """Extend the stored mart to every year that the landed station files reach, and check it."""
     models = with_landed_history(WeatherModels(warehouse.read, _window(options)), options.landing)
-    added = backfill_history(warehouse, _screened(warehouse, models, options))
-    log.info("years added: %s", added)
-
-
-def narrate(warehouse: Warehouse, options: Namespace) -> None:
-    """Narrate the stored mart's pending days, provided that its last checks passed."""
-    require_passing(warehouse.read("quality_report"))
-    days = station_days_of_mart(warehouse.read("mart_daily_weather"))
-    narrate_pending(warehouse, days, _narration(options))
+    models = _screened(warehouse, models, options)
+    log.info("years added: %s", backfill_history(warehouse, models))
+    check_mart(warehouse, models.with_window(None))
 
 
 def compact(warehouse: Warehouse, options: Namespace) -> None:
@@ -82,6 +97,33 @@ def compact(warehouse: Warehouse, options: Namespace) -> None:
     log.info("%d narratives kept", compact_narratives(warehouse, days).count())
 
 
+def consolidate(warehouse: Warehouse, options: Namespace) -> None:
+    """Merge the small files that appends have left in the stored tables. No row changes."""
+    for name, table in warehouse.stored_tables().items():
+        before = len(table.folders())
+        table.consolidate()
+        log.info("%s: from %d to %d folders", name, before, len(table.folders()))
+
+
+def _landed_request(spark: SparkSession, options: Namespace) -> LoadRequest:
+    """What the options ask to load. Given an address, missing files are fetched first."""
+    prefix = options.metadata_prefix
+    request = LoadRequest(
+        options.landing,
+        read_configured_stations(spark, options.stations),
+        _window(options),
+        options.strict,
+        metadata=[replace(file, file_name=prefix + file.file_name) for file in METADATA_FILES],
+    )
+    if options.base_url:
+        landed = list_landed_files(spark, request.landing)
+        due = missing_source_files(request.configured, landed, options.base_url, request.metadata)
+        failed = fetch_files(due, request.landing).dropna(subset="error_text")
+        if example := failed.first():
+            log.warning("%d files could not be fetched, such as %s", failed.count(), example)
+    return request
+
+
 def _window(options: Namespace) -> DateWindow:
     return DateWindow(options.start, options.end)
 
@@ -103,19 +145,21 @@ def _narration(options: Namespace) -> NarrationSettings:
 
 
 def _parser() -> ArgumentParser:
-    scope = ArgumentParser(add_help=False)
-    scope.add_argument("--start", type=date.fromisoformat, default=DEFAULT_WINDOW.start)
-    scope.add_argument("--end", type=date.fromisoformat, default=DEFAULT_WINDOW.end)
+    dates = ArgumentParser(add_help=False)
+    dates.add_argument("--start", type=date.fromisoformat, default=DEFAULT_WINDOW.start)
+    dates.add_argument("--end", type=date.fromisoformat, default=DEFAULT_WINDOW.end)
+
+    scope = ArgumentParser(add_help=False, parents=[dates])
     scope.add_argument("--quarantine", action="store_true", help="set rows that fail a check aside")
 
     files = ArgumentParser(add_help=False)
     files.add_argument("--landing", required=True, help="folder of the source files")
 
-    load = ArgumentParser(add_help=False)
-    load.add_argument("--stations", required=True, help="CSV with the header city,station_id")
-    load.add_argument("--base-url", help="fetch missing files from this address first")
-    load.add_argument("--metadata-prefix", default="", help="what precedes stations.txt and so on")
-    load.add_argument("--strict", action="store_true", help="fail on a bad line or an absent file")
+    source = ArgumentParser(add_help=False)
+    source.add_argument("--stations", required=True, help="CSV with the header city,station_id")
+    source.add_argument("--base-url", help="fetch missing files from this address first")
+    source.add_argument("--metadata-prefix", default="", help="precedes stations.txt and so on")
+    source.add_argument("--strict", action="store_true", help="fail on a bad line or absent file")
 
     model = ArgumentParser(add_help=False)
     model.add_argument("--model-url", help="chat-completions endpoint; default: offline stand-in")
@@ -125,14 +169,23 @@ def _parser() -> ArgumentParser:
     model.add_argument("--instalments", type=int, default=20, help="saves during a hosted run")
     model.add_argument("--max-records", type=int, help="narrate only this many of the oldest days")
 
+    query = ArgumentParser(add_help=False)
+    query.add_argument("statement", help="the query, in Spark SQL")
+    query.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    query.add_argument("--output", help="new folder for the whole result, as Parquet")
+
     parser = ArgumentParser(prog="skyledger")
     commands = parser.add_subparsers(required=True)
     for command, groups in {
-        run: [files, load, scope, model],
+        run: [files, source, scope, model],
+        load: [files, source, dates],
+        build: [scope],
+        narrate: [model],
+        sql: [query, dates],
         deliver: [files, scope],
         backfill: [files, scope],
-        narrate: [model],
         compact: [],
+        consolidate: [],
     }.items():
         options = commands.add_parser(command.__name__, parents=groups, help=command.__doc__)
         options.add_argument("--warehouse", required=True, help="folder of the stored tables")
@@ -141,7 +194,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a data check or a strict load failed."""
+    """Run one command. The exit status is 1 if the gate is closed or a strict load failed."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if getattr(options, "model_url", None) and not options.model_name:
@@ -150,7 +203,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.command(Warehouse(build_session(), options.warehouse), options)
-    except (QualityGateError, StrictLoadError) as error:
+    except (QualityGateError, StrictLoadError, UncheckedMartError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -48,6 +48,7 @@ class ValueBounds:
     least_precipitation_mm: float = 0.0
 
 
+ALL_DATES = DateWindow(date.min, date.max)
 DEFAULT_WINDOW = DateWindow(date(2024, 1, 1), date(2025, 12, 31))
 DEFAULT_BOUNDS = ValueBounds()
 DEFAULT_BASE_URL = "https://archive.example/daily"

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.config import DEFAULT_BOUNDS, ValueBounds
+from skyledger.jobs.gate import check_mart, checked_station_days
 from skyledger.jobs.load import LoadRequest, load_raw_layer
 from skyledger.jobs.mart import store_mart
 from skyledger.jobs.narrate import NarrationReport, NarrationSettings, narrate_pending
 from skyledger.models import WeatherModels
 from skyledger.operators import quarantine as screens
-from skyledger.operators.checks import QualityGateError, quality_report, require_passing
-from skyledger.operators.mart import station_days_of_mart
+from skyledger.operators.checks import QualityGateError
 from skyledger.operators.relational import literal_rows, union_all
 from skyledger.sources.landing import list_landed_files, missing_source_files
 from skyledger.sources.warehouse import Warehouse
@@ -56,14 +56,12 @@ def run_all(
         if quarantine:
             models = set_offenders_aside(warehouse, models, bounds)
         models.publish_views()
-        mart = store_mart(warehouse, models)
-        counts.append(mart.count())
+        counts.append(store_mart(warehouse, models).count())
 
-        report = quality_report(models.for_counting() | {"mart_daily_weather": mart}, bounds)
-        require_passing(warehouse.table("quality_report").replace(report))
+        check_mart(warehouse, models, bounds)
         counts.append(0)
 
-        narrated = narrate_pending(warehouse, station_days_of_mart(mart), narration)
+        narrated = narrate_pending(warehouse, checked_station_days(warehouse), narration)
         counts.append(narrated.saved)
         return narrated
     except QualityGateError as error:

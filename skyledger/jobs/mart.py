@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.config import DateWindow
+from skyledger.config import ALL_DATES, DateWindow
 from skyledger.models import WeatherModels
 from skyledger.schemas import OBSERVATION_FIELDS
 from skyledger.session import materialize
@@ -33,8 +33,7 @@ def with_landed_history(models: WeatherModels, landing: str) -> WeatherModels:
 
     As in the load, a damaged line outside the window is skipped and is no fault.
     """
-    all_dates = DateWindow(date.min, date.max)
-    landed = loaded_rows(scan_observations(landing, models.stg_configured_stations, all_dates))
+    landed = loaded_rows(scan_observations(landing, models.stg_configured_stations, ALL_DATES))
     left_out = landed.where(~models.window.contains("obs_date"))
     raw = models.read("raw_observations").select(OBSERVATION_FIELDS)
     return models.with_tables(raw_observations=raw.unionByName(materialize(left_out, "history")))

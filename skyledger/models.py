@@ -58,16 +58,19 @@ class WeatherModels:
         """Some of the published models, or all eight."""
         return {name: getattr(self, name) for name in names}
 
-    def for_counting(self) -> dict[str, DataFrame]:
+    def for_counting(self, stored_mart: DataFrame | None = None) -> dict[str, DataFrame]:
         """The eight models, with the enriched rows that metadata repeats folded into `copies`.
 
         The checks exist to find such repeats, so they must not take longer when there are many.
+        A `stored_mart` spares building the mart again.
         """
         scope = enrichment.counted_scope(self.int_target_stations, self.stg_inventory)
         lookups = self.read("element_metadata"), self.read("quality_flag_metadata")
         folded = enrichment.enrich_in_scope(self.stg_observations, scope, *lookups)
-        others = self.by_name(name for name in MODEL_LAYERS if name != "int_weather_observations")
-        return others | {"int_weather_observations": folded}
+        ready = {"int_weather_observations": folded}
+        if stored_mart is not None:
+            ready["mart_daily_weather"] = stored_mart
+        return self.by_name(name for name in MODEL_LAYERS if name not in ready) | ready
 
     def publish_views(self) -> None:
         """Make the eight models queryable by name in SQL, replacing earlier definitions."""

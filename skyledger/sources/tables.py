@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -47,7 +48,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has ever been written, even if it holds no rows."""
-        return self._current().number > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """How often the table has been changed."""
+        return self._current().number
 
     def progress(self) -> dict[str, Any]:
         """What jobs have noted along with their changes since the table was last replaced."""
@@ -80,7 +85,8 @@ class Table:
 
     def replace(self, rows: DataFrame, **progress: Any) -> DataFrame:
         """Make `rows` the table's only contents, and return them as read back."""
-        self.publish(self.stage(rows), **progress)
+        base, written = self._current(), self.stage(rows)
+        self._commit(base, written, progress)
         return self.read()
 
     def append(self, rows: DataFrame, **progress: Any) -> DataFrame:
@@ -115,6 +121,20 @@ class Table:
         else:
             self.replace_months(merged, months)
 
+    def consolidate(self) -> None:
+        """Merge the small files that appends leave behind. Rows and progress stay as they are.
+
+        A month that lies in one folder already is not rewritten.
+        """
+        current = self._current()
+        if self.date_column is None:
+            if len(current.folders) > 1:
+                self.replace(self.read().hint("rebalance"), **current.progress)
+            return
+        folder_counts = Counter(map(_month, current.folders))
+        if scattered := {month for month, count in folder_counts.items() if count > 1}:
+            self.replace_months(self.read(scattered), scattered)
+
     def stage(self, rows: DataFrame) -> list[str]:
         """Write `rows` where no reader looks yet, and return the new folders for `publish`."""
         name = f"write-{uuid.uuid4().hex}"

@@ -63,6 +63,15 @@ class Warehouse:
         """The current rows of a table."""
         return self.table(name).read()
 
+    def stored_tables(self) -> dict[str, Table]:
+        """The tables that have been written so far, by name."""
+        return {name: table for name in TABLES if (table := self.table(name)).exists()}
+
+    def publish_views(self) -> None:
+        """Make the stored tables, as they are now, queryable by name in SQL."""
+        for name, table in self.stored_tables().items():
+            table.read().createOrReplaceTempView(name)
+
     def replace_all(self, contents: Mapping[str, DataFrame]) -> None:
         """Replace several tables. None changes unless the new rows of all could be written."""
         in_this_job_group = inheritable_thread_target(self.spark)

@@ -80,13 +80,35 @@ def test_upsert_matches_null_keys_and_rewrites_touched_months_only(table, frame)
     assert table.folders([JANUARY]) == january
 
 
+def test_consolidating_merges_scattered_months_only(table, frame):
+    table.append(frame(("b", FEBRUARY, 2)), batch=7)
+    january, rows = table.folders([JANUARY]), rows_of(table.read())
+    table.consolidate()
+    assert (table.folders([JANUARY]), len(table.folders([FEBRUARY]))) == (january, 1)
+    assert (rows_of(table.read()), table.progress()) == (rows, {"step": 1, "batch": 7})
+
+    version = table.version()
+    table.consolidate()
+    assert table.version() == version
+
+
+def test_consolidating_an_undivided_table_leaves_one_folder(spark, frame, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA)
+    for batch, row in enumerate(ROWS):
+        table.append(frame(row), batch=batch)
+    table.consolidate()
+    assert len(table.folders()) == 1
+    assert (rows_of(table.read()), table.progress()) == (ROWS, {"batch": 2})
+
+
 def test_the_newest_of_many_versions_is_found(table):
     for number in range(20):
         table.publish([], number=number)
         assert table.progress() == {"number": number}
 
 
-def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(table, frame, monkeypatch):
+@pytest.mark.parametrize("change", [Table.append, Table.replace])
+def test_an_overtaken_writer_fails_instead_of_losing_rows(table, frame, monkeypatch, change):
     stage = Table.stage
 
     def overtaken(self, rows):
@@ -95,4 +117,4 @@ def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(table, frame,
 
     monkeypatch.setattr(Table, "stage", overtaken)
     with pytest.raises(FileExistsError):
-        table.append(frame(("c", MARCH, 4)))
+        change(table, frame(("c", MARCH, 4)))
