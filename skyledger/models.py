@@ -62,14 +62,14 @@ class WeatherModels:
         """The eight models, with the enriched rows that metadata repeats folded into `copies`.
 
         The checks exist to find such repeats, so they must not take longer when there are many.
-        A `stored_mart` spares building the mart again.
+        Without a `stored_mart`, the mart is pivoted from the folded rows. A check on its keys then
+        runs before the pivot's shuffle, which only the offending rows enter.
         """
         scope = enrichment.counted_scope(self.int_target_stations, self.stg_inventory)
         lookups = self.read("element_metadata"), self.read("quality_flag_metadata")
         folded = enrichment.enrich_in_scope(self.stg_observations, scope, *lookups)
-        ready = {"int_weather_observations": folded}
-        if stored_mart is not None:
-            ready["mart_daily_weather"] = stored_mart
+        days = mart.daily_weather(folded) if stored_mart is None else stored_mart
+        ready = {"int_weather_observations": folded, "mart_daily_weather": days}
         return self.by_name(name for name in MODEL_LAYERS if name not in ready) | ready
 
     def publish_views(self) -> None:

@@ -1,13 +1,13 @@
 """The 27 data checks on the eight models, and the gate that they form.
 
 Each `check_*` function returns the offending rows. `quality_report` only counts them, with all of
-a model's row checks fused into one pass. In a model that has a `copies` column, each row counts
-that many times.
+a model's row checks fused into one filter, which Spark applies as early as it can. In a model that
+has a `copies` column, each row counts that many times.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from skyledger.functions.dates import month_of
 from skyledger.functions.measures import range_failures
 from skyledger.functions.rules import first_that_applies
 from skyledger.operators.enrichment import normalize_units
-from skyledger.operators.relational import rows_per_rule, union_all
+from skyledger.operators.relational import literal_rows, rows_per_rule, union_all
 
 # The columns that may not be null, by model.
 REQUIRED_COLUMNS = {
@@ -77,37 +77,48 @@ def quality_report(
     models: Mapping[str, DataFrame], bounds: ValueBounds = DEFAULT_BOUNDS
 ) -> DataFrame:
     """One row per check, with its number of `failures` and whether it `passed`."""
-    parts = []
+    suites = list(_suites(models, bounds))
+    offences = union_all(
+        rows_per_rule(rows, tests, "check").select("check", _copies(rows).alias("copies"))
+        for rows, tests in suites
+    )
+    # A check that nothing offends must still get its row.
+    zeros = [(check, 0) for _, tests in suites for check in tests]
+    name_parts = F.split("check", "/")
+    return (
+        literal_rows(offences.sparkSession, zeros, "check string, copies bigint")
+        .unionByName(offences)
+        .groupBy("check")
+        .agg(F.sum("copies").alias("failures"))
+        .select(
+            name_parts[0].alias("model_name"),
+            name_parts[1].alias("check_name"),
+            name_parts[2].alias("column_name"),
+            "failures",
+            (F.col("failures") == 0).alias("passed"),
+        )
+    )
+
+
+def _suites(
+    models: Mapping[str, DataFrame], bounds: ValueBounds
+) -> Iterator[tuple[DataFrame, dict[str, Column]]]:
+    """Rows to examine, with the tests that find offenders, each named 'model/check/column'."""
     for model, columns in REQUIRED_COLUMNS.items():
-        tests = {("not_null", column): F.col(column).isNull() for column in columns}
+        tests = {f"{model}/not_null/{column}": F.col(column).isNull() for column in columns}
         if model == RANGE_CHECKED_MODEL:
-            tests |= {(name, "normalized_value"): t for name, t in range_failures(bounds).items()}
-        parts.append(_count_failures(model, models[model], tests))
+            for check, test in range_failures(bounds).items():
+                tests[f"{model}/{check}/normalized_value"] = test
+        yield models[model], tests
     for model in UNIQUE_STATION_MODELS:
         repeated = check_unique(models[model], "station_id")
-        parts.append(_count_failures(model, repeated, {("unique", "station_id"): F.lit(True)}))
-    return union_all(parts).withColumn("passed", F.col("failures") == 0)
+        yield repeated, {f"{model}/unique/station_id": F.lit(True)}
 
 
 def _copies(rows: DataFrame) -> Column:
     return F.col("copies") if "copies" in rows.columns else F.lit(1)
 
 
-def _count_failures(
-    model: str, rows: DataFrame, tests: Mapping[tuple[str, str], Column]
-) -> DataFrame:
-    results = [
-        F.struct(
-            F.lit(model).alias("model_name"),
-            F.lit(check).alias("check_name"),
-            F.lit(column).alias("column_name"),
-            F.coalesce(F.sum(F.when(test, _copies(rows))), F.lit(0)).alias("failures"),
-        )
-        for (check, column), test in tests.items()
-    ]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
-
-
 def require_passing(report: DataFrame) -> None:
     """The gate: raise `QualityGateError` unless every check of the report passed."""
     if failed := report.where(~F.col("passed")).collect():

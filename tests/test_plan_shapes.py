@@ -7,6 +7,7 @@ import re
 import pytest
 
 from skyledger.models import WeatherModels
+from skyledger.operators.checks import REQUIRED_COLUMNS, check_not_null
 from skyledger.plans import climate, narratives, quality
 from tests.comparison import physical_plan
 
@@ -56,6 +57,14 @@ def test_a_ranking_is_cut_before_its_shuffle(spark, small_dir):
     assert path[path.index("Exchange") + 1] == "WindowGroupLimit"
 
 
+def test_the_checks_shuffle_only_the_mart_rows_that_offend(spark, small_dir):
+    mart = WeatherModels.from_archive(spark, small_dir).for_counting()["mart_daily_weather"]
+    offenders = check_not_null(mart, *REQUIRED_COLUMNS["mart_daily_weather"])
+    path = operators_above_the_readings(physical_plan(offenders))
+    assert path.count("Exchange") == 1
+    assert "Filter" not in path[: path.index("Exchange")]
+
+
 def test_replies_are_parsed_once_and_judged_without_a_shuffle(spark, small_dir):
     plan = physical_plan(narratives.rejected_model_replies(spark, small_dir))
     assert plan.count("from_json") == 1
