@@ -61,8 +61,9 @@ def narrate(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def sql(warehouse: Warehouse, options: Namespace) -> None:
-    """Run a SQL query over the stored tables and the staging and intermediate models."""
-    WeatherModels(warehouse.read, _window(options)).publish_views()
+    """Run a SQL query over the stored tables and, once files have been loaded, the models."""
+    if warehouse.table("raw_stations").exists():
+        WeatherModels(warehouse.read, _window(options)).publish_views()
     # This comes second, so that the stored mart takes the place of the computed one.
     warehouse.publish_views()
     result = warehouse.spark.sql(options.statement)

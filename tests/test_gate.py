@@ -9,6 +9,7 @@ import pytest
 
 from skyledger.__main__ import main
 from skyledger.jobs.gate import UncheckedMartError, checked_station_days
+from skyledger.sources.catalogs import element_catalog
 from tests.builders import day, inventory_line, rows_of, station_line, write_landing
 from tests.interruptions import stopped_before_changing
 
@@ -77,3 +78,11 @@ def test_sql_sees_the_models_and_the_stored_tables(spark, command, tmp_path):
     """
     assert command("sql", statement, "--output", tmp_path / "result") == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(50, 5.0, "stand-in")]
+
+
+def test_sql_needs_no_loaded_files(spark, warehouse, monkeypatch, capsys):
+    monkeypatch.setattr("skyledger.__main__.build_session", lambda: spark)
+    warehouse.table("element_metadata").replace(element_catalog(spark))
+    statement = "SELECT unit FROM element_metadata WHERE element = 'AWND'"
+    assert main(["sql", statement, "--warehouse", warehouse.root]) == 0
+    assert "m/s" in capsys.readouterr().out
