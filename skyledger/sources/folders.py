@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from typing import BinaryIO
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+_BUFFER_BYTES = 2**20
+
 
 class Folder:
     """A folder as the Spark session sees it, with the session's Hadoop settings and credentials."""
@@ -70,6 +73,10 @@ class TaskFolder:
         entries = self._fs.get_file_info(arrow_fs.FileSelector(self._path))
         return [entry.base_name for entry in entries]
 
+    def open(self, name: str) -> BinaryIO:
+        """A file, for reading from any offset."""
+        return io.BufferedReader(self._fs.open_input_file(f"{self._path}/{name}"), _BUFFER_BYTES)
+
     @contextmanager
     def create(self, name: str) -> Iterator[BinaryIO]:
         """Write a file under a hidden name, and reveal it once it is complete.
