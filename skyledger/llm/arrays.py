@@ -68,6 +68,51 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[changes(ordered)]
 
 
+class Groups:
+    """Equal keys brought together, given the `order` that sorts them. 64-bit hashes need none.
+
+    `keys` are the distinct keys, ascending. `sizes` are their counts, and `firsts` is the place
+    of one occurrence of each.
+    """
+
+    def __init__(self, keys: np.ndarray, order: np.ndarray | None = None) -> None:
+        self._order = hash_order(keys) if order is None else order
+        self._starts, self.sizes = runs(keys[self._order])
+        self.firsts = self._order[self._starts]
+        self.keys = keys[self.firsts]
+
+    def reduce(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
+        """From a value per occurrence to a value per key."""
+        return operation.reduceat(values[self._order], self._starts)
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """From a value per key to a value per occurrence."""
+        result = np.empty(len(self._order), values.dtype)
+        result[self._order] = np.repeat(values, self.sizes)
+        return result
+
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable `argsort` of 64-bit hashes.
+
+    Sorting values is several times faster than sorting places, so the places ride in the low bits.
+    That leaves the hashes all but sorted, and a merge sort finishes in one pass.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low_bits).view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
+def true_runs(mask: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of true values. No run goes on past one of `breaks`."""
+    edges = changes(mask)
+    edges[breaks[breaks < len(mask)]] = True
+    starts = np.flatnonzero(edges)
+    return starts[mask[starts]], np.diff(starts, append=len(mask))[mask[starts]]
+
+
 def covered(starts: np.ndarray, width: int) -> np.ndarray:
     """Given a mask of the places where windows of `width` start, the mask of what they cover."""
     mask, reach = starts.copy(), 1

@@ -13,7 +13,7 @@ in its shard than one that occurs once in every block. Shards grow in number wit
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,40 +28,58 @@ from skyledger.llm.arrays import pack_binaries, runs, sums_of, unpack_binaries
 from skyledger.llm.texts import text_slices, whole_text
 
 Arrays = dict[str, np.ndarray]
+_Packed = tuple[str, bool, bytes]
 
 BLOCKS = "block long, payload binary"
 BLOCK_BYTES = 16 * 2**20
 
 
-def block_row(number: int, arrays: Arrays) -> pa.Table:
-    """The row that holds a block.
+class Block:
+    """A stored block. Each of its arrays is unpacked when it is first asked for."""
 
-    Each array is split into byte planes, and ascending integers are kept as differences. That
-    lets the compressor store small numbers in about as many bits as they need.
-    """
-    header, parts = [], []
-    for name, values in arrays.items():
-        ascending = values.dtype.kind in "iu" and bool(np.all(values[1:] >= values[:-1]))
-        if ascending:
-            values = np.diff(values, prepend=values.dtype.type(0))
-        planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-        parts.append(zstandard.compress(np.ascontiguousarray(planes).ravel(), 1))
-        header.append((name, values.dtype.str, ascending, len(parts[-1])))
-    payload = b"".join([json.dumps(header).encode(), b"\n", *parts])
-    return pa.table({"block": pa.array([number], pa.int64()), "payload": [payload]})
+    def __init__(self, number: int, payload: bytes) -> None:
+        self.number = number
+        self._packed: dict[str, _Packed] = {}
+        self._arrays: Arrays = {}
+        start = payload.index(b"\n") + 1
+        for name, dtype, ascending, size in json.loads(payload[:start]):
+            self._packed[name] = dtype, ascending, memoryview(payload)[start : start + size]
+            start += size
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._packed
 
-def read_blocks(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, Arrays]]:
-    """The number and the arrays of each block, unpacked one at a time."""
+    def __getitem__(self, name: str) -> np.ndarray:
+        if name not in self._arrays:
+            self._arrays[name] = _unpack(*self._packed[name])
+        return self._arrays[name]
+
+    def updated(self, arrays: Arrays, without: Collection[str] = ()) -> pa.Table:
+        """The row of this block with more arrays, and `without` some of its own."""
+        kept = {name: packed for name, packed in self._packed.items() if name not in without}
+        return _row(self.number, kept | {name: _pack(values) for name, values in arrays.items()})
+
+
+def block_row(number: int, arrays: Arrays) -> pa.Table:
+    """The row that holds a new block."""
+    return _row(number, {name: _pack(values) for name, values in arrays.items()})
+
+
+def read_blocks(rows: pa.Table | pa.RecordBatch) -> Iterator[Block]:
+    """The blocks that some rows hold."""
     for number, payload in zip(rows["block"].to_pylist(), rows["payload"]):
-        header, _, body = payload.as_py().partition(b"\n")
-        arrays, start = {}, 0
-        for name, dtype, ascending, size in json.loads(header):
-            planes = np.frombuffer(zstandard.decompress(body[start : start + size]), np.uint8)
-            values = np.stack(np.split(planes, np.dtype(dtype).itemsize), 1).ravel().view(dtype)
-            arrays[name] = np.cumsum(values, dtype=dtype) if ascending else values
-            start += size
-        yield number, arrays
+        yield Block(number, payload.as_py())
+
+
+def map_blocks(blocks: DataFrame, rows_of: Callable[[Block], pa.Table], schema: str) -> DataFrame:
+    """The rows that a function makes of each block."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in read_blocks(batch):
+                yield from rows_of(block).to_batches()
+
+    return blocks.mapInArrow(apply, schema)
 
 
 def new_blocks(blocks: Iterable[Arrays]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +88,9 @@ def new_blocks(blocks: Iterable[Arrays]) -> Iterator[pa.RecordBatch]:
         yield from block_row(number, arrays).to_batches()
 
 
-def document_blocks(docs: DataFrame, describe: Callable[[pa.Array], Arrays]) -> DataFrame:
+def document_blocks(
+    docs: DataFrame, describe: Callable[[pa.Array], Arrays], text_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Blocks with the ids of a run of documents, and the arrays that `describe` makes of its texts.
 
     Each task orders its rows first, so that it makes the same blocks if it has to be run again.
@@ -78,7 +98,7 @@ def document_blocks(docs: DataFrame, describe: Callable[[pa.Array], Arrays]) ->
 
     def describe_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         for batch in batches:
-            for run in text_slices(batch["text"], BLOCK_BYTES):
+            for run in text_slices(batch["text"], text_bytes):
                 ids = batch["doc_id"][run]
                 yield describe(batch["text"][run]) | {
                     "doc_id": ids.fill_null(0).to_numpy(),
@@ -91,7 +111,7 @@ def document_blocks(docs: DataFrame, describe: Callable[[pa.Array], Arrays]) ->
     )
 
 
-def document_ids(block: Arrays) -> pa.Array:
+def document_ids(block: Block) -> pa.Array:
     """The `doc_id` column of a block made by `document_blocks`."""
     return pa.array(block["doc_id"], mask=block["no_id"])
 
@@ -121,12 +141,16 @@ class Parcels:
     def send(self, block: int, shards: np.ndarray, columns: Mapping) -> pa.Table:
         """A parcel for each shard, from records that are in the order of their `shards`."""
         starts, counts = runs(shards)
-        return self.wrap(shards[starts], np.full(len(starts), block), counts, columns)
+        return self._wrap(shards[starts], np.full(len(starts), block), counts, columns)
 
-    def wrap(
+    def send_back(self, received: pa.Table, columns: Mapping) -> pa.Table:
+        """A parcel for each one `received`, with as many records."""
+        address = (received[name].to_numpy() for name in ("shard", "block", "records"))
+        return self._wrap(*address, columns)
+
+    def _wrap(
         self, shards: np.ndarray, blocks: np.ndarray, counts: np.ndarray, columns: Mapping
     ) -> pa.Table:
-        """Parcels with the given addresses and numbers of records."""
         packed, sizes = {}, {}
         for name, dtype in self.columns.items():
             if dtype is bytes:
@@ -150,17 +174,19 @@ class Parcels:
         return columns
 
 
-def send_from_blocks(
-    blocks: DataFrame, kind: Parcels, records: Callable[[Arrays], tuple[np.ndarray, Mapping]]
+def deliver(
+    blocks: DataFrame,
+    parcels: DataFrame,
+    finish: Callable[[Block, pa.Table], pa.Table],
+    schema: str,
 ) -> DataFrame:
-    """Parcels of what `records` finds in each block: ascending shards, and the columns."""
+    """The rows that `finish` makes of each block and its parcels, in the order of their shards."""
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, block in read_blocks(batch):
-                yield from kind.send(number, *records(block)).to_batches()
+    def apply(rows, own_parcels):
+        (block,) = read_blocks(rows)
+        return finish(block, own_parcels.sort_by("shard"))
 
-    return blocks.mapInArrow(send, kind.schema)
+    return blocks.groupBy("block").cogroup(parcels.groupBy("block")).applyInArrow(apply, schema)
 
 
 @dataclass(frozen=True)
@@ -173,41 +199,62 @@ class RoundTrip:
 
     questions: Parcels
     replies: Parcels
-    ask: Callable[[Arrays], tuple[np.ndarray, Mapping]]
+    ask: Callable[[Block], tuple[np.ndarray, Mapping]]
     answer: Callable[..., Mapping]
 
     def join(
         self,
         blocks: DataFrame,
-        finish: Callable[[int, Arrays, dict], pa.Table],
+        finish: Callable[[Block, dict], pa.Table],
         schema: str,
         table: DataFrame | None = None,
     ) -> DataFrame:
-        """Apply `finish` to each block's number, its arrays, and its replies in the order asked.
+        """The rows that `finish` makes of each block and its replies, in the order asked.
 
         `table` holds blocks that are numbered like the shards. If it is given, `answer` also gets
-        the arrays of its shard's block, or None.
+        its shard's block, or None.
         """
 
-        def reply(parcels: pa.Table, *known: Arrays | None) -> pa.Table:
-            address = (parcels[name].to_numpy() for name in ("shard", "block", "records"))
-            return self.replies.wrap(*address, self.answer(self.questions.open(parcels), *known))
+        def send(block: Block) -> pa.Table:
+            return self.questions.send(block.number, *self.ask(block))
 
-        def look_up(parcels, stored):
-            return reply(parcels, next((arrays for _, arrays in read_blocks(stored)), None))
-
-        def deliver(rows, parcels):
-            ((number, block),) = read_blocks(rows)
-            return finish(number, block, self.replies.open(parcels.sort_by("shard")))
+        def reply(parcels: pa.Table, *known: Block | None) -> pa.Table:
+            return self.replies.send_back(parcels, self.answer(self.questions.open(parcels), *known))
 
         # Both uses of the blocks read this one shuffle, so they are computed and written once.
         blocks = blocks.repartition("block")
-        asked = send_from_blocks(blocks, self.questions, self.ask).groupBy("shard")
+        asked = map_blocks(blocks, send, self.questions.schema).groupBy("shard")
         if table is None:
             replies = asked.applyInArrow(lambda parcels: reply(parcels), self.replies.schema)
         else:
             replies = asked.cogroup(table.groupBy("block")).applyInArrow(
-                look_up, self.replies.schema
+                lambda parcels, stored: reply(parcels, next(read_blocks(stored), None)),
+                self.replies.schema,
             )
-        both = blocks.groupBy("block").cogroup(replies.groupBy("block"))
-        return both.applyInArrow(deliver, schema)
+        return deliver(
+            blocks, replies, lambda block, own: finish(block, self.replies.open(own)), schema
+        )
+
+
+def _pack(values: np.ndarray) -> _Packed:
+    """Compress an array by byte planes, and as differences if it ascends.
+
+    That stores small numbers in about as many bits as they need, whatever their type.
+    """
+    ascending = values.dtype.kind in "iu" and bool(np.all(values[1:] >= values[:-1]))
+    if ascending:
+        values = np.diff(values, prepend=values.dtype.type(0))
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return values.dtype.str, ascending, zstandard.compress(planes.ravel(), 1)
+
+
+def _unpack(dtype: str, ascending: bool, data: bytes) -> np.ndarray:
+    planes = np.split(np.frombuffer(zstandard.decompress(data), np.uint8), np.dtype(dtype).itemsize)
+    values = np.stack(planes, 1).ravel().view(dtype)
+    return np.cumsum(values, dtype=dtype) if ascending else values
+
+
+def _row(number: int, packed: Mapping[str, _Packed]) -> pa.Table:
+    header = [(name, dtype, order, len(data)) for name, (dtype, order, data) in packed.items()]
+    payload = b"".join([json.dumps(header).encode(), b"\n", *(p[-1] for p in packed.values())])
+    return pa.table({"block": pa.array([number], pa.int64()), "payload": [payload]})

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import pack_binaries, pack_lists, slices, sums_of, unpack_binaries
-from skyledger.llm.blocks import Arrays
+from skyledger.llm.blocks import Block
 from skyledger.llm.pretokens import BYTE_LEVEL_PATTERN, join_distinct_pretokens
 
 # A vocabulary goes to every task, so it must stay within these bounds.
@@ -76,7 +76,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ids = [np.array(encoding.encode_ordinary(word), id_type).tobytes() for word in words]
         return pa.array(ids, pa.binary())
 
-    def lay_out(block: Arrays, ids_by_slot: pa.Array) -> dict:
+    def lay_out(block: Block, ids_by_slot: pa.Array) -> dict:
         ids, per_word = unpack_binaries(ids_by_slot.take(block["slot"]), id_type)
         return {"token_ids": pack_lists(ids.astype(np.int32), sums_of(per_word, block["n_words"]))}
 

@@ -17,13 +17,14 @@ from skyledger.llm.arrays import as_list, pack_binaries, string_hashes, unpack_b
 from skyledger.llm.blocks import (
     BLOCK_BYTES,
     Arrays,
+    Block,
     Parcels,
     RoundTrip,
     document_blocks,
     document_ids,
     shard_of,
 )
-from skyledger.llm.texts import shards_for
+from skyledger.llm.texts import shards_for, slots_by_frequency
 
 # How byte-level BPE tokenizers cut a text into pre-tokens.
 BYTE_LEVEL_PATTERN = (
@@ -38,7 +39,7 @@ def join_distinct_pretokens(
     arrange: Callable[[np.ndarray, np.ndarray], Arrays],
     evaluate: Callable[[list[str]], np.ndarray | pa.Array],
     value_type: DTypeLike,
-    assemble: Callable[[Arrays, np.ndarray | pa.Array], Mapping],
+    assemble: Callable[[Block, np.ndarray | pa.Array], Mapping],
     schema: str,
 ) -> DataFrame:
     """One row per document: `doc_id`, `n_bytes`, and the columns of `schema`.
@@ -51,16 +52,17 @@ def join_distinct_pretokens(
     shards = shards_for(docs, BLOCK_BYTES)
 
     def describe(texts: pa.Array) -> Arrays:
-        words, slots, counts = _slot_pretokens(texts, split)
+        per_text = [pa.array(split(text.as_py()), pa.string()) for text in texts]
+        words, slots = slots_by_frequency(pa.concat_arrays(per_text).dictionary_encode())
         spelling, lengths = unpack_binaries(words)
-        return arrange(slots, counts) | {
+        return arrange(slots, np.array([len(found) for found in per_text])) | {
             "spelling": spelling,
             "lengths": lengths,
             "shard": shard_of(string_hashes(words), shards),
             "n_bytes": pc.binary_length(texts).to_numpy().astype(np.int64),
         }
 
-    def ask(block: Arrays) -> tuple[np.ndarray, dict]:
+    def ask(block: Block) -> tuple[np.ndarray, dict]:
         order = np.argsort(block["shard"], kind="stable")
         words = pack_binaries(block["spelling"], block["lengths"])
         return block["shard"][order], {"word": words.take(order)}
@@ -69,7 +71,7 @@ def join_distinct_pretokens(
         words = questions["word"].cast(pa.string()).dictionary_encode()
         return {"value": evaluate(as_list(words.dictionary)).take(words.indices.to_numpy())}
 
-    def finish(_: int, block: Arrays, replies: dict) -> pa.Table:
+    def finish(block: Block, replies: dict) -> pa.Table:
         place_asked = np.argsort(np.argsort(block["shard"], kind="stable"))
         columns = assemble(block, replies["value"].take(place_asked))
         return pa.table({"doc_id": document_ids(block), "n_bytes": block["n_bytes"], **columns})
@@ -77,16 +79,3 @@ def join_distinct_pretokens(
     trip = RoundTrip(Parcels({"word": bytes}), Parcels({"value": value_type}), ask, answer)
     blocks = document_blocks(docs, describe)
     return trip.join(blocks, finish, f"doc_id long, n_bytes long, {schema}")
-
-
-def _slot_pretokens(
-    texts: pa.Array, split: Callable[[str], list[str]]
-) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct pre-tokens, the slot of each occurrence, and the occurrences per text."""
-    per_text = [pa.array(split(text.as_py()), pa.string()) for text in texts]
-    coded = pa.concat_arrays(per_text).dictionary_encode()
-    codes = coded.indices.to_numpy()
-    # Frequent pre-tokens get the small slots, which compress best.
-    by_frequency = np.argsort(-np.bincount(codes), kind="stable")
-    slots = np.argsort(by_frequency).astype(np.int32)[codes]
-    return coded.dictionary.take(by_frequency), slots, np.array([len(p) for p in per_text])

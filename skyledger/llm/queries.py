@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.byte_bpe import Vocabulary, decode_documents, encode_documents
 from skyledger.llm.chat import format_turns, loss_text, parse_turns, training_examples
+from skyledger.llm.decontamination import find_leaks
+from skyledger.llm.katz import fit_katz_model, score_documents
 from skyledger.llm.language import fit_language_model, identify_languages
+from skyledger.llm.near_dedup import find_near_duplicates
 from skyledger.llm.quality import score_quality
+from skyledger.llm.suffix_dedup import remove_repeated_passages
 from skyledger.llm.token_counts import PieceCounter, count_tokens
+from skyledger.llm.warc_reader import index_pages, read_warc
+from skyledger.llm.warc_writer import write_warc
+from skyledger.session import fresh_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -94,6 +101,53 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each document whether it holds a passage of the benchmark, and which one where."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark).select(
+        "doc_id", "contaminated", F.size("leaks").cast("long").alias("n_items"), "leaks"
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, and list the pages as they are read back from the archives."""
+    folder = fresh_folder(spark, "warc")
+    write_warc(read_table(spark, data_dir, "pages"), folder)
+    return index_pages(read_warc(spark, folder)).drop("file", "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its group of near copies, and keep the first of each group."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a backoff model that has not seen a seventh of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(folds=7)
+    model = fit_katz_model(docs.where(~held_out), fresh_folder(spark, "katz-model"))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from each document what an earlier one has, giving the amount and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _held_out(folds: int) -> Column:
     """Whether the document is in the one fold of `folds` that models do not learn from."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)

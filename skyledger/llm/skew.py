@@ -1,0 +1,49 @@
+"""Handing a value per key back to the key's rows, when one key may hold a third of them.
+
+The rows are salted by some of their own columns, so a task that runs again deals them out in the
+same way. Each key's value is copied only to the salts that its rows have: once for a rare key, and
+to every partition for a hot one. `rows` is read twice, and should come from a stored table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of `rows` to a `table` that has one row per key."""
+    salted = _salted(rows, spread_by)
+    salts = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"))
+    return _hand_back(salted, salts.join(table, key), key, how)
+
+
+def with_group_totals(
+    rows: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    having: Column | None = None,
+    **totals: Column,
+) -> DataFrame:
+    """Add aggregates over each row's group, as a window would, but without gathering any group.
+
+    Rows with a null key go, and so do those of groups whose totals fail `having`.
+    """
+    salted = _salted(rows, spread_by)
+    named = (total.alias(name) for name, total in totals.items())
+    groups = salted.groupBy(key).agg(*named, F.collect_set("_salt").alias("_salt"))
+    return _hand_back(salted, groups if having is None else groups.where(having), key, "inner")
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+
+
+def _hand_back(salted: DataFrame, groups: DataFrame, key: str, how: str) -> DataFrame:
+    copies = groups.withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")

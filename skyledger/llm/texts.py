@@ -64,6 +64,16 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return flat.filter(is_word).dictionary_encode(), counts
 
 
+def slots_by_frequency(words: pa.DictionaryArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words, most frequent first, and each occurrence's slot among them.
+
+    Most slots are then small numbers, which compress best.
+    """
+    codes = words.indices.to_numpy()
+    by_frequency = np.argsort(-np.bincount(codes), kind="stable")
+    return words.dictionary.take(by_frequency), np.argsort(by_frequency).astype(np.int32)[codes]
+
+
 def word_hashes(words: pa.DictionaryArray) -> np.ndarray:
     """The 64-bit hash of each word."""
     return string_hashes(words.dictionary)[words.indices.to_numpy()]

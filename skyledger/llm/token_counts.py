@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
 from skyledger.llm.arrays import owners_of, runs, sums_of
-from skyledger.llm.blocks import Arrays
+from skyledger.llm.blocks import Arrays, Block
 from skyledger.llm.pretokens import BYTE_LEVEL_PATTERN, join_distinct_pretokens
 
 
@@ -66,7 +66,7 @@ def _frequencies(slots: np.ndarray, counts: np.ndarray) -> Arrays:
     return {"pair": pairs[starts], "frequency": frequency.astype(np.int32)}
 
 
-def _sum_pieces(block: Arrays, pieces: np.ndarray) -> dict:
+def _sum_pieces(block: Block, pieces: np.ndarray) -> dict:
     document, slot = np.divmod(block["pair"], 2**32)
     pairs_per_document = np.bincount(document, minlength=len(block["doc_id"]))
     return {"n_tokens": sums_of(block["frequency"] * pieces[slot], pairs_per_document)}
