@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import pack_binaries, runs, sums_of, unpack_binaries
-from skyledger.llm.texts import text_slices, whole_text
+from skyledger.llm.texts import in_small_batches, text_runs, whole_text
 
 Arrays = dict[str, np.ndarray]
 _Packed = tuple[str, bool, bytes]
@@ -86,6 +86,8 @@ def new_blocks(blocks: Iterable[Arrays]) -> Iterator[pa.RecordBatch]:
     """Rows for the blocks that a task makes, with numbers that no other task uses."""
     for number, arrays in enumerate(blocks, TaskContext.get().partitionId() << 32):
         yield from block_row(number, arrays).to_batches()
+    # The worker may now idle for long, and Arrow's allocator would keep its peak until then.
+    pa.default_memory_pool().release_unused()
 
 
 def document_blocks(
@@ -97,15 +99,13 @@ def document_blocks(
     """
 
     def describe_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
-        for batch in batches:
-            for run in text_slices(batch["text"], text_bytes):
-                ids = batch["doc_id"][run]
-                yield describe(batch["text"][run]) | {
-                    "doc_id": ids.fill_null(0).to_numpy(),
-                    "no_id": ids.is_null().to_numpy(zero_copy_only=False),
-                }
-
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        for run in text_runs(batches, "text", text_bytes):
+            yield describe(run["text"]) | {
+                "doc_id": run["doc_id"].fill_null(0).to_numpy(),
+                "no_id": run["doc_id"].is_null().to_numpy(zero_copy_only=False),
+            }
+
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.sortWithinPartitions("doc_id", "text").mapInArrow(
         lambda batches: new_blocks(describe_runs(batches)), BLOCKS
     )

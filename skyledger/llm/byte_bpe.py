@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import pack_binaries, pack_lists, slices, sums_of, unpack_binaries
 from skyledger.llm.blocks import Block
 from skyledger.llm.pretokens import BYTE_LEVEL_PATTERN, join_distinct_pretokens
+from skyledger.llm.texts import in_small_batches
 
 # A vocabulary goes to every task, so it must stay within these bounds.
 MAX_TOKEN_ID = 2**21
@@ -107,7 +108,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for run in slices(counts, _IDS_AT_ONCE):
                 yield _decode(lists[run], counts[run], table.value)
 
-    return encoded.withColumn("decoded", join_token_bytes("token_ids"))
+    return in_small_batches(encoded).withColumn("decoded", join_token_bytes("token_ids"))
 
 
 def _decode(lists: pa.Array, counts: np.ndarray, token_bytes: pa.Array) -> pa.Array:

@@ -45,7 +45,7 @@ from skyledger.llm.blocks import (
     new_blocks,
     shard_of,
 )
-from skyledger.llm.texts import text_slices
+from skyledger.llm.texts import in_small_batches, text_runs, text_slices
 
 # Cuts and anchors are chosen by the hashes of strings of this many bytes.
 SEED_BYTES = 8
@@ -67,7 +67,8 @@ def cut_phrases(texts: DataFrame, width: int) -> DataFrame:
                 ids = batch[run].select(["doc_id", "text_hash"]).take(rows)
                 yield ids.append_column("offset", offsets).append_column("phrase", phrases)
 
-    return texts.mapInArrow(cut, "doc_id long, text_hash long, offset long, phrase binary")
+    schema = "doc_id long, text_hash long, offset long, phrase binary"
+    return in_small_batches(texts).mapInArrow(cut, schema)
 
 
 def candidate_suffixes(phrases: DataFrame, width: int, shards: int) -> DataFrame:
@@ -78,16 +79,8 @@ def candidate_suffixes(phrases: DataFrame, width: int, shards: int) -> DataFrame
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
-        pending, size = [], 0
-        for batch in batches:
-            for run in text_slices(batch["phrase"]):
-                pending.append(batch[run])
-                size += pending[-1]["phrase"].nbytes
-                if size >= PHRASE_BLOCK_BYTES:
-                    yield _anchored_block(pa.concat_batches(pending), width)
-                    pending, size = [], 0
-        if pending:
-            yield _anchored_block(pa.concat_batches(pending), width)
+        for run in text_runs(batches, "phrase", PHRASE_BLOCK_BYTES):
+            yield _anchored_block(run, width)
 
     def ask(block: Block) -> tuple[np.ndarray, dict]:
         groups = Groups(_anchor_hashes(block, width))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.llm.arrays import pair_hashes, slices, string_hashes, sums_of
+from skyledger.session import size_setting
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 # Arrays made from this much text stay in the processor's cache.
 PIECE_BYTES = 2**19
 # What a row weighs apart from its text, so that a piece of empty texts is bounded too.
@@ -31,6 +33,31 @@ def shards_for(docs: DataFrame, text_bytes_per_shard: int) -> int:
     return max(1, math.ceil((total or 0) / text_bytes_per_shard))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, after lowering their session's limit on batches sent to Python.
+
+    A batch is held several times over outside the JVM's heap, and whole texts fill the default of
+    64 MB at once. The limit is read when a plan runs, so it has to stay set. No result depends on it.
+    """
+    if size_setting(rows.sparkSession, _BATCH_SETTING) > _BATCH_BYTES:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows
+
+
+def text_runs(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """A task's rows, regrouped so that `column` has about `size` bytes in each run."""
+    pending, pending_bytes = [], 0
+    for batch in batches:
+        for piece in text_slices(batch[column], min(size, PIECE_BYTES)):
+            pending.append(batch[piece])
+            pending_bytes += batch[column][piece].nbytes + _ROW_BYTES * len(pending[-1])
+            if pending_bytes >= size:
+                run, pending, pending_bytes = pa.concat_batches(pending), [], 0
+                yield run
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def text_slices(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about `limit` bytes together."""
     return slices(pc.binary_length(texts).to_numpy() + _ROW_BYTES, limit)
@@ -52,7 +79,8 @@ def with_text_columns(
             for piece in text_slices(texts):
                 yield pa.record_batch(dict(compute(texts[piece]))).to_struct_array()
 
-    return docs.drop(*fields.names).select("*", F.inline(F.array(from_texts(whole_text()))))
+    others = in_small_batches(docs).drop(*fields.names)
+    return others.select("*", F.inline(F.array(from_texts(whole_text()))))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
