@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import plausible_temperature
 from skyledger.learning.linear import fit_weights, weighted_sum
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import salted_join
 from skyledger.operators.series import by_date, on_day
 from skyledger.schemas import STATION_DAY
 from skyledger.session import materialize
@@ -45,7 +45,7 @@ def suspect_examples(readings: DataFrame) -> DataFrame:
         **{f"leaps_{limit}c": leap > limit * 10 for limit in _DEPARTURES_C},
     }
     return (
-        join_lookup(examples, _daily_context(examples), STATION_DAY)
+        salted_join(examples, _daily_context(examples), STATION_DAY, ["element", "raw_value"])
         .withColumn("own", F.when(is_high, F.col("TMAX")).otherwise(F.col("TMIN")))
         .withColumn("other", F.when(is_high, F.col("TMIN.today")).otherwise(F.col("TMAX.today")))
         .select(*_SHOWN, *(F.when(f, 1).otherwise(0).alias(name) for name, f in features.items()))

@@ -9,7 +9,7 @@ from skyledger.functions.dates import timestamp_literal, utc_now
 from skyledger.functions.measures import MEASURES
 from skyledger.models import WeatherModels
 from skyledger.narration.template import template_text
-from skyledger.operators.joins import join_lookup, shuffled
+from skyledger.operators.joins import salted_join, shuffled
 from skyledger.operators.mart import daily_measures, station_days
 from skyledger.operators.staging import valid_readings
 from skyledger.schemas import STATION_DAY
@@ -38,7 +38,7 @@ def rate_narratives(narratives: DataFrame, days: DataFrame) -> DataFrame:
         "right_city": F.coalesce("day.city", "stored_city"),
     }
     return (
-        join_lookup(narratives, keys, STATION_DAY)
+        salted_join(narratives, keys, STATION_DAY, ["generated_at"])
         .withColumns(fate)
         .groupBy(*_NARRATIVE_COLUMNS, *fate)
         .agg(F.count("*").alias("copies"))
@@ -70,7 +70,7 @@ def stale_narratives(models: WeatherModels, narratives: DataFrame) -> DataFrame:
     late = F.coalesce(F.col("received_at") > F.col("previous_generated_at"), F.lit(False))
     readings = (
         valid_readings(models.in_window(models.received_readings))
-        .transform(join_lookup, written.drop("stored_city"), STATION_DAY)
+        .transform(salted_join, written.drop("stored_city"), STATION_DAY, ["received_at"])
         .select(*STATION_DAY, "element", "raw_value", "quality_flag", late.alias("late"))
     )
     readings = materialize(readings, "narrated-readings")

@@ -18,7 +18,7 @@ from skyledger.operators.enrichment import (
     covering_ranges,
     within_inventory_years,
 )
-from skyledger.operators.joins import code_list, join_lookup, mark_matches, shuffled
+from skyledger.operators.joins import code_list, mark_matches, shuffled
 from skyledger.operators.proximity import has_usable_coordinates
 from skyledger.operators.relational import rows_per_rule, union_all
 from skyledger.operators.staging import valid_readings
@@ -163,17 +163,12 @@ def monthly_completeness(
 def conflicting_readings(received_readings: DataFrame) -> DataFrame:
     """Days with different valid values for one element, and whether the largest is the latest.
 
-    Few keys are disputed. They are found first, and only their readings are tallied by value.
+    Resends collapse inside the one scan, which leaves a row for each value of a key.
     """
     key = ["station_id", "observation_date", "element"]
-    readings = valid_readings(received_readings).dropna(subset=["element", "raw_value"])
-    disputed = (
-        readings.groupBy(key)
-        .agg((F.min("raw_value") < F.max("raw_value")).alias("disputed"))
-        .where("disputed")
-    )
     values = (
-        join_lookup(readings, disputed.select(key), key, "left_semi")
+        valid_readings(received_readings)
+        .dropna(subset=["element", "raw_value"])
         .groupBy(*key, "raw_value")
         .agg(F.count("*").alias("copies"), F.max("received_at").alias("last_received_at"))
     )
@@ -184,7 +179,8 @@ def conflicting_readings(received_readings: DataFrame) -> DataFrame:
         F.max("raw_value").alias("max_value"),
         F.max(F.struct("last_received_at", "raw_value"))["raw_value"].alias("latest_value"),
     )
-    return summary.withColumn("latest_differs", F.col("latest_value") < F.col("max_value"))
+    disputed = summary.where(F.col("value_count") > 1)
+    return disputed.withColumn("latest_differs", F.col("latest_value") < F.col("max_value"))
 
 
 def quality_flag_summary(readings: DataFrame, flags: DataFrame) -> DataFrame:

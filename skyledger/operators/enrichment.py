@@ -50,7 +50,7 @@ def attach_station(rows: DataFrame, targets: DataFrame) -> DataFrame:
 
 def match_inventory(readings: DataFrame, ranges: DataFrame) -> DataFrame:
     """Pair each reading with the inventory ranges of its station and element."""
-    return join_lookup(readings, ranges, ["station_id", "element"])
+    return join_lookup(readings, ranges, ["station_id", "element"], ["observation_date"])
 
 
 def within_inventory_years(day: str = "observation_date") -> Column:

@@ -1,79 +1,98 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Most operators aggregate before they join, which leaves no hot key. `join_lookup` is for the rest:
-those that must hand on every row of a table in which a key may repeat without limit.
+Most operators aggregate before they join, which leaves no hot key. The salted joins are for the
+rest: those that must hand on every row of a table in which a key may repeat without limit. A salt
+is a hash of the row's own columns, so filters still reach the scan, and a task that runs again
+deals its rows out in the same way. Rows that agree in those columns too are left to Spark's skew
+join. Nothing here runs a job, and Spark alone decides by size what to broadcast.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from skyledger.session import materialize, size_setting
+from skyledger.session import shuffle_partitions
 
-_HASH_LIMIT_BYTES = 64 * 2**20
-_FIELD_BYTES = 8
-# Keys are watched down to about a thousandth of the rows, and split into parts of that size.
-_WATCHED_KEYS = 1000
-_LEAST_ROWS_PER_PART = 2000
+_LOOKUP_COPIES = 8
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
-    """Join `rows`, which may have hot keys, to a `lookup` with few rows per key.
+    """An inner or left join of `rows` to a far smaller `lookup`, in one scan of the rows.
 
-    The lookup is computed and measured first. Within the session's broadcast threshold it is
-    broadcast, and the rows are not shuffled at all. Beyond it, a sketch finds the hot keys; their
-    rows are dealt out over many parts, and their lookup rows copied to each part. `how` is 'inner'
-    or one of the left joins.
+    Every key is split into the same few parts, and the lookup is copied to each.
+    """
+    copies = lookup.withColumn("_salt", F.lit(list(range(_LOOKUP_COPIES))))
+    return _join_salted(_salted(rows, spread_by, _LOOKUP_COPIES), copies, keys, how)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join of `rows` to a `table` of any size that has few rows per key.
+
+    A key's entry is copied only to the salts that its rows have: once for a rare key, and to every
+    partition for a hot one. Finding those salts takes a second scan of the rows.
+    """
+    salted = _salted(rows, spread_by, shuffle_partitions(rows.sparkSession))
+    salts = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+    return _join_salted(salted, salts.join(table, list(keys)), keys, how)
+
+
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    having: Column | None = None,
+    **totals: Column,
+) -> DataFrame:
+    """Add aggregates over each row's group, as a window would, but without gathering any group.
+
+    Rows with a null key go, and so do those of groups whose totals fail `having`. The rows are
+    scanned twice.
+    """
+    salted = _salted(rows, spread_by, shuffle_partitions(rows.sparkSession))
+    named = (total.alias(name) for name, total in totals.items())
+    groups = salted.groupBy(*keys).agg(*named, F.collect_set("_salt").alias("_salt"))
+    return _join_salted(salted, groups if having is None else groups.where(having), keys, "inner")
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str], salts: int) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+
+
+def _join_salted(salted: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join to a table whose rows each list the salts that they go to."""
+    copies = table.withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def may_match(others: DataFrame, keys: Sequence[str], bits: int = 2**18) -> Column:
+    """A filter that is true where a row's `keys` occur in `others`, and for few other rows.
 
-    `rows` should come straight from files: it may be scanned twice, and a repeated task must see
-    its rows in the same order to deal them out the same way.
+    It looks the keys' hash up in a bitmap of a fixed number of `bits`, so it thins a large table
+    inside its scan, whatever the size of `others`. An exact join must follow. Null equals null.
     """
-    size = Observation()
-    row_bytes = _bytes_in_memory(F.struct(lookup.columns), lookup.schema)
-    lookup = materialize(lookup.observe(size, F.sum(row_bytes).alias("bytes")), "lookup")
-    lookup_bytes, spark = size.get["bytes"] or 0, rows.sparkSession
-    if lookup_bytes <= size_setting(spark, "spark.sql.autoBroadcastJoinThreshold"):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-
-    # Hashing saves sorting the rows, but needs a task's share of the lookup to fit in memory.
-    share = lookup_bytes / int(spark.conf.get("spark.sql.shuffle.partitions"))
-    strategy = "shuffle_hash" if share <= _HASH_LIMIT_BYTES else "merge"
-    parts = _parts_per_key(rows, keys)
-    if parts is None:
-        return rows.join(lookup.hint(strategy), list(keys), how)
-    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), parts))
-    copied = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.join(copied.hint(strategy), [*keys, "_part"], how).drop("_part")
-
-
-def _bytes_in_memory(value: Column, data_type: DataType) -> Column:
-    """About what a value takes in a row. File sizes are no guide: keys compress a hundredfold."""
-    slot = F.lit(_FIELD_BYTES).cast("bigint")
-    if isinstance(data_type, StructType):
-        return sum((_bytes_in_memory(value[f.name], f.dataType) for f in data_type), slot)
-    if isinstance(data_type, (StringType, ArrayType)):
-        return slot + F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
-    return slot
-
-
-def _parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Into how many parts a row's key should be split, or None if no key is hot."""
-    key = F.xxhash64(*keys)
-    sketch = F.call_function("approx_top_k", key, F.lit(_WATCHED_KEYS), F.lit(4 * _WATCHED_KEYS))
-    total, frequent = rows.agg(F.count("*"), sketch).first()
-    part_size = max(total / _WATCHED_KEYS, _LEAST_ROWS_PER_PART)
-    hot = {item: math.ceil(count / part_size) for item, count in frequent if count > 2 * part_size}
-    if not hot:
-        return None
-    parts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    return F.when(key.isin(*hot), F.element_at(parts, key)).otherwise(1).cast("bigint")
+    slot = F.xxhash64(*keys).bitwiseAND(bits - 1)
+    word, bit = F.shiftright(slot, 6), slot.bitwiseAND(63).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    blank = others.sparkSession.range(0, bits // 64, 1, 1).withColumn("marks", F.lit(0))
+    words = blank.union(others.groupBy(word).agg(F.bit_or(mark))).coalesce(1)
+    words = words.groupBy("id").agg(F.bit_or("marks").alias("marks"))
+    bitmap = words.agg(F.sort_array(F.collect_list(F.struct("id", "marks")))["marks"])
+    return F.bit_get(F.get(bitmap.scalar(), word.cast("int")), bit) == 1
 
 
 def code_list(side: DataFrame) -> DataFrame:

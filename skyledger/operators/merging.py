@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import days_of_month, includes_day, month_of
 from skyledger.functions.measures import MEASURES
 from skyledger.functions.rules import first_that_applies
-from skyledger.operators.joins import join_lookup, shuffled
+from skyledger.operators.joins import join_lookup, may_match, shuffled
 from skyledger.operators.relational import first_per_group
 from skyledger.schemas import MART_KEY, STATION_DAY
 
@@ -41,7 +41,8 @@ def merge_readings(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     old, new = _keyed(stored), _keyed(delivery)
     series_month = ["key_station", "key_element", "month"]
     is_listed = includes_day("days", "obs_date")
-    kept = join_lookup(old, _days_by(new, series_month), series_month, "left").where(~is_listed)
+    listed = _days_by(new, series_month)
+    kept = join_lookup(old, listed, series_month, ["obs_date"], "left").where(~is_listed)
     incoming = new.join(shuffled(_days_by(old, series_month)), series_month, "left")
     incoming = incoming.withColumn("origin", F.when(is_listed, "updated").otherwise("inserted"))
     return kept.select(stored.columns).unionByName(incoming.select(stored.columns))
@@ -59,7 +60,8 @@ def observations_of_days(raw: DataFrame, days: DataFrame) -> DataFrame:
     station_month = ["key_station", "month"]
     wanted = days.select(STATION_DAY).toDF("key_station", "obs_date")
     wanted = _days_by(wanted.withColumn("month", month_of("obs_date")), station_month)
-    matched = join_lookup(_keyed(raw), wanted, station_month)
+    likely = _keyed(raw).where(may_match(wanted, station_month))
+    matched = join_lookup(likely, wanted, station_month, ["obs_date"])
     return matched.where(includes_day("days", "obs_date")).select(raw.columns)
 
 

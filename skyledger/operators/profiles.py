@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_of
@@ -71,15 +71,13 @@ def frequent_values(
     Instruments report few different values, so each task's tally is as small as a sketch would be
     and `approx_count` comes out exact.
     """
-    counts = (
+    total = F.sum("approx_count").over(Window.partitionBy("source_flag", "element"))
+    return (
         readings.dropna(subset=["element", "raw_value"])
         .groupBy("source_flag", "element", "raw_value")
         .agg(F.count("*").alias("approx_count"))
-        .withColumn("group", F.struct("source_flag", "element"))
-    )
-    totals = counts.groupBy("group").agg(F.sum("approx_count").alias("group_count"))
-    return (
-        counts.join(totals.where(F.col("group_count") >= min_group_count), "group")
+        .withColumn("group_count", total)
+        .where(F.col("group_count") >= min_group_count)
         .where(F.col("approx_count") * 100 >= F.col("group_count") * min_percent)
         .select("source_flag", "element", "raw_value", "group_count", "approx_count")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import geo
 from skyledger.operators.components import label_components
-from skyledger.operators.joins import join_lookup, shuffled
+from skyledger.operators.joins import salted_join, shuffled
 from skyledger.operators.relational import first_per_group, top_per_group, union_all
 from skyledger.session import materialize
 
@@ -77,7 +77,7 @@ def nearest_neighbours(sites: DataFrame, count: int = 10, radius_m: int = 50_000
     )
     others = F.filter("nearest", lambda other: other["neighbour_id"] != F.col("station_id"))
     return (
-        join_lookup(located, lists, _SPOT)
+        salted_join(located, lists, _SPOT, ["station_id"])
         .select("station_id", F.posexplode(F.slice(others, 1, count)).alias("index", "other"))
         .select(
             "station_id",
@@ -146,8 +146,9 @@ def colocated_groups(sites: DataFrame, link_m: int = 2000) -> DataFrame:
     groups = cells.groupBy("component").agg(
         F.min("first_id").alias("group_id"), F.sum("sites").alias("group_size")
     )
-    cells = join_lookup(cells, groups, ["component"]).select("node", "group_id", "group_size")
-    return join_lookup(located, cells, ["node"]).select("station_id", "group_id", "group_size")
+    group = ["group_id", "group_size"]
+    cells = salted_join(cells, groups, ["component"], ["node"]).select("node", *group)
+    return salted_join(located, cells, ["node"], ["station_id"]).select("station_id", *group)
 
 
 def _linked_cells(located: DataFrame, reach: float, side: float) -> DataFrame:

@@ -55,7 +55,7 @@ def screen_observations(
 
 def _mark_repeated_ids(rows: DataFrame) -> DataFrame:
     repeated = check_unique(rows, "station_id").withColumn("repeated", F.lit(True))
-    return join_lookup(rows, repeated, ["station_id"], "left")
+    return join_lookup(rows, repeated, ["station_id"], rows.columns, "left")
 
 
 def _screen(rows: DataFrame, columns: Sequence[str], rules: Mapping[str, Column]) -> Screened:

@@ -55,6 +55,11 @@ def size_setting(spark: SparkSession, name: str) -> int:
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session wants after a shuffle. Unlike its cores, this does not vary."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The folder, visible to every executor, that the cluster names in `spark.checkpoint.dir`.
 

@@ -25,7 +25,8 @@ def station_file_names(configured: DataFrame) -> DataFrame:
 
 def lines_in_scope(lines: DataFrame, configured: DataFrame) -> DataFrame:
     """The lines of configured stations' files, whichever station each line names."""
-    return join_lookup(lines, station_file_names(configured), ["file_name"], "left_semi")
+    names = station_file_names(configured)
+    return join_lookup(lines, names, ["file_name"], ["line_no"], "left_semi")
 
 
 def parse_lines(lines: DataFrame, window: DateWindow) -> DataFrame:

@@ -17,9 +17,9 @@ THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    """Half of the rows are exact copies of one row."""
+    """Half of the rows have one key."""
     key = "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 50 != 1 THEN string(id % 999) END AS key"
-    return materialize(spark.range(ROWS).selectExpr(key), "skewed")
+    return materialize(spark.range(ROWS).selectExpr(key, "id % 731 AS day"), "skewed")
 
 
 @pytest.fixture(scope="module")
@@ -28,34 +28,42 @@ def lookup(spark):
     return spark.createDataFrame(rows, "key string, value int")
 
 
-@pytest.fixture
-def lookup_counts_as_large(spark):
-    with session_setting(spark, THRESHOLD, "1k"):
-        yield
+@pytest.fixture(params=[joins.join_lookup, joins.salted_join])
+def join(request, spark):
+    with session_setting(spark, THRESHOLD, "-1"):
+        yield request.param
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize(("threshold", "broadcast"), [("1k", False), ("1MB", True)])
-def test_a_lookup_join_equals_a_plain_join(spark, skewed, lookup, how, threshold, broadcast):
-    with session_setting(spark, THRESHOLD, threshold):
-        joined = joins.join_lookup(skewed, lookup, ["key"], how)
+def test_a_salted_join_equals_a_plain_join(join, skewed, lookup, how):
+    joined = join(skewed, lookup, ["key"], ["day"], how)
     assert rows_of(joined) == rows_of(skewed.join(lookup, "key", how))
-    assert ("Broadcast" in physical_plan(joined)) == broadcast
+    assert "Broadcast" not in physical_plan(joined)
 
 
-@pytest.mark.usefixtures("lookup_counts_as_large")
-def test_copies_of_a_hot_key_are_spread_over_the_tasks(spark, skewed, lookup):
+def test_a_hot_key_is_spread_over_the_tasks(spark, join, skewed, lookup):
     with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
-        joined = joins.join_lookup(skewed, lookup, ["key"], "left_semi")
+        joined = join(skewed, lookup, ["key"], ["day"], "left_semi").where("key = 'hot'")
         per_task = joined.groupBy(F.spark_partition_id()).count().collect()
-    assert len(per_task) == 8 and max(count for _, count in per_task) < ROWS / 4
-    assert "Broadcast" not in physical_plan(joined)
+    assert len(per_task) > 3 and max(count for _, count in per_task) < ROWS / 4
 
 
-@pytest.mark.usefixtures("lookup_counts_as_large")
-def test_a_large_lookup_works_without_hot_keys_or_rows(skewed, lookup):
+def test_a_salted_join_works_without_hot_keys_or_rows(join, skewed, lookup):
     for rows in (skewed.where("key != 'hot'"), skewed.where("key = 'absent'")):
-        assert joins.join_lookup(rows, lookup, ["key"]).count() == rows.join(lookup, "key").count()
+        assert join(rows, lookup, ["key"], ["day"]).count() == rows.join(lookup, "key").count()
+
+
+def test_group_totals_equal_those_of_a_window(skewed):
+    found = joins.with_group_totals(skewed, ["key"], ["day"], F.col("n") > 29, n=F.count("*"))
+    windowed = skewed.dropna().selectExpr("*", "count(*) OVER (PARTITION BY key) AS n")
+    assert rows_of(found) == rows_of(windowed.where("n > 29"))
+
+
+def test_the_key_filter_keeps_every_match_and_little_else(spark):
+    rows = spark.range(50_000).selectExpr("nullif(id, 0) AS key")
+    passed = rows_of(rows.where(joins.may_match(rows.where("nvl(key, 0) < 500"), ["key"])))
+    assert {(key or None,) for key in range(500)} <= set(passed) and len(passed) < 700
+    assert rows.where(joins.may_match(rows.limit(0), ["key"])).isEmpty()
 
 
 def test_rows_are_numbered_in_one_order_across_many_tasks(spark):
