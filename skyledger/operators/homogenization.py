@@ -3,7 +3,8 @@
 The method is pairwise, after Menne and Williams, "Homogenization of temperature series via pairwise
 comparisons" (2009). Real weather is shared by neighbours and cancels in their difference, so a step
 in that difference is artificial. A step is blamed on a station when most of its neighbours see it.
-Every shift found cuts the differences it touches in two, and the search repeats on the pieces.
+Every shift found cuts the differences it touches in two, and the search repeats on those series
+alone, until it finds no more.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_of
 from skyledger.functions.measures import plausible_temperature
-from skyledger.operators.joins import join_lookup, shuffled
+from skyledger.functions.rules import first_that_applies
+from skyledger.operators.joins import join_lookup, may_match, shuffled
 from skyledger.operators.neighbour_weather import paired_days
 from skyledger.operators.relational import first_per_group, stack_values
 from skyledger.operators.series import TEMPERATURE_SERIES, temperature_series
@@ -41,35 +43,83 @@ class ShiftTest:
     min_days_per_month: int = 10
 
 
+@dataclass(frozen=True)
+class ShiftSearch:
+    """The `shifts` found, and the series that had enough neighbours and months to be `tested`.
+
+    A shift has its station, measure, first `month` of the new level, and size `shift_c`. The size
+    is null if every neighbour shifted in the same month, so that none can measure it.
+    """
+
+    shifts: DataFrame
+    tested: DataFrame
+
+
 def level_shifts(
     history: DataFrame, neighbours: DataFrame, test: ShiftTest = ShiftTest()
-) -> DataFrame:
-    """One row per shift: station, measure, first `month` of the new level, and size `shift_c`."""
+) -> ShiftSearch:
+    """Search every series for shifts against its neighbours."""
     differences = _monthly_differences(history, neighbours, test.min_days_per_month)
     differences = materialize(differences, "pair-differences")
-    known = differences.select(_SHIFT).limit(0)
+    pairs = materialize(differences.select(_PAIR).distinct(), "pairs")
+    known, open_series = differences.select(_SHIFT).limit(0), differences
     while True:
-        pieces = _cut_at(differences, known)
-        found = materialize(_clearest_shifts(pieces, test), "shifts")
+        found = materialize(_clearest_shifts(_cut_at(open_series, known), test), "shifts")
         if found.isEmpty():
-            return _measure_shifts(pieces)
-        known = known.unionByName(found)
+            break
+        known = materialize(known.unionByName(found), "known-shifts")
+        affected = materialize(_affected_series(pairs, found), "affected-series")
+        open_series = differences.where(may_match(affected, _SERIES))
+
+    sizes = _measure_shifts(_cut_at(differences.where(may_match(known, _SERIES)), known))
+    shifts = known.join(sizes, _SHIFT, "left").fillna({"neighbour_count": 0})
+    return ShiftSearch(shifts, _testable_series(differences, test))
+
 
+def homogenize(history: DataFrame, search: ShiftSearch) -> DataFrame:
+    """Each high and low with the `adjustment_c` that brings it to the station's present level.
 
-def homogenize(history: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Each high and low with the `adjustment_c` that brings it to the station's present level."""
+    `status` is 'adjusted', 'unchanged' if no shift follows the day, 'unsized' if one of unknown size
+    does, or 'untested' for a series that could not be judged. The last two have no adjustment.
+    """
     listed = F.sort_array(F.collect_list(F.struct("month", "shift_c")))
-    per_series = shifts.groupBy(_SERIES).agg(listed.alias("shifts"))
+    per_series = search.tested.withColumn("tested", F.lit(True)).join(
+        search.shifts.groupBy(_SERIES).agg(listed.alias("shifts")), _SERIES, "left"
+    )
     later = F.filter("shifts", lambda shift: shift["month"] > F.col("observation_date"))
-    total = F.aggregate(later, F.lit(0.0), lambda so_far, shift: so_far + shift["shift_c"])
+    total = F.aggregate("later", F.lit(0.0), lambda so_far, shift: so_far + shift["shift_c"])
+    status = first_that_applies(
+        {
+            "untested": F.col("tested").isNull(),
+            "unsized": F.col("adjustment_c").isNull(),
+            "adjusted": F.size("later") > 0,
+        },
+        otherwise="unchanged",
+    )
     return (
-        join_lookup(temperature_series(history), per_series, _SERIES, "left")
-        .withColumn("adjustment_c", F.coalesce(total, F.lit(0.0)))
-        .select(*STATION_DAY, "measure_name", "value_c", "adjustment_c")
-        .withColumn("adjusted_c", F.col("value_c") + F.col("adjustment_c"))
+        temperature_series(history)
+        .join(per_series, _SERIES, "left")
+        .withColumn("later", F.coalesce(later, F.array()))
+        .withColumn("adjustment_c", F.when(F.col("tested"), total))
+        .withColumns({"adjusted_c": F.col("value_c") + F.col("adjustment_c"), "status": status})
+        .select(*STATION_DAY, "measure_name", "value_c", "adjustment_c", "adjusted_c", "status")
     )
 
 
+def _affected_series(pairs: DataFrame, shifts: DataFrame) -> DataFrame:
+    """The series whose differences new shifts cut: their own, and those that compare with them."""
+    as_neighbour = shifts.select(F.col("station_id").alias("neighbour_id"), "measure_name")
+    comparing = pairs.join(as_neighbour, as_neighbour.columns, "left_semi")
+    return comparing.select(_SERIES).union(shifts.select(_SERIES))
+
+
+def _testable_series(differences: DataFrame, test: ShiftTest) -> DataFrame:
+    """The series with a month at which enough neighbours could have witnessed a shift."""
+    uncut = differences.withColumns(dict.fromkeys(["own_shift", "their_shift"], F.lit(0)))
+    witnesses = _try_every_split(uncut, test.min_months_each_side).groupBy(_SHIFT).count()
+    return witnesses.where(F.col("count") >= test.min_witnesses).select(_SERIES).distinct()
+
+
 def _monthly_differences(history: DataFrame, neighbours: DataFrame, min_days: int) -> DataFrame:
     """Per pair, measure and month: the mean daily difference without its two extremes."""
     plausible = [F.when(plausible_temperature(m), F.col(m)).alias(m) for m in TEMPERATURE_SERIES]
@@ -100,7 +150,7 @@ def _cut_at(differences: DataFrame, shifts: DataFrame) -> DataFrame:
     latest = F.array_max(F.filter("shift_months", lambda month: month <= F.col("month")))
     theirs = months.withColumnRenamed("station_id", "neighbour_id")
     return (
-        join_lookup(differences, theirs, ["neighbour_id", "measure_name"], "left")
+        join_lookup(differences, theirs, ["neighbour_id", "measure_name"], ["station_id"], "left")
         .withColumn("their_shift", latest)
         .drop("shift_months")
         .join(shuffled(months), _SERIES, "left")

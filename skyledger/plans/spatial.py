@@ -48,7 +48,7 @@ def heavy_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When, and by how much, a station's highs or lows shifted against those of its neighbours."""
-    return homogenization.level_shifts(*_thermometers(spark, data_dir))
+    return homogenization.level_shifts(*_thermometers(spark, data_dir)).shifts
 
 
 def homogenize_station_series(spark: SparkSession, data_dir: str) -> DataFrame:

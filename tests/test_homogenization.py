@@ -7,7 +7,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from skyledger.operators.homogenization import homogenize, level_shifts
+from skyledger.operators.homogenization import ShiftTest, homogenize, level_shifts
 from skyledger.plans import spatial
 from skyledger.session import materialize
 from tests.builders import day, inventory_line, mart_frame, reading, station_line, write_archive
@@ -47,23 +47,43 @@ def history(spark):
 
 
 @pytest.fixture(scope="module")
-def shifts(spark, history):
+def search(spark, history):
     pairs = [(a, b) for a in STATIONS for b in STATIONS if a != b]
     neighbours = spark.createDataFrame(pairs, "station_id string, neighbour_id string")
-    return materialize(level_shifts(history, neighbours), "shifts")
+    return level_shifts(history, neighbours)
 
 
-def test_exactly_the_planted_shifts_are_found(shifts):
-    assert {row[:3]: row.shift_c for row in shifts.collect()} == pytest.approx(PLANTED, abs=0.2)
+def test_exactly_the_planted_shifts_are_found(search):
+    found = {row[:3]: row.shift_c for row in search.shifts.collect()}
+    assert found == pytest.approx(PLANTED, abs=0.2)
 
 
-def test_earlier_values_are_brought_to_the_present_level(history, shifts):
-    adjusted = homogenize(history, shifts).collect()
+def test_earlier_values_are_brought_to_the_present_level(history, search):
+    adjusted = homogenize(history, search).collect()
     assert len(adjusted) == 2 * history.count() - 1
     for row in adjusted:
         series = (row.station_id, row.measure_name)
         due = shift_so_far(*series, date.max) - shift_so_far(*series, row.observation_date)
-        assert abs(row.adjusted_c - row.value_c - due) <= (0.3 if due else 0)
+        if row.station_id == "ALONE":
+            assert (row.status, row.adjustment_c, row.adjusted_c) == ("untested", None, None)
+        else:
+            assert abs(row.adjusted_c - row.value_c - due) <= (0.3 if due else 0)
+            assert row.status == ("adjusted" if due else "unchanged")
+
+
+def test_a_shift_that_no_steady_neighbour_can_size_is_kept(spark):
+    moved, sizes = date(2024, 7, 1), {"XX0": 3.0, "XX1": 0.0}
+    rows = [
+        {"station_id": station, "observation_date": day(n), "tmax_c": size * (day(n) >= moved)}
+        for station, size in sizes.items()
+        for n in range(366)
+    ]
+    history = materialize(mart_frame(spark, rows), "history")
+    pair = spark.createDataFrame([("XX0", "XX1"), ("XX1", "XX0")], ["station_id", "neighbour_id"])
+    search = level_shifts(history, pair, ShiftTest(min_witnesses=1))
+    assert sorted(search.shifts.collect()) == [(s, "tmax_c", moved, None, 0) for s in sizes]
+    statuses = homogenize(history, search).groupBy("status", "adjustment_c").count()
+    assert set(statuses.collect()) == {("unsized", None, 364), ("unchanged", 0.0, 368)}
 
 
 def test_a_shift_planted_in_raw_readings_is_undone(spark, tmp_path):
