@@ -29,6 +29,11 @@ class DateWindow:
         first = self._literal(self.start.replace(day=1))
         return F.sequence(first, self._literal(self.end), F.expr("interval 1 month"))
 
+    def month_starts(self) -> set[date]:
+        """The same months as `months`, by which a stored table is read in part."""
+        first, last = (12 * day.year + day.month - 1 for day in (self.start, self.end))
+        return {date(month // 12, month % 12 + 1, 1) for month in range(first, last + 1)}
+
     def whole_years(self) -> list[int]:
         """The calendar years that lie entirely inside the window."""
         years = range(self.start.year, self.end.year + 1)

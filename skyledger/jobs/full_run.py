@@ -45,14 +45,14 @@ def run_all(
     failed_checks = 0
     try:
         if listing is None:
-            listing = list_landed_files(warehouse.spark, request.landing)
+            listing = list_landed_files(request.configured, request.landing, request.metadata)
         missing = missing_source_files(request.configured, listing, metadata=request.metadata)
         counts.append(missing.count())
 
         load_raw_layer(warehouse, request)
         counts.append(warehouse.read("raw_observations").count())
 
-        models = WeatherModels(warehouse.read, request.window)
+        models = WeatherModels.from_warehouse(warehouse, request.window)
         if quarantine:
             models = set_offenders_aside(warehouse, models, bounds)
         models.publish_views()

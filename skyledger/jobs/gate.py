@@ -26,7 +26,8 @@ def check_mart(
     """
     mart, window = warehouse.table("mart_daily_weather"), models.window or ALL_DATES
     judged = {"mart_version": mart.version(), "dates": [str(window.start), str(window.end)]}
-    report = quality_report(models.for_counting(models.in_window(mart.read())), bounds)
+    stored = models.in_window(mart.read(window.month_starts()))
+    report = quality_report(models.for_counting(stored, bounds), bounds)
     require_passing(warehouse.table("quality_report").replace(report, **judged))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,14 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.config import DEFAULT_WINDOW, DateWindow
+from skyledger.functions.dates import month_of
 from skyledger.operators.joins import without_matches
-from skyledger.session import materialize
+from skyledger.schemas import OBSERVATION_FIELDS
 from skyledger.sources.archive import Archive
 from skyledger.sources.catalogs import element_catalog, quality_flag_catalog
 from skyledger.sources.fixed_width import METADATA_FILES, FixedWidthFile
+from skyledger.sources.folders import Folder
 from skyledger.sources.landing import list_landed_files, scan_metadata, scan_observations
-from skyledger.sources.observation_lines import loaded_rows, rejected_lines, station_file_names
+from skyledger.sources.observation_lines import station_file_names
 from skyledger.sources.restore import restore_landing
+from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -65,40 +69,54 @@ def as_stored(observations: DataFrame) -> DataFrame:
     return observations.withColumn("origin", F.lit("kept"))
 
 
-def load_observations(warehouse: Warehouse, request: LoadRequest) -> None:
-    """Replace `raw_observations`, and put the malformed lines into `rejected_lines`."""
-    warehouse.replace_all(_observation_tables(request))
+def load_observations(warehouse: Warehouse, request: LoadRequest, **others: DataFrame) -> None:
+    """Replace `raw_observations` and the tables in `others`; malformed lines go to `rejected_lines`.
 
-
-def load_raw_layer(warehouse: Warehouse, request: LoadRequest) -> None:
-    """Replace the observations, the metadata, the scope and both lookups, or else none of them."""
-    spark, catalog, flags = warehouse.spark, request.catalog, request.flags
-    warehouse.replace_all(
-        {
-            **{f.raw_table: scan_metadata(spark, request.landing, f) for f in request.metadata},
-            "configured_stations": request.configured,
-            "element_metadata": element_catalog(spark) if catalog is None else catalog,
-            "quality_flag_metadata": quality_flag_catalog(spark) if flags is None else flags,
-            **_observation_tables(request),
-        }
-    )
-
-
-def _observation_tables(request: LoadRequest) -> dict[str, DataFrame]:
+    The files are unpacked once and their readings written once, straight into the table's folders.
+    """
     if request.strict:
-        landed = list_landed_files(request.configured.sparkSession, request.landing)
+        landed = list_landed_files(request.configured, request.landing)
         absent = without_matches(station_file_names(request.configured), landed, ["file_name"])
         if file := absent.first():
             raise StrictLoadError(f"the station file {file.file_name} has not landed")
 
     parsed = scan_observations(request.landing, request.configured, request.window)
-    # Both tables come from one unpacking of the files. Only a malformed line's text is needed.
-    outcome = F.col("outcome")
-    parsed = parsed.where(outcome != "outside_window")
-    parsed = parsed.withColumn("line", F.when(outcome != "loaded", F.col("line")))
-    parsed = materialize(parsed, "parsed-lines")
-
-    rejected = rejected_lines(parsed)
+    months, rejected = _stage_lines(warehouse.table("raw_observations"), parsed)
     if request.strict and (fault := rejected.first()):
         raise StrictLoadError(f"{fault.reason} in {fault.file_name}: {fault.line!r}")
-    return {"raw_observations": as_stored(loaded_rows(parsed)), "rejected_lines": rejected}
+    warehouse.replace_all({**others, "rejected_lines": rejected}, raw_observations=months)
+
+
+def load_raw_layer(warehouse: Warehouse, request: LoadRequest) -> None:
+    """Replace the observations, the metadata, the scope and both lookups.
+
+    If any cannot be read, none changes. The models refuse a layer that a stop has left mixed.
+    """
+    spark, catalog, flags = warehouse.spark, request.catalog, request.flags
+    load_observations(
+        warehouse,
+        request,
+        **{f.raw_table: scan_metadata(spark, request.landing, f) for f in request.metadata},
+        configured_stations=request.configured,
+        element_metadata=element_catalog(spark) if catalog is None else catalog,
+        quality_flag_metadata=quality_flag_catalog(spark) if flags is None else flags,
+    )
+
+
+def _stage_lines(table: Table, parsed: DataFrame) -> tuple[list[str], DataFrame]:
+    """Write readings by month and malformed lines beside them; return the months and the lines."""
+    outcome, name = F.col("outcome"), f"write-{uuid.uuid4().hex}"
+    loads, target = outcome == "loaded", f"{table.path}/{name}"
+    fault = F.struct("file_name", "line", outcome.alias("reason"))
+    rows = parsed.where(outcome != "outside_window").select(
+        *OBSERVATION_FIELDS,
+        F.when(~loads, fault).alias("fault"),
+        F.when(loads, month_of("obs_date").cast("string")).otherwise("none").alias("month"),
+    )
+    as_stored(rows).hint("rebalance", "month").write.partitionBy("month").parquet(target)
+
+    faults = "month=none"
+    Folder(table.spark, f"{target}/{faults}").ensure()
+    months = [f for f in Folder(table.spark, target).names() if f.startswith("month=")]
+    rejected = table.spark.read.schema(rows.select("fault").schema).parquet(f"{target}/{faults}")
+    return [f"{name}/{month}" for month in months if month != faults], rejected.select("fault.*")

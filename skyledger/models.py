@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.config import DEFAULT_WINDOW, DateWindow
+from skyledger.config import DEFAULT_BOUNDS, DEFAULT_WINDOW, DateWindow, ValueBounds
 from skyledger.functions.measures import ELEMENT_COLUMNS
-from skyledger.operators import enrichment, mart, proximity, staging
+from skyledger.operators import checks, enrichment, mart, proximity, staging
+from skyledger.operators.joins import may_match
 from skyledger.operators.relational import literal_rows
 from skyledger.sources.archive import Archive
+from skyledger.sources.tables import Table
+from skyledger.sources.warehouse import Warehouse
 
 # The models that are published to SQL, and the layer of each.
 MODEL_LAYERS = {
@@ -35,20 +38,34 @@ class WeatherModels:
 
     `read` returns a raw table by name, as `Archive.read` and `Warehouse.read` do. Stations and
     elements come from those tables alone, so adding one needs no change of code. A `window` of
-    None means all dates.
+    None means all dates. If the observations are a `monthly_table`, only the window's months of it
+    are listed.
     """
 
     read: Callable[[str], DataFrame]
     window: DateWindow | None = DEFAULT_WINDOW
+    monthly_table: Table | None = None
 
     @classmethod
     def from_archive(cls, spark: SparkSession, folder: str) -> WeatherModels:
         """The models over a folder of archived tables."""
         return cls(Archive(spark, folder).read)
 
+    @classmethod
+    def from_warehouse(
+        cls, warehouse: Warehouse, window: DateWindow | None = DEFAULT_WINDOW
+    ) -> WeatherModels:
+        """The models over a warehouse. Raises `MixedLoadError` if its last load stopped midway."""
+        warehouse.require_whole_loads()
+        return cls(warehouse.read, window, warehouse.table("raw_observations"))
+
     def with_tables(self, **tables: DataFrame) -> WeatherModels:
         """The same models with some raw tables exchanged, such as `configured_stations`."""
-        return replace(self, read=lambda name: tables[name] if name in tables else self.read(name))
+        return replace(
+            self,
+            read=lambda name: tables[name] if name in tables else self.read(name),
+            monthly_table=None if "raw_observations" in tables else self.monthly_table,
+        )
 
     def with_window(self, window: DateWindow | None) -> WeatherModels:
         """The same models over other dates."""
@@ -58,18 +75,24 @@ class WeatherModels:
         """Some of the published models, or all eight."""
         return {name: getattr(self, name) for name in names}
 
-    def for_counting(self, stored_mart: DataFrame | None = None) -> dict[str, DataFrame]:
-        """The eight models, with the enriched rows that metadata repeats folded into `copies`.
+    def for_counting(
+        self, stored_mart: DataFrame | None = None, bounds: ValueBounds = DEFAULT_BOUNDS
+    ) -> dict[str, DataFrame]:
+        """The eight models, with enriched rows that no check tells apart folded into `copies`.
 
-        The checks exist to find such repeats, so they must not take longer when there are many.
-        Without a `stored_mart`, the mart is pivoted from the folded rows. A check on its keys then
-        runs before the pivot's shuffle, which only the offending rows enter.
+        Both the readings and the metadata are folded before they meet, so the checks shuffle little
+        and take no longer when either repeats itself. Without a `stored_mart`, the mart's keys are
+        made from the folded rows, and only offending ones are shuffled.
         """
+        catalog, flags = self.read("element_metadata"), self.read("quality_flag_metadata")
+        months = checks.fold_months(self.in_scope(self.stg_observations), catalog, bounds)
         scope = enrichment.counted_scope(self.int_target_stations, self.stg_inventory)
-        lookups = self.read("element_metadata"), self.read("quality_flag_metadata")
-        folded = enrichment.enrich_in_scope(self.stg_observations, scope, *lookups)
-        days = mart.daily_weather(folded) if stored_mart is None else stored_mart
-        ready = {"int_weather_observations": folded, "mart_daily_weather": days}
+        folded = enrichment.enrich_in_scope(months, scope, catalog, flags)
+        folded = folded.withColumn("copies", F.col("copies") * F.col("readings"))
+        if stored_mart is None:
+            days = checks.unfold_days(mart.filter_quality_valid(folded))
+            stored_mart = days.select(schemas.MART_KEY).distinct()
+        ready = {"int_weather_observations": folded, "mart_daily_weather": stored_mart}
         return self.by_name(name for name in MODEL_LAYERS if name not in ready) | ready
 
     def publish_views(self) -> None:
@@ -83,10 +106,14 @@ class WeatherModels:
             return readings
         return staging.filter_date_window(readings, self.window, "observation_date")
 
+    def in_scope(self, readings: DataFrame) -> DataFrame:
+        """The readings of configured stations, and few others. The rest never reach a shuffle."""
+        return readings.where(may_match(self.stg_configured_stations, ["station_id"]))
+
     def enrich(self, readings: DataFrame) -> DataFrame:
         """Those of `readings` that are in scope, explained from these models' metadata."""
         return enrichment.enrich_observations(
-            readings,
+            self.in_scope(readings),
             self.int_target_stations,
             self.int_station_elements,
             self.read("element_metadata"),
@@ -106,7 +133,10 @@ class WeatherModels:
     @cached_property
     def stg_observations(self) -> DataFrame:
         """Cleaned readings inside the window."""
-        return self.in_window(self.readings)
+        if self.monthly_table is None or self.window is None:
+            return self.in_window(self.readings)
+        raw = self.monthly_table.read(self.window.month_starts())
+        return self.in_window(staging.stage_observations(raw))
 
     @cached_property
     def stg_stations(self) -> DataFrame:
@@ -140,9 +170,9 @@ class WeatherModels:
 
     @cached_property
     def daily_measures(self) -> DataFrame:
-        """The seven measures by station and day, before the scope is applied."""
-        catalog = self.read("element_metadata")
-        return mart.daily_measures(self.stg_observations, self.stg_inventory, catalog)
+        """The seven measures by station and day, before they are joined to the target stations."""
+        readings, catalog = self.in_scope(self.stg_observations), self.read("element_metadata")
+        return mart.daily_measures(readings, self.stg_inventory, catalog)
 
     @cached_property
     def mart_daily_weather(self) -> DataFrame:
@@ -180,5 +210,6 @@ class WeatherModels:
         catalog = known.where(~F.col("element").isin([e.element for e in extras])).unionByName(
             literal_rows(known.sparkSession, entries, schemas.ELEMENT_METADATA)
         )
-        measures = mart.daily_measures(self.stg_observations, self.stg_inventory, catalog, columns)
+        readings = self.in_scope(self.stg_observations)
+        measures = mart.daily_measures(readings, self.stg_inventory, catalog, columns)
         return mart.mart_rows(measures, self.int_target_stations)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.config import DEFAULT_BOUNDS, ValueBounds
-from skyledger.functions.dates import month_of
+from skyledger.functions.dates import days_of_month, includes_day, month_of
 from skyledger.functions.measures import range_failures
 from skyledger.functions.rules import first_that_applies
 from skyledger.operators.enrichment import normalize_units
@@ -73,6 +73,30 @@ def check_non_negative_precipitation(
     return enriched.where(range_failures(bounds)["non_negative_precipitation"])
 
 
+def fold_months(readings: DataFrame, catalog: DataFrame, bounds: ValueBounds) -> DataFrame:
+    """One reading for all of a station, element and month that have its flag and its offences.
+
+    `readings` is their number, and `days` the set of their days, as `days_of_month` makes it.
+    """
+    offence = first_that_applies({"no_value": F.col("raw_value").isNull(), **range_failures(bounds)})
+    month = month_of().alias("observation_date")
+    alike = normalize_units(readings, catalog).groupBy(
+        "station_id", "element", month, "quality_flag", offence.alias("offence")
+    )
+    return alike.agg(
+        F.min("raw_value").alias("raw_value"),
+        F.count("*").alias("readings"),
+        days_of_month().alias("days"),
+    )
+
+
+def unfold_days(folded: DataFrame) -> DataFrame:
+    """Each row of `fold_months` once for each of its days."""
+    month = F.sequence("observation_date", F.last_day("observation_date"))
+    days = folded.withColumn("observation_date", F.explode(month))
+    return days.where(includes_day("days", "observation_date"))
+
+
 def quality_report(
     models: Mapping[str, DataFrame], bounds: ValueBounds = DEFAULT_BOUNDS
 ) -> DataFrame:

@@ -59,8 +59,9 @@ def attach_quality_issue(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-scope readings beside each of their inventory ranges, and whether it `covers` the year."""
     models = WeatherModels.from_archive(spark, data_dir)
-    matched = enrichment.match_inventory(models.stg_observations, models.int_station_elements)
-    return matched.withColumn("covers", enrichment.within_inventory_years())
+    readings = models.in_scope(models.stg_observations)
+    matched = enrichment.match_inventory(readings, models.int_station_elements)
+    return matched.withColumn("covers", enrichment.within_inventory_years().eqNullSafe(True))
 
 
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,11 @@ REJECTED_REPLIES = (
     "station_id string, date_text string"
 )
 REMOVED_NARRATIVES = f"{NARRATIVES}, reason string, copies bigint"
+WITHHELD_NARRATIVES = f"{NARRATIVES}, reasons array<string>"
+DAILY_REPORTS = (
+    f"{MART}, narrative string, model_name string, generated_at timestamp_ntz, origin string, "
+    "withheld_count bigint"
+)
 QUALITY_REPORT = (
     "model_name string, check_name string, column_name string, failures bigint, passed boolean"
 )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import BinaryIO
 
@@ -12,6 +12,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 _BUFFER_BYTES = 2**20
+_LONGEST_NAME = 255
 
 
 class Folder:
@@ -63,15 +64,19 @@ class Folder:
 
 
 class TaskFolder:
-    """A folder as a Python task sees it, for work on files by their exact names."""
+    """A folder as a Python task sees it, for work on files by their exact names.
+
+    It goes through PyArrow, with the credentials of the executor's environment.
+    """
 
     def __init__(self, uri: str) -> None:
         self._fs, self._path = arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
-    def names(self) -> list[str]:
-        """The names inside the folder."""
-        entries = self._fs.get_file_info(arrow_fs.FileSelector(self._path))
-        return [entry.base_name for entry in entries]
+    def existing(self, names: Sequence[str]) -> list[bool]:
+        """For each name, whether the folder has such a file. The folder is not listed."""
+        paths = {name: f"{self._path}/{name}" for name in names if len(name) <= _LONGEST_NAME}
+        found = dict(zip(paths, self._fs.get_file_info(list(paths.values()))))
+        return [name in found and found[name].is_file for name in names]
 
     def open(self, name: str) -> BinaryIO:
         """A file, for reading from any offset."""

@@ -6,32 +6,32 @@ file may also be a folder of parts under the same name.
 
 from __future__ import annotations
 
+import gzip
 import re
+import zlib
+from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from skyledger import schemas
 from skyledger.config import DEFAULT_BASE_URL, DateWindow
-from skyledger.operators.joins import join_lookup, shuffled
+from skyledger.operators.joins import shuffled
 from skyledger.operators.relational import literal_rows
-from skyledger.session import materialize
+from skyledger.session import shuffle_partitions
 from skyledger.sources.fixed_width import METADATA_FILES, FixedWidthFile
 from skyledger.sources.folders import Folder, TaskFolder
-from skyledger.sources.observation_lines import (
-    STATION_FILE_SUFFIX,
-    lines_in_scope,
-    parse_lines,
-    station_file_names,
-)
+from skyledger.sources.observation_lines import STATION_FILE_SUFFIX, parse_lines, station_file_names
 
 # The source's description of its formats is kept with the data, but never parsed.
 FORMAT_DESCRIPTION = "readme.txt"
-_MOST_NAMES_IN_A_PLAN = 5000
+_UNPACKED_BYTES = 4 * 2**20
+_BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
 
 def name_on_disk(file_name: str) -> str:
@@ -54,18 +54,21 @@ def _scanned_file_name() -> Column:
     return F.when(reported.contains("%"), decoded).otherwise(reported).alias("file_name")
 
 
-def list_landed_files(spark: SparkSession, landing: str) -> DataFrame:
-    """The `file_name` of everything in the folder. No file is opened.
+def list_landed_files(
+    configured: DataFrame, landing: str, metadata: Sequence[FixedWidthFile] = METADATA_FILES
+) -> DataFrame:
+    """The `file_name` of each required file that is in the folder, even with zero bytes.
 
-    Spark's own file sources leave out files of zero bytes, which have landed all the same.
+    The tasks share the names and ask for each, so nobody holds a listing of the whole folder.
     """
-    uri = Folder(spark, landing).ensure().uri
+    uri = Folder(configured.sparkSession, landing).ensure().uri
 
-    def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = pa.array(map(unquote, TaskFolder(uri).names()), pa.string())
-        yield from pa.table({"file_name": names}).to_batches(max_chunksize=10_000)
+    def keep_landed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _landed(batch, TaskFolder(uri))
 
-    return spark.range(0, 1, 1, 1).mapInArrow(list_folder, "file_name string")
+    required = _dealt_out(_required_files(configured, metadata))
+    return required.mapInArrow(keep_landed, required.schema)
 
 
 def missing_source_files(
@@ -75,6 +78,15 @@ def missing_source_files(
     metadata: Sequence[FixedWidthFile] = METADATA_FILES,
 ) -> DataFrame:
     """The `file_name`, `kind` and `url` of each required file that the listing `landed` lacks."""
+    url = F.concat(F.lit(base_url.rstrip("/")), "folder", "file_name")
+    return (
+        _required_files(configured, metadata)
+        .join(shuffled(landed), "file_name", "left_anti")
+        .select("file_name", "kind", url.alias("url"))
+    )
+
+
+def _required_files(configured: DataFrame, metadata: Sequence[FixedWidthFile]) -> DataFrame:
     names = [file.file_name for file in metadata] + [FORMAT_DESCRIPTION]
     always_required = literal_rows(
         configured.sparkSession,
@@ -82,13 +94,18 @@ def missing_source_files(
         "file_name string, kind string, folder string",
     )
     of_station = {"kind": F.lit("observations"), "folder": F.lit("/by_station/")}
-    observations = station_file_names(configured).withColumns(of_station)
-    url = F.concat(F.lit(base_url.rstrip("/")), "folder", "file_name")
-    return (
-        observations.unionByName(always_required)
-        .join(shuffled(landed), "file_name", "left_anti")
-        .select("file_name", "kind", url.alias("url"))
-    )
+    return station_file_names(configured).withColumns(of_station).unionByName(always_required)
+
+
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """The names in a fixed number of partitions. By their size alone, Spark would use just one."""
+    tasks = shuffle_partitions(files.sparkSession)
+    return files.select("file_name").repartition(tasks, F.xxhash64("file_name"))
+
+
+def _landed(files: pa.RecordBatch, folder: TaskFolder) -> pa.RecordBatch:
+    names = [name_on_disk(name) for name in files["file_name"].to_pylist()]
+    return files.filter(pa.array(folder.existing(names), pa.bool_()))
 
 
 def scan_metadata(spark: SparkSession, landing: str, file: FixedWidthFile) -> DataFrame:
@@ -97,47 +114,54 @@ def scan_metadata(spark: SparkSession, landing: str, file: FixedWidthFile) -> Da
     return file.cut(reader.text(f"{landing}/{file.file_name}", lineSep="\n"))
 
 
-def scan_station_lines(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
-    """The `file_name` and `line` of every line of the landed station files, batch or stream.
-
-    The files have no quoting. Reading whole lines keeps a malformed one intact for the quarantine.
-    """
+def arriving_station_files(reader: DataStreamReader, landing: str) -> DataFrame:
+    """A stream of the `file_name` of each station file as it lands. No file is opened."""
     # The second pattern is the file of a station whose id is empty.
     station_files = f"{{*{STATION_FILE_SUFFIX},{name_on_disk(STATION_FILE_SUFFIX)}}}"
-    files = reader.schema(schemas.TEXT_LINES).option("pathGlobFilter", station_files)
-    return files.text(landing).select(_scanned_file_name(), "line")
+    files = reader.format("binaryFile").schema(_BINARY_FILE).option("pathGlobFilter", station_files)
+    return files.load(landing).select(_scanned_file_name())
 
 
-def scan_observations(landing: str, configured: DataFrame, window: DateWindow) -> DataFrame:
-    """The parsed lines of the configured stations' files, each file read once.
+def scan_station_lines(files: DataFrame, landing: str) -> DataFrame:
+    """The `file_name`, `line_no` (from 1) and `line` of all lines of the named files.
 
-    Gzip cannot be split, so a task only unpacks its files and deals the lines out. Parsing then
-    runs evenly, however large one station's file is.
-    """
-    lines = scan_station_lines(configured.sparkSession.read, landing)
-    lines = lines_in_scope(lines.where(_worth_opening(configured)), configured)
-    return parse_lines(lines.hint("rebalance"), window)
-
-
-def _worth_opening(configured: DataFrame) -> Column:
-    """A test on `file_name` by which Spark leaves other stations' files unopened.
+    No other file is opened. An absent file is skipped, and a corrupt one is an error. The files
+    have no quoting, and reading whole lines keeps a malformed one intact for the quarantine.
 
-    It must be a constant of the plan, so a scope that is too long to spell out opens every file.
+    Gzip cannot be split, so a task only unpacks its files, piece by piece, and deals the lines out.
+    All further work runs evenly, however large one station's file is.
     """
-    names = station_file_names(configured).selectExpr("string(xxhash64(file_name))")
-    hashes = [value for (value,) in names.take(_MOST_NAMES_IN_A_PLAN + 1)]
-    if len(hashes) > _MOST_NAMES_IN_A_PLAN:
-        return F.lit(True)
-    return F.expr(f"xxhash64(file_name) IN ({', '.join(hashes)})") if hashes else F.lit(False)
+    uri = Folder(files.sparkSession, landing).uri
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = TaskFolder(uri)
+        for batch in batches:
+            for name in _landed(batch, folder)["file_name"].to_pylist():
+                try:
+                    yield from _numbered_lines(folder, name)
+                except (OSError, EOFError, zlib.error) as error:
+                    raise OSError(f"the station file {name} cannot be read") from error
+
+    lines = _dealt_out(files).mapInArrow(unpack, schemas.OBSERVATION_LINES)
+    return lines.hint("rebalance")
+
+
+def _numbered_lines(folder: TaskFolder, name: str) -> Iterator[pa.RecordBatch]:
+    with folder.open(name_on_disk(name)) as packed, gzip.open(packed) as text:
+        piece, line_no = text.read(_UNPACKED_BYTES).removeprefix(BOM_UTF8), 1
+        while piece:
+            lines = pa.array((piece + text.readline()).splitlines(), pa.binary())
+            yield pa.record_batch(
+                {
+                    "file_name": pa.repeat(name, len(lines)),
+                    "line_no": np.arange(line_no, line_no + len(lines)),
+                    "line": lines.view(pa.string()),
+                }
+            )
+            piece, line_no = text.read(_UNPACKED_BYTES), line_no + len(lines)
 
 
-def scan_numbered_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """The landed station files as `file_name`, `line_no` (from 1) and `line`.
-
-    One task reads a gzip file from start to end, so its lines get consecutive generated ids.
-    """
-    lines = scan_station_lines(spark.read, landing)
-    lines = materialize(lines.withColumn("id", F.monotonically_increasing_id()), "lines")
-    starts = lines.groupBy("file_name").agg(F.min("id").alias("first_id"))
-    line_no = (F.col("id") - F.col("first_id") + 1).alias("line_no")
-    return join_lookup(lines, starts, ["file_name"]).select("file_name", line_no, "line")
+def scan_observations(landing: str, configured: DataFrame, window: DateWindow) -> DataFrame:
+    """The parsed lines of the configured stations' files, each file read once."""
+    lines = scan_station_lines(station_file_names(configured), landing)
+    return parse_lines(lines.drop("line_no"), window)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import fresh_folder
+from skyledger.session import fresh_folder, shuffle_partitions
 from skyledger.sources.archive import Archive
 from skyledger.sources.fixed_width import METADATA_FILES, FixedWidthFile
 from skyledger.sources.folders import Folder, TaskFolder
@@ -59,7 +59,7 @@ def write_station_files(
     blocks = lines.groupBy("file_name", block_no).agg(text.cast("binary").alias("block"))
     return (
         blocks.mapInArrow(_compress_blocks, blocks.schema)
-        .repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_name")
+        .repartition(shuffle_partitions(lines.sparkSession), "file_name")
         .sortWithinPartitions("file_name", "block_no")
         .mapInArrow(lambda batches: _write_files(batches, uri), "file_name string")
         .count()

@@ -32,6 +32,8 @@ TABLES = {
     "model_replies": (schemas.MODEL_REPLIES, None),
     "rejected_replies": (schemas.REJECTED_REPLIES, None),
     "removed_narratives": (schemas.REMOVED_NARRATIVES, None),
+    "withheld_narratives": (schemas.WITHHELD_NARRATIVES, None),
+    "daily_reports": (schemas.DAILY_REPORTS, "observation_date"),
     "loaded_files": (schemas.LOADED_FILES, None),
     "live_daily_weather": (schemas.LIVE_MART, "observation_date"),
     "distinct_readings": (schemas.READINGS, "observation_date"),
@@ -41,6 +43,20 @@ TABLES = {
     "ended_silences": (schemas.SILENCES, None),
     "open_silences": (schemas.SILENCES, None),
 }
+# The tables of the raw layer, and the column that identifies what each one describes.
+RAW_LAYER = {
+    "raw_observations": "station_id",
+    "raw_stations": "station_id",
+    "raw_inventory": "station_id",
+    "raw_countries": "country_code",
+    "configured_stations": "station_id",
+    "element_metadata": "element",
+    "quality_flag_metadata": "quality_flag",
+}
+
+
+class MixedLoadError(RuntimeError):
+    """The raw tables stem from different loads, because the last one was stopped."""
 
 
 @dataclass(frozen=True)
@@ -72,14 +88,27 @@ class Warehouse:
         for name, table in self.stored_tables().items():
             table.read().createOrReplaceTempView(name)
 
-    def replace_all(self, contents: Mapping[str, DataFrame]) -> None:
-        """Replace several tables. None changes unless the new rows of all could be written."""
+    def replace_all(self, contents: Mapping[str, DataFrame], **staged: list[str]) -> None:
+        """Replace tables with their `contents`, or with folders that are `staged` in them already.
+
+        None changes unless the new rows of all could be written. They then take effect one by one,
+        each with a note of the load, by which `require_whole_loads` sees a stop in between.
+        """
         in_this_job_group = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor(len(contents)) as pool:
             writes = {
                 name: pool.submit(in_this_job_group(self.table(name).stage), rows)
                 for name, rows in contents.items()
             }
-        staged = {name: write.result() for name, write in writes.items()}
+        staged |= {name: write.result() for name, write in writes.items()}
+        load_no = 1 + max(self.table(name).progress().get("load_no", 0) for name in staged)
         for name, folders in staged.items():
-            self.table(name).publish(folders)
+            self.table(name).publish(folders, load_no=load_no, loaded_with=list(staged))
+
+    def require_whole_loads(self) -> None:
+        """Raise `MixedLoadError` if a load replaced only some of its raw tables."""
+        notes = {name: self.table(name).progress() for name in RAW_LAYER}
+        for name, note in notes.items():
+            for other in notes.keys() & note.get("loaded_with", []):
+                if notes[other].get("load_no", note["load_no"]) < note["load_no"]:
+                    raise MixedLoadError(f"{other} is from an earlier load than {name}; load again")

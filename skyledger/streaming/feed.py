@@ -7,20 +7,28 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from skyledger import schemas
 from skyledger.operators.staging import stage_observations
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
+# Left to itself, a file stream silently skips files stamped over a week before the newest one.
+_ANY_FILE_AGE = "365000d"
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file, however old its time stamp is."""
+    return spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+
 
 def arriving_readings(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
     """A stream of cleaned readings, with `received_at`, from raw Parquet files put into `inbox`.
 
     `options` go to Spark's file source. `maxBytesPerTrigger`, for one, limits a batch's size.
     """
-    raw = spark.readStream.schema(schemas.RAW_OBSERVATIONS).options(**options).parquet(inbox)
+    raw = file_stream(spark).schema(schemas.RAW_OBSERVATIONS).options(**options).parquet(inbox)
     return stage_observations(raw, "received_at")
 
 

@@ -9,9 +9,9 @@ from skyledger.config import DEFAULT_WINDOW, DateWindow
 from skyledger.jobs.load import as_stored
 from skyledger.session import materialize
 from skyledger.sources import observation_lines as rules
-from skyledger.sources.landing import scan_station_lines
+from skyledger.sources.landing import arriving_station_files, scan_station_lines
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.feed import append_once, for_each_batch
+from skyledger.streaming.feed import append_once, file_stream, for_each_batch
 
 
 def load_station_files(
@@ -20,11 +20,13 @@ def load_station_files(
     """Append each new file's readings to `raw_observations`, exactly once.
 
     Its malformed lines go to `rejected_lines`, and an account of all its lines to `loaded_files`.
+    The files of stations that are not configured stay unopened.
     """
 
-    def save(lines: DataFrame, batch_id: int) -> None:
-        spread = rules.lines_in_scope(lines, configured).hint("rebalance")
-        parsed = materialize(rules.parse_lines(spread, window), "parsed-lines")
+    def save(files: DataFrame, batch_id: int) -> None:
+        in_scope = files.join(rules.station_file_names(configured), "file_name", "left_semi")
+        lines = scan_station_lines(in_scope, landing).drop("line_no")
+        parsed = materialize(rules.parse_lines(lines, window), "parsed-lines")
         outputs = {
             "raw_observations": as_stored(rules.loaded_rows(parsed)),
             "rejected_lines": rules.rejected_lines(parsed),
@@ -33,5 +35,5 @@ def load_station_files(
         for name, rows in outputs.items():
             append_once(warehouse.table(name), rows, batch_id)
 
-    stream = scan_station_lines(warehouse.spark.readStream, landing)
+    stream = arriving_station_files(file_stream(warehouse.spark), landing)
     return for_each_batch(stream, warehouse, "station_files", save)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import io
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.equivalent_sql import equivalent_sql
 from skyledger.sources.archive import ARCHIVE_SCHEMAS
@@ -53,3 +54,14 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
             pairs = zip(found.to_pylist(), expected.to_pylist())
             got, wanted = next((a, b) for a, b in pairs if a[name] != b[name])
             raise AssertionError(f"first difference in {name}: {got} instead of {wanted}")
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that ends up with the rows shuffled by each stage that ran inside the block."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first_stage = context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first_stage, context.dagScheduler().nextStageId()):
+        counts.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())

@@ -30,16 +30,22 @@ def spark(tmp_path_factory) -> SparkSession:
     )
 
 
+def _sample_archive(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """An archive of about ten stations."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_archive("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir(spark, tmp_path_factory) -> str:
     """An archive of about eighty stations, enough to learn from, plus the awkward rows."""
-    base = str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    base = _sample_archive("sf0.01")
     return write_archive(tmp_path_factory.mktemp("medium"), base=base, **AWKWARD_ROWS)
 
 

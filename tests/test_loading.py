@@ -13,15 +13,19 @@ from pyspark.errors import AnalysisException
 
 from skyledger import schemas
 from skyledger.jobs.load import LoadRequest, StrictLoadError, load_observations, load_raw_layer
+from skyledger.models import WeatherModels
 from skyledger.operators.relational import literal_rows
 from skyledger.schemas import OBSERVATION_FIELDS
+from skyledger.session import scratch_root
 from skyledger.sources.catalogs import configured_stations
 from skyledger.sources.fetch import fetch_files
 from skyledger.sources.fixed_width import STATIONS
-from skyledger.sources.landing import list_landed_files, missing_source_files, scan_numbered_lines
+from skyledger.sources.landing import list_landed_files, missing_source_files, scan_station_lines
 from skyledger.sources.restore import write_station_files
+from skyledger.sources.warehouse import MixedLoadError
 from skyledger.sources.web import RetryPolicy
 from tests.builders import day, inventory_line, rows_of, station_line, write_landing
+from tests.interruptions import stopped_before_changing
 
 GOOD = "XX1,20240101,TMAX,5,,,C,0700"
 METADATA = {
@@ -69,17 +73,41 @@ def test_a_strict_load_fails_and_keeps_the_old_table(warehouse, request_for, fil
     assert warehouse.read("raw_observations").count() == 1
 
 
-def test_files_outside_a_short_scope_are_not_even_opened(warehouse, request_for):
-    request = request_for({"XX1.csv.gz": [GOOD]})
-    Path(request.landing, "XX2.csv.gz").write_bytes(b"this is not gzip")
+@pytest.mark.parametrize(("scope", "loaded"), [(5, 1), (6000, 24)])
+def test_a_scope_loads_all_its_files_and_opens_no_others(warehouse, request_for, scope, loaded):
+    files = {f"XX{number}.csv.gz": [GOOD] for number in range(0, 7000, 250)}
+    request = request_for(files, stations=[f"XX{number}" for number in range(scope)] + ["X" * 300])
+    Path(request.landing, "XX9999.csv.gz").write_bytes(b"this is not gzip")
     load_observations(warehouse, request)
-    assert warehouse.read("raw_observations").count() == 1
+    assert warehouse.read("raw_observations").count() == loaded
 
 
-def test_a_long_scope_loads_all_its_files_and_no_others(warehouse, request_for):
-    files = {f"XX{number}.csv.gz": [GOOD] for number in range(0, 7000, 250)}
-    load_observations(warehouse, request_for(files, stations=[f"XX{n}" for n in range(6000)]))
-    assert warehouse.read("raw_observations").count() == 24
+@pytest.mark.parametrize("contents", [b"this is not gzip", gzip.compress(GOOD.encode())[:-9]])
+def test_a_corrupt_file_in_scope_fails_the_load(warehouse, request_for, contents):
+    request = request_for({})
+    Path(request.landing, "XX1.csv.gz").write_bytes(contents)
+    with pytest.raises(Exception, match="XX1.csv.gz cannot be read"):
+        load_observations(warehouse, request)
+
+
+def test_a_load_writes_its_readings_once(spark, warehouse, request_for):
+    before = set(Path(scratch_root(spark)).iterdir())
+    load_observations(warehouse, request_for({"XX1.csv.gz": ["\ufeff" + GOOD]}))
+    assert set(Path(scratch_root(spark)).iterdir()) - before == {Path(warehouse.root)}
+    assert len(list(Path(warehouse.root, "raw_observations").rglob("*.parquet"))) == 1
+    assert rows_of(warehouse.read("raw_observations"), "station_id") == [("XX1",)]
+
+
+def test_a_layer_that_a_stop_left_mixed_is_refused_until_loaded_again(warehouse, request_for):
+    request = request_for({"XX1.csv.gz": [GOOD], **METADATA})
+    load_raw_layer(warehouse, request)
+    with stopped_before_changing("raw_inventory"):
+        load_raw_layer(warehouse, request)
+    with pytest.raises(MixedLoadError):
+        WeatherModels.from_warehouse(warehouse)
+    load_raw_layer(warehouse, request)
+    load_observations(warehouse, request)
+    assert WeatherModels.from_warehouse(warehouse).stg_observations.count() == 1
 
 
 def test_a_file_of_zero_bytes_has_landed(warehouse, request_for):
@@ -117,7 +145,7 @@ def test_restored_files_round_trip_with_their_names_and_line_numbers(spark, tmp_
     assert [path.name for path in tmp_path.iterdir()] == [landing.name]
     unpacked = gzip.decompress((landing / "XX1.csv.gz").read_bytes()).decode().splitlines()
     assert unpacked == [line for name, _, line in lines if name == "XX1.csv.gz"]
-    assert rows_of(scan_numbered_lines(spark, str(landing))) == lines
+    assert rows_of(scan_station_lines(frame.select("file_name").distinct(), str(landing))) == lines
 
 
 def test_fetching_lands_what_the_source_has_and_reports_the_rest(spark, tmp_path):
@@ -127,7 +155,7 @@ def test_fetching_lands_what_the_source_has_and_reports_the_rest(spark, tmp_path
     scope = configured_stations(spark, [("Alpha", "XX1"), ("Alpha", "XX 2"), ("Beta", "XX3")])
 
     def missing():
-        return missing_source_files(scope, list_landed_files(spark, landing), source.as_uri())
+        return missing_source_files(scope, list_landed_files(scope, landing), source.as_uri())
 
     failed = fetch_files(missing(), landing).dropna(subset="error_text")
     assert rows_of(failed, "file_name") == [("XX3.csv.gz",), ("readme.txt",)]

@@ -6,10 +6,15 @@ import re
 
 import pytest
 
+from skyledger import schemas
+from skyledger.config import DateWindow
+from skyledger.jobs.load import as_stored
 from skyledger.models import WeatherModels
 from skyledger.operators.checks import REQUIRED_COLUMNS, check_not_null
 from skyledger.plans import climate, narratives, quality
-from tests.comparison import physical_plan
+from skyledger.session import session_setting
+from tests.builders import day, inventory_line, reading, station_line, write_archive
+from tests.comparison import physical_plan, shuffled_rows
 
 PER_STATION_QUERIES = [
     climate.monthly_station_summary,
@@ -42,7 +47,7 @@ def test_the_mart_reads_little_and_broadcasts_only_the_catalog(spark, small_dir)
 
 @pytest.mark.parametrize("query", PER_STATION_QUERIES)
 def test_per_station_work_adds_no_shuffle_to_those_of_the_mart(spark, small_dir, query):
-    plan = physical_plan(query(spark, small_dir))
+    plan = physical_plan(query(spark, small_dir)).partition("===== Subqueries")[0]
     path = operators_above_the_readings(plan)
     assert path.count("Exchange") == 2
     assert path[-3:] == ["Exchange", "HashAggregate", "Filter"]
@@ -61,8 +66,47 @@ def test_the_checks_shuffle_only_the_mart_rows_that_offend(spark, small_dir):
     mart = WeatherModels.from_archive(spark, small_dir).for_counting()["mart_daily_weather"]
     offenders = check_not_null(mart, *REQUIRED_COLUMNS["mart_daily_weather"])
     path = operators_above_the_readings(physical_plan(offenders))
-    assert path.count("Exchange") == 1
     assert "Filter" not in path[: path.index("Exchange")]
+    assert path[-5:-2] == ["HashAggregate", "Exchange", "HashAggregate"]
+
+
+def test_the_views_are_lazy_and_let_a_date_filter_reach_the_scan(spark, small_dir):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with shuffled_rows(spark) as stages:
+            WeatherModels.from_archive(spark, small_dir).publish_views()
+        one_day = spark.table("int_weather_observations").where("observation_date = '2024-03-05'")
+        assert stages == [] and "EqualTo(obs_date,2024-03-05)" in physical_plan(one_day)
+        assert all(small_dir in file for file in one_day.inputFiles())
+
+
+@pytest.mark.parametrize("model", ["mart_daily_weather", "int_weather_observations"])
+def test_a_small_scope_shuffles_only_its_own_stations(spark, tmp_path, model):
+    stations = [f"XX{number}" for number in range(100)]
+    folder = write_archive(
+        tmp_path,
+        configured_stations=[("Alpha", station) for station in stations[:5]],
+        station_lines=[station_line(station) for station in stations],
+        inventory_lines=[inventory_line(station, "TMAX") for station in stations],
+        raw_observations=[reading(s, day(n), "TMAX", n) for s in stations for n in range(60)],
+    )
+    with shuffled_rows(spark) as stages:
+        assert len(getattr(WeatherModels.from_archive(spark, folder), model).collect()) == 300
+    assert max(stages) == 300
+
+
+def test_a_window_lists_only_its_months_of_the_warehouse(spark, warehouse):
+    rows = [reading("XX1", day(30 * n), "TMAX", n) for n in range(-3, 9)]
+    raw = spark.createDataFrame(rows, schemas.RAW_OBSERVATIONS)
+    warehouse.table("raw_observations").replace(as_stored(raw))
+    models = WeatherModels.from_warehouse(warehouse, DateWindow(day(10), day(70)))
+    listed = {re.search("month=(.{7})", file)[1] for file in models.stg_observations.inputFiles()}
+    assert listed == {"2024-01", "2024-03"}
+    assert (models.stg_observations.count(), models.readings.count()) == (2, 12)
+
+
+@pytest.mark.parametrize("query", [quality.conflicting_readings, climate.approx_frequent_values])
+def test_tallies_scan_the_readings_once(spark, small_dir, query):
+    assert physical_plan(query(spark, small_dir)).count("raw_observations.parquet") == 1
 
 
 def test_replies_are_parsed_once_and_judged_without_a_shuffle(spark, small_dir):
