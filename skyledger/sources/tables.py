@@ -99,9 +99,11 @@ class Table:
         """Add those of `rows` that the table does not hold yet, so that a rerun adds nothing."""
         self.append(without_matches(rows, self._scan(self.folders()), rows.columns))
 
-    def replace_months(self, rows: DataFrame, months: Collection[date], **progress: Any) -> None:
+    def replace_months(
+        self, rows: DataFrame, months: Collection[date], gather: bool = True, **progress: Any
+    ) -> None:
         """Make `rows` the only contents of `months`. Other months keep their files."""
-        base, written = self._current(), self.stage(rows)
+        base, written = self._current(), self.stage(rows, gather)
         if strays := {_month(folder) for folder in written} - set(months):
             raise ValueError(f"rows of {min(strays):%Y-%m} lie outside the months to replace")
         kept = [folder for folder in base.folders if _month(folder) not in months]
@@ -135,8 +137,11 @@ class Table:
         if scattered := {month for month, count in folder_counts.items() if count > 1}:
             self.replace_months(self.read(scattered), scattered)
 
-    def stage(self, rows: DataFrame) -> list[str]:
-        """Write `rows` where no reader looks yet, and return the new folders for `publish`."""
+    def stage(self, rows: DataFrame, gather: bool = True) -> list[str]:
+        """Write `rows` where no reader looks yet, and return the new folders for `publish`.
+
+        Rows that already lie together by month need no shuffle to `gather` them.
+        """
         name = f"write-{uuid.uuid4().hex}"
         target = f"{self.path}/{name}"
         schema = StructType.fromDDL(self.schema)
@@ -145,7 +150,8 @@ class Table:
             rows.write.parquet(target)
             return [name]
         # Rebalancing gathers each month into few files, yet splits a large month over many tasks.
-        monthly = rows.withColumn("month", month_of(self.date_column)).hint("rebalance", "month")
+        monthly = rows.withColumn("month", month_of(self.date_column))
+        monthly = monthly.hint("rebalance", "month") if gather else monthly
         monthly.write.partitionBy("month").parquet(target)
         return [f"{name}/{n}" for n in Folder(self.spark, target).names() if n.startswith("month=")]
 

@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.functions.dates import month_of
 from skyledger.functions.measures import MEASURES
 from skyledger.jobs.narrate import narrate_from_template
 from skyledger.models import WeatherModels
 from skyledger.operators import enrichment, mart
-from skyledger.operators.joins import code_list
+from skyledger.operators.joins import code_list, may_match
 from skyledger.operators.staging import valid_readings
-from skyledger.schemas import MART_KEY
+from skyledger.schemas import MART_KEY, STATION_DAY
 from skyledger.session import materialize
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.feed import for_each_batch
 
+# The size of the filter on a batch's keys: a batch of 80,000 lets 1% of the other rows through.
+_FILTER_BITS = 2**23
+
 
 def maintain_daily_mart(
     readings: DataFrame, warehouse: Warehouse, models: WeatherModels
@@ -28,7 +32,8 @@ def maintain_daily_mart(
     """Upsert the station-days of each batch into `live_daily_weather`.
 
     Every column is a maximum. Merging a batch's maxima with the stored ones therefore gives the
-    same mart in whatever order, and however often, the readings arrive.
+    same mart in whatever order, and however often, the readings arrive. Only the batch's own
+    station-days are shuffled; the other rows of their months are copied where they lie.
     """
     table = warehouse.table("live_daily_weather").ensure()
     maxima = [F.max(column).alias(column) for column in (*MEASURES, "last_received_at")]
@@ -36,8 +41,10 @@ def maintain_daily_mart(
     def save(batch: DataFrame, _batch_id: int) -> None:
         changed = materialize(_mart_of_batch(batch, models), "batch-days")
         months = table.months_of(changed)
-        merged = table.read(months).unionByName(changed).groupBy(MART_KEY).agg(*maxima)
-        table.replace_months(merged, months)
+        stored, touched = table.read(months), may_match(changed, STATION_DAY, _FILTER_BITS)
+        merged = stored.where(touched).unionByName(changed).groupBy(MART_KEY).agg(*maxima)
+        by_month = merged.withColumn("month", month_of()).hint("rebalance", "month").drop("month")
+        table.replace_months(stored.where(~touched).unionByName(by_month), months, gather=False)
 
     return for_each_batch(valid_readings(models.in_window(readings)), warehouse, "daily_mart", save)
 
@@ -46,7 +53,7 @@ def _mart_of_batch(batch: DataFrame, models: WeatherModels) -> DataFrame:
     identities = models.int_target_stations.select("station_id", "city", "station_name").distinct()
     scope = enrichment.attach_station(enrichment.covering_ranges(models.stg_inventory), identities)
     return (
-        enrichment.match_inventory(batch, scope)
+        enrichment.match_inventory(models.in_scope(batch), scope)
         .transform(enrichment.filter_inventory_years)
         .transform(enrichment.normalize_units, models.read("element_metadata"))
         .transform(enrichment.flag_validity)
@@ -58,12 +65,13 @@ def pass_distinct_readings(readings: DataFrame, warehouse: Warehouse) -> DataStr
     """Append to `distinct_readings` each reading that it does not hold yet.
 
     The table itself is the memory of what was seen, so a resend is recognised however late it is.
-    Each batch is compared with the months that it touches only.
+    Only the months that a batch touches are scanned, and only its own readings in them shuffled.
     """
     table = warehouse.table("distinct_readings").ensure()
 
     def save(batch: DataFrame, _batch_id: int) -> None:
-        seen = table.read(table.months_of(batch)).withColumn("seen", F.lit(True))
+        resent = may_match(batch, batch.columns, _FILTER_BITS)
+        seen = table.read(table.months_of(batch)).where(resent).withColumn("seen", F.lit(True))
         both = batch.withColumn("seen", F.lit(False)).unionByName(seen)
         distinct = both.groupBy(batch.columns).agg(F.bool_or("seen").alias("seen"))
         table.append(distinct.where(~F.col("seen")))
@@ -107,7 +115,8 @@ def narrate_new_days(
     warehouse.table("weather_narratives").ensure()
 
     def save(batch: DataFrame, _batch_id: int) -> None:
-        measures = mart.daily_measures(batch, models.stg_inventory, models.read("element_metadata"))
+        catalog = models.read("element_metadata")
+        measures = mart.daily_measures(models.in_scope(batch), models.stg_inventory, catalog)
         days = mart.station_days(measures, models.int_target_stations)
         narrate_from_template(warehouse, materialize(days, "batch-days"))
 

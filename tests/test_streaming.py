@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -21,6 +23,7 @@ from tests.builders import (
     write_archive,
     write_landing,
 )
+from tests.comparison import shuffled_rows
 from tests.interruptions import stopped_before_changing
 
 START = datetime(2024, 1, 20)
@@ -146,3 +149,41 @@ def test_a_file_is_loaded_once_although_its_batch_is_stopped(warehouse, models,
         ("XX1.csv.gz", 1, 0, 1, day(0), day(0)),
         ("XX2.csv.gz", 1, 1, 0, day(1), day(1)),
     ]
+
+
+def stamp_a_year_back(folder: Path, pattern: str) -> None:
+    for file in folder.glob(pattern):
+        os.utime(file, (0, file.stat().st_mtime - 365 * 86_400))
+
+
+def test_an_old_station_file_loads_and_a_corrupt_stranger_is_harmless(warehouse, models, tmp_path):
+    for station in ("XX1", "XX2"):
+        landing = write_landing(tmp_path, {f"{station}.csv.gz": [f"{station},20240101,TMAX,1,,,,"]})
+        stamp_a_year_back(tmp_path, "XX2*")
+        (tmp_path / f"{station}9.csv.gz").write_bytes(b"made up for the test, and not gzip")
+        run_until_idle(load_station_files(warehouse, landing, models.stg_configured_stations))
+    assert rows_of(warehouse.read("raw_observations"), "station_id") == [("XX1",), ("XX2",)]
+
+
+@pytest.mark.parametrize("table", ["live_daily_weather", "distinct_readings"])
+def test_a_late_batch_with_an_old_stamp_counts_and_shuffles_only_itself(
+    spark, warehouse, models, tmp_path, table
+):
+    def deliver(rows):
+        raw = spark.createDataFrame(rows, schemas.RAW_OBSERVATIONS)
+        raw.coalesce(1).write.mode("append").parquet(str(tmp_path))
+
+    def catch_up():
+        readings = arriving_readings(spark, str(tmp_path))
+        if table == "distinct_readings":
+            return run_until_idle(weather.pass_distinct_readings(readings, warehouse))
+        return run_until_idle(weather.maintain_daily_mart(readings, warehouse, models))
+
+    deliver([reading(station, day(n), "TMAX", 1) for station in ("XX1", "XX2") for n in range(180)])
+    catch_up()
+    deliver([reading("XX1", day(n), "TMAX", 2) for n in range(0, 181, 30)])
+    stamp_a_year_back(tmp_path, "*.parquet")
+    with shuffled_rows(spark) as stages:
+        catch_up()
+    assert warehouse.read(table).count() == {"distinct_readings": 367}.get(table, 361)
+    assert max(stages) <= 32
