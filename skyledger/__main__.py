@@ -18,7 +18,11 @@ from skyledger.jobs.gate import UncheckedMartError, check_mart, checked_station_
 from skyledger.jobs.load import LoadRequest, StrictLoadError, load_raw_layer
 from skyledger.jobs.mart import backfill_history, store_mart, with_landed_history
 from skyledger.jobs.narrate import NarrationSettings, narrate_pending
-from skyledger.jobs.narrative_upkeep import compact_narratives, refresh_stale_narratives
+from skyledger.jobs.narrative_upkeep import (
+    compact_narratives,
+    publish_daily_reports,
+    refresh_stale_narratives,
+)
 from skyledger.models import WeatherModels
 from skyledger.narration.hosted import HostedModel
 from skyledger.operators.checks import QualityGateError
@@ -27,8 +31,9 @@ from skyledger.session import build_session
 from skyledger.sources.catalogs import read_configured_stations
 from skyledger.sources.fetch import fetch_files
 from skyledger.sources.fixed_width import METADATA_FILES
-from skyledger.sources.landing import list_landed_files, missing_source_files, scan_numbered_lines
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.landing import list_landed_files, missing_source_files, scan_station_lines
+from skyledger.sources.observation_lines import station_file_names
+from skyledger.sources.warehouse import MixedLoadError, Warehouse
 
 log = logging.getLogger("skyledger")
 
@@ -50,7 +55,7 @@ def load(warehouse: Warehouse, options: Namespace) -> None:
 
 def build(warehouse: Warehouse, options: Namespace) -> None:
     """Build the mart anew from the stored raw tables, and check it."""
-    models = _screened(warehouse, WeatherModels(warehouse.read, _window(options)), options)
+    models = _screened(warehouse, _models(warehouse, options), options)
     log.info("%d mart rows stored", store_mart(warehouse, models).count())
     check_mart(warehouse, models)
 
@@ -60,10 +65,17 @@ def narrate(warehouse: Warehouse, options: Namespace) -> None:
     narrate_pending(warehouse, checked_station_days(warehouse), _narration(options))
 
 
+def report(warehouse: Warehouse, options: Namespace) -> None:
+    """Publish each station-day with one checked narrative, and set the unfit ones aside."""
+    models = _screened(warehouse, _models(warehouse, options), options)
+    stored = warehouse.table("weather_narratives").ensure().read()
+    log.info("%d reports published", publish_daily_reports(warehouse, models, stored).count())
+
+
 def sql(warehouse: Warehouse, options: Namespace) -> None:
     """Run a SQL query over the stored tables and, once files have been loaded, the models."""
     if warehouse.table("raw_stations").exists():
-        WeatherModels(warehouse.read, _window(options)).publish_views()
+        _models(warehouse, options).publish_views()
     # This comes second, so that the stored mart takes the place of the computed one.
     warehouse.publish_views()
     result = warehouse.spark.sql(options.statement)
@@ -75,9 +87,11 @@ def sql(warehouse: Warehouse, options: Namespace) -> None:
 
 def deliver(warehouse: Warehouse, options: Namespace) -> None:
     """Merge corrected station files into the mart, check it, and rewrite stale narratives."""
-    lines, window = scan_numbered_lines(warehouse.spark, options.landing), _window(options)
-    touched = upsert_readings(warehouse, lines, warehouse.read("configured_stations"), window)
-    models = _screened(warehouse, WeatherModels(warehouse.read, window), options)
+    warehouse.require_whole_loads()
+    configured = warehouse.read("configured_stations")
+    lines = scan_station_lines(station_file_names(configured), options.landing)
+    touched = upsert_readings(warehouse, lines, configured, _window(options))
+    models = _screened(warehouse, _models(warehouse, options), options)
     log.info("%d mart rows changed", refresh_mart(warehouse, models, touched).count())
     check_mart(warehouse, models)
     warehouse.table("weather_narratives").ensure()
@@ -86,7 +100,7 @@ def deliver(warehouse: Warehouse, options: Namespace) -> None:
 
 def backfill(warehouse: Warehouse, options: Namespace) -> None:
     """Extend the stored mart to every year that the landed station files reach, and check it."""
-    models = with_landed_history(WeatherModels(warehouse.read, _window(options)), options.landing)
+    models = with_landed_history(_models(warehouse, options), options.landing)
     models = _screened(warehouse, models, options)
     log.info("years added: %s", backfill_history(warehouse, models))
     check_mart(warehouse, models.with_window(None))
@@ -117,7 +131,7 @@ def _landed_request(spark: SparkSession, options: Namespace) -> LoadRequest:
         metadata=[replace(file, file_name=prefix + file.file_name) for file in METADATA_FILES],
     )
     if options.base_url:
-        landed = list_landed_files(spark, request.landing)
+        landed = list_landed_files(request.configured, request.landing, request.metadata)
         due = missing_source_files(request.configured, landed, options.base_url, request.metadata)
         failed = fetch_files(due, request.landing).dropna(subset="error_text")
         if example := failed.first():
@@ -129,6 +143,10 @@ def _window(options: Namespace) -> DateWindow:
     return DateWindow(options.start, options.end)
 
 
+def _models(warehouse: Warehouse, options: Namespace) -> WeatherModels:
+    return WeatherModels.from_warehouse(warehouse, _window(options))
+
+
 def _screened(warehouse: Warehouse, models: WeatherModels, options: Namespace) -> WeatherModels:
     return set_offenders_aside(warehouse, models) if options.quarantine else models
 
@@ -138,10 +156,7 @@ def _narration(options: Namespace) -> NarrationSettings:
         return NarrationSettings(max_records=options.max_records)
     model = HostedModel(options.model_name, options.model_url, options.key_variable)
     return NarrationSettings(
-        model,
-        max_concurrency=options.max_concurrency,
-        instalments=options.instalments,
-        max_records=options.max_records,
+        model, max_concurrency=options.max_concurrency, max_records=options.max_records
     )
 
 
@@ -167,7 +182,6 @@ def _parser() -> ArgumentParser:
     model.add_argument("--model-name", help="the hosted model to ask")
     model.add_argument("--key-variable", help="variable that holds the API key on the executors")
     model.add_argument("--max-concurrency", type=int, default=8, help="hosted calls in flight")
-    model.add_argument("--instalments", type=int, default=20, help="saves during a hosted run")
     model.add_argument("--max-records", type=int, help="narrate only this many of the oldest days")
 
     query = ArgumentParser(add_help=False)
@@ -182,6 +196,7 @@ def _parser() -> ArgumentParser:
         load: [files, source, dates],
         build: [scope],
         narrate: [model],
+        report: [scope],
         sql: [query, dates],
         deliver: [files, scope],
         backfill: [files, scope],
@@ -195,7 +210,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the gate is closed or a strict load failed."""
+    """Run one command. The exit status is 1 if the gate is closed or a load is incomplete."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if getattr(options, "model_url", None) and not options.model_name:
@@ -204,7 +219,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.command(Warehouse(build_session(), options.warehouse), options)
-    except (QualityGateError, StrictLoadError, UncheckedMartError) as error:
+    except (MixedLoadError, QualityGateError, StrictLoadError, UncheckedMartError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -1,11 +1,11 @@
-"""Repair and refresh the stored narratives."""
+"""Repair and refresh the stored narratives, and publish the checked ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from skyledger.models import WeatherModels
-from skyledger.narration import upkeep
+from skyledger.narration import reports, upkeep
 from skyledger.narration.template import stamp_provenance
 from skyledger.schemas import STATION_DAY
 from skyledger.session import materialize
@@ -29,3 +29,22 @@ def refresh_stale_narratives(warehouse: Warehouse, models: WeatherModels) -> Dat
     stale = materialize(upkeep.stale_narratives(models, table.read()), "stale-narratives")
     table.upsert(stamp_provenance(stale), STATION_DAY)
     return stale
+
+
+def publish_daily_reports(
+    warehouse: Warehouse, models: WeatherModels, narratives: DataFrame
+) -> DataFrame:
+    """Replace `daily_reports` and `withheld_narratives`, and return the reports as read back.
+
+    The `narratives` stay as they are, and no model is called.
+    """
+    days = materialize(models.station_days, "station-days")
+    checked = reports.check_candidates(narratives, days, models.int_target_stations)
+    checked = materialize(checked, "checked-narratives")
+    warehouse.replace_all(
+        {
+            "withheld_narratives": checked.where("size(reasons) > 0"),
+            "daily_reports": reports.daily_reports(days, checked),
+        }
+    )
+    return warehouse.read("daily_reports")

@@ -118,6 +118,11 @@ def station_days(measures: DataFrame, targets: DataFrame) -> DataFrame:
     return _named(measures, first_per_group(targets, ["station_id"], _identity_order()))
 
 
+def city_station_days(measures: DataFrame, targets: DataFrame) -> DataFrame:
+    """The days of target stations, once for each of their cities, under their first name."""
+    return _named(measures, first_per_group(targets, ["station_id", "city"], _identity_order()))
+
+
 def station_days_of_mart(mart: DataFrame) -> DataFrame:
     """Reduce mart rows that exist already to one per station and day."""
     return first_per_group(mart, STATION_DAY, _identity_order())

@@ -9,8 +9,11 @@ from skyledger.jobs import narrative_upkeep
 from skyledger.jobs.narrate import NarrationSettings, narrate_pending, save_replies
 from skyledger.models import WeatherModels
 from skyledger.narration import backlog, meaning, prompts, replies, review, template
+from skyledger.operators.mart import city_station_days
+from skyledger.schemas import CITY_DAY
 from skyledger.sources.archive import Archive
 from skyledger.sources.restore import restore_warehouse
+from skyledger.sources.warehouse import Warehouse
 
 
 def pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +54,23 @@ def narrate_pending_days(
     return narrate_pending(warehouse, days, settings).appended
 
 
+def narrate_city_days(
+    spark: SparkSession, data_dir: str, settings: NarrationSettings = NarrationSettings()
+) -> DataFrame:
+    """Narrate all stations of each city and day that has no narrative yet; return the new rows."""
+    warehouse = restore_warehouse(Archive(spark, data_dir), "weather_narratives")
+    models = WeatherModels.from_archive(spark, data_dir)
+    days = city_station_days(models.daily_measures, models.int_target_stations)
+    return narrate_pending(warehouse, days, settings, CITY_DAY).appended
+
+
+def checked_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each station-day with one checked narrative, using the template where none passes."""
+    models, warehouse = WeatherModels.from_archive(spark, data_dir), Warehouse.fresh(spark)
+    stored = models.read("weather_narratives")
+    return narrative_upkeep.publish_daily_reports(warehouse, models, stored)
+
+
 def accept_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the usable narratives in the logged model replies, and return the new rows."""
     archive = Archive(spark, data_dir)

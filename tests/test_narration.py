@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -18,7 +20,15 @@ from skyledger.narration.text_models import StandInModel, generate_batches
 from skyledger.plans import narratives, streams
 from skyledger.schemas import STATION_DAY
 from skyledger.session import materialize
-from tests.builders import day, mart_frame, rows_of
+from tests.builders import (
+    day,
+    inventory_line,
+    mart_frame,
+    reading,
+    rows_of,
+    station_line,
+    write_archive,
+)
 from tests.comparison import run_partial_sql
 from tests.interruptions import stopped_before_changing
 
@@ -139,24 +149,66 @@ def test_a_second_run_sends_only_what_the_first_left_open(warehouse, days):
 
 def test_answers_that_were_logged_before_a_stop_are_not_bought_again(warehouse, days):
     warehouse.table("weather_narratives").ensure()
-    settings = NarrationSettings(batch_size=2, instalments=3)
-    with stopped_before_changing("weather_narratives", after=1):
+    settings = NarrationSettings(batch_size=2)
+    with stopped_before_changing("weather_narratives"):
         narrate_pending(warehouse, days, settings)
-    assert warehouse.read("weather_narratives").count() == 4
-    assert narrate_pending(warehouse, days, settings).sent == 2
+    assert warehouse.read("weather_narratives").isEmpty()
+    assert narrate_pending(warehouse, days, settings).sent == 0
     assert rows_of(warehouse.read("model_replies"), "call_id") == [(n,) for n in range(1, 6)]
     assert_each_day_narrated_once(warehouse, days)
 
 
+def test_a_worker_that_dies_late_loses_only_its_call(spark, warehouse, tmp_path):
+    def dies_in_the_seventh_call(records):
+        (tmp_path / records[0]["observation_date"]).touch()
+        if len(list(tmp_path.iterdir())) == 7:
+            os._exit(1)
+        return StandInModel.answer(records)
+
+    days = materialize(mart_frame(spark, ({"observation_date": day(n)} for n in range(800))), "days")
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        narrate_pending(warehouse, days, NarrationSettings(model_that(dies_in_the_seventh_call)))
+    Path(warehouse.root, "call-journal/after-0/.half-written.draft").write_text('{"call_id": 99')
+    assert narrate_pending(warehouse, days).sent == 200
+    assert_each_day_narrated_once(warehouse, days)
+
+
+def test_a_task_that_runs_again_repeats_no_answered_call(days, tmp_path):
+    requests = build_prompts(assign_batches(days, 4)).withColumnRenamed("batch_no", "call_id")
+    calls = generate_batches(requests, model_that(lambda _: os.urandom(8).hex()), str(tmp_path))
+    assert rows_of(calls) == rows_of(calls.repartition(2))
+
+
+def test_by_city_one_narrative_settles_all_stations_of_a_day(spark, tmp_path):
+    folder = write_archive(
+        tmp_path,
+        configured_stations=[("Alpha", "XX1"), ("Beta", "XX1"), ("Alpha", "XX2"), (None, "XX2")],
+        station_lines=[station_line("XX1"), station_line("XX2"), station_line("XX2", name="TWIN")],
+        inventory_lines=[inventory_line("XX1", "TMAX"), inventory_line("XX2", "TMAX")],
+        raw_observations=[reading(s, day(n), "TMAX", 5) for s in ("XX1", "XX2") for n in (0, 1)],
+        weather_narratives=[
+            ("Alpha", "XX7", day(0), "Done.", "earlier", utc_now()),
+            ("alpha", "XX1", day(1), "Another city.", "earlier", utc_now()),
+        ],
+    )
+    appended = narratives.narrate_city_days(spark, folder, NarrationSettings(batch_size=1))
+    assert rows_of(appended, "city", *STATION_DAY) == [
+        ("Alpha", "XX1", day(1)),
+        ("Alpha", "XX2", day(1)),
+        ("Beta", "XX1", day(0)),
+        ("Beta", "XX1", day(1)),
+    ]
+
+
 def test_a_budget_takes_the_oldest_days(warehouse, days):
     report = narrate_pending(warehouse, days, NarrationSettings(batch_size=2, max_records=3))
     assert rows_of(report.appended, "observation_date") == [(day(n),) for n in (25, 26, 27)]
 
 
-def test_concurrency_is_the_number_of_calling_tasks(days):
+def test_concurrency_is_the_number_of_calling_tasks(days, tmp_path):
     requests = build_prompts(assign_batches(days, 1)).withColumnRenamed("batch_no", "call_id")
     names_its_task = model_that(lambda records: str(TaskContext.get().partitionId()))
-    calls = generate_batches(requests, names_its_task, max_concurrency=2)
+    calls = generate_batches(requests, names_its_task, str(tmp_path), max_concurrency=2)
     assert {call.reply for call in calls.collect()} == {"0", "1"}
 
 
