@@ -15,7 +15,7 @@ from skyledger.functions.rules import first_that_applies
 _MINUS_SIGN = "−"
 _UNITS = list(dict.fromkeys(WRITTEN_UNITS.values()))
 # The look-behind and the possessive runs keep the search linear on long strings of digits.
-_CLAIM = rf"[-{_MINUS_SIGN}]?+\d(?<!\d\d)\d*+(?:\.\d++)? ?(?:{'|'.join(_UNITS)})"
+CLAIM = rf"[-{_MINUS_SIGN}]?+\d(?<!\d\d)\d*+(?:\.\d++)? ?(?:{'|'.join(_UNITS)})"
 
 
 def claims_in(text: Column) -> Column:
@@ -28,7 +28,7 @@ def claims_in(text: Column) -> Column:
         unit = first_that_applies({unit: written.endswith(unit) for unit in _UNITS})
         return F.struct(shifted.cast("double").alias("tenths"), unit.alias("unit"))
 
-    return F.transform(F.regexp_extract_all(text, F.lit(_CLAIM), 0), claim)
+    return F.transform(F.regexp_extract_all(text, F.lit(CLAIM), 0), claim)
 
 
 def is_supported(claim: Column, measures: Iterable[str] = MEASURES) -> Column:

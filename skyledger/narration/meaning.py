@@ -2,80 +2,42 @@
 
 `review.fact_check` accepts a number that matches any measure of its unit. Here the wording decides
 which measure is meant, so a swapped high and low is caught, and so is "it stayed dry" on a wet day.
-Statements are understood through tables of English cue words. One that has no known cue and no
-measurement is 'unverifiable'.
+
+A statement is reduced to the cues of `wording`, with # for each number, and a number is bound to
+the cues that lead up to it. A verdict is given only if every word of the sentence is known and
+every number bound. Anything else is 'unverifiable', as one strange word can turn a meaning round.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.measures import MEASURES, WRITTEN_UNITS
+from skyledger.functions.measures import WRITTEN_UNITS, tenths
 from skyledger.functions.rules import first_that_applies
 from skyledger.functions.text import word_pattern
-from skyledger.narration.claims import claims_in, is_supported
-from skyledger.narration.review import INVENTED_CONDITIONS, NULL_MENTIONS, beside_measures
+from skyledger.narration import wording
+from skyledger.narration.claims import CLAIM, claims_in
+from skyledger.narration.review import beside_measures
 from skyledger.operators.relational import computed_once
 from skyledger.schemas import STATION_DAY
 
 _NARRATIVE_ID = [*STATION_DAY, "model_name", "generated_at"]
-# A statement ends with its sentence, at a comma after a measurement, or before a conjunction.
-_AFTER_AN_ENDING = r"(?<=[.!?;]\s|°C,\s|mm,\s|m/s,\s)\s*+"
-_BEFORE_A_CONJUNCTION = r"(?=(?:and|but|after|before|while|with)\s++\p{L})"
-_STATEMENT_BREAK = rf"\s(?:{_AFTER_AN_ENDING}|{_BEFORE_A_CONJUNCTION})"
-_NEGATION = ["no", "not", "nothing", "never", "without", r"\p{L}+n['’]t"]
-
-# Subjects that the measures cannot settle, and their cue words.
-_UNMEASURED = {
-    "unmeasured_condition": [
-        *INVENTED_CONDITIONS,
-        "sun|sky|skies|stormy|thunderstorms?|lightning|foggy|misty?|hail",
-        "gusts?|gusty|gusted|gusting|humid|humidity|pressure|visibility",
-    ],
-    "absent_data": NULL_MENTIONS,
-}
-
-
-class _Quantity(NamedTuple):
-    """What a number can be about: the measures that it may state, and the words that say so."""
-
-    measures: list[str]
-    cues: str
-
-
-class _Condition(NamedTuple):
-    """A statement without a number: what must hold of the day, and the words that claim it."""
-
-    test: str
-    cues: str
-
-
-# In both tables, the first entry whose cues occur in a statement is its subject.
-_QUANTITIES = {
-    "temperature_range": _Quantity(["tmax_c", "tmin_c"], "ranged?|ranging|between"),
-    "high": _Quantity(["tmax_c"], "highs?|highest|max|maximum|peak|peaked|topped|warmed"),
-    "low": _Quantity(["tmin_c"], "lows?|lowest|min|minimum|dipped|dipping|bottomed"),
-    "mean_temperature": _Quantity(["tavg_c"], "mean|averaged?|averaging"),
-    "snow_depth": _Quantity(["snow_depth_mm"], "deep|depth|ground"),
-    "snowfall": _Quantity(["snowfall_mm"], "snow|snowfall|snowed"),
-    "precipitation": _Quantity(["precipitation_mm"], "precipitation|rain|rainfall|gauge|fell"),
-    "wind": _Quantity(["avg_wind_speed_ms"], "winds?|breeze"),
-}
-_CONDITIONS = {
-    "dry_day": _Condition("precipitation_mm = 0", "dry|rainless"),
-    "snow_cover": _Condition("snow_depth_mm > 0", "snow cover|snow lay|snow on the ground"),
-    "snowy_day": _Condition("snowfall_mm > 0", "snowy?|snowfall|snowed|flurries"),
-    "wet_day": _Condition("precipitation_mm > 0", "rainy?|rainfall|rained|wet|precipitation|gauge"),
-    "frost_free": _Condition("tmin_c > 0", "above freezing|frost free"),
-    "frost": _Condition("tmin_c < 0", "frosty?|below freezing|below zero"),
-    "hot_day": _Condition("tmax_c >= 25", "hot|heat"),
-    "calm_day": _Condition("avg_wind_speed_ms < 2", "calm"),
-    "windy_day": _Condition("avg_wind_speed_ms >= 5", "windy|breezy"),
-}
-_FRAMING = ["daily (?:report|summary)", "filed its"]
+_SENTENCE_BREAK = r"(?<=[.!?])\s++"
+# A statement ends at a semicolon, at a comma after a measurement, or before a conjunction that does
+# not pair two subjects, as in "the high and low were".
+_PAIRED = f"{wording.CUES['high']}|{wording.CUES['low']}"
+_STATEMENT_BREAK = (
+    r"\s(?:(?<=;\s|°C,\s|mm,\s|m/s,\s)\s*+"
+    rf"|(?=(?:and|but|after|before|while|with)\s++\p{{L}})(?<!\b(?i:{_PAIRED})\s))"
+)
+_CUE_OF = {phrase: cue for cue, phrases in wording.CUES.items() for phrase in phrases.split("|")}
+_NUMBER = rf"(?i:(?:\b(?:{wording.BELOW}|{wording.ABOVE}) )?{CLAIM})"
+_PHRASES = "|".join(re.escape(p) for p in _CUE_OF if not p.isalpha())
+_TOKEN = rf"{_NUMBER}|(?:{_PHRASES})(?!\p{{L}})|\p{{L}}++|[^\s,.;:!()-]"
+_UNKNOWN = "unknown"
 
 
 def statement_verdicts(narratives: DataFrame, days: DataFrame) -> DataFrame:
@@ -115,72 +77,159 @@ def meaning_review(narratives: DataFrame, days: DataFrame) -> DataFrame:
 def _judged(narratives: DataFrame, days: DataFrame) -> DataFrame:
     # A city such as "Dry Creek" or "St. Cloud" must neither end a statement nor count as a cue.
     text = F.replace("narrative", "city", F.lit("<city>"))
-    pieces = F.filter(F.split(text, _STATEMENT_BREAK), lambda piece: piece.rlike(r"[\p{L}\p{N}]"))
-    statements = F.transform(F.transform(F.transform(pieces, _read), _with_subject), _judge)
+    sentences = F.transform(F.split(text, _SENTENCE_BREAK), _read_sentence)
+    statements = F.flatten(F.transform(sentences, _give_verdicts))
     # Judging a row costs far more than moving it, so the rows are dealt out evenly first.
     rows = beside_measures(narratives, days).hint("rebalance")
     return computed_once(rows, statements=statements)
 
 
-def _read(text: Column) -> Column:
-    spaced = F.concat(F.lit(" "), F.lower(text), F.lit(" "))
-    return F.struct(
-        text.alias("text"),
-        F.regexp_replace(spaced, r"\P{L}+", " ").alias("words"),
-        claims_in(text).alias("claims"),
-        text.rlike(word_pattern(*_NEGATION)).alias("negated"),
+def _read_sentence(sentence: Column) -> Column:
+    """The sentence's statements. Each step is a lambda of its own, so that it runs only once."""
+    statements = F.filter(F.split(sentence, _STATEMENT_BREAK), lambda s: s.rlike(r"[\p{L}\p{N}]"))
+    for step in (_paraphrase, _find_cues, _bind_numbers, _interpret):
+        statements = F.transform(statements, step)
+    return statements
+
+
+def _paraphrase(text: Column) -> Column:
+    plain = text
+    for pattern, replacement in wording.PARAPHRASES.items():
+        plain = F.regexp_replace(plain, pattern, replacement)
+    return F.struct(text.alias("text"), plain.alias("plain"))
+
+
+def _find_cues(statement: Column) -> Column:
+    """Add `cues`, a text with a space before each cue, and the `numbers` with how each is written."""
+    plain = statement["plain"]
+    cue_of = F.str_to_map(F.lit(",".join(f"{phrase}:{cue}" for phrase, cue in _CUE_OF.items())))
+    cues = F.transform(
+        F.regexp_extract_all(F.lower(plain), F.lit(_TOKEN), 0),
+        lambda token: F.when(token.rlike(r"\d."), "#").otherwise(F.try_element_at(cue_of, token)),
     )
+    cues = F.array_join(F.array_prepend(F.array_remove(cues, ""), ""), " ", _UNKNOWN)
+    for pattern, replacement in wording.REORDERINGS.items():
+        cues = F.regexp_replace(cues, pattern, replacement)
+    numbers = F.zip_with(
+        claims_in(plain),
+        F.regexp_extract_all(F.lower(plain), F.lit(_NUMBER), 0),
+        lambda claim, written: claim.withField("written", written),
+    )
+    return statement.withField("cues", cues).withField("numbers", numbers)
+
+
+def _bind_numbers(statement: Column) -> Column:
+    """Add `bound`: for each number its `subject` and whether it `holds`, or null if that is unsure.
 
+    A lone number takes all cues of its statement. Of several, each takes those that precede it.
+    """
+    cues, numbers = statement["cues"], statement["numbers"]
+    own_cues = F.when(F.size(numbers) == 1, F.array(F.replace(cues, F.lit(" #")))).when(
+        cues.endswith("#"), F.split(cues, " #")
+    )
 
-def _with_subject(statement: Column) -> Column:
-    text, claims, negated = statement["text"], statement["claims"], statement["negated"]
+    def bind(number: Column, place: Column) -> Column:
+        def states(quantity: wording.Quantity) -> Column:
+            needed, allowed = quantity.needed, f"{quantity.needed}|{quantity.allowed}|and|then"
+            fits = F.get(own_cues, place).rlike(rf"^(?=.* (?:{needed})\b)(?: (?:{allowed})\b)*+$")
+            return (number["unit"] == WRITTEN_UNITS[quantity.measure]) & fits
 
-    def says(*cues: str) -> Column:
-        return statement["words"].rlike(f" (?:{'|'.join(cues)}) ")
+        return F.coalesce(
+            *(
+                F.when(states(quantity), _meaning(name, _states(number, quantity.measure)))
+                for name, quantity in wording.QUANTITIES.items()
+            )
+        )
 
-    def states(quantity: _Quantity) -> Column:
-        return text.contains(WRITTEN_UNITS[quantity.measures[0]]) & says(quantity.cues)
+    return statement.withField("bound", F.transform(numbers, bind))
 
-    of_number = first_that_applies(
-        {name: states(quantity) for name, quantity in _QUANTITIES.items()}, otherwise="any_measure"
+
+def _interpret(statement: Column) -> Column:
+    """Add `meaning`: the statement's `subject` and whether it `holds`, or null if that is unsure."""
+    cues, bound = statement["cues"], statement["bound"]
+    unmeasured = (
+        F.when(statement["text"].rlike(word_pattern(*words)), _meaning(name, F.lit(None)))
+        for name, words in wording.UNMEASURED.items()
     )
-    of_words = first_that_applies(
-        {
-            "other_number": text.rlike("[0-9]"),
-            **{name: says(condition.cues) for name, condition in _CONDITIONS.items()},
-            "framing": says(*_FRAMING),
-        },
-        otherwise="unknown",
+    negated = cues.contains(" not") != cues.endswith(" free")
+    conditions = (
+        F.when(
+            cues.rlike(f"^( not)?( stayed)? ({claimed.cues})( free)?$"),
+            _meaning(name, _either(F.expr(claimed.true_if), F.expr(claimed.false_if)) != negated),
+        )
+        for name, claimed in wording.CONDITIONS.items()
     )
-    unmeasured = first_that_applies({name: says(*cues) for name, cues in _UNMEASURED.items()})
-    gives_number = (F.size(claims) > 0) & ~negated
-    subject = F.coalesce(unmeasured, F.when(gives_number, of_number).otherwise(of_words))
-    return statement.withField("subject", subject)
-
-
-def _judge(statement: Column) -> Column:
-    subject, claims, negated = statement["subject"], statement["claims"], statement["negated"]
-    tests = {
-        **{name: _numbers_hold(claims, stated.measures) for name, stated in _QUANTITIES.items()},
-        "any_measure": _numbers_hold(claims, MEASURES),
-        **{name: F.expr(claimed.test) != negated for name, claimed in _CONDITIONS.items()},
-    }
-    holds = F.coalesce(*(F.when(subject == name, test) for name, test in tests.items()))
-    verdict = first_that_applies(
-        {"no_claim": subject == "framing", "supported": holds, "contradicted": ~holds},
-        otherwise="unverifiable",
+    quantities = F.when(
+        (F.size(bound) > 0) & F.forall(bound, F.isnotnull),
+        _meaning(F.array_join(bound["subject"], "+"), F.forall(bound, lambda b: b["holds"])),
     )
-    return F.struct(
-        statement["text"].alias("statement"), subject.alias("subject"), verdict.alias("verdict")
+    framing = F.when(cues == "", _meaning("framing", F.lit(None)))
+    meaning = F.coalesce(*unmeasured, _whole_day(statement), quantities, *conditions, framing)
+    return statement.withField("meaning", meaning)
+
+
+def _whole_day(statement: Column) -> Column:
+    """The meaning of a statement on the day's range of temperatures, or on bounds around it."""
+    cues, numbers = statement["cues"], F.sort_array(statement["numbers"])
+    least, most = F.get(numbers, 0), F.try_element_at(numbers, F.lit(-1))
+    low, high = tenths("tmin_c"), tenths("tmax_c")
+    plain = ~F.exists(numbers, lambda number: number["written"].rlike(r"^\p{L}"))
+
+    def reads(pattern: str) -> Column:
+        return cues.rlike(f"^( temperature)? {pattern}$")
+
+    tests = [
+        (
+            plain & reads("ranged( between)? #( and)? #"),
+            _states(least, "tmin_c") & _states(most, "tmax_c"),
+        ),
+        (
+            plain & reads("(stayed )?between # and #"),
+            (least["tenths"] <= low) & (high <= most["tenths"]),
+        ),
+        (~plain & reads("stayed #"), _states(least, "tmin_c") & _states(least, "tmax_c")),
+    ]
+    found = (F.when(applies, _meaning("temperature_range", holds)) for applies, holds in tests)
+    in_degrees = F.forall(numbers, lambda number: number["unit"] == WRITTEN_UNITS["tmax_c"])
+    return F.when(in_degrees, F.coalesce(*found))
+
+
+def _states(number: Column, measure: str) -> Column:
+    """Whether a number or a bound is true of a measure; null if it is absent, or perhaps rounded."""
+    written, excess = number["written"], tenths(measure) - number["tenths"]
+    clearly_off = written.contains(".") | (F.abs(excess) > 5)
+    return (
+        F.when(written.rlike(f"^(?:{wording.BELOW})"), excess < 0)
+        .when(written.rlike(f"^(?:{wording.ABOVE})"), excess > 0)
+        .otherwise(_either(F.abs(excess) < 0.5, excess.isNotNull() & clearly_off))
     )
 
 
-def _numbers_hold(claims: Column, measures: list[str]) -> Column:
-    """True if all claims match, false if one clashes with a measured value, otherwise null."""
+def _either(true_if: Column, false_if: Column) -> Column:
+    return F.when(true_if, True).when(false_if, False)
+
+
+def _meaning(subject: Column | str, holds: Column) -> Column:
+    return F.struct(F.lit(subject).alias("subject"), holds.cast("boolean").alias("holds"))
+
+
+def _give_verdicts(sentence: Column) -> Column:
+    in_doubt = F.exists(sentence, lambda s: s["meaning"].isNull() | s["cues"].contains(_UNKNOWN))
 
-    def clashes(claim: Column) -> Column:
-        of_unit = (F.when(claim["unit"] == WRITTEN_UNITS[m], F.col(m)) for m in measures)
-        return F.coalesce(*of_unit).isNotNull()
+    def with_verdict(statement: Column, doubtful: Column) -> Column:
+        subject, holds = statement["meaning"]["subject"], statement["meaning"]["holds"]
+        verdict = first_that_applies(
+            {
+                "no_claim": subject == "framing",
+                "supported": ~doubtful & holds,
+                "contradicted": ~doubtful & ~holds,
+            },
+            otherwise="unverifiable",
+        )
+        return F.struct(
+            statement["text"].alias("statement"),
+            F.coalesce(subject, F.lit(_UNKNOWN)).alias("subject"),
+            verdict.alias("verdict"),
+        )
 
-    unmatched = F.filter(claims, lambda claim: ~is_supported(claim, measures))
-    return F.when(F.size(unmatched) == 0, True).when(F.exists(unmatched, clashes), False)
+    return F.zip_with(sentence, F.array_repeat(in_doubt, F.size(sentence)), with_verdict)

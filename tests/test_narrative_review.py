@@ -8,7 +8,11 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.jobs.narrative_upkeep import compact_narratives, refresh_stale_narratives
+from skyledger.jobs.narrative_upkeep import (
+    compact_narratives,
+    publish_daily_reports,
+    refresh_stale_narratives,
+)
 from skyledger.models import WeatherModels
 from skyledger.narration.meaning import meaning_review, statement_verdicts
 from skyledger.narration.review import fact_check, review_sample
@@ -19,7 +23,15 @@ from skyledger.schemas import STATION_DAY
 from skyledger.session import materialize
 from skyledger.sources.archive import Archive
 from skyledger.sources.restore import restore_warehouse
-from tests.builders import day, mart_frame, rows_of
+from tests.builders import (
+    day,
+    inventory_line,
+    mart_frame,
+    reading,
+    rows_of,
+    station_line,
+    write_archive,
+)
 from tests.comparison import assert_same_rows, run_partial_sql
 from tests.interruptions import stopped_before_changing
 
@@ -44,6 +56,34 @@ VERDICTS = {
     "This is the daily report for St. Cloud.": "no_claims",
     "": "no_claims",
 }
+DRY_DAY = {"tmax_c": 10.0, "tmin_c": 2.0, "tavg_c": 6.3, "precipitation_mm": 0.0}
+DRY_DAY_VERDICTS = {
+    "Temperatures fell from a high of 10.0 °C to a low of 2.0 °C.": "supported",
+    "The high and low were 10.0 °C and 2.0 °C.": "supported",
+    "The high stayed below 15 °C.": "supported",
+    "It was a rain-free day.": "supported",
+    "Temperatures remained above freezing, with no precipitation.": "supported",
+    "The mercury stayed between 0 °C and 15 °C.": "supported",
+    "Less than 1 mm of rain fell.": "supported",
+    "Temperatures ranged from a low of 10.0 °C to a high of 2.0 °C.": "contradicted",
+    "The warmest reading was 2.0 °C and the coldest was 10.0 °C.": "contradicted",
+    "The minimum and maximum temperatures were 10.0 °C and 2.0 °C, respectively.": "contradicted",
+    "The temperature dropped below zero.": "contradicted",
+    "Temperatures stayed under 5 °C.": "contradicted",
+    "The day was not rain-free.": "contradicted",
+    "This is the daily report of a tornado.": "unverifiable",
+    "The mean temperature was 6 °C.": "unverifiable",
+    "The temperature was 2.0 °C.": "unverifiable",
+    "The high was 8.0 °C above the low.": "unverifiable",
+    "The low was 2.0 °C below freezing.": "unverifiable",
+    "The low was minus 2.0 °C.": "unverifiable",
+    "The high and the low differed by 8.0 °C.": "unverifiable",
+    "The high and low averaged 6.0 °C.": "unverifiable",
+    "Yesterday the high was 7.0 °C and the low was 1.0 °C.": "unverifiable",
+    "Rain was forecast, but it stayed dry.": "unverifiable",
+    "Was the high 2.0 °C?": "unverifiable",
+    "high " * 20_000 + "rain 10.0 °C": "unverifiable",
+}
 
 
 def narratives_frame(spark, texts):
@@ -59,6 +99,41 @@ def test_meaning_review(spark):
     assert rows_of(without_day, "verdict", "problem") == [("no_station_day", "It rained.")]
 
 
+def test_each_number_is_bound_to_its_own_cue_or_left_unjudged(spark):
+    days = mart_frame(spark, [{"observation_date": day(0), **DRY_DAY}])
+    reviewed = meaning_review(narratives_frame(spark, DRY_DAY_VERDICTS), days)
+    assert dict(rows_of(reviewed, "model_name", "verdict")) == DRY_DAY_VERDICTS
+
+
+def test_a_report_takes_the_newest_fit_narrative_or_the_template(spark, warehouse, tmp_path):
+    fit, later = "It was mild. The high was 5.5 °C.", datetime(2024, 6, 1)
+    folder = write_archive(
+        tmp_path,
+        configured_stations=[("Alpha", "XX1"), ("Beta", "XX1")],
+        station_lines=[station_line("XX1")],
+        inventory_lines=[inventory_line("XX1", "TMAX")],
+        raw_observations=[reading("XX1", day(n), "TMAX", 55) for n in range(3)],
+        weather_narratives=[
+            ("Alpha", "XX1", day(0), fit, "b", AT),
+            ("Beta", "XX1", day(0), fit, "a", AT),
+            ("Alpha", "XX1", day(0), fit.replace("5.5", "5.6"), "a", later),
+            *[("alpha", "XX1", day(1), "Sunny, wind missing.", "a", AT)] * 2,
+            ("Alpha", "XX9", day(1), "No such station.", "a", AT),
+        ],
+    )
+    models = WeatherModels.from_archive(spark, folder)
+    reports = publish_daily_reports(warehouse, models, models.read("weather_narratives"))
+    template = "This is the daily report for Alpha. The station recorded a high of 5.5 °C."
+    assert rows_of(reports, "observation_date", *reports.columns[-5:]) == [
+        (day(0), fit, "a", AT, "stored", 1),
+        (day(1), template, "template", None, "replaced", 2),
+        (day(2), template, "template", None, "filled", 0),
+    ]
+    every_rule = ["wrong_length", "invented_conditions", "mentions_nulls", "altered_keys"]
+    withheld = rows_of(warehouse.read("withheld_narratives"), "reasons")
+    assert withheld == [(["unsupported"],), (every_rule,), (every_rule,)]
+
+
 def test_each_statement_gets_its_own_verdict(spark):
     days = mart_frame(spark, [{"observation_date": day(0), **THE_DAY}])
     text = "The high was 5.5 °C and the low 5.5 °C. Fog lingered."
