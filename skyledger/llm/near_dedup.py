@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import bounds_of, sums_of, unpack_binaries
 from skyledger.llm.minhash import SKETCH, MinHash
 from skyledger.llm.scratch import Scratch, settle
-from skyledger.llm.skew import salted_join, with_group_totals
 from skyledger.llm.texts import whole_text, with_text_columns
 from skyledger.operators.components import label_components
+from skyledger.operators.joins import salted_join, with_group_totals
 
 TILE_NODES = 512
 # In a tile, a node of more shingles than this takes the room of several.
@@ -74,13 +74,7 @@ def find_near_duplicates(
         links = linker.link(_across_components(buckets, labels), contested)
         components = scratch.store(_first_documents(nodes, labels, links), "components")
 
-        found = salted_join(
-            sketches.select("doc_id", "n_shingles", "set_digest"),
-            components,
-            "set_digest",
-            ["doc_id"],
-            "left",
-        )
+        found = salted_join(sketches, components, ["set_digest"], ["doc_id"], "left")
         first = F.coalesce("component_id", "doc_id")
         kept = first.eqNullSafe(F.col("doc_id")).alias("kept")
         result = found.select("doc_id", "n_shingles", first.alias("component_id"), kept)
@@ -99,7 +93,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each `node` of each `bucket` that has several, with the bucket's `first` node."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     return with_group_totals(
-        members, "bucket", ["node"], F.col("size") > 1, size=F.count("*"), first=F.min("node")
+        members, ["bucket"], ["node"], F.col("size") > 1, size=F.count("*"), first=F.min("node")
     )
 
 
@@ -118,17 +112,17 @@ def _across_components(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     divided = shares.agg(largest, F.count("*").alias("components")).where("components > 1")
     roles = F.when(F.col("component") == F.col("largest"), F.lit([False]))
     probe = F.explode(roles.otherwise(F.lit([False, True]))).alias("probe")
-    return salted_join(members, divided, "group", ["node"]).select(*members.columns, probe)
+    return salted_join(members, divided, ["group"], ["node"]).select(*members.columns, probe)
 
 
 def _first_documents(nodes: DataFrame, labels: DataFrame, links: DataFrame) -> DataFrame:
     """The `component_id` of each `set_digest`, once `links` have merged the labelled components."""
     parts = labels.groupBy(F.col("component").alias("node")).agg(F.min("doc_id").alias("doc_id"))
     merged = with_group_totals(
-        label_components(parts, links), "component", ["node"], component_id=F.min("doc_id")
+        label_components(parts, links), ["component"], ["node"], component_id=F.min("doc_id")
     )
     by_label = merged.select(F.col("node").alias("component"), "component_id")
-    linked = salted_join(labels, by_label, "component", ["node"])
+    linked = salted_join(labels, by_label, ["component"], ["node"])
     first = F.coalesce("component_id", "source.doc_id").alias("component_id")
     return nodes.join(linked, "node", "left").select("set_digest", first)
 
@@ -153,7 +147,7 @@ class _Linker:
         probe = F.col("probe")
         sized = with_group_totals(
             seats,
-            "group",
+            ["group"],
             ["node"],
             probe_chunks=F.ceil(F.sum(F.when(probe, room))),
             other_chunks=F.ceil(F.sum(F.when(~probe, room))),

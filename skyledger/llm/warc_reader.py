@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.scratch import Scratch, settle
-from skyledger.llm.skew import salted_join
 from skyledger.llm.warc_writer import PAGE_ID_HEADER
+from skyledger.operators.joins import salted_join
 from skyledger.sources.folders import Folder, TaskFolder
 
 RECORDS = "file string, offset long, headers map<string,string>, http_head binary, payload binary"
@@ -105,7 +105,7 @@ def index_pages(records: DataFrame) -> DataFrame:
     originals = captures.where(response).groupBy(F.col("record_id").alias("original_id"))
     originals = originals.agg(F.max("own").alias("original"))
     spread = ["file", "offset"]
-    revisits = salted_join(captures.where(~response), originals, "original_id", spread, "left")
+    revisits = salted_join(captures.where(~response), originals, ["original_id"], spread, "left")
     full = F.when(response, F.col("own")).otherwise(F.col("original"))
     return revisits.unionByName(captures.where(response), allowMissingColumns=True).select(
         "own.page_id",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import utc_now
 from skyledger.llm.scratch import Scratch, settle
-from skyledger.llm.skew import with_group_totals
+from skyledger.operators.joins import with_group_totals
 from skyledger.sources.folders import Folder, TaskFolder
 
 # How the standard names a revisit whose payload equals that of an earlier record.
@@ -97,7 +97,7 @@ def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
     large = captures.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_bytes))
     digests = settle(large.drop("payload"), "payload-digests")
     original = F.max(F.struct("page_id", "record_id", "uri"))
-    copies = with_group_totals(digests, "digest", ["page_id"], original=original)
+    copies = with_group_totals(digests, ["digest"], ["page_id"], original=original)
     revisits = copies.where(F.col("page_id") < F.col("original.page_id"))
     return revisits.select("page_id", "digest", "original").distinct()
 

@@ -1,18 +1,15 @@
-"""Packed arrays, sort keys, salted joins and scratch tables."""
+"""Packed arrays, sort keys and scratch tables."""
 
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import hash_order
 from skyledger.llm.blocks import block_row, read_blocks
 from skyledger.llm.scratch import Scratch
-from skyledger.llm.skew import salted_join, with_group_totals
 from skyledger.llm.sort_keys import key_order, make_keys
-from skyledger.session import session_setting
 
 
 def test_a_block_returns_its_arrays_unchanged():
@@ -44,22 +41,6 @@ def test_keys_sort_like_their_tuples(widths, count):
     np.testing.assert_array_equal(key_order(make_keys(fields), sum(widths)), expected)
 
 
-def test_a_hot_key_gets_its_values_without_meeting_in_one_task(spark):
-    rows = spark.range(6000).withColumn("key", F.when(F.col("id") < 4000, 0).otherwise(F.col("id")))
-    table = spark.range(5000).select(F.col("id").alias("key"), F.lit(4000).alias("size"))
-    with (
-        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
-        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-    ):
-        for joined in (
-            with_group_totals(rows, "key", ["id"], size=F.count("*")),
-            salted_join(rows, table, "key", ["id"], "left"),
-        ):
-            found = joined.withColumn("task", F.spark_partition_id()).toPandas()
-            assert len(found) == 6000 and set(found[found.key == 0]["size"]) == {4000}
-            assert found.task.value_counts().max() < 3000
-
-
 def test_scratch_tables_go_when_their_block_ends(spark):
     with Scratch(spark) as scratch:
         table = scratch.store(spark.range(3), "numbers")
