@@ -112,8 +112,8 @@ def _sentencepiece_counter(definition: bytes) -> PieceCounter:
         return pattern.findall(f" {text}") if text else []
 
     def count(words: list[str]) -> list[int]:
-        unprefixed = SentencePieceProcessor(model_proto=definition)
-        unprefixed.override_normalizer_spec(add_dummy_prefix=False)
-        return [len(unprefixed.encode(word)) for word in words]
+        # The library puts the first space back, and a lone space is one piece.
+        encode = SentencePieceProcessor(model_proto=definition).encode
+        return [len(encode(word[1:])) or 1 for word in words]
 
     return PieceCounter(split, count)
