@@ -13,18 +13,7 @@ from skyledger.sources import landing, observation_lines
 from skyledger.sources.archive import Archive
 from skyledger.sources.fixed_width import COUNTRIES
 from skyledger.sources.restore import restore_landing, restore_metadata
-from skyledger.sources.warehouse import Warehouse
-
-# The tables of the raw layer, and the column that identifies what each one describes.
-_RAW_LAYER_KEYS = {
-    "raw_observations": "station_id",
-    "raw_stations": "station_id",
-    "raw_inventory": "station_id",
-    "raw_countries": "country_code",
-    "configured_stations": "station_id",
-    "element_metadata": "element",
-    "quality_flag_metadata": "quality_flag",
-}
+from skyledger.sources.warehouse import RAW_LAYER, Warehouse
 
 
 def missing_source_files(
@@ -56,7 +45,7 @@ def load_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("row_count"),
             F.countDistinct(key).alias("distinct_keys"),
         )
-        for table, key in _RAW_LAYER_KEYS.items()
+        for table, key in RAW_LAYER.items()
     )
 
 
