@@ -77,13 +77,13 @@ class Groups:
 
     def __init__(self, keys: np.ndarray, order: np.ndarray | None = None) -> None:
         self._order = hash_order(keys) if order is None else order
-        self._starts, self.sizes = runs(keys[self._order])
-        self.firsts = self._order[self._starts]
-        self.keys = keys[self.firsts]
+        ordered = keys.take(self._order)
+        self._starts, self.sizes = runs(ordered)
+        self.firsts, self.keys = self._order.take(self._starts), ordered.take(self._starts)
 
     def reduce(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
         """From a value per occurrence to a value per key."""
-        return operation.reduceat(values[self._order], self._starts)
+        return operation.reduceat(values.take(self._order), self._starts)
 
     def spread(self, values: np.ndarray) -> np.ndarray:
         """From a value per key to a value per occurrence."""

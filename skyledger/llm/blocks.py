@@ -82,10 +82,9 @@ def map_blocks(blocks: DataFrame, rows_of: Callable[[Block], pa.Table], schema:
     return blocks.mapInArrow(apply, schema)
 
 
-def new_blocks(blocks: Iterable[Arrays]) -> Iterator[pa.RecordBatch]:
-    """Rows for the blocks that a task makes, with numbers that no other task uses."""
-    for number, arrays in enumerate(blocks, TaskContext.get().partitionId() << 32):
-        yield from block_row(number, arrays).to_batches()
+def numbered(runs_of_rows: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The runs of which a task makes blocks, each with a number that no other task uses."""
+    yield from enumerate(runs_of_rows, TaskContext.get().partitionId() << 32)
     # The worker may now idle for long, and Arrow's allocator would keep its peak until then.
     pa.default_memory_pool().release_unused()
 
@@ -98,17 +97,16 @@ def document_blocks(
     Each task orders its rows first, so that it makes the same blocks if it has to be run again.
     """
 
-    def describe_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
-        for run in text_runs(batches, "text", text_bytes):
-            yield describe(run["text"]) | {
+    def make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, run in numbered(text_runs(batches, "text", text_bytes)):
+            ids = {
                 "doc_id": run["doc_id"].fill_null(0).to_numpy(),
                 "no_id": run["doc_id"].is_null().to_numpy(zero_copy_only=False),
             }
+            yield from block_row(number, describe(run["text"]) | ids).to_batches()
 
     texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(
-        lambda batches: new_blocks(describe_runs(batches)), BLOCKS
-    )
+    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(make_blocks, BLOCKS)
 
 
 def document_ids(block: Block) -> pa.Array:

@@ -3,12 +3,13 @@
 A *window* is a string of the length that counts as a repeat. Two steps spare the sort most of them:
 
 - Documents are cut into overlapping *phrases* at points that their content decides, so that each
-  window lies in exactly one phrase. A phrase is sorted once, however often it occurs.
+  window lies in exactly one phrase. Of equal phrases only the first document's is sorted, since
+  every window of a later copy would just be found beside its twin.
 - Each window names one of its substrings as its *anchor*, by a rule that looks at nothing else
   (mod-minimizers: Groot Koerkamp and Pibiri, 2024). Equal windows name equal anchors, and
   neighbouring windows mostly the same one. A window whose anchor no other document has is unique.
 
-Neither step finds a repeat. A collision of anchor hashes only sends more suffixes to the sort.
+A collision of anchor hashes only sends more suffixes to the sort.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from skyledger.llm.arrays import (
     covered,
     distinct,
     owners_of,
-    pack_binaries,
+    pack_lists,
     pair_hashes,
     ranges,
     scramble,
@@ -42,7 +43,7 @@ from skyledger.llm.blocks import (
     Parcels,
     RoundTrip,
     block_row,
-    new_blocks,
+    numbered,
     shard_of,
 )
 from skyledger.llm.texts import in_small_batches, text_runs, text_slices
@@ -50,42 +51,53 @@ from skyledger.llm.texts import in_small_batches, text_runs, text_slices
 # Cuts and anchors are chosen by the hashes of strings of this many bytes.
 SEED_BYTES = 8
 PHRASE_BLOCK_BYTES = 8 * 2**20
-DIGEST = np.dtype("V16")
+# A stretch of a document, which is known by its id and the hash of its text.
+SPAN = "doc_id long, text_hash long, start long, end long"
 _SUFFIX_BLOCK_BYTES = 2**21
 _CUT_RADIUS, _MAX_PHRASE_WINDOWS = 128, 4096
 _CACHED_BYTES = 2**16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def cut_phrases(texts: DataFrame, width: int) -> DataFrame:
-    """From rows of `doc_id`, `text_hash` and `text` to each `phrase` with its byte `offset`."""
+def phrase_blocks(texts: DataFrame, width: int) -> DataFrame:
+    """From rows of `doc_id`, `text_hash` and `text` to blocks of phrases with their anchors.
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in text_slices(batch["text"]):
-                rows, offsets, phrases = _cut(batch["text"][run], width)
-                ids = batch[run].select(["doc_id", "text_hash"]).take(rows)
-                yield ids.append_column("offset", offsets).append_column("phrase", phrases)
+    Beside each block, `copies` lists the `SPAN` of each phrase that an earlier document has too.
+    Each task weeds its own out before the shuffle, so a frequent phrase makes no hot partition.
+    """
 
-    schema = "doc_id long, text_hash long, offset long, phrase binary"
-    return in_small_batches(texts).mapInArrow(cut, schema)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in text_runs(batches, "text", PHRASE_BLOCK_BYTES):
+            pieces = [_cut(run[piece], width) for piece in text_slices(run["text"])]
+            yield _blank_later_copies(pa.concat_batches(pieces))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, run in numbered(text_runs(batches, "phrase", PHRASE_BLOCK_BYTES)):
+            phrases = _blank_later_copies(run)
+            copies = phrases.filter(phrases["phrase"].is_null()).drop_columns("phrase")
+            listed = pack_lists(copies.to_struct_array(), np.array([len(copies)]))
+            row = block_row(number, _anchored_block(phrases.drop_null(), width))
+            yield from row.append_column("copies", listed).to_batches()
+
+    place, phrase = ["doc_id", "text_hash", "start"], F.col("phrase")
+    key = F.when(phrase.isNull(), F.xxhash64(*place)).otherwise(F.xxhash64(phrase))
+    phrases = in_small_batches(texts).mapInArrow(cut, f"{SPAN}, phrase binary")
+    # With its rows in order, a task that runs again makes the same blocks.
+    ordered = phrases.repartition(key).sortWithinPartitions(key, *place)
+    return ordered.mapInArrow(gather, f"{BLOCKS}, copies array<struct<{SPAN}>>")
 
 
-def candidate_suffixes(phrases: DataFrame, width: int, shards: int) -> DataFrame:
-    """Blocks for `rank_suffixes`, from distinct rows of `phrase`, its `digest` and its `owner`.
+def candidate_suffixes(blocks: DataFrame, width: int, shards: int) -> DataFrame:
+    """From `phrase_blocks` to blocks for the suffix sort.
 
-    The wanted suffixes form runs of neighbours. For each run a block has its `length`, its `offset`
-    in its phrase, and that phrase's `digest` and `owner`.
+    The wanted suffixes form runs of neighbours. For each run a block has its `length`, and the
+    `doc_id`, `text_hash` and `start` of its first suffix.
     """
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
-        for run in text_runs(batches, "phrase", PHRASE_BLOCK_BYTES):
-            yield _anchored_block(run, width)
-
     def ask(block: Block) -> tuple[np.ndarray, dict]:
         groups = Groups(_anchor_hashes(block, width))
         phrase = np.searchsorted(bounds_of(block["size"]), block["anchor"], "right") - 1
-        owner, shared = _compare_owners(groups, block["owner"][phrase])
+        owner, shared = _compare_owners(groups, block["doc_id"][phrase])
         return shard_of(groups.keys, shards), {"key": groups.keys, "owner": owner, "shared": shared}
 
     def answer(asked: dict) -> dict:
@@ -99,16 +111,22 @@ def candidate_suffixes(phrases: DataFrame, width: int, shards: int) -> DataFrame
         return pa.concat_tables(block_row(*part) for part in enumerate(parts, block.number << 10))
 
     questions = Parcels({"key": np.uint64, "owner": np.int64, "shared": bool})
-    # With its rows in order, a task that runs again makes the same blocks.
-    blocks = phrases.sortWithinPartitions(F.col("digest")).mapInArrow(
-        lambda batches: new_blocks(describe(batches)), BLOCKS
-    )
-    return RoundTrip(questions, Parcels({"shared": bool}), ask, answer).join(blocks, finish, BLOCKS)
+    trip = RoundTrip(questions, Parcels({"shared": bool}), ask, answer)
+    return trip.join(blocks.drop("copies"), finish, BLOCKS)
+
+
+def _blank_later_copies(phrases: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows, with null in place of each phrase that a row of smaller `doc_id` has too."""
+    codes = phrases["phrase"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    ids, first = phrases["doc_id"].to_numpy(), np.full(len(codes), np.iinfo(np.int64).max)
+    np.minimum.at(first, codes, ids)
+    kept = phrases["phrase"].take(pa.array(np.arange(len(ids)), mask=first[codes] < ids))
+    return phrases.drop_columns("phrase").append_column("phrase", kept)
 
 
-def _cut(texts: pa.Array, width: int) -> tuple[np.ndarray, pa.Array, pa.Array]:
-    """For each phrase its text's row, its offset there, and its bytes."""
-    data, sizes = unpack_binaries(texts)
+def _cut(texts: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """The `SPAN` and the bytes of each phrase."""
+    data, sizes = unpack_binaries(texts["text"])
     bounds = bounds_of(sizes)
     hashes = (_words(data) * _MULTIPLIER >> np.uint64(32)).astype(np.uint32)
     least = _sliding_minima(hashes, 2 * _CUT_RADIUS + 1)
@@ -122,13 +140,20 @@ def _cut(texts: pa.Array, width: int) -> tuple[np.ndarray, pa.Array, pa.Array]:
     rows, starts, ends = (column[ends - starts >= width] for column in (rows, starts, ends))
     whole = data.tobytes()
     phrases = [whole[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-    return rows, pa.array(starts - bounds[rows]), pa.array(phrases, pa.binary())
+    return pa.record_batch(
+        {
+            **{name: texts[name].take(rows) for name in ("doc_id", "text_hash")},
+            "start": starts - bounds[rows],
+            "end": ends - bounds[rows],
+            "phrase": pa.array(phrases, pa.binary()),
+        }
+    )
 
 
 def _anchored_block(phrases: pa.RecordBatch, width: int) -> Arrays:
     """The phrases' bytes, where each `anchor` starts, and how many `windows` in a row name it."""
     data, sizes = unpack_binaries(phrases["phrase"])
-    bounds, anchors, windows = bounds_of(sizes), [], []
+    bounds, anchors, windows = bounds_of(sizes), [sizes[:0]], [sizes[:0]]
     for run in slices(sizes, _CACHED_BYTES):
         named = _name_anchors(data[bounds[run.start] : bounds[run.stop]], width)
         named = named[_window_starts(sizes[run], width)[: len(named)]]
@@ -138,8 +163,7 @@ def _anchored_block(phrases: pa.RecordBatch, width: int) -> Arrays:
     return {
         "bytes": data,
         "size": sizes,
-        "owner": phrases["owner"].to_numpy(),
-        "digest": unpack_binaries(phrases["digest"])[0],
+        **{name: phrases[name].to_numpy() for name in ("doc_id", "text_hash", "start")},
         "anchor": np.concatenate(anchors).astype(np.int32),
         "windows": np.concatenate(windows).astype(np.int16),
     }
@@ -189,9 +213,8 @@ def _suffix_blocks(block: Block, shared: np.ndarray, width: int) -> Iterator[Arr
             "symbols": block["bytes"][needed],
             "wanted": own[needed],
             "length": lengths[run],
-            "offset": starts[run] - bounds[phrases[run]],
-            "digest": block["digest"].view(DIGEST)[phrases[run]].view(np.uint8),
-            "owner": block["owner"][phrases[run]],
+            "start": (block["start"] - bounds[:-1])[phrases[run]] + starts[run],
+            **{name: block[name][phrases[run]] for name in ("doc_id", "text_hash")},
         }
 
 

@@ -40,8 +40,8 @@ def key_order(keys: np.ndarray, bits: int) -> np.ndarray:
         digits = np.ndarray(count, ">u8", padded, start // 8, (keys.itemsize,)).astype(np.uint64)
         digits <<= np.uint64(start % 8)
         digits >>= np.uint64(max(place_bits, 64 - (bits - start)))
-        digits = (digits if order is None else digits[order]) << np.uint64(place_bits) | places
+        digits = (digits if order is None else digits.take(order)) << np.uint64(place_bits) | places
         digits.sort()
         moves = (digits & np.uint64((1 << place_bits) - 1)).view(np.int64)
-        order = moves if order is None else order[moves]
+        order = moves if order is None else order.take(moves)
     return order

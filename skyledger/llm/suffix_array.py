@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import Groups, bounds_of, covered, pack_binaries, unpack_binaries
-from skyledger.llm.blocks import BLOCKS, Arrays, Block, Parcels, deliver, map_blocks
+from skyledger.llm.arrays import Groups, bounds_of, changes, covered, pack_binaries, unpack_binaries
+from skyledger.llm.blocks import BLOCKS, Arrays, Block, Parcels, RoundTrip, deliver, map_blocks
 from skyledger.llm.scratch import Scratch
 from skyledger.llm.sort_keys import key_order, key_type, make_keys
 
@@ -59,6 +59,43 @@ def rank_suffixes(
     return _Sorter(scratch, per_shard).rank_level(Ranked(blocks, 256), _Level(0), depth)
 
 
+def find_preceded(
+    blocks: DataFrame,
+    depth: int,
+    scratch: Scratch,
+    per_shard: int,
+    owners_of: Callable[[Block], np.ndarray],
+    finish: Callable[[Block, np.ndarray], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Sort suffixes as `rank_suffixes` does, and compare adjacent ones where they are merged.
+
+    Neighbours with the same first `depth` bytes form a run. For each wanted suffix of its block,
+    `finish` learns whether the run holds a suffix with a smaller owner, and returns any rows.
+    """
+    sorter, level = _Sorter(scratch, per_shard), _Level(0)
+    blocks, order = sorter.sort_sample(Ranked(blocks, 256), level, depth)
+    dispatch = sorter.dispatcher(blocks, order, level.wanted)
+
+    def ask(block: Block) -> tuple[np.ndarray, Arrays]:
+        sent = dispatch(block)
+        return sent.shards, sent.questions() | {"owner": sent.least(owners_of(block))}
+
+    def compare(records: Arrays) -> Arrays:
+        run, owners = order.rank(records), records["owner"]
+        first = np.full(run.max() + 1, owners.max())
+        np.minimum.at(first, run, owners)
+        return {"preceded": first.take(run) < owners}
+
+    def conclude(block: Block, replies: Arrays) -> pa.Table:
+        sent, owners = dispatch(block), owners_of(block)
+        return finish(block, sent.spread(sent.least(owners) - replies["preceded"]) < owners)
+
+    questions = Parcels(order.columns | {"owner": np.int64})
+    trip = RoundTrip(questions, Parcels({"preceded": bool}), ask, compare)
+    return trip.join(blocks, conclude, schema)
+
+
 @dataclass(frozen=True)
 class _Level:
     """The names under which a block keeps the arrays of one level of the recursion."""
@@ -104,16 +141,11 @@ class _BySymbols:
     def columns(self) -> dict:
         return {"key": key_type(self.bits)}
 
-    def records(self, block: Block, starts: np.ndarray) -> Arrays:
-        symbols = block[self.level["symbols"]]
-        fields = [(symbols[offset:][starts], self.symbol_bits) for offset in range(self.depth)]
-        return {"key": make_keys(fields)}
-
     def splitters(self, block: Block, starts: np.ndarray) -> Arrays:
-        return self.records(block, starts)
+        return {"key": self._keys(block, starts)}
 
     def route(self, block: Block, starts: np.ndarray, splitters: Arrays) -> list[_Route]:
-        keys = self.records(block, starts)["key"]
+        keys = self._keys(block, starts)
         return [_Route.of(np.arange(len(starts)), keys, self.bits, splitters["key"])]
 
     def questions(self, block: Block, starts: np.ndarray, routes: Sequence[_Route]) -> Arrays:
@@ -121,7 +153,11 @@ class _BySymbols:
 
     def rank(self, records: Arrays) -> np.ndarray:
         groups = Groups(records["key"], key_order(records["key"], self.bits))
-        return groups.spread(np.arange(len(groups.keys)))
+        return groups.spread(np.arange(len(groups.keys), dtype=np.int32))
+
+    def _keys(self, block: Block, starts: np.ndarray) -> np.ndarray:
+        symbols = block[self.level["symbols"]]
+        return make_keys([(symbols[k:].take(starts), self.symbol_bits) for k in range(self.depth)])
 
 
 @dataclass(frozen=True)
@@ -172,19 +208,23 @@ class _ByMerging:
         """Merge the three remainders in pairs, and so count the suffixes that precede each one."""
         members = [np.flatnonzero(records["remainder"] == remainder) for remainder in range(3)]
         keys = {
-            (remainder, shift): records[column][members[remainder]]
+            (remainder, shift): records[column].take(members[remainder])
             for remainder, shifts in _SHIFTS.items()
             for shift, column in zip(shifts, ("key", "next_key"))
         }
-        preceding = np.zeros(len(records["key"]), np.int64)
+        preceding = np.zeros(len(records["key"]), np.int32)
         for own, other, shift in ((1, 2, 0), (0, 1, 1), (2, 0, 2)):
             both, size = np.concatenate([keys[own, shift], keys[other, shift]]), len(members[own])
-            groups = Groups(both, key_order(both, self.bits))
-            place = groups.spread(np.arange(len(groups.keys)))
-            own_sizes = np.bincount(place[:size], minlength=len(groups.keys))
-            preceding[members[own]] += bounds_of(groups.sizes)[place[:size]]
-            preceding[members[other]] += bounds_of(own_sizes)[place[size:]]
-        return bounds_of(np.bincount(preceding) > 0)[preceding]
+            order = key_order(both, self.bits)
+            is_own, places = order < size, np.arange(len(both), dtype=np.int32)
+            of_both = np.maximum.accumulate(places * changes(both.take(order)))
+            of_own = (np.cumsum(is_own, dtype=np.int32) - is_own).take(of_both)
+            places[order] = np.where(is_own, of_both, of_own)
+            preceding[members[own]] += places[:size]
+            preceding[members[other]] += places[size:]
+        occurs = np.zeros(len(preceding), bool)
+        occurs[preceding] = True
+        return np.cumsum(occurs, dtype=np.int32).take(preceding) - 1
 
     def _keys_of(self, block: Block) -> Callable[[np.ndarray, int], np.ndarray]:
         symbols, below = block[self.level["symbols"]], self.level.below
@@ -194,13 +234,16 @@ class _ByMerging:
 
         def keys(starts: np.ndarray, shift: int) -> np.ndarray:
             offsets = [*range(shift), *range(shift + self.sample_depth, self.depth)]
-            fields = [(symbols[offset:][starts], self.symbol_bits) for offset in offsets]
-            fields.insert(shift, (ranks[shift:][starts], self.rank_bits))
+            fields = [(symbols[offset:].take(starts), self.symbol_bits) for offset in offsets]
+            fields.insert(shift, (ranks[shift:].take(starts), self.rank_bits))
             return make_keys(fields)
 
         return keys
 
 
+_Order = _BySymbols | _ByMerging
+
+
 @dataclass(frozen=True)
 class _Route:
     """Some of a block's suffixes, grouped by equal keys, and the shard that each key goes to."""
@@ -216,6 +259,39 @@ class _Route:
         return _Route(members, groups, np.repeat(np.arange(len(sizes)), sizes))
 
 
+class _Dispatch:
+    """The distinct keys of some of a block's suffixes, in the order of their `shards`.
+
+    Equal keys are sent once, so a string that fills a third of the text makes no hot shard.
+    """
+
+    def __init__(self, order: _Order, block: Block, starts: np.ndarray, splitters: Arrays) -> None:
+        self._order, self._block, self._starts = order, block, starts
+        self._routes = order.route(block, starts, splitters)
+        shards = np.concatenate([route.shards for route in self._routes])
+        self._by_shard = np.argsort(shards, kind="stable")
+        self.shards = shards.take(self._by_shard)
+
+    def questions(self) -> Arrays:
+        """The columns by which a shard orders the keys."""
+        columns = self._order.questions(self._block, self._starts, self._routes)
+        return {name: values.take(self._by_shard) for name, values in columns.items()}
+
+    def least(self, values: np.ndarray) -> np.ndarray:
+        """From a value per suffix to the smallest per key."""
+        least = [r.groups.reduce(np.minimum, values.take(r.members)) for r in self._routes]
+        return np.concatenate(least).take(self._by_shard)
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """From a value per key to a value per suffix."""
+        by_route, result = np.empty_like(values), np.empty(len(self._starts), values.dtype)
+        by_route[self._by_shard] = values
+        for route in self._routes:
+            own, by_route = np.split(by_route, [len(route.shards)])
+            result[route.members] = route.groups.spread(own)
+        return result
+
+
 @dataclass(frozen=True)
 class _Sorter:
     scratch: Scratch
@@ -223,15 +299,18 @@ class _Sorter:
 
     def rank_level(self, text: Ranked, level: _Level, depth: int) -> Ranked:
         """Add the level's `rank`, given blocks with its `symbols` and `wanted`."""
+        used_up = [level["symbols"], *(level.below[name] for name in ("symbols", "wanted", "rank"))]
+        return self._sort(
+            *self.sort_sample(text, level, depth),
+            level.wanted,
+            lambda block, ranks: block.updated({level["rank"]: ranks}, without=used_up),
+        )
+
+    def sort_sample(self, text: Ranked, level: _Level, depth: int) -> tuple[DataFrame, _Order]:
+        """Rank the level's sample suffixes; return the blocks and how to order all suffixes."""
         symbol_bits, below = _bits(text.ranks), level.below
-
-        def keep_ranks(block: Block, ranks: np.ndarray) -> pa.Table:
-            used_up = [below[array] for array in ("symbols", "wanted", "rank")]
-            return block.updated({level["rank"]: ranks}, without=[level["symbols"], *used_up])
-
         if depth <= _DIRECT_DEPTH:
-            order = _BySymbols(level, depth, symbol_bits)
-            return self._sort(text.blocks, order, level.wanted, keep_ranks)
+            return text.blocks, _BySymbols(level, depth, symbol_bits)
 
         triples = (depth - 2) // 3
 
@@ -250,63 +329,54 @@ class _Sorter:
         order = _BySymbols(level, 3, symbol_bits)
         named = self._sort(text.blocks, order, triple_starts, keep_names)
         sample = self.rank_level(named, below, triples)
-        order = _ByMerging(level, depth, symbol_bits, 3 * triples, _bits(sample.ranks))
-        return self._sort(sample.blocks, order, level.wanted, keep_ranks)
+        merge = _ByMerging(level, depth, symbol_bits, 3 * triples, _bits(sample.ranks))
+        return sample.blocks, merge
+
+    def dispatcher(
+        self, blocks: DataFrame, order: _Order, starts_of: Callable[[Block], np.ndarray]
+    ) -> Callable[[Block], _Dispatch]:
+        """Divide the keys into ranges of about equal size, and say how a block deals out its own."""
+        splitters = blocks.sparkSession.sparkContext.broadcast(
+            self._splitters(blocks, order, starts_of)
+        )
+        return lambda block: _Dispatch(order, block, starts_of(block), splitters.value)
 
     def _sort(
         self,
         blocks: DataFrame,
-        order: _BySymbols | _ByMerging,
+        order: _Order,
         starts_of: Callable[[Block], np.ndarray],
         keep: Callable[[Block, np.ndarray], pa.Table],
     ) -> Ranked:
-        """Sample-sort suffixes over all blocks, and let each block `keep` the ranks of its own.
-
-        A block sends equal keys once, so a string that fills a third of the text makes no hot shard.
-        """
-        context, questions = blocks.sparkSession.sparkContext, Parcels(order.columns)
-        splitters = context.broadcast(self._splitters(blocks, order, starts_of))
-        replies = Parcels({"rank": np.uint32})
+        """Sample-sort suffixes over all blocks, and let each block `keep` the ranks of its own."""
+        dispatch = self.dispatcher(blocks, order, starts_of)
+        questions, replies = Parcels(order.columns), Parcels({"rank": np.uint32})
 
         def ask(block: Block) -> pa.Table:
-            starts = starts_of(block)
-            routes = order.route(block, starts, splitters.value)
-            shards = np.concatenate([route.shards for route in routes])
-            by_shard = np.argsort(shards, kind="stable")
-            columns = {k: v[by_shard] for k, v in order.questions(block, starts, routes).items()}
-            return questions.send(block.number, shards[by_shard], columns)
+            sent = dispatch(block)
+            return questions.send(block.number, sent.shards, sent.questions())
 
         def answer(parcels):
             ranks = order.rank(questions.open(parcels))
-            count = pa.array(np.full(len(parcels), ranks.max() + 1))
+            count = pa.array(np.full(len(parcels), ranks.max() + 1, np.int64))
             return replies.send_back(parcels, {"rank": ranks}).append_column("ranks", count)
 
         asked = map_blocks(blocks, ask, questions.schema).groupBy("shard")
         answered = asked.applyInArrow(answer, f"{replies.schema}, ranks long")
         answered = self.scratch.store(answered, "suffix-ranks")
-        first_ranks = context.broadcast(_first_ranks(answered))
+        first_ranks = blocks.sparkSession.sparkContext.broadcast(_first_ranks(answered))
 
         def finish(block: Block, parcels: pa.Table) -> pa.Table:
-            starts, first = starts_of(block), first_ranks.value
-            routes = order.route(block, starts, splitters.value)
-            shards = np.concatenate([route.shards for route in routes])
-            received = first[shards]
-            received[np.argsort(shards, kind="stable")] += replies.open(parcels)["rank"]
-            ranks = np.empty(len(starts), np.min_scalar_type(first[-1]))
-            for route in routes:
-                own, received = np.split(received, [len(route.shards)])
-                ranks[route.members] = route.groups.spread(own.astype(ranks.dtype))
-            return keep(block, ranks)
+            sent, first = dispatch(block), first_ranks.value
+            ranks = first.take(sent.shards) + replies.open(parcels)["rank"]
+            return keep(block, sent.spread(ranks.astype(np.min_scalar_type(first[-1]))))
 
         ranked = self.scratch.store(deliver(blocks, answered, finish, BLOCKS), "suffix-blocks")
         self.scratch.release(blocks, answered)
         return Ranked(ranked, int(first_ranks.value[-1]))
 
     def _splitters(
-        self,
-        blocks: DataFrame,
-        order: _BySymbols | _ByMerging,
-        starts_of: Callable[[Block], np.ndarray],
+        self, blocks: DataFrame, order: _Order, starts_of: Callable[[Block], np.ndarray]
     ) -> Arrays:
         """Evenly spaced keys of a sorted random sample. They decide the balance, not the result."""
         columns = [name for name in order.columns if name.endswith("key")]

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import (
-    Groups,
     as_list,
     bounds_of,
     owners_of,
@@ -21,18 +20,11 @@ from skyledger.llm.arrays import (
     true_runs,
     unpack_binaries,
 )
-from skyledger.llm.blocks import Block, Parcels, RoundTrip
-from skyledger.llm.repeat_candidates import (
-    DIGEST,
-    PHRASE_BLOCK_BYTES,
-    SEED_BYTES,
-    candidate_suffixes,
-    cut_phrases,
-)
+from skyledger.llm.blocks import Block
+from skyledger.llm.repeat_candidates import SEED_BYTES, SPAN, candidate_suffixes, phrase_blocks
 from skyledger.llm.scratch import Scratch, settle
-from skyledger.llm.skew import with_group_totals
-from skyledger.llm.suffix_array import SUFFIXES_PER_SHARD, rank_suffixes
-from skyledger.llm.texts import shards_for, text_slices
+from skyledger.llm.suffix_array import SUFFIXES_PER_SHARD, find_preceded
+from skyledger.llm.texts import text_slices
 
 _ADDED = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -44,7 +36,7 @@ def remove_repeated_passages(
 
     Adds `n_bytes`, `n_removed`, `spans` (the maximal removed runs, as byte offsets with the end
     excluded) and `kept` (the remaining bytes, which may end within a character). The suffixes that
-    can repeat are sorted by `rank_suffixes`. Adjacent ones with a common prefix of `width` bytes
+    can repeat are sorted by `find_preceded`. Adjacent ones with a common prefix of `width` bytes
     form a group, in which the first document keeps its occurrences and all others lose theirs.
 
     A null text is empty, and texts of any length are judged whole. Repeats within a document stay,
@@ -56,19 +48,25 @@ def remove_repeated_passages(
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), _bytes(F.col("text"))
     )
-    phrases = cut_phrases(texts, width)
-    digest = F.unhex(F.md5("phrase"))
 
     with Scratch(docs.sparkSession) as scratch:
-        once = phrases.groupBy("phrase").agg(F.min("doc_id").alias("owner"))
-        shards = shards_for(docs, PHRASE_BLOCK_BYTES)
-        suffixes = candidate_suffixes(once.withColumn("digest", digest), width, shards)
+        phrases = scratch.store(phrase_blocks(texts, width), "phrases")
+        copies = scratch.store(phrases.select(F.inline("copies")), "copied-phrases")
+        suffixes = candidate_suffixes(phrases, width, shards=max(1, phrases.count()))
         suffixes = scratch.store(suffixes, "suffix-blocks")
-        ranked = rank_suffixes(suffixes, width, scratch, suffixes_per_shard)
-        repeats = _compare_adjacent(ranked.blocks, width, suffixes_per_shard)
-        repeats = scratch.store(repeats, "repeats")
-        places = phrases.withColumns({"digest": digest, "size": F.length("phrase")}).drop("phrase")
-        spans = settle(_document_spans(scratch.store(places, "phrases"), repeats), "spans")
+        scratch.release(phrases)
+        repeats = find_preceded(
+            suffixes,
+            width,
+            scratch,
+            suffixes_per_shard,
+            owners_of=lambda block: np.repeat(block["doc_id"], block["length"]),
+            finish=lambda block, preceded: _repeated_spans(block, preceded, width),
+            schema=SPAN,
+        )
+        by_document = repeats.union(copies).groupBy("doc_id", "text_hash")
+        listed = F.collect_set(F.struct("start", "end")).alias("spans")
+        spans = settle(by_document.agg(listed), "spans")
 
     docs = docs.drop("n_bytes", "n_removed", "spans", "kept")
     same = (docs["doc_id"] == spans["doc_id"]) & (F.xxhash64(docs["text"]) == spans["text_hash"])
@@ -92,55 +90,14 @@ def _bytes(text: Column) -> Column:
     return F.coalesce(text.cast("binary"), F.lit(b"")).alias("text")
 
 
-def _compare_adjacent(ranked: DataFrame, width: int, per_shard: int) -> DataFrame:
-    """The `spans` of each phrase whose neighbours in the suffix array have an earlier `owner`."""
-
-    def local_groups(block: Block) -> tuple[Groups, np.ndarray, np.ndarray]:
-        ranks, owners = block["rank"].astype(np.uint64), np.repeat(block["owner"], block["length"])
-        spare_bits = np.uint64(63 - int(ranks.max(initial=0)).bit_length())
-        groups = Groups(ranks << spare_bits)
-        return groups, owners, groups.reduce(np.minimum, owners)
-
-    def ask(block: Block) -> tuple[np.ndarray, dict]:
-        groups, _, first = local_groups(block)
-        shards, places = np.divmod(block["rank"][groups.firsts].astype(np.int64), per_shard)
-        return shards, {"place": places, "owner": first}
-
-    def answer(asked: dict) -> dict:
-        first = np.full(per_shard, np.iinfo(np.int64).max)
-        np.minimum.at(first, asked["place"], asked["owner"])
-        return {"preceded": first[asked["place"]] < asked["owner"]}
-
-    def finish(block: Block, replies: dict) -> pa.Table:
-        groups, owners, first = local_groups(block)
-        repeated = groups.spread(replies["preceded"]) | (groups.spread(first) < owners)
-        bounds = bounds_of(block["length"])
-        places, lengths = true_runs(repeated, bounds)
-        run = np.searchsorted(bounds, places, "right") - 1
-        starts = block["offset"][run] + places - bounds[run]
-        digests = pack_binaries(block["digest"].view(DIGEST)[run], np.ones(len(run), int))
-        spans = _spans(starts, starts + lengths + width - 1)
-        return pa.table({"digest": digests, "doc_id": block["owner"][run], "span": spans})
-
-    questions = Parcels({"place": np.uint32, "owner": np.int64})
-    return RoundTrip(questions, Parcels({"preceded": bool}), ask, answer).join(
-        ranked, finish, "digest binary, doc_id long, span struct<start: long, end: long>"
-    )
-
-
-def _document_spans(places: DataFrame, repeats: DataFrame) -> DataFrame:
-    """Per document, its repeated spans, which may overlap.
-
-    A phrase was sorted on behalf of its first document. All its windows precede those of any other.
-    """
-    owned = with_group_totals(places, "digest", ["doc_id", "offset"], owner=F.min("doc_id"))
-    offset, keys = F.col("offset"), ["doc_id", "text_hash"]
-    whole = owned.where("doc_id > owner").select(*keys, offset, offset + F.col("size"))
-    parts = places.join(repeats, ["digest", "doc_id"]).select(
-        *keys, offset + F.col("span.start"), offset + F.col("span.end")
-    )
-    spans = whole.union(parts).toDF(*keys, "start", "end")
-    return spans.groupBy(*keys).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+def _repeated_spans(block: Block, preceded: np.ndarray, width: int) -> pa.Table:
+    """The span that each run of preceded suffixes covers with its windows."""
+    bounds = bounds_of(block["length"])
+    places, lengths = true_runs(preceded, bounds)
+    run = np.searchsorted(bounds, places, "right") - 1
+    starts = block["start"][run] + places - bounds[run]
+    document = {name: block[name][run] for name in ("doc_id", "text_hash")}
+    return pa.table(document | {"start": starts, "end": starts + lengths + width - 1})
 
 
 def _cut_spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -160,13 +117,10 @@ def _cut(texts: pa.Array, spans: pa.Array) -> dict:
     starts, lengths = true_runs(removed, bounds)
     counts = np.diff(np.searchsorted(starts, bounds))
     starts, n_removed = starts - np.repeat(bounds[:-1], counts), sums_of(lengths, counts)
+    merged = pa.StructArray.from_arrays([starts, starts + lengths], ["start", "end"])
     return {
         "n_bytes": sizes.astype(np.int64),
         "n_removed": n_removed,
-        "spans": pack_lists(_spans(starts, starts + lengths), counts),
+        "spans": pack_lists(merged, counts),
         "kept": pack_binaries(data[~removed], sizes - n_removed),
     }
-
-
-def _spans(starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return pa.StructArray.from_arrays([starts, ends], ["start", "end"])

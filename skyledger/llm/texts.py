@@ -60,7 +60,7 @@ def text_runs(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iter
 
 def text_slices(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about `limit` bytes together."""
-    return slices(pc.binary_length(texts).to_numpy() + _ROW_BYTES, limit)
+    return slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, limit)
 
 
 def with_text_columns(
