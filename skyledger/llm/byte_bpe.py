@@ -9,14 +9,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import pack_binaries, pack_lists, slices, sums_of, unpack_binaries
 from skyledger.llm.blocks import Block
-from skyledger.llm.pretokens import BYTE_LEVEL_PATTERN, join_distinct_pretokens
+from skyledger.llm.pretokens import BYTE_LEVEL_PATTERN, join_distinct_pretokens, splitter
 from skyledger.llm.texts import in_small_batches
 
 # A vocabulary goes to every task, so it must stay within these bounds.
@@ -83,7 +82,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     return join_distinct_pretokens(
         docs,
-        split=regex.compile(vocabulary.pattern).findall,
+        split=splitter(vocabulary.pattern),
         arrange=lambda slots, counts: {"slot": slots, "n_words": counts},
         evaluate=merge,
         value_type=bytes,

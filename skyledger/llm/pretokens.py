@@ -5,11 +5,15 @@ A pre-token is a stretch of text, roughly a word, that a tokenizer never merges
 
 from __future__ import annotations
 
+import re
+import sys
 from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
+import tiktoken
 from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 
@@ -30,6 +34,33 @@ from skyledger.llm.texts import shards_for, slots_by_frequency
 BYTE_LEVEL_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+_NON_CHARACTER = "\uffff"
+
+
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function that finds the pattern's matches in a text, as the tokenizer libraries would.
+
+    Python's `regex` is several times faster, but may know letters and digits that are newer than
+    their Unicode tables. In the rare text that has any, it is shown a non-character in their place.
+    """
+    compiled, newer = regex.compile(pattern), _newer_letters_and_digits()
+    might_be_newer = re.compile(f"[{min(newer, default=_NON_CHARACTER)}-{chr(sys.maxunicode)}]")
+    hidden = dict.fromkeys(map(ord, newer), _NON_CHARACTER)
+
+    def split(text: str) -> list[str]:
+        if not might_be_newer.search(text) or newer.isdisjoint(text):
+            return compiled.findall(text)
+        return [text[slice(*match.span())] for match in compiled.finditer(text.translate(hidden))]
+
+    return split
+
+
+def _newer_letters_and_digits() -> frozenset[str]:
+    word, single_bytes = r"[\p{L}\p{N}]+", {bytes([byte]): byte for byte in range(256)}
+    every_char = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = "".join(regex.findall(word, every_char))
+    probe = tiktoken.Encoding("", pat_str=word, mergeable_ranks=single_bytes, special_tokens={})
+    return frozenset(known) - frozenset(probe.decode(probe.encode_ordinary(known)))
 
 
 def join_distinct_pretokens(

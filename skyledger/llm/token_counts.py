@@ -15,7 +15,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from skyledger.llm.arrays import owners_of, runs, sums_of
 from skyledger.llm.blocks import Arrays, Block
-from skyledger.llm.pretokens import BYTE_LEVEL_PATTERN, join_distinct_pretokens
+from skyledger.llm.pretokens import BYTE_LEVEL_PATTERN, join_distinct_pretokens, splitter
 
 
 @dataclass(frozen=True)
@@ -85,12 +85,12 @@ def _byte_level_counter(definition: bytes) -> PieceCounter:
         raise ValueError("only byte-level tokenizers that leave their input as it is are supported")
     specials = frozenset(token["content"] for token in added)
     around_specials = regex.compile(r"(\L<specials>)" if specials else "(?!)", specials=specials)
-    pattern = regex.compile(BYTE_LEVEL_PATTERN)
+    split_plain = splitter(BYTE_LEVEL_PATTERN)
 
     def split(text: str) -> list[str]:
         words = []
         for part in around_specials.split(text):
-            words += [part] if part in specials else pattern.findall(part)
+            words += [part] if part in specials else split_plain(part)
         return words
 
     def count(words: list[str]) -> list[int]:

@@ -13,7 +13,9 @@ from skyledger.llm.queries import COUNTING_TOKENIZER, ENCODING_RANKS, tokenizer_
 from skyledger.llm.token_counts import PieceCounter, count_tokens
 from tests.llm.corpora import ODD_ROWS, documents, prose, tally
 
-ROWS = ODD_ROWS + [(i, prose(i, 60, "abé 's\n1.▁")) for i in range(40)]
+# Characters from all over Unicode, among them some that only the newest tables know.
+UNICODE = "".join(f"{chr(c)}'s" for c in range(1, 0x34000, 41) if not 0xD800 <= c < 0xE000)
+ROWS = [*ODD_ROWS, (50, UNICODE), *((i, prose(i, 60, "abé 's\n1.▁")) for i in range(40))]
 
 
 @pytest.fixture(autouse=True)
@@ -54,7 +56,8 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary):
         "test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
     )
     encoded = encode_documents(documents(spark, ROWS, "token_ids", "shard"), vocabulary)
-    assert tally(decode_documents(encoded, vocabulary), "doc_id", "token_ids", "decoded") == Counter(
+    decoded = decode_documents(encoded, vocabulary)
+    assert tally(decoded, "doc_id", "token_ids", "decoded") == Counter(
         (doc_id, tuple(library.encode_ordinary(text or "")), (text or "").encode())
         for doc_id, text in ROWS
     )
@@ -70,7 +73,8 @@ def test_unusable_ids_decode_to_null(spark, vocabulary):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_text_has_no_tokens(spark, vocabulary, rows):
-    docs, counter = documents(spark, rows), PieceCounter.from_file(tokenizer_file(COUNTING_TOKENIZER))
+    docs = documents(spark, rows)
+    counter = PieceCounter.from_file(tokenizer_file(COUNTING_TOKENIZER))
     assert count_tokens(docs, counter).collect() == [(1, 0, 0)] * len(rows)
     decoded = decode_documents(encode_documents(docs, vocabulary), vocabulary)
     assert decoded.collect() == [(1, 0, [], b"")] * len(rows)
