@@ -33,7 +33,7 @@ from skyledger.llm.arrays import (
 from skyledger.llm.texts import whole_text, with_text_columns
 
 _LEAKS = "array<struct<item_id: long, start: long, end: long, edits: long>>"
-_SPACE, _GAP, _WILDCARD = ord(" "), 0, 1
+_SPACE, _GAP = ord(" "), 0
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _HITS_AT_ONCE = 2**16
 
@@ -43,8 +43,8 @@ class MatchRule:
     """A leak is a `window` of an item's characters, with edits in up to `error_rate` of them.
 
     Windows start every `stride` characters, and the last one ends with the item. A shorter item is
-    one window, and gets fewer edits if the lemma would otherwise promise no shared `q`-gram. An item
-    of under `min_chars` characters would be found by chance, and is not looked for.
+    one window, and gets fewer edits if the lemma would otherwise promise no shared `q`-gram. An
+    item of under `min_chars` characters would be found by chance, and is not looked for.
     """
 
     window: int = 96
@@ -148,14 +148,15 @@ def _index_items(items: pa.Table, rule: MatchRule) -> dict:
     offsets = np.minimum(ranges(np.zeros_like(counts), counts) * rule.stride, slack[item])
     firsts, lengths = starts[item] + offsets, np.minimum(sizes, rule.window)[item]
 
-    columns, qgrams = np.arange(rule.window), lengths - rule.q + 1
+    qgrams = lengths - rule.q + 1
     bits = min(len(chars).bit_length() + 4, 23)
     slots = _qgram_slots(chars, rule.q, bits)[ranges(firsts, qgrams)]
     order = np.argsort(slots, kind="stable")
+    windows = chars[firsts[:, None] + np.arange(rule.window)]
     return {
         "item_ids": items["item_id"].combine_chunks(),
         "item": item,
-        "windows": np.where(columns < lengths[:, None], chars[firsts[:, None] + columns], _WILDCARD),
+        "windows": windows,
         "length": lengths,
         "slot_bounds": bounds_of(np.bincount(slots, minlength=2**bits)).astype(np.int32),
         "hit_window": owners_of(qgrams)[order].astype(np.int32),
@@ -165,7 +166,7 @@ def _index_items(items: pa.Table, rule: MatchRule) -> dict:
 
 @dataclass(frozen=True)
 class _Search:
-    """The windows of a block of items, and for each q-gram slot the windows' places that have it."""
+    """The windows of a block of items, and for each q-gram slot the places that have it."""
 
     rule: MatchRule
     item_ids: pa.Array

@@ -142,7 +142,7 @@ class _Linker:
         return tiles.mapInArrow(self._confirm, "a long, b long")
 
     def _tiles(self, seats: DataFrame) -> DataFrame:
-        """Cut both sides of each group into bounded chunks, and pair every chunk with the other's."""
+        """Cut both sides of each group into bounded chunks, and make a tile of each pairing."""
         room = F.greatest(F.col("n_shingles") / _SHINGLES_PER_SEAT, F.lit(1)) / self.tile_nodes
         probe = F.col("probe")
         sized = with_group_totals(
@@ -161,7 +161,7 @@ class _Linker:
         return copies.groupBy("group", *place).agg(both_sides).select("seats")
 
     def _screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The seats that have a likely partner. Tiles left with the same seats get the same name."""
+        """The seats that have a likely partner. Tiles left with the same seats get one name."""
         for batch in batches:
             kept, names = [], []
             for tile in self._read_tiles(batch):
@@ -213,7 +213,7 @@ class _Linker:
 
 @dataclass(frozen=True)
 class _Tile:
-    """The places of a tile's seats in its batch, and which pairs of them are likely to be linked."""
+    """The places of a tile's seats in its batch, and which pairs of them are likely links."""
 
     probes: np.ndarray
     others: np.ndarray

@@ -13,7 +13,6 @@ such as an archived archive. Only the chain of records from the file's first byt
 from __future__ import annotations
 
 import io
-import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.scratch import Scratch, settle
 from skyledger.llm.warc_writer import PAGE_ID_HEADER
 from skyledger.operators.joins import salted_join
+from skyledger.session import shuffle_partitions
 from skyledger.sources.folders import Folder, TaskFolder
 
 RECORDS = "file string, offset long, headers map<string,string>, http_head binary, payload binary"
@@ -41,6 +41,7 @@ _ARROW_RECORDS = pa.schema(
 )
 _WARC_MAGIC, _GZIP_MAGIC, _BLANK_LINE = b"WARC/1.", b"\x1f\x8b\x08", b"\r\n\r\n"
 _MAX_LINE_BYTES, _MAX_RECORD_BYTES = 2**24, 2**30
+_TASK_BYTES = 128 * 2**20
 
 
 def read_warc(spark: SparkSession, folder: str, split_bytes: int = 4 * 2**20) -> DataFrame:
@@ -57,7 +58,7 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 4 * 2**20) ->
     splits_of_file = F.ceil(F.col("size") / split_bytes)
     most, total = files.agg(F.max(splits_of_file), F.sum(splits_of_file)).first()
     starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes)))
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil((total or 0) * split_bytes / 2**26))
+    tasks = max(shuffle_partitions(spark), (total or 0) * split_bytes // _TASK_BYTES)
     splits = files.where("size > 0").withColumn("offset", starts)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +150,7 @@ class _Archive:
         self._magic = _GZIP_MAGIC if name.endswith(".gz") else _WARC_MAGIC
 
     def candidates(self, start: int, end: int) -> pa.RecordBatch:
-        """What looks like a record in a split, with its successor and where its chain leaves off."""
+        """What looks like a record in a split, with its successor and its chain's exit."""
         self._stream.seek(start)
         data, pointers = self._stream.read(end - start + len(self._magic) - 1), []
         for magic in re.finditer(re.escape(self._magic), data):

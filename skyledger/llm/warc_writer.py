@@ -20,7 +20,9 @@ from skyledger.sources.folders import Folder, TaskFolder
 # How the standard names a revisit whose payload equals that of an earlier record.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_HEADER = "WARC-Page-ID"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 # The characters that would end a header's value, or be trimmed from it.
 _UNSAFE_IN_URI = " \t\r\n"
 
@@ -41,9 +43,9 @@ def write_warc(
     lists each `file` with its `records` and `bytes`. Files appear whole or not at all, and a task
     that runs again writes the same files.
 
-    A null html is an empty payload, and a null url is `about:blank`. A page with a null id is always
-    a response. Repeated rows are all written, with the same record id. Other columns are ignored,
-    and an empty table gives no files.
+    A null html is an empty payload, and a null url is `about:blank`. A page with a null id is
+    always a response. Repeated rows are all written, with the same record id. Other columns are
+    ignored, and an empty table gives no files.
     """
     spark = pages.sparkSession
     target = Folder(spark, folder).ensure()
@@ -88,8 +90,8 @@ def _captures(pages: DataFrame) -> DataFrame:
     ).withColumn("digest", F.sha1("payload"))
     # A name-based UUID, so that a revisit can name its response without waiting for it.
     name = F.md5(F.concat_ws(" ", "page_id", "uri", "digest"))
-    uuid = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
-    return captures.withColumn("record_id", uuid)
+    uuid = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
+    return captures.withColumn("record_id", F.concat(F.lit("<urn:uuid:"), uuid, F.lit(">")))
 
 
 def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:

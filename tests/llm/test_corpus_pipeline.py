@@ -48,7 +48,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
     rows = {row.doc_id: row for row in docs.collect()}
     expected = CLEAN | {23: PLANTED[23], 24: f"{prose(4, 100)}!"}
     for doc_id, text in expected.items():
-        assert (rows[doc_id].text, rows[doc_id].n_chars, rows[doc_id].kept) == (text, len(text), "mine")
+        row = rows[doc_id]
+        assert (row.text, row.n_chars, row.kept) == (text, len(text), "mine")
 
     tokenized = STAGES[-1][1](spark, docs, data_dir)
     digests = dict(tokenized.select("doc_id", "decoded_sha256").collect())

@@ -54,8 +54,9 @@ def test_the_filter_loses_no_match_and_invents_none(spark, rule):
             if len(item) >= rule.min_chars and edits <= rule.edit_budget(len(windows[0])):
                 expected[doc_id, item_id] = edits
     benchmark = spark.createDataFrame(enumerate(items), ITEMS)
-    rows = find_leaks(documents(spark, enumerate(texts)), benchmark, rule, block_chars=300).collect()
-    assert {(row.doc_id, leak.item_id): leak.edits for row in rows for leak in row.leaks} == expected
+    judged = find_leaks(documents(spark, enumerate(texts)), benchmark, rule, block_chars=300)
+    leaks = judged.selectExpr("doc_id", "inline(leaks)").collect()
+    assert {(leak.doc_id, leak.item_id): leak.edits for leak in leaks} == expected
     assert 20 < len(expected) < len(texts)
 
 
@@ -70,7 +71,8 @@ def test_case_and_punctuation_hide_no_leak(spark):
 
 def test_a_match_never_spans_two_documents(spark):
     docs = documents(spark, [(1, ITEM[:48]), (2, ITEM[48:96])]).coalesce(1)
-    assert find_leaks(docs, spark.createDataFrame([(1, ITEM)], ITEMS)).where("contaminated").isEmpty()
+    benchmark = spark.createDataFrame([(1, ITEM)], ITEMS)
+    assert find_leaks(docs, benchmark).where("contaminated").isEmpty()
 
 
 def test_odd_rows_on_both_sides(spark):

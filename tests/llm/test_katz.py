@@ -85,12 +85,13 @@ def test_scores_equal_the_plain_models(spark, order):
     scored = training + [(i, zipf_text(i)) for i in range(200, 260)] + ODD_ROWS[6:7]
     folder = fresh_folder(spark, "model")
     fit_katz_model(documents(spark, training, "count"), folder, order, shards=5)
-    rows = score_documents(documents(spark, scored, "score"), KatzModel.load(spark, folder)).collect()
+    model = KatzModel.load(spark, folder)
+    rows = score_documents(documents(spark, scored, "score"), model).collect()
 
     plain = PlainKatz([text for _, text in training], order)
     expected = [(doc_id, *plain.scores(text)) for doc_id, text in scored]
-    assert len(rows) == len(expected)
-    for row, wanted in zip(*(sorted(r, key=lambda r: (str(r[0]), r[-1])) for r in (rows, expected))):
+    in_order = (sorted(side, key=lambda row: (str(row[0]), row[-1])) for side in (rows, expected))
+    for row, wanted in zip(*in_order, strict=True):
         assert row[:3] == wanted[:3] and row[3:] == pytest.approx(wanted[3:], rel=1e-9)
 
 
