@@ -70,7 +70,7 @@ def as_stored(observations: DataFrame) -> DataFrame:
 
 
 def load_observations(warehouse: Warehouse, request: LoadRequest, **others: DataFrame) -> None:
-    """Replace `raw_observations` and the tables in `others`; malformed lines go to `rejected_lines`.
+    """Replace `raw_observations` and any `others`. Malformed lines go to `rejected_lines`.
 
     The files are unpacked once and their readings written once, straight into the table's folders.
     """

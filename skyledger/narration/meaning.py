@@ -100,7 +100,7 @@ def _paraphrase(text: Column) -> Column:
 
 
 def _find_cues(statement: Column) -> Column:
-    """Add `cues`, a text with a space before each cue, and the `numbers` with how each is written."""
+    """Add `cues`, a text with a space before each cue, and the `numbers` as they are written."""
     plain = statement["plain"]
     cue_of = F.str_to_map(F.lit(",".join(f"{phrase}:{cue}" for phrase, cue in _CUE_OF.items())))
     cues = F.transform(
@@ -145,7 +145,7 @@ def _bind_numbers(statement: Column) -> Column:
 
 
 def _interpret(statement: Column) -> Column:
-    """Add `meaning`: the statement's `subject` and whether it `holds`, or null if that is unsure."""
+    """Add `meaning`: the statement's `subject` and whether it `holds`, or null if unsure."""
     cues, bound = statement["cues"], statement["bound"]
     unmeasured = (
         F.when(statement["text"].rlike(word_pattern(*words)), _meaning(name, F.lit(None)))
@@ -195,7 +195,7 @@ def _whole_day(statement: Column) -> Column:
 
 
 def _states(number: Column, measure: str) -> Column:
-    """Whether a number or a bound is true of a measure; null if it is absent, or perhaps rounded."""
+    """Whether a number or a bound is true of a measure; null if absent or perhaps rounded."""
     written, excess = number["written"], tenths(measure) - number["tenths"]
     clearly_off = written.contains(".") | (F.abs(excess) > 5)
     return (

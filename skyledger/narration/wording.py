@@ -36,8 +36,8 @@ CUES = {
     "free": "free",
     "and": "and",
     "then": "after|before",
-    "": "<city>|a|an|the|this|that|it|its|there|is|was|were|did|had|saw|brought|at|for|from|in|into|"
-    "of|to|but|while|with|day|day's|daily|today|over the day|during the day|in all|in total|"
+    "": "<city>|a|an|the|this|that|it|its|there|is|was|were|did|had|saw|brought|at|for|from|in|"
+    "into|of|to|but|while|with|day|day's|daily|today|over the day|during the day|in all|in total|"
     "fell from|rose from|station|report|summary|figures|reading|readings|filed|calls|shows|showed|"
     "recorded|measured|observed|reported|collected|came to|added up to|amounted to|stood at|"
     "total|totaled|totalled|speed|speeds|respectively",
@@ -69,7 +69,7 @@ UNMEASURED = {
 
 
 class Quantity(NamedTuple):
-    """A number states `measure` if its cues hold one that is `needed`, and only `allowed` others."""
+    """A number states `measure` if its cues hold one that is `needed`, the rest `allowed`."""
 
     measure: str
     needed: str
@@ -90,7 +90,9 @@ QUANTITIES = {
     "mean_temperature": Quantity("tavg_c", "mean", "temperature|reached|stayed"),
     "snow_depth": Quantity("snow_depth_mm", "depth|cover", "snow|reached|stayed"),
     "snowfall": Quantity("snowfall_mm", "snowfall|snow fell", "fell|reached|stayed"),
-    "precipitation": Quantity("precipitation_mm", "precipitation|rain|gauge|fell", "reached|stayed"),
+    "precipitation": Quantity(
+        "precipitation_mm", "precipitation|rain|gauge|fell", "reached|stayed"
+    ),
     "wind": Quantity("avg_wind_speed_ms", "wind", "mean"),
 }
 CONDITIONS = {

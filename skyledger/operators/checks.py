@@ -78,7 +78,7 @@ def fold_months(readings: DataFrame, catalog: DataFrame, bounds: ValueBounds) ->
 
     `readings` is their number, and `days` the set of their days, as `days_of_month` makes it.
     """
-    offence = first_that_applies({"no_value": F.col("raw_value").isNull(), **range_failures(bounds)})
+    offence = first_that_applies({"null": F.col("raw_value").isNull(), **range_failures(bounds)})
     month = month_of().alias("observation_date")
     alike = normalize_units(readings, catalog).groupBy(
         "station_id", "element", month, "quality_flag", offence.alias("offence")

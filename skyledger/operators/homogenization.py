@@ -79,8 +79,8 @@ def level_shifts(
 def homogenize(history: DataFrame, search: ShiftSearch) -> DataFrame:
     """Each high and low with the `adjustment_c` that brings it to the station's present level.
 
-    `status` is 'adjusted', 'unchanged' if no shift follows the day, 'unsized' if one of unknown size
-    does, or 'untested' for a series that could not be judged. The last two have no adjustment.
+    `status` is 'adjusted', 'unchanged' if no shift follows the day, 'unsized' if one of unknown
+    size does, or 'untested' for a series that could not be judged. The last two have no adjustment.
     """
     listed = F.sort_array(F.collect_list(F.struct("month", "shift_c")))
     per_series = search.tested.withColumn("tested", F.lit(True)).join(

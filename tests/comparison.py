@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import io
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import numpy as np
@@ -58,10 +60,23 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
 
 @contextmanager
 def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
-    """A list that ends up with the rows shuffled by each stage that ran inside the block."""
-    context, counts = spark.sparkContext._jsc.sc(), []
-    first_stage = context.dagScheduler().nextStageId()
-    yield counts
-    context.listenerBus().waitUntilEmpty()
-    for stage in range(first_stage, context.dagScheduler().nextStageId()):
-        counts.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+    """A list that ends up with the rows shuffled by each stage in the block, from an event log."""
+    jvm, context, counts = spark._jvm, spark.sparkContext._jsc.sc(), []
+    settings = jvm.org.apache.spark.SparkConf(False).set("spark.eventLog.compress", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "test", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield counts
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        written = b"".join(file.read_bytes() for file in Path(folder).rglob("events_*"))
+    for event in map(json.loads, written.splitlines()):
+        if event["Event"] == "SparkListenerStageCompleted":
+            metrics = {m["Name"]: m["Value"] for m in event["Stage Info"]["Accumulables"]}
+            counts.append(metrics.get("internal.metrics.shuffle.write.recordsWritten", 0))

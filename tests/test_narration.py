@@ -165,7 +165,7 @@ def test_a_worker_that_dies_late_loses_only_its_call(spark, warehouse, tmp_path)
             os._exit(1)
         return StandInModel.answer(records)
 
-    days = materialize(mart_frame(spark, ({"observation_date": day(n)} for n in range(800))), "days")
+    days = mart_frame(spark, ({"observation_date": day(n)} for n in range(800)))
     with pytest.raises(Exception, match="exited unexpectedly"):
         narrate_pending(warehouse, days, NarrationSettings(model_that(dies_in_the_seventh_call)))
     Path(warehouse.root, "call-journal/after-0/.half-written.draft").write_text('{"call_id": 99')

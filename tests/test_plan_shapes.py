@@ -16,6 +16,7 @@ from skyledger.session import session_setting
 from tests.builders import day, inventory_line, reading, station_line, write_archive
 from tests.comparison import physical_plan, shuffled_rows
 
+THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 PER_STATION_QUERIES = [
     climate.monthly_station_summary,
     climate.temperature_anomalies,
@@ -71,7 +72,7 @@ def test_the_checks_shuffle_only_the_mart_rows_that_offend(spark, small_dir):
 
 
 def test_the_views_are_lazy_and_let_a_date_filter_reach_the_scan(spark, small_dir):
-    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with session_setting(spark, THRESHOLD, "-1"):
         with shuffled_rows(spark) as stages:
             WeatherModels.from_archive(spark, small_dir).publish_views()
         one_day = spark.table("int_weather_observations").where("observation_date = '2024-03-05'")
@@ -89,7 +90,7 @@ def test_a_small_scope_shuffles_only_its_own_stations(spark, tmp_path, model):
         inventory_lines=[inventory_line(station, "TMAX") for station in stations],
         raw_observations=[reading(s, day(n), "TMAX", n) for s in stations for n in range(60)],
     )
-    with shuffled_rows(spark) as stages:
+    with session_setting(spark, THRESHOLD, "-1"), shuffled_rows(spark) as stages:
         assert len(getattr(WeatherModels.from_archive(spark, folder), model).collect()) == 300
     assert max(stages) == 300
 

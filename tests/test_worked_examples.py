@@ -100,7 +100,8 @@ def test_spells_include_their_thresholds_and_cross_the_new_year(run):
 
 
 def test_rolling_periods_count_calendar_days(run):
-    weather = series("TMAX", [100, *[None] * 5, 200, 400]) + series("PRCP", [10, *[None] * 28, 9, 0])
+    weather = series("TMAX", [100, *[None] * 5, 200, 400])
+    weather += series("PRCP", [10, *[None] * 28, 9, 0])
     assert [row[1:] for row in run(climate.rolling_weather, weather)] == [
         (day(0), 10.0, 1.0, 1, None, 0),
         (day(6), 15.0, 1.0, 1, None, 6),
@@ -172,7 +173,8 @@ def test_rain_events_chain_over_adjacent_days_only(run):
 def test_of_conflicting_values_the_latest_may_be_the_smallest(run):
     correction = reading("XX1", day(0), "TMAX", 3, received_at=datetime(2024, 2, 1))
     highs = series("TMAX", [5, 5]) * 2 + [correction, reading("XX1", day(1), "TMAX", 9, "X")]
-    assert run(quality.conflicting_readings, highs) == [("XX1", day(0), "TMAX", 3, 2, 3, 5, 3, True)]
+    found = run(quality.conflicting_readings, highs)
+    assert found == [("XX1", day(0), "TMAX", 3, 2, 3, 5, 3, True)]
 
 
 def test_a_frequent_value_has_two_percent_of_two_hundred_readings(run):
