@@ -24,7 +24,7 @@ MIN_LANGUAGE_SCORE = 0.2
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in none of the languages that the corpus's own labels teach.
 
-    Null texts and texts without a letter go. A null `lang` only keeps a row from being learned from,
+    Null texts and texts without a letter go. A row with a null `lang` is just not learned from,
     but if no row has one, no language is known and all go.
     """
     judged = identify_languages(_boxed(docs), fit_language_model(docs))
@@ -89,7 +89,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each one's result for the next to read."""
+    """Apply the stages to the folder's documents, storing each result for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
@@ -97,5 +97,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """Each whole row in the struct `document`, where no operator's columns can clash with its own."""
+    """Each whole row in the struct `document`, where no operator's columns can clash with it."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
