@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,14 @@ from skyledger.llm.blocks import (
     shard_of,
 )
 from skyledger.llm.scratch import Scratch, settle, write_table
-from skyledger.llm.texts import shards_for, slots_by_frequency, split_words
+from skyledger.llm.texts import (
+    in_small_batches,
+    shards_for,
+    slots_by_frequency,
+    split_words,
+    text_runs,
+    whole_text,
+)
 from skyledger.operators.relational import union_all
 from skyledger.sources.folders import Folder
 
@@ -54,9 +62,6 @@ RELIABLE_COUNT = 5
 _TEXT_BYTES = 8 * 2**20
 _NO_CONTEXT, _END_MARK, _START_MARK = 0, 1, 2
 _DESCRIPTION = "model.json"
-# An n-gram h w is known by its context h, its suffix h' w, and the shorter context h'.
-_PARTS = ("context", "suffix", "shorter")
-_COUNTS = Parcels({**dict.fromkeys(_PARTS, np.uint64), "count": np.uint32})
 _MASSES = Parcels({"key": np.uint64, "count": np.int64, "freed": float, "lower": float})
 _ENTRIES = Parcels({"count": np.int64, "weight": float})
 
@@ -97,15 +102,17 @@ def fit_katz_model(docs: DataFrame, folder: str, order: int = 2, shards: int = 0
     spark = docs.sparkSession
     model = KatzModel(folder, shards or shards_for(docs, _TEXT_BYTES))
     with Scratch(spark) as scratch:
-        tokens = scratch.store(document_blocks(docs, _tokenize, _TEXT_BYTES), "tokens")
-        for length in range(1, order + 1):
-            counts = scratch.store(_count_ngrams(tokens, length, model.shards), "ngram-counts")
+        levels = [scratch.store(_count_in_texts(docs, order, model.shards), "ngram-counts")]
+        for length in range(order - 1, 0, -1):
+            shorter = _count_suffixes(levels[0], length, model.shards)
+            levels.insert(0, scratch.store(shorter, "ngram-counts"))
+        for length, counts in enumerate(levels, 1):
             frequencies, total = _count_counts(counts)
             model = replace(model, discounts=[*model.discounts, good_turing(frequencies)])
             if length == 1:
                 model = replace(model, tokens=total, vocabulary=sum(frequencies))
-            write_table(map_blocks(counts, _by_key, BLOCKS), f"{folder}/ngrams-{length}")
             write_table(_weigh_contexts(counts, length, model), f"{folder}/contexts-{length}")
+            write_table(_by_key(counts, length), f"{folder}/ngrams-{length}")
             scratch.release(counts)
     Folder(spark, folder).create_text(_DESCRIPTION, json.dumps(asdict(model)))
     return model
@@ -140,8 +147,9 @@ def score_documents(docs: DataFrame, model: KatzModel, passes: int = 2) -> DataF
     lengths = range(1, len(model.discounts) + 1)
 
     def keys_of(block: Block) -> Iterator[np.ndarray]:
-        for _, ngrams in zip(lengths, _ngrams_by_length(block)):
-            yield from (ngrams["key"], ngrams["context"])
+        words = _ngrams_ending_each_token(block, len(lengths))
+        for length in lengths:
+            yield from _keys(words[-length:])
 
     def finish(block: Block, entries: Iterator[Arrays]) -> pa.Table:
         sizes = block["n_words"] + 1
@@ -173,36 +181,73 @@ def _tokenize(texts: pa.Array) -> Arrays:
     return {"word": string_hashes(spellings), "slot": slots, "n_words": counts}
 
 
-def _ngrams_by_length(block: Block) -> Iterator[Arrays]:
-    """For lengths 1, 2 and so on, the `key` and the parts of the n-gram that each token ends."""
-    suffix = np.insert(block["word"][block["slot"]], np.cumsum(block["n_words"]), _END_MARK)
-    shorter = context = np.full_like(suffix, _NO_CONTEXT)
-    while True:
-        key = pair_hashes(context, suffix)
-        yield {"key": key, "context": context, "suffix": suffix, "shorter": shorter}
-        shorter, context, suffix = context, np.roll(key, 1), key
-        context[bounds_of(block["n_words"] + 1)[:-1]] = _START_MARK
+def _ngrams_ending_each_token(tokens: Block | Arrays, length: int) -> list[np.ndarray]:
+    """The words of the n-grams, as one array of hashes for each place in them."""
+    sizes = tokens["n_words"]
+    words = [np.insert(tokens["word"].take(tokens["slot"]), np.cumsum(sizes), _END_MARK)]
+    while len(words) < length:
+        words.insert(0, np.roll(words[0], 1))
+        words[0][bounds_of(sizes + 1)[:-1]] = _START_MARK
+    return words
+
+
+def _keys(words: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of some n-grams, and those of their contexts."""
+    context = reduce(pair_hashes, words[:-1], np.full_like(words[-1], _NO_CONTEXT))
+    return pair_hashes(context, words[-1]), context
+
+
+def _words(counts: Block | Arrays, length: int) -> list[np.ndarray]:
+    return [counts[f"word{place}"] for place in range(length)]
+
+
+def _count_parcels(length: int) -> Parcels:
+    return Parcels({f"word{place}": np.uint64 for place in range(length)} | {"count": np.int64})
+
+
+def _add_up(words: Sequence[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, Arrays]:
+    """The keys of the distinct n-grams, ascending, and their words and summed counts."""
+    groups = Groups(_keys(words)[0])
+    columns = {f"word{place}": own.take(groups.firsts) for place, own in enumerate(words)}
+    return groups.keys, columns | {"count": groups.reduce(np.add, counts)}
 
 
-def _count_ngrams(tokens: DataFrame, length: int, shards: int) -> DataFrame:
-    """A block per shard with the parts and the count of each distinct n-gram, by context."""
+def _send_counts(words: Sequence[np.ndarray], counts: np.ndarray, shards: int) -> pa.Table:
+    keys, columns = _add_up(words, counts)
+    return _count_parcels(len(words)).send(0, shard_of(keys, shards), columns)
 
-    def count_block(block: Block) -> pa.Table:
-        ngrams = next(n for i, n in enumerate(_ngrams_by_length(block), 1) if i == length)
-        groups = Groups(ngrams["key"])
-        columns = {part: ngrams[part][groups.firsts] for part in _PARTS} | {"count": groups.sizes}
-        return _COUNTS.send(block.number, shard_of(groups.keys, shards), columns)
 
-    def add_up(parcels):
-        found = _COUNTS.open(parcels)
-        groups = Groups(pair_hashes(found["context"], found["suffix"]))
-        columns = {part: found[part][groups.firsts] for part in _PARTS}
-        columns["count"] = groups.reduce(np.add, found["count"].astype(np.int64))
-        order = hash_order(columns["context"])
-        return block_row(parcels["shard"][0].as_py(), {k: v[order] for k, v in columns.items()})
+def _gather_counts(parcels: DataFrame, length: int) -> DataFrame:
+    """A block per shard with the words and the count of each distinct n-gram."""
 
-    parcels = map_blocks(tokens, count_block, _COUNTS.schema)
-    return parcels.groupBy("shard").applyInArrow(add_up, BLOCKS)
+    def gather(received):
+        found = _count_parcels(length).open(received)
+        _, columns = _add_up(_words(found, length), found["count"])
+        # In this order the first words take almost no room.
+        order = hash_order(columns["word0"])
+        return block_row(received["shard"][0].as_py(), {k: v[order] for k, v in columns.items()})
+
+    return parcels.groupBy("shard").applyInArrow(gather, BLOCKS)
+
+
+def _count_in_texts(docs: DataFrame, length: int, shards: int) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in text_runs(batches, "text", _TEXT_BYTES):
+            words = _ngrams_ending_each_token(_tokenize(run["text"]), length)
+            yield from _send_counts(words, np.ones(len(words[0]), np.int8), shards).to_batches()
+
+    texts = in_small_batches(docs).select(whole_text().alias("text"))
+    return _gather_counts(texts.mapInArrow(count, _count_parcels(length).schema), length)
+
+
+def _count_suffixes(longer: DataFrame, length: int, shards: int) -> DataFrame:
+    """Count n-grams from those one word longer. Thanks to the start marks, each ends one."""
+
+    def drop_first_word(block: Block) -> pa.Table:
+        return _send_counts(_words(block, length + 1)[1:], block["count"], shards)
+
+    parcels = map_blocks(longer, drop_first_word, _count_parcels(length).schema)
+    return _gather_counts(parcels, length)
 
 
 def _count_counts(counts: DataFrame) -> tuple[list[int], int]:
@@ -220,17 +265,22 @@ def _count_counts(counts: DataFrame) -> tuple[list[int], int]:
     return [frequencies.get(count, 0) for count in range(largest + 1)], sum(row[2] for row in rows)
 
 
-def _by_key(counts: Block) -> pa.Table:
-    keys = pair_hashes(counts["context"], counts["suffix"])
-    order = hash_order(keys)
-    return block_row(counts.number, {"key": keys[order], "count": counts["count"][order]})
+def _by_key(counts: DataFrame, length: int) -> DataFrame:
+    """The table of n-grams."""
+
+    def index(block: Block) -> pa.Table:
+        keys, _ = _keys(_words(block, length))
+        order = hash_order(keys)
+        return block_row(block.number, {"key": keys[order], "count": block["count"][order]})
+
+    return map_blocks(counts, index, BLOCKS)
 
 
 def _weigh_contexts(counts: DataFrame, length: int, model: KatzModel) -> DataFrame:
     """The table of contexts. A weight is the freed mass over the lower order's unused mass."""
 
     def masses(block: Block, lower: np.ndarray) -> pa.Table:
-        count, groups = block["count"], Groups(block["context"], np.arange(len(lower)))
+        count, groups = block["count"], Groups(_keys(_words(block, length))[1])
         terms = {"count": count, "freed": count - model.discounted(length, count), "lower": lower}
         sums = {name: groups.reduce(np.add, values) for name, values in terms.items()}
         shards = shard_of(groups.keys, model.shards)
@@ -256,7 +306,7 @@ def _weigh_contexts(counts: DataFrame, length: int, model: KatzModel) -> DataFra
             counts,
             model,
             [length - 1],
-            lambda block: (block["suffix"], block["shorter"]),
+            lambda block: _keys(_words(block, length)[1:]),
             with_lower_order,
             _MASSES.schema,
         )
