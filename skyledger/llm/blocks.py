@@ -217,7 +217,8 @@ class RoundTrip:
             return self.questions.send(block.number, *self.ask(block))
 
         def reply(parcels: pa.Table, *known: Block | None) -> pa.Table:
-            return self.replies.send_back(parcels, self.answer(self.questions.open(parcels), *known))
+            answers = self.answer(self.questions.open(parcels), *known)
+            return self.replies.send_back(parcels, answers)
 
         # Both uses of the blocks read this one shuffle, so they are computed and written once.
         blocks = blocks.repartition("block")

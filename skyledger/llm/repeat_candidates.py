@@ -81,8 +81,9 @@ def phrase_blocks(texts: DataFrame, width: int) -> DataFrame:
 
     place, phrase = ["doc_id", "text_hash", "start"], F.col("phrase")
     key = F.when(phrase.isNull(), F.xxhash64(*place)).otherwise(F.xxhash64(phrase))
-    phrases = in_small_batches(texts).mapInArrow(cut, f"{SPAN}, phrase binary")
-    # With its rows in order, a task that runs again makes the same blocks.
+    # With its rows in order, a task that runs again weeds out the same and makes the same blocks.
+    texts = in_small_batches(texts).sortWithinPartitions("doc_id", "text_hash")
+    phrases = texts.mapInArrow(cut, f"{SPAN}, phrase binary")
     ordered = phrases.repartition(key).sortWithinPartitions(key, *place)
     return ordered.mapInArrow(gather, f"{BLOCKS}, copies array<struct<{SPAN}>>")
 

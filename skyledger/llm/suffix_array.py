@@ -335,7 +335,7 @@ class _Sorter:
     def dispatcher(
         self, blocks: DataFrame, order: _Order, starts_of: Callable[[Block], np.ndarray]
     ) -> Callable[[Block], _Dispatch]:
-        """Divide the keys into ranges of about equal size, and say how a block deals out its own."""
+        """Divide the keys into about equal ranges, and say how a block deals out its own."""
         splitters = blocks.sparkSession.sparkContext.broadcast(
             self._splitters(blocks, order, starts_of)
         )

@@ -37,14 +37,16 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     """The same rows, after lowering their session's limit on batches sent to Python.
 
     A batch is held several times over outside the JVM's heap, and whole texts fill the default of
-    64 MB at once. The limit is read when a plan runs, so it has to stay set. No result depends on it.
+    64 MB at once. The limit is read when a plan runs, so it has to stay set. It changes no result.
     """
     if size_setting(rows.sparkSession, _BATCH_SETTING) > _BATCH_BYTES:
         rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return rows
 
 
-def text_runs(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+def text_runs(
+    batches: Iterator[pa.RecordBatch], column: str, size: int
+) -> Iterator[pa.RecordBatch]:
     """A task's rows, regrouped so that `column` has about `size` bytes in each run."""
     pending, pending_bytes = [], 0
     for batch in batches:
