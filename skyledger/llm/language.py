@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import as_list, changes, distinct, pack_lists, slices
@@ -37,6 +37,11 @@ class LanguageModel:
     weights: np.ndarray
 
 
+def has_letter() -> Column:
+    """Whether the `text` can have a language at all."""
+    return F.col("text").rlike(r"\p{L}")
+
+
 def fit_language_model(
     labelled: DataFrame, texts_per_language: int = 1000, landmarks: int = 512, ridge: float = 0.01
 ) -> LanguageModel:
@@ -94,7 +99,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _sample(labelled: DataFrame, size: int, max_languages: int) -> tuple[list[str], DataFrame]:
     """The languages, and for each the texts with the smallest hashes."""
     usable = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+        F.col("lang").isNotNull() & has_letter()
     )
     sizes = usable.groupBy("lang").agg(F.approx_count_distinct("text"))
     sizes = dict(sizes.limit(max_languages + 1).collect())

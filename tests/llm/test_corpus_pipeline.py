@@ -57,6 +57,17 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
     assert digests[24] == hashlib.sha256(expected[24].encode()).hexdigest()
 
 
+def test_without_labels_only_texts_without_a_letter_go(spark, data_dir):
+    docs = documents(spark, [(1, "Words"), (2, "123"), (3, None)]).withColumn("lang", F.lit(None))
+    assert tally(STAGES[0][1](spark, docs, data_dir), "doc_id") == {(1,): 1}
+
+
+def test_a_script_that_no_label_teaches_is_rejected(spark, data_dir):
+    docs = documents(spark, [*CLEAN.items(), (99, prose(99, 200, "абвгдежзик"))])
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") < 15, "xx"))
+    assert {row.doc_id for row in STAGES[0][1](spark, docs, data_dir).collect()} == set(CLEAN)
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, data_dir):
     corpus(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert run(spark, data_dir).count() == 0
