@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.byte_bpe import Vocabulary, decode_documents, encode_documents
 from skyledger.llm.decontamination import find_leaks
-from skyledger.llm.language import UNDETERMINED, fit_language_model, identify_languages
+from skyledger.llm.language import UNDETERMINED, fit_language_model, has_letter, identify_languages
 from skyledger.llm.near_dedup import find_near_duplicates
 from skyledger.llm.queries import ENCODING_RANKS, read_table, tokenizer_file
 from skyledger.llm.scratch import settle
@@ -24,10 +24,13 @@ MIN_LANGUAGE_SCORE = 0.2
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in none of the languages that the corpus's own labels teach.
 
-    Null texts and texts without a letter go. A row with a null `lang` is just not learned from,
-    but if no row has one, no language is known and all go.
+    Null texts and texts without a letter go. A row with a null `lang` is just not learned from. If
+    no row has one, there is nothing to judge by, and every text with a letter stays.
     """
-    judged = identify_languages(_boxed(docs), fit_language_model(docs))
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(has_letter())
+    judged = identify_languages(_boxed(docs), model)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return judged.where(known).select("document.*")
 
