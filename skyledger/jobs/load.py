@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.config import DEFAULT_WINDOW, DateWindow
 from skyledger.functions.dates import month_of
-from skyledger.operators.joins import without_matches
+from skyledger.operators.joins import MAX_CODES, without_matches
 from skyledger.schemas import OBSERVATION_FIELDS
 from skyledger.sources.archive import Archive
 from skyledger.sources.catalogs import element_catalog, quality_flag_catalog
@@ -44,6 +44,11 @@ class LoadRequest:
     flags: DataFrame | None = None
     metadata: Sequence[FixedWidthFile] = METADATA_FILES
 
+    def __post_init__(self) -> None:
+        for codes in (self.catalog, self.flags):
+            if codes is not None and not codes.offset(MAX_CODES).isEmpty():
+                raise ValueError(f"a lookup is broadcast, and may have at most {MAX_CODES} rows")
+
     @classmethod
     def from_archive(
         cls, archive: Archive, metadata: Sequence[FixedWidthFile] = METADATA_FILES

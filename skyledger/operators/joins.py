@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.session import shuffle_partitions
 
+MAX_CODES = 10_000
 _LOOKUP_COPIES = 8
 
 
@@ -100,6 +101,7 @@ def code_list(side: DataFrame) -> DataFrame:
 
     Such a list has one row per code that the source defines, a few hundred at most however large
     the archive is. It is always broadcast, since a shuffle on so few codes could not spread at all.
+    A load refuses a caller's own list if it has more than `MAX_CODES` rows.
     """
     return F.broadcast(side)
 

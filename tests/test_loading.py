@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from skyledger import schemas
 from skyledger.jobs.load import LoadRequest, StrictLoadError, load_observations, load_raw_layer
 from skyledger.models import WeatherModels
+from skyledger.operators.joins import MAX_CODES
 from skyledger.operators.relational import literal_rows
 from skyledger.schemas import OBSERVATION_FIELDS
 from skyledger.session import scratch_root
@@ -110,6 +111,12 @@ def test_a_layer_that_a_stop_left_mixed_is_refused_until_loaded_again(warehouse,
     assert WeatherModels.from_warehouse(warehouse).stg_observations.count() == 1
 
 
+def test_a_lookup_too_large_to_broadcast_is_refused(spark, request_for):
+    request_for({}, catalog=spark.range(MAX_CODES))
+    with pytest.raises(ValueError, match="at most"):
+        request_for({}, catalog=spark.range(MAX_CODES + 1))
+
+
 def test_a_file_of_zero_bytes_has_landed(warehouse, request_for):
     request = request_for({}, strict=True)
     Path(request.landing, "XX1.csv.gz").touch()
