@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REJECTED = "rejected"
-# A task holds the turns of at most 2**8 consecutive turn numbers of one conversation together.
+# The machine is run over stretches of 2**8 consecutive turn numbers.
 _STRETCH_BITS = 8
 
 
@@ -68,7 +68,7 @@ class ChatTemplate:
         learned = F.coalesce(role.isin(list(self.loss_roles)), F.lit(False))
         parts = [
             (F.concat(F.lit(self.opening), name, F.lit("\n")), F.lit(False)),
-            (self.escape(text), learned),
+            (self.escape(F.coalesce(text, F.lit(""))), learned),
             (F.lit(self.closing), learned & F.lit(self.learn_closing)),
         ]
         return F.array(*(F.struct(t.alias("text"), loss.alias("loss")) for t, loss in parts))
@@ -89,58 +89,76 @@ CHATML = ChatTemplate(
 )
 
 
-def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
-    """Validate and format rows of `conv_id`, `turn`, `role` and `text`, one output row for each.
-
-    The result has `conv_id`, `position` (from 0), `turn`, `role`, `state` (after the turn), `valid`
-    (of the whole conversation) and `segments`. Invalid conversations are formatted too.
+def validate_turn_order(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
+    """Run the machine over each conversation in rows of `conv_id`, `turn` and `role`.
 
-    No task holds a long conversation whole. Each stretch of turn numbers is reduced to its effect
-    on the machine's state, and those effects are chained to give the state in which it begins.
+    The result has `conv_id`, the final `state`, `rejected_turn` (the first one out of order, if
+    any) and `valid`. A null role is out of order, and so is a turn number that is null or repeated.
 
-    Turns are ordered by turn, role and text, with null turns and roles last; repeated rows all
-    stay. A null text is empty. A null role is written as empty and rejected. Rows with a null
-    `conv_id` form one conversation. Other columns are ignored, and no rows give no rows.
+    No task holds a long conversation whole. Each stretch of turn numbers is reduced to its outcome
+    from every possible state, and those outcomes are chained.
     """
-    turns = turns.select(
-        "conv_id",
-        F.shiftright(F.col("turn").cast("long"), _STRETCH_BITS).alias("stretch"),
-        "turn",
-        F.col("role").isNull().alias("no_role"),
-        F.col("role").cast("string"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "no_role", "role", "text")))
-    stretches = turns.groupBy("conv_id", "stretch").agg(in_order.alias("turns")).alias("own")
-    same_stretch = [F.col(f"own.{k}").eqNullSafe(F.col(f"run.{k}")) for k in ("conv_id", "stretch")]
-    states = _scan(F.col("turns.role"), F.col("entry.state"), template.step)
+    turn, states = F.col("turn"), F.lit(template.states)
+    speaker = F.when((F.col("rows") == 1) & turn.isNotNull(), F.col("role"))
+    steps = F.sort_array(F.collect_list(F.struct("turn", speaker.alias("role"))))
+
+    def outcome(state: Column, rejected_turn: Column | None = None) -> Column:
+        return F.struct(state.alias("state"), F.lit(rejected_turn).cast("long").alias("turn"))
+
+    def take_turn(run: Column, step: Column) -> Column:
+        state = template.step(run["state"], step["role"])
+        return outcome(state, F.coalesce(run["turn"], F.when(state == REJECTED, step["turn"])))
+
+    def take_stretch(run: Column, stretch: Column) -> Column:
+        after = F.map_from_arrays(states, stretch["outcomes"])[run["state"]]
+        return F.when(run["state"] == REJECTED, run).otherwise(after)
+
+    outcomes = F.transform(states, lambda state: F.aggregate("steps", outcome(state), take_turn))
+    summary = F.struct(F.col("stretch").isNull(), "stretch", outcomes.alias("outcomes"))
+    end = F.aggregate("stretches", outcome(F.lit(template.start)), take_stretch)
     return (
-        stretches.join(_chain_stretches(turns, template).alias("run"), same_stretch)
-        .select("own.conv_id", "entry", "valid", "turns", states.alias("states"))
-        .withColumn("states", F.slice("states", 2, F.size("turns")))
-        .select("conv_id", "entry", "valid", F.posexplode(F.arrays_zip("turns", "states")))
-        .select(
-            "conv_id",
-            (F.col("entry.position") + F.col("pos")).alias("position"),
-            "col.turns.turn",
-            "col.turns.role",
-            F.col("col.states").alias("state"),
-            "valid",
-            template.segments(F.col("col.turns.role"), F.col("col.turns.text")).alias("segments"),
-        )
+        turns.groupBy("conv_id", turn.cast("long").alias("turn"))
+        .agg(F.count("*").alias("rows"), F.max("role").alias("role"))
+        .groupBy("conv_id", F.shiftright(turn, _STRETCH_BITS).alias("stretch"))
+        .agg(steps.alias("steps"))
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(summary)).alias("stretches"))
+        .select("conv_id", F.inline(F.array(end)).alias("state", "rejected_turn"))
+        .withColumn("valid", F.col("state").isin(list(template.accepting)))
     )
 
 
-def training_examples(formatted_turns: DataFrame) -> DataFrame:
-    """One row per conversation of `format_turns`: `conv_id`, `valid`, `segments` and `formatted`.
+def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
+    """Add each row's `segments` where it lies, for conversations too long to be one row.
+
+    A null `text` is empty, and a null `role` is written as empty and never learned.
+    """
+    return turns.withColumn("segments", template.segments(F.col("role"), F.col("text")))
+
+
+def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
+    """One training example per conversation in rows of `conv_id`, `turn`, `role` and `text`.
 
-    An example is one row, so it must fit in one. Write the turns instead where that is in doubt.
+    The result has the columns of `validate_turn_order`, the `segments` of all turns, and their text
+    as `formatted`. Invalid conversations are formatted too. The texts are shuffled once.
+
+    Turns are ordered by turn, role and text, with null turns and roles last; repeated rows all
+    stay. A null text or role is written as empty. Rows with a null `conv_id` form one conversation.
+    Other columns are ignored, and no rows give no rows.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("position", "segments")))
-    examples = formatted_turns.groupBy("conv_id", "valid").agg(
-        F.flatten(in_order["segments"]).alias("segments")
+    # A struct is a join key under which null equals null, and which needs no second shuffle.
+    key = F.struct("conv_id").alias("conversation")
+    text = F.coalesce("text", F.lit("")).alias("text")
+    place = F.struct(F.col("turn").isNull(), "turn", F.col("role").isNull(), "role", text)
+    segments = F.transform("turns", lambda turn: template.segments(turn["role"], turn["text"]))
+    verdicts = validate_turn_order(turns, template)
+    return (
+        turns.groupBy(key)
+        .agg(F.sort_array(F.collect_list(place)).alias("turns"))
+        .join(verdicts.select(key, "*"), "conversation")
+        .select(*verdicts.columns, F.flatten(segments).alias("segments"))
+        .withColumn("formatted", F.array_join("segments.text", ""))
     )
-    return examples.withColumn("formatted", F.array_join("segments.text", ""))
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = CHATML) -> Column:
@@ -165,43 +183,3 @@ def loss_text(segments: Column) -> Column:
 def unescape(text: Column) -> Column:
     """Undo `ChatTemplate.escape`."""
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
-
-
-def _chain_stretches(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Per stretch, the state and position at its `entry`, and whether its conversation is valid."""
-    roles = F.sort_array(F.collect_list(F.struct("turn", "no_role", "role")))["role"]
-    states = F.lit(template.states)
-    outcomes = F.transform(states, lambda state: F.aggregate("roles", state, template.step))
-    summary = F.struct(
-        F.col("stretch").isNull().alias("unnumbered"),
-        "stretch",
-        F.size("roles").alias("size"),
-        outcomes.alias("outcomes"),
-    )
-
-    def advance(entry: Column, stretch: Column) -> Column:
-        state = F.map_from_arrays(states, stretch["outcomes"])[entry["state"]]
-        position = entry["position"] + stretch["size"]
-        return F.struct(state.alias("state"), position.alias("position"))
-
-    origin = F.struct(F.lit(template.start).alias("state"), F.lit(0).cast("long").alias("position"))
-    valid = F.element_at("entry", -1)["state"].isin(list(template.accepting))
-    return (
-        turns.groupBy("conv_id", "stretch")
-        .agg(roles.alias("roles"))
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(summary)).alias("summary"))
-        .withColumn("entry", _scan(F.col("summary"), origin, advance))
-        .withColumns({"valid": valid, "entry": F.slice("entry", 1, F.size("summary"))})
-        .select("conv_id", "valid", F.inline(F.arrays_zip("summary", "entry")))
-        .select("conv_id", "summary.stretch", "entry", "valid")
-    )
-
-
-def _scan(items: Column, first: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """`first`, followed by what `step` makes of the latest value and each item."""
-    return F.aggregate(
-        items,
-        F.array(first),
-        lambda seen, item: F.array_append(seen, step(F.element_at(seen, -1), item)),
-    )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.byte_bpe import Vocabulary, decode_documents, encode_documents
-from skyledger.llm.chat import format_turns, loss_text, parse_turns, training_examples
+from skyledger.llm.chat import format_conversations, loss_text, parse_turns
 from skyledger.llm.decontamination import find_leaks
 from skyledger.llm.katz import fit_katz_model, score_documents
 from skyledger.llm.language import fit_language_model, identify_languages
@@ -28,6 +28,46 @@ COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 512
 
+# What `warc_round_trip` and `near_duplicate_groups` return, in DuckDB's SQL.
+PAGE_INDEX_SQL = """
+    WITH payloads AS (
+        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+               sha1(coalesce(html, '')) AS payload_digest,
+               CASE WHEN strlen(html) >= 1000
+                    THEN nullif(max(page_id) OVER (PARTITION BY html), page_id) END AS refers_to
+        FROM pages)
+    SELECT page_id, payload_bytes, payload_digest,
+           CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+    FROM payloads
+"""
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+    WITH RECURSIVE
+    texts AS (
+        SELECT doc_id, regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x20\x09-\x0D]+') AS words
+        FROM documents),
+    shingles AS (
+        SELECT DISTINCT doc_id, unnest(list_transform(
+            range(1, greatest(len(words) - 3, 2)),
+            lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
+        FROM texts WHERE len(words) > 0),
+    sizes AS (
+        SELECT doc_id, count(shingle) AS n_shingles
+        FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+    common AS (
+        SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS shared
+        FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+    links AS (
+        SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+        WHERE 100 * shared >= 75 * (x.n_shingles + y.n_shingles - shared)),
+    reachable AS (
+        SELECT doc_id, doc_id AS other FROM documents
+        UNION SELECT doc_id, b FROM reachable JOIN links ON a = other)
+    SELECT doc_id, n_shingles, min(other) AS component_id, min(other) = doc_id AS kept
+    FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -61,7 +101,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations, and give digests of their turns and loss text as read back."""
-    examples = training_examples(format_turns(turns)).withColumns(
+    examples = format_conversations(turns).withColumns(
         {"turns": parse_turns(F.col("formatted")), "learned": loss_text(F.col("segments"))}
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
@@ -113,7 +153,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, and list the pages as they are read back from the archives."""
     folder = fresh_folder(spark, "warc")
     write_warc(read_table(spark, data_dir, "pages"), folder)
-    return index_pages(read_warc(spark, folder)).drop("file", "offset")
+    return index_pages(read_warc(spark, folder)).drop("url", "file", "offset")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +177,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut from each document what an earlier one has, giving the amount and a digest of the rest."""
+    """Cut from each document what an earlier one has; give the amount, and digest the rest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_passages(docs).select(
         "doc_id",

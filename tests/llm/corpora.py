@@ -8,6 +8,8 @@ from collections import Counter
 from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,3 +58,10 @@ def tally(rows: DataFrame, *columns: str) -> Counter:
         tuple(tuple(value) if isinstance(value, list) else value for value in row)
         for row in rows.select(*columns or rows.columns).collect()
     )
+
+
+def run_sql(statement: str, data_dir: str, table: str) -> pa.Table:
+    """The result of a DuckDB statement on one of the folder's tables."""
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        return pa.table(connection.sql(statement))

@@ -1,7 +1,7 @@
 """Chat formatting. All conversations here are made up for the tests."""
 
 from dataclasses import replace
-from itertools import product
+from itertools import count, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from skyledger.llm.chat import (
     CHATML,
     REJECTED,
+    format_conversations,
     format_turns,
     loss_text,
     parse_turns,
-    training_examples,
+    validate_turn_order,
 )
 from tests.comparison import physical_plan
 
@@ -21,7 +22,7 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def read_back(spark, rows, template=CHATML):
     turns = spark.createDataFrame(rows, TURNS).withColumns({"state": F.lit(1), "stretch": F.lit(2)})
-    examples = training_examples(format_turns(turns, template)).withColumns(
+    examples = format_conversations(turns, template).withColumns(
         {"turns": parse_turns(F.col("formatted"), template), "loss": loss_text(F.col("segments"))}
     )
     return {row.conv_id: row for row in examples.collect()}
@@ -58,24 +59,37 @@ def test_states_equal_a_plain_run_of_the_machine_across_stretches(spark):
     scripts += [("user", "assistant") * 400, ("user", "assistant") * 300 + ("assistant", "user")]
     rows, expected = [], set()
     for conv_id, roles in enumerate(scripts):
-        states, spacing = [CHATML.start], 1 if len(roles) > 4 else 200
-        for place, role in enumerate(roles):
-            rows.append((conv_id, (place - 1) * spacing, role, "text"))
-            states.append(CHATML.transitions.get(states[-1], {}).get(role, REJECTED))
-        expected |= {(conv_id, *step, states[-1] == "answered") for step in enumerate(states[1:])}
-    found = format_turns(spark.createDataFrame(rows, TURNS))
-    assert set(found.select("conv_id", "position", "state", "valid").collect()) == expected
+        state, rejected, spacing = CHATML.start, None, 1 if len(roles) > 4 else 200
+        for turn, role in zip(count(-spacing, spacing), roles):
+            rows.append((conv_id, turn, role, "text"))
+            state = CHATML.transitions.get(state, {}).get(role, REJECTED)
+            rejected = turn if state == REJECTED and rejected is None else rejected
+        expected.add((conv_id, state, rejected, state == "answered"))
+    assert set(validate_turn_order(spark.createDataFrame(rows, TURNS)).collect()) == expected
+
+
+def test_huge_conversations_are_validated_and_formatted_turn_by_turn(spark):
+    turns = spark.range(400_000).selectExpr(
+        "id % 2 AS conv_id",
+        "if(id % 2 = 0, id div 2, 7) AS turn",
+        "if(id % 4 < 2, 'user', 'assistant') AS role",
+        "string(null) AS text",
+    )
+    verdicts = sorted(validate_turn_order(turns).collect())
+    assert verdicts == [(0, "answered", None, True), (1, REJECTED, 7, False)]
+    assert "Exchange" not in physical_plan(format_turns(turns))
+    assert format_turns(turns).first().segments[1] == ("", False)
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
-    ordered = [(0, "user", "a"), (0, "user", "b"), (0, "user", "b"), (0, None, "a"), (None, "a", None)]
+    ordered = [(0, "user", "a"), *[(0, "user", "b")] * 2, (0, None, "a"), (None, "a", None)]
     examples = read_back(spark, [(None, *turn) for turn in reversed(ordered)])
     assert not examples[None].valid
     assert examples[None].turns == [(role or "", text or "") for _, role, text in ordered]
 
 
 def test_it_runs_without_python_and_on_no_rows(spark):
-    examples = training_examples(format_turns(spark.createDataFrame([], TURNS)))
+    examples = format_conversations(spark.createDataFrame([], TURNS))
     assert not any(node in physical_plan(examples) for node in ("EvalPython", "Pandas", "Arrow"))
     assert examples.count() == 0
 

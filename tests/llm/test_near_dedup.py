@@ -10,8 +10,9 @@ import pytest
 
 from skyledger.llm.minhash import MinHash
 from skyledger.llm.near_dedup import find_near_duplicates
-from skyledger.llm.queries import near_duplicate_groups, read_table
-from tests.llm.corpora import ODD_ROWS, documents, prose, tally, words_of
+from skyledger.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
+from tests.comparison import assert_same_rows
+from tests.llm.corpora import ODD_ROWS, documents, prose, run_sql, tally, words_of
 
 
 def shingles(text):
@@ -53,9 +54,9 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert tally(found) == plain_groups(rows)
 
 
-def test_the_sample_corpus(spark, small_dir):
-    rows = read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
-    assert tally(near_duplicate_groups(spark, small_dir)) == plain_groups(rows)
+def test_the_sample_corpus_equals_its_sql(spark, sample_dir):
+    expected = run_sql(NEAR_DUPLICATE_GROUPS_SQL, sample_dir, "documents")
+    assert_same_rows(near_duplicate_groups(spark, sample_dir), expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])

@@ -1,4 +1,4 @@
-"""Writing archives and reading them back. All pages and forged records are made up for the tests."""
+"""Writing archives and reading them back. The pages and forged records are made up."""
 
 import gzip
 import hashlib
@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from skyledger.llm.queries import read_table, warc_round_trip
+from skyledger.llm.queries import PAGE_INDEX_SQL, warc_round_trip
 from skyledger.llm.warc_reader import index_pages, read_warc
 from skyledger.llm.warc_writer import write_warc
-from tests.llm.corpora import prose, tally
+from tests.comparison import assert_same_rows
+from tests.llm.corpora import prose, run_sql, tally
 
 PAGES = "page_id long, url string, html string"
 COLUMNS = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
@@ -35,7 +36,8 @@ def plain_index(pages):
 def test_pages_come_back_whole(spark, tmp_path, compress):
     bodies = [None, "", "x" * 999, "é" * 500, record(b"forged").decode() * 40, prose(1, 20_000)]
     pages = [(i, f"http://site.example/{i}", bodies[i % len(bodies)]) for i in range(30)]
-    pages += [pages[3], pages[27], (None, None, bodies[3]), (40, "a\r\nContent-Length: 1", "\r\n" * 9)]
+    pages += [pages[3], pages[27], (None, None, bodies[3])]
+    pages += [(40, "a\r\nContent-Length: 1", "\r\n" * 9)]
     frame = spark.createDataFrame(pages, PAGES).withColumns({"digest": F.lit(1), "uri": F.lit(2)})
     files = write_warc(frame.coalesce(2), str(tmp_path), compress=compress, max_file_bytes=50_000)
 
@@ -75,6 +77,6 @@ def test_no_pages_give_no_records(spark, tmp_path):
     assert index_pages(read_warc(spark, str(tmp_path))).count() == 0
 
 
-def test_the_sample_pages(spark, sample_dir):
-    pages = read_table(spark, sample_dir, "pages").collect()
-    assert tally(warc_round_trip(spark, sample_dir), *COLUMNS) == Counter(plain_index(pages))
+def test_the_sample_pages_equal_their_sql(spark, sample_dir):
+    expected = run_sql(PAGE_INDEX_SQL, sample_dir, "pages")
+    assert_same_rows(warc_round_trip(spark, sample_dir), expected)
