@@ -12,7 +12,7 @@ from skyledger.functions.dates import month_of
 from skyledger.functions.measures import plausible_temperature, tenths
 from skyledger.functions.rules import first_that_applies
 from skyledger.operators.components import label_components
-from skyledger.operators.joins import shuffled
+from skyledger.operators.joins import salted_join, shuffled
 from skyledger.operators.relational import computed_once
 from skyledger.operators.series import by_date
 from skyledger.schemas import STATION_DAY
@@ -186,7 +186,8 @@ def heavy_rain_events(days: DataFrame, neighbours: DataFrame, heavy_mm: float =
     )
     next_day = starts.withColumn("observation_date", F.date_add("observation_date", 1))
     ends = heavy.select(*STATION_DAY, F.col("node").alias("b"))
-    edges = next_door.unionByName(next_day).join(shuffled(ends), STATION_DAY)
+    # All stations on one spot name the same neighbours, whose days are therefore hot keys.
+    edges = salted_join(next_door.unionByName(next_day), shuffled(ends), STATION_DAY, ["a"])
 
     first_day = F.struct("observation_date", "station_id")
     return (
