@@ -147,12 +147,15 @@ def _index_items(items: pa.Table, rule: MatchRule) -> dict:
     item = owners_of(counts)
     offsets = np.minimum(ranges(np.zeros_like(counts), counts) * rule.stride, slack[item])
     firsts, lengths = starts[item] + offsets, np.minimum(sizes, rule.window)[item]
+    # An item that repeats itself would otherwise multiply the hits in a text that does so too.
+    windows = chars[firsts[:, None] + np.arange(rule.window)]
+    _, once = np.unique(np.column_stack([item, windows]), return_index=True, axis=0)
+    item, windows, firsts, lengths = item[once], windows[once], firsts[once], lengths[once]
 
     qgrams = lengths - rule.q + 1
     bits = min(len(chars).bit_length() + 4, 23)
     slots = _qgram_slots(chars, rule.q, bits)[ranges(firsts, qgrams)]
     order = np.argsort(slots, kind="stable")
-    windows = chars[firsts[:, None] + np.arange(rule.window)]
     return {
         "item_ids": items["item_id"].combine_chunks(),
         "item": item,
