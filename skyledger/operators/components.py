@@ -3,7 +3,9 @@
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
 analysis", 2020). In each step every node joins whichever of itself and its neighbours has the
 smallest hash. The graph shrinks by a constant factor per step whatever its shape, so a long chain
-takes a logarithmic number of steps, and no component is ever gathered in one place.
+takes a logarithmic number of steps, and no component is ever gathered in one place. The first
+steps compare the nodes themselves instead of hashes, which settles a star around its smallest node
+at once.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 
 from skyledger.session import materialize
 
+_ORDERED_STEPS = 2
+
 
 def label_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
     """Add `component` to rows that have a `node`, given undirected `edges` from `a` to `b`.
@@ -39,7 +43,7 @@ def label_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def ticket(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.col(node) if seed < _ORDERED_STEPS else F.xxhash64(F.lit(seed), node)
 
     better_end = F.when(ticket("a") < ticket("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(better_end.alias("offer"), F.explode(F.array("a", "b")).alias("node"))
