@@ -4,7 +4,7 @@ Most operators aggregate before they join, which leaves no hot key. The salted j
 rest: those that must hand on every row of a table in which a key may repeat without limit. A salt
 is a hash of the row's own columns, so filters still reach the scan, and a task that runs again
 deals its rows out in the same way. Rows that agree in those columns too are left to Spark's skew
-join. Nothing here runs a job, and Spark alone decides by size what to broadcast.
+join. Nothing here runs a job.
 """
 
 from __future__ import annotations
@@ -29,9 +29,10 @@ def join_lookup(
 ) -> DataFrame:
     """An inner or left join of `rows` to a far smaller `lookup`, in one scan of the rows.
 
-    Every key is split into the same few parts, and the lookup is copied to each.
+    Every key is split into the same few parts, and the lookup is copied to each. It is always the
+    side that is hashed, as Spark would take well-compressed rows for the smaller one.
     """
-    copies = lookup.withColumn("_salt", F.lit(list(range(_LOOKUP_COPIES))))
+    copies = lookup.hint("shuffle_hash").withColumn("_salt", F.lit(list(range(_LOOKUP_COPIES))))
     return _join_salted(_salted(rows, spread_by, _LOOKUP_COPIES), copies, keys, how)
 
 

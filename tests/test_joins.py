@@ -41,6 +41,11 @@ def test_a_salted_join_equals_a_plain_join(join, skewed, lookup, how):
     assert "Broadcast" not in physical_plan(joined)
 
 
+def test_the_rows_are_never_the_side_that_is_hashed(skewed, lookup):
+    plan = physical_plan(joins.join_lookup(skewed, lookup, ["key"], ["day"]))
+    assert "ShuffledHashJoin Inner BuildRight" in plan
+
+
 def test_a_hot_key_is_spread_over_the_tasks(spark, join, skewed, lookup):
     with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
         joined = join(skewed, lookup, ["key"], ["day"], "left_semi").where("key = 'hot'")
