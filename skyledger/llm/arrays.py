@@ -172,3 +172,13 @@ def pack_binaries(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
 def pack_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.Array:
     """One list for each consecutive group of values."""
     return pa.ListArray.from_arrays(pa.array(bounds_of(sizes), pa.int32()), values)
+
+
+def release_memory(idle: bool = False) -> None:
+    """Hand back what Arrow's allocator keeps after a large step, since NumPy cannot reuse it.
+
+    A worker that will be `idle` also hands back NumPy's, as it may outlive many later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    if idle:
+        pa.system_memory_pool().release_unused()

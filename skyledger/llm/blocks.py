@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import pack_binaries, runs, sums_of, unpack_binaries
+from skyledger.llm.arrays import pack_binaries, release_memory, runs, sums_of, unpack_binaries
 from skyledger.llm.texts import in_small_batches, text_runs, whole_text
 
 Arrays = dict[str, np.ndarray]
@@ -68,6 +68,7 @@ def block_row(number: int, arrays: Arrays) -> pa.Table:
 def read_blocks(rows: pa.Table | pa.RecordBatch) -> Iterator[Block]:
     """The blocks that some rows hold."""
     for number, payload in zip(rows["block"].to_pylist(), rows["payload"]):
+        release_memory()
         yield Block(number, payload.as_py())
 
 
@@ -84,9 +85,7 @@ def map_blocks(blocks: DataFrame, rows_of: Callable[[Block], pa.Table], schema:
 
 def numbered(runs_of_rows: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """The runs of which a task makes blocks, each with a number that no other task uses."""
-    yield from enumerate(runs_of_rows, TaskContext.get().partitionId() << 32)
-    # The worker may now idle for long, and Arrow's allocator would keep its peak until then.
-    pa.default_memory_pool().release_unused()
+    return enumerate(runs_of_rows, TaskContext.get().partitionId() << 32)
 
 
 def document_blocks(

@@ -30,6 +30,7 @@ from skyledger.llm.arrays import (
     distinct,
     hash_order,
     pair_hashes,
+    release_memory,
     string_hashes,
     sums_of,
 )
@@ -178,6 +179,7 @@ def score_documents(docs: DataFrame, model: KatzModel, passes: int = 2) -> DataF
 def _tokenize(texts: pa.Array) -> Arrays:
     words, counts = split_words(pc.ascii_lower(texts))
     spellings, slots = slots_by_frequency(words)
+    release_memory()
     return {"word": string_hashes(spellings), "slot": slots, "n_words": counts}
 
 

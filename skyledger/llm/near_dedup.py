@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import bounds_of, sums_of, unpack_binaries
+from skyledger.llm.arrays import bounds_of, release_memory, sums_of, unpack_binaries
 from skyledger.llm.minhash import SKETCH, MinHash
 from skyledger.llm.scratch import Scratch, settle
 from skyledger.llm.texts import whole_text, with_text_columns
@@ -179,6 +179,7 @@ class _Linker:
             found = [link for tile in self._read_tiles(batch) for link in self._links(tile, texts)]
             a, b = np.array(found, np.int64).reshape(-1, 2).T
             yield pa.record_batch({"a": a, "b": b})
+        release_memory(idle=True)
 
     def _links(self, tile: _Tile, texts: pa.Array) -> Iterator[tuple[int, int]]:
         """Compare the full sets of likely pairs, unless the tile has already connected them."""

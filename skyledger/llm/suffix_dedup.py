@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import (
-    as_list,
     bounds_of,
     owners_of,
     pack_binaries,
@@ -27,6 +26,10 @@ from skyledger.llm.suffix_array import SUFFIXES_PER_SHARD, find_preceded
 from skyledger.llm.texts import text_slices
 
 _ADDED = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
+# The bytes of a whole UTF-8 character beyond ASCII, or else any single such byte.
+_CHARACTER_OR_REMNANT = (
+    r"([\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3})|[\x80-\xFF]"
+)
 
 
 def remove_repeated_passages(
@@ -76,14 +79,9 @@ def remove_repeated_passages(
 
 def whole_characters(kept: Column) -> Column:
     """The remaining bytes as text, without the remnants of characters that a cut has split."""
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for run in text_slices(texts):
-                yield pa.array([data.decode(errors="ignore") for data in as_list(texts[run])])
-
-    return decode(kept)
+    as_chars = F.regexp_replace(F.decode(kept, "ISO-8859-1"), _CHARACTER_OR_REMNANT, "$1")
+    mended = F.make_valid_utf8(F.encode(as_chars, "ISO-8859-1").cast("string"))
+    return F.coalesce(F.try_validate_utf8(kept.cast("string")), mended)
 
 
 def _bytes(text: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.llm.arrays import pair_hashes, slices, string_hashes, sums_of
+from skyledger.llm.arrays import pair_hashes, release_memory, slices, string_hashes, sums_of
 from skyledger.session import size_setting
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
@@ -56,8 +56,10 @@ def text_runs(
             if pending_bytes >= size:
                 run, pending, pending_bytes = pa.concat_batches(pending), [], 0
                 yield run
+                release_memory()
     if pending:
         yield pa.concat_batches(pending)
+    release_memory(idle=True)
 
 
 def text_slices(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
@@ -80,6 +82,7 @@ def with_text_columns(
         for texts in batches:
             for piece in text_slices(texts):
                 yield pa.record_batch(dict(compute(texts[piece]))).to_struct_array()
+        release_memory(idle=True)
 
     others = in_small_batches(docs).drop(*fields.names)
     return others.select("*", F.inline(F.array(from_texts(whole_text()))))
