@@ -73,7 +73,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text is empty, and has no ids.
     """
     vocabulary = Vocabulary.from_file(tokenizer_file(ENCODING_RANKS))
-    return decode_documents(encode_documents(docs, vocabulary), vocabulary).select(
+    # With the ids stored in between, a task needs one Python worker instead of two.
+    encoded = settle(encode_documents(docs, vocabulary), "token-ids")
+    return decode_documents(encoded, vocabulary).select(
         "doc_id",
         "n_bytes",
         F.size("token_ids").cast("long").alias("n_tokens"),
