@@ -5,7 +5,7 @@ such as an archived archive. Only the chain of records from the file's first byt
 
 1. Each task finds all candidates in its split, each with the offset at which its successor would
    start, and follows those pointers to where they leave the split.
-2. Pointer jumping across the splits marks what the start of the file reaches, in a number of rounds
+2. Pointer jumping across the splits marks what the start of the file reaches, in a number of steps
    that is logarithmic in the splits of the largest file.
 3. Each split is read from the one offset at which the true chain enters it.
 """
@@ -124,7 +124,7 @@ def _reachable_exits(candidates: DataFrame, most_splits: int, scratch: Scratch)
     exits = candidates.select("file", F.col("exit").alias("offset"))
     reached = candidates.where("offset = 0").select("file", F.col("exit").alias("offset"))
     jumps = candidates.join(exits.distinct(), ["file", "offset"]).select("file", "offset", "exit")
-    # Before round r, `reached` has the first 2**r exits of a chain, and a jump skips as many.
+    # Before step n, `reached` has the first 2**n exits of a chain, and a jump skips as many.
     for remaining in reversed(range((most_splits - 1).bit_length())):
         further = reached.join(jumps, ["file", "offset"]).select("file", "exit")
         reached = scratch.store(reached.union(further), "warc-reached")
