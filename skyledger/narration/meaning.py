@@ -5,7 +5,7 @@ which measure is meant, so a swapped high and low is caught, and so is "it staye
 
 A statement is reduced to the cues of `wording`, with # for each number, and a number is bound to
 the cues that lead up to it. A verdict is given only if every word of the sentence is known and
-every number bound. Anything else is 'unverifiable', as one strange word can turn a meaning round.
+every number bound. Anything else is 'unverifiable', as one strange word can reverse a meaning.
 """
 
 from __future__ import annotations
