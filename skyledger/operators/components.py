@@ -6,6 +6,9 @@ smallest hash. The graph shrinks by a constant factor per step whatever its shap
 takes a logarithmic number of steps, and no component is ever gathered in one place. The first
 steps compare the nodes themselves instead of hashes, which settles a star around its smallest node
 at once.
+
+A hub may hold any share of the edges, and a leader any share of the nodes, so the joins on both
+are salted.
 """
 
 from __future__ import annotations
@@ -15,7 +18,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import materialize
+from skyledger.operators.joins import salted_join
+from skyledger.session import materialize, shuffle_partitions
 
 _ORDERED_STEPS = 2
 
@@ -28,35 +32,48 @@ def label_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
     """
     steps = []
     edges = materialize(edges.select("a", "b"), "edges")
+    salt = F.pmod(F.xxhash64("a", "b"), F.lit(shuffle_partitions(rows.sparkSession)))
     for seed in count():
-        steps.append(materialize(_choose_leaders(edges, seed), "leaders"))
-        edges = materialize(_contract(edges, steps[-1]), "edges")
+        edges = edges.withColumn("salt", salt)
+        leaders = materialize(_choose_leaders(edges, seed), "leaders")
+        steps.append(leaders.drop("salts"))
+        edges = materialize(_contract(edges, leaders), "edges")
         if edges.isEmpty():
             break
 
     # Later steps are smaller, so they are combined first and the rows are joined only once.
     labels = steps.pop()
-    for earlier in [*reversed(steps), rows.withColumn("component", F.col("node"))]:
-        labels = _follow(earlier, "component", labels)
-    return labels
+    for earlier in reversed(steps):
+        labels = _follow(earlier, labels)
+    labelled = rows.drop("component").join(labels, "node", "left")
+    own = (name for name in rows.columns if name != "component")
+    return labelled.select(*own, F.coalesce("component", "node").alias("component"))
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with its leader as `component`, and with the `salts` of its edges."""
+
     def ticket(node: str) -> Column:
         return F.col(node) if seed < _ORDERED_STEPS else F.xxhash64(F.lit(seed), node)
 
-    better_end = F.when(ticket("a") < ticket("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(better_end.alias("offer"), F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy("node").agg(F.min_by("offer", ticket("offer")).alias("component"))
+    offer = F.when(ticket("a") < ticket("b"), F.col("a")).otherwise(F.col("b")).alias("offer")
+    offers = edges.select(offer, "salt", F.explode(F.array("a", "b")).alias("node"))
+    return offers.groupBy("node").agg(
+        F.min_by("offer", ticket("offer")).alias("component"), F.collect_set("salt").alias("salts")
+    )
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    moved = _follow(_follow(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
-    return moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the node in `column` by its leader, if it has one."""
-    moves = leaders.select(F.col("node").alias(column), F.col("component").alias("_leader"))
-    moved = rows.join(moves, column, "left").withColumn(column, F.coalesce("_leader", column))
-    return moved.select(rows.columns)
+    """The distinct edges between different leaders."""
+    copies = leaders.select("node", F.explode("salts"), "component")
+    for end in ("a", "b"):
+        edges = edges.join(copies.toDF(end, "salt", f"leader_{end}"), [end, "salt"])
+    a, b = F.col("leader_a"), F.col("leader_b")
+    between = edges.where(a != b)
+    return between.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
+def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Replace each node's leader by the leader that it joined later, if any."""
+    moved = salted_join(earlier, later.toDF("component", "leader"), ["component"], ["node"], "left")
+    return moved.select("node", F.coalesce("leader", "component").alias("component"))

@@ -96,3 +96,17 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     for node, component in labelled.collect():
         found.setdefault(component, set()).add(node)
     assert set(map(frozenset, found.values())) == groups_by_search(range(1500), edges)
+
+
+def test_hubs_loops_and_lone_nodes_get_their_components(spark):
+    around_largest = [(999, node) for node in range(500)]
+    around_smallest = [(500, node) for node in range(501, 900)]
+    edges = [*around_largest, *around_smallest, (499, 899), (950, 950), (960, 961)]
+    rows = spark.range(1000).selectExpr("-id AS component", "id AS node", "'kept' AS salt")
+    labelled = label_components(rows, spark.createDataFrame(edges, "a bigint, b bigint"))
+    assert labelled.columns == ["node", "salt", "component"]
+    found = {}
+    for node, _, component in labelled.collect():
+        found.setdefault(component, set()).add(node)
+    assert set(map(frozenset, found.values())) == groups_by_search(range(1000), edges)
+    assert all(component in nodes for component, nodes in found.items())
