@@ -52,10 +52,18 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     differs = np.zeros(len(columns[0]), bool)
     differs[:1] = True
     for column in columns:
-        differs[1:] |= column[1:] != column[:-1]
+        for part in _as_numbers(column):
+            differs[1:] |= part[1:] != part[:-1]
     return differs
 
 
+def _as_numbers(column: np.ndarray) -> list[np.ndarray]:
+    """Byte strings of whole 64-bit words as a column per word; any other column as it is."""
+    if column.dtype.kind != "S" or column.itemsize % 8:
+        return [column]
+    return list(column[:, None].view(np.uint64).T)
+
+
 def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length of each run of equal rows."""
     starts = np.flatnonzero(changes(*columns))

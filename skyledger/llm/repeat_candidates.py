@@ -186,12 +186,14 @@ def _name_anchors(data: np.ndarray, width: int) -> np.ndarray:
 
 
 def _anchor_hashes(block: Block, width: int) -> np.ndarray:
-    words, starts = _words(block["bytes"]), block["anchor"].astype(np.int64)
-    last = max(0, width - _anchor_places(width) - SEED_BYTES)
-    hashes = scramble(words[last:][starts])
-    for offset in range(0, last, SEED_BYTES):
-        hashes = pair_hashes(hashes, words[offset:][starts])
-    return hashes
+    words, anchors = _words(block["bytes"]), block["anchor"].astype(np.int64)
+    last, parts = max(0, width - _anchor_places(width) - SEED_BYTES), []
+    for starts in np.array_split(anchors, anchors.nbytes // _CACHED_BYTES + 1):
+        hashes = scramble(words[last:][starts])
+        for offset in range(0, last, SEED_BYTES):
+            hashes = pair_hashes(hashes, words[offset:][starts])
+        parts.append(hashes)
+    return np.concatenate(parts)
 
 
 def _compare_owners(groups: Groups, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,8 @@
-"""Tuples of small integers as byte strings that are as short as can be, and sort alike."""
+"""Tuples of small integers as byte strings that sort alike.
+
+In a shuffle a key is as short as can be. Within a task it is padded with zeros to whole 64-bit
+words, which NumPy moves and compares much faster. The padding changes no comparison.
+"""
 
 from __future__ import annotations
 
@@ -9,39 +13,49 @@ import numpy as np
 
 
 def key_type(bits: int) -> np.dtype:
-    """The type of keys of so many bits."""
+    """The shortest type that holds keys of so many bits."""
     return np.dtype(f"S{math.ceil(bits / 8)}")
 
 
+def padded(keys: np.ndarray) -> np.ndarray:
+    """The keys in whole words."""
+    return keys.astype(f"S{8 * math.ceil(keys.itemsize / 8)}", copy=False)
+
+
 def make_keys(fields: Sequence[tuple[np.ndarray, int]]) -> np.ndarray:
-    """Join fields, each an array and its width in bits, with the most significant first."""
+    """Padded keys of fields, each an array and its width in bits, the most significant first."""
     bits, count = sum(width for _, width in fields), len(fields[0][0])
-    words = np.zeros((math.ceil(bits / 64), count), np.uint64)
-    start = 0
+    rows = np.empty((count, math.ceil(bits / 64)), ">u8")
+    columns, word, free = iter(rows.T), np.zeros(count, np.uint64), 64
     for values, width in fields:
-        word, used = divmod(start, 64)
-        spare, values = 64 - used - width, values.astype(np.uint64)
-        if spare >= 0:
-            words[word] |= values << np.uint64(spare)
-        else:
-            words[word] |= values >> np.uint64(-spare)
-            words[word + 1] |= values << np.uint64(64 + spare)
-        start += width
-    rows = np.stack(list(words.byteswap()), 1)
-    return np.ndarray(count, key_type(bits), rows, strides=(8 * len(words),)).copy()
+        values = values.view(f"u{values.itemsize}")
+        if width > free:
+            width -= free
+            next(columns)[:] = word << np.uint64(free) | values >> np.uint64(width)
+            free = 64
+        # Bits that are stored already leave the word at its top, as it fills up again.
+        word <<= np.uint64(width)
+        word |= values
+        free -= width
+    word <<= np.uint64(free)
+    next(columns)[:] = word
+    return rows.view(f"S{8 * rows.shape[1]}").ravel()
 
 
 def key_order(keys: np.ndarray, bits: int) -> np.ndarray:
     """The stable `argsort` of keys, by a radix sort whose digits share a word with their places."""
-    count, place_bits = len(keys), max(8, len(keys).bit_length())
-    padded = np.concatenate([keys.view(np.uint8), np.zeros(keys.itemsize + 8, np.uint8)])
-    places, order = np.arange(count, dtype=np.uint64), None
+    keys, place_bits = padded(keys), max(8, len(keys).bit_length())
+    rows = keys.view(np.uint8).reshape(len(keys), keys.itemsize)
+    places, order = np.arange(len(keys), dtype=np.uint64), None
     for start in reversed(range(0, bits, 64 - place_bits)):
-        digits = np.ndarray(count, ">u8", padded, start // 8, (keys.itemsize,)).astype(np.uint64)
-        digits <<= np.uint64(start % 8)
-        digits >>= np.uint64(max(place_bits, 64 - (bits - start)))
-        digits = (digits if order is None else digits.take(order)) << np.uint64(place_bits) | places
+        offset = min(start // 8, keys.itemsize - 8)
+        digits = rows[:, offset : offset + 8].view(">u8")[:, 0].astype(np.uint64)
+        if order is not None:
+            digits = digits.take(order)
+        digits <<= np.uint64(start - 8 * offset)
+        digits &= np.uint64(2**64 - 2**place_bits)
+        digits |= places
         digits.sort()
-        moves = (digits & np.uint64((1 << place_bits) - 1)).view(np.int64)
-        order = moves if order is None else order.take(moves)
+        digits &= np.uint64(2**place_bits - 1)
+        order = digits.view(np.int64) if order is None else order.take(digits.view(np.int64))
     return order

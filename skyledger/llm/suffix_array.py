@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import Groups, bounds_of, changes, covered, pack_binaries, unpack_binaries
 from skyledger.llm.blocks import BLOCKS, Arrays, Block, Parcels, RoundTrip, deliver, map_blocks
 from skyledger.llm.scratch import Scratch
-from skyledger.llm.sort_keys import key_order, key_type, make_keys
+from skyledger.llm.sort_keys import key_order, key_type, make_keys, padded
 
 SUFFIXES_PER_SHARD = 2**19
 # One splitter per shard goes to every task. Beyond this many, the shards grow instead.
@@ -152,7 +152,8 @@ class _BySymbols:
         return {"key": routes[0].groups.keys}
 
     def rank(self, records: Arrays) -> np.ndarray:
-        groups = Groups(records["key"], key_order(records["key"], self.bits))
+        keys = padded(records["key"])
+        groups = Groups(keys, key_order(keys, self.bits))
         return groups.spread(np.arange(len(groups.keys), dtype=np.int32))
 
     def _keys(self, block: Block, starts: np.ndarray) -> np.ndarray:
@@ -188,7 +189,8 @@ class _ByMerging:
         return {"key": keys(starts, 0), "next_key": keys(starts, 1)}
 
     def route(self, block: Block, starts: np.ndarray, splitters: Arrays) -> list[_Route]:
-        keys, remainders, routes = self._keys_of(block), starts % 3, []
+        # NumPy vectorises a division by a constant, but not a remainder.
+        keys, remainders, routes = self._keys_of(block), starts - starts // 3 * 3, []
         for remainder, (shift, _) in _SHIFTS.items():
             members = np.flatnonzero(remainders == remainder)
             limits = splitters["next_key" if shift else "key"]
@@ -207,10 +209,11 @@ class _ByMerging:
     def rank(self, records: Arrays) -> np.ndarray:
         """Merge the three remainders in pairs, and so count the suffixes that precede each one."""
         members = [np.flatnonzero(records["remainder"] == remainder) for remainder in range(3)]
+        columns = padded(records["key"]), padded(records["next_key"])
         keys = {
-            (remainder, shift): records[column].take(members[remainder])
+            (remainder, shift): column.take(members[remainder])
             for remainder, shifts in _SHIFTS.items()
-            for shift, column in zip(shifts, ("key", "next_key"))
+            for shift, column in zip(shifts, columns)
         }
         preceding = np.zeros(len(records["key"]), np.int32)
         for own, other, shift in ((1, 2, 0), (0, 1, 1), (2, 0, 2)):
@@ -380,12 +383,12 @@ class _Sorter:
     ) -> Arrays:
         """Evenly spaced keys of a sorted random sample. They decide the balance, not the result."""
         columns = [name for name in order.columns if name.endswith("key")]
-        share = min(1, _SAMPLES_PER_SHARD / self.per_shard)
+        share, short = min(1, _SAMPLES_PER_SHARD / self.per_shard), key_type(order.bits)
 
         def draw(block: Block) -> pa.Table:
             starts, random = starts_of(block), np.random.default_rng(block.number)
             drawn = random.choice(starts, random.binomial(len(starts), share))
-            keys = order.splitters(block, drawn)
+            keys = {k: v.astype(short) for k, v in order.splitters(block, drawn).items()}
             return pa.table({k: pack_binaries(v, np.ones(len(v), int)) for k, v in keys.items()})
 
         sample = map_blocks(blocks, draw, ", ".join(f"{name} binary" for name in columns))
@@ -393,7 +396,7 @@ class _Sorter:
         spacing = max(_SAMPLES_PER_SHARD, sample.count() // MAX_SHARDS + 1)
         place = F.monotonically_increasing_id().bitwiseAND(2**32 - 1)
         chosen = sample.orderBy("key").where(place % spacing == 0).toArrow().sort_by("key")
-        return {name: unpack_binaries(chosen[name], order.columns[name])[0] for name in columns}
+        return {name: padded(unpack_binaries(chosen[name], short)[0]) for name in columns}
 
 
 def _first_ranks(answered: DataFrame) -> np.ndarray:

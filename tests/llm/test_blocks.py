@@ -6,10 +6,10 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
-from skyledger.llm.arrays import hash_order
+from skyledger.llm.arrays import Groups, hash_order
 from skyledger.llm.blocks import block_row, read_blocks
 from skyledger.llm.scratch import Scratch
-from skyledger.llm.sort_keys import key_order, make_keys
+from skyledger.llm.sort_keys import key_order, key_type, make_keys, padded
 
 
 def test_a_block_returns_its_arrays_unchanged():
@@ -41,6 +41,24 @@ def test_keys_sort_like_their_tuples(widths, count):
     np.testing.assert_array_equal(key_order(make_keys(fields), sum(widths)), expected)
 
 
+@pytest.mark.parametrize("widths", [(8, 8), (32, 32), (32, 32, 8), (21,) * 4, (40,) * 4, (64, 64)])
+def test_keys_keep_their_bits_and_groups_when_shortened_for_a_shuffle(widths):
+    chance, bits = np.random.default_rng(2), sum(widths)
+    choices = [np.array([0, 1, 2**w - 1], np.min_scalar_type(2**w - 1)) for w in widths]
+    columns = [chance.choice(values, 500) for values in choices]
+    rows = list(zip(*(values.tolist() for values in columns)))
+    keys = make_keys(list(zip(columns, widths)))
+    short = keys.astype(key_type(bits))
+
+    written = ["".join(f"{value:0{w}b}" for value, w in zip(row, widths)) for row in rows]
+    stored = np.unpackbits(keys.view(np.uint8)).reshape(len(keys), -1).astype(str)
+    assert list(map("".join, stored)) == [row.ljust(8 * keys.itemsize, "0") for row in written]
+    np.testing.assert_array_equal(padded(short), keys, strict=True)
+    for form in (keys, short):
+        groups = Groups(form, key_order(form, bits))
+        assert [rows[place] for place in groups.firsts] == sorted(set(rows))
+
+
 def test_scratch_tables_go_when_their_block_ends(spark):
     with Scratch(spark) as scratch:
         table = scratch.store(spark.range(3), "numbers")
