@@ -6,7 +6,8 @@ diagonals. So shared q-grams are counted in overlapping diagonal bands, and only
 the bound are aligned (Rasmussen, Stoye and Myers, 2006). The filter loses no match.
 
 Texts are compared after case folding, with one space for each run of characters that are neither
-letters nor digits. The corpus is only scanned, never shuffled.
+letters nor digits. The search only scans the corpus, once for each block of the benchmark, so a
+task holds the index of one block however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import (
@@ -30,6 +33,7 @@ from skyledger.llm.arrays import (
     runs,
     slices,
 )
+from skyledger.llm.scratch import Scratch, settle
 from skyledger.llm.texts import whole_text, with_text_columns
 
 _LEAKS = "array<struct<item_id: long, start: long, end: long, edits: long>>"
@@ -69,31 +73,64 @@ def find_leaks(
 
     `leaks` lists each item found: its `item_id`, the characters of the text from `start` to before
     `end` within which its windows match, and the fewest `edits` of any of them. The benchmark goes
-    to the tasks in blocks of about `block_chars` characters, and every text meets every block.
+    to the tasks in blocks of about `block_chars` characters, and every text meets every block. The
+    leaks of all blocks but the last are stored at once, and joined back by `doc_id` and text.
 
     Null and empty texts match nothing, on either side, and texts of any length are searched whole.
     Repeated items count once, and a null `item_id` is reported as null. Rows are judged
     independently. Columns named like the new ones are replaced. No items give no leaks.
     """
-    context = docs.sparkSession.sparkContext
-    found = docs.withColumn("leaks", F.array().cast(_LEAKS))
+    *earlier, last = _benchmark_blocks(benchmark, block_chars)
     more = "_" * max(map(len, docs.columns)) + "leaks"
-    for items in _benchmark_blocks(benchmark, block_chars):
-        index = context.broadcast(_index_items(items, rule))
-        found = with_text_columns(
-            found,
-            lambda texts, index=index: {more: _Search(rule, **index.value).leaks(texts)},
-            f"{more} {_LEAKS}",
-        )
-        found = found.withColumn("leaks", F.concat("leaks", more)).drop(more)
-    return found.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
-
-
-def _benchmark_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
+    found = _with_stored_leaks(docs.drop("leaks"), earlier, rule)
+    found = _search(found, _broadcast_index(last, rule), rule, more)
+    found = found.withColumn("leaks", F.sort_array(F.concat("leaks", more))).drop(more)
+    return found.withColumn("contaminated", F.size("leaks") > 0)
+
+
+def _benchmark_blocks(benchmark: DataFrame, block_chars: int) -> list[DataFrame]:
+    """The distinct items, dealt into one or more blocks by their measured size."""
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars)
-    for number in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
+    blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_chars)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    return [items.where(block == number) for number in range(blocks)]
+
+
+def _with_stored_leaks(docs: DataFrame, blocks: list[DataFrame], rule: MatchRule) -> DataFrame:
+    """Add the `leaks` of these blocks. Each index is discarded before the next one is built."""
+    nothing = F.array().cast(_LEAKS)
+    if not blocks:
+        return docs.withColumn("leaks", nothing)
+    with Scratch(docs.sparkSession) as scratch:
+        tables = []
+        for items in blocks:
+            index = _broadcast_index(items, rule)
+            found = _search(docs, index, rule, "leaks").where(F.size("leaks") > 0)
+            tables.append(scratch.store(found.select(_document_key(), "leaks"), "block-leaks"))
+            index.destroy()
+        found = reduce(DataFrame.union, (table.distinct() for table in tables))
+        listed = F.flatten(F.collect_list("leaks")).alias("leaks")
+        stored = settle(found.groupBy("document").agg(listed), "leaks")
+    joined = docs.join(stored, _document_key() == stored["document"], "left")
+    return joined.select(docs["*"], F.coalesce(stored["leaks"], nothing).alias("leaks"))
+
+
+def _document_key() -> Column:
+    """A join key under which null ids match, and which keeps the copies of one text apart."""
+    return F.struct("doc_id", F.sha2(whole_text(), 256).alias("digest")).alias("document")
+
+
+def _broadcast_index(items: DataFrame, rule: MatchRule) -> Broadcast:
+    return items.sparkSession.sparkContext.broadcast(_index_items(items.toArrow(), rule))
+
+
+def _search(docs: DataFrame, index: Broadcast, rule: MatchRule, column: str) -> DataFrame:
+    """Add a `column` with the leaks of the indexed items."""
+    return with_text_columns(
+        docs,
+        lambda texts: {column: _Search(rule, **index.value).leaks(texts)},
+        f"{column} {_LEAKS}",
+    )
 
 
 def _normalise(texts: Sequence[str], gap: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ import pytest
 
 from skyledger.llm.decontamination import MatchRule, find_leaks
 from skyledger.llm.queries import benchmark_leaks, read_table
+from tests.comparison import physical_plan
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
 ITEMS = "item_id long, text string"
@@ -84,6 +85,22 @@ def test_odd_rows_on_both_sides(spark):
     assert found == [(902, None), (902, None), (None, None), (1, 4)]
 
 
+def test_a_benchmark_of_many_blocks_finds_the_same_with_one_index_at_a_time(spark):
+    passages = [prose(seed, 40) for seed in (902, 11, 12, 13, 14, 15)]
+    benchmark = spark.createDataFrame([*enumerate(passages), (None, ITEM), (9, None)], ITEMS)
+    leaky = [(1, " ".join(passages)), (1, ITEM), *((None, text) for text in passages * 2)]
+    docs = documents(spark, [*ODD_ROWS, *leaky], "leaks", "document", "digest")
+    whole = find_leaks(docs, benchmark)
+    blockwise = find_leaks(docs, benchmark, block_chars=sum(map(len, passages)) // 3)
+    assert physical_plan(blockwise).count("ArrowEvalPython") == (
+        physical_plan(whole).count("ArrowEvalPython")
+    )
+    assert blockwise.columns == whole.columns
+    rows = blockwise.collect()
+    assert sorted(map(repr, rows)) == sorted(map(repr, whole.collect()))
+    assert max(len(row.leaks) for row in rows) == len(passages)
+
+
 @pytest.mark.parametrize("items", [[], [(1, "short")]])
 def test_a_benchmark_without_passages_finds_nothing(spark, items):
     benchmark = spark.createDataFrame(items, ITEMS)
