@@ -71,7 +71,7 @@ def write_warc(
 
     with Scratch(spark) as scratch:
         captures = _captures(pages)
-        revisits = scratch.store(_revisits(captures, min_revisit_bytes), "revisits")
+        revisits = scratch.store(_revisits(captures, min_revisit_bytes, scratch), "revisits")
         records = captures.join(revisits, ["page_id", "digest"], "left")
         records = records.select("record_id", _record(captured_at or utc_now()).alias("record"))
         files = records.sortWithinPartitions("record_id").mapInArrow(
@@ -94,10 +94,10 @@ def _captures(pages: DataFrame) -> DataFrame:
     return captures.withColumn("record_id", F.concat(F.lit("<urn:uuid:"), uuid, F.lit(">")))
 
 
-def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
+def _revisits(captures: DataFrame, min_bytes: int, scratch: Scratch) -> DataFrame:
     """The `original` of each page that has one. Only digests are shuffled to find them."""
     large = captures.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_bytes))
-    digests = settle(large.drop("payload"), "payload-digests")
+    digests = scratch.store(large.drop("payload"), "payload-digests")
     original = F.max(F.struct("page_id", "record_id", "uri"))
     copies = with_group_totals(digests, ["digest"], ["page_id"], original=original)
     revisits = copies.where(F.col("page_id") < F.col("original.page_id"))
