@@ -1,9 +1,10 @@
 """Finding benchmark items in a corpus, also where they were edited.
 
-Items are cut into overlapping windows. By the q-gram lemma, a text that matches a window of m
-characters with k edits shares at least m - q + 1 - kq of its q-grams, all within k + 1 adjacent
-diagonals. So shared q-grams are counted in overlapping diagonal bands, and only bands that reach
-the bound are aligned (Rasmussen, Stoye and Myers, 2006). The filter loses no match.
+A window starts at every character of an item. By the q-gram lemma, a text that matches a window of
+m characters with k edits shares at least m - q + 1 - kq of its q-grams, all within k + 1 adjacent
+diagonals. So shared q-grams are counted in overlapping diagonal bands, over a range that slides
+along the item, and a window is aligned only where it reaches the bound (Rasmussen, Stoye and Myers,
+2006). The filter loses no match. Phrases too short to hold a window are looked up as they stand.
 
 Texts are compared after case folding, with one space for each run of characters that are neither
 letters nor digits. The search only scans the corpus, once for each block of the benchmark, so a
@@ -13,9 +14,11 @@ task holds the index of one block however large the benchmark is.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +27,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import (
+    Groups,
     as_list,
     bounds_of,
+    covered,
     distinct,
     owners_of,
     pack_lists,
     ranges,
-    runs,
     slices,
 )
 from skyledger.llm.scratch import Scratch, settle
@@ -40,26 +44,34 @@ _LEAKS = "array<struct<item_id: long, start: long, end: long, edits: long>>"
 _SPACE, _GAP = ord(" "), 0
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _HITS_AT_ONCE = 2**16
+_WINDOWS_AT_ONCE, _ROWS_AT_ONCE = 2**12, 16
+_PLACE = 2**32 - 1
+# A phrase is looked up by its first characters, as many as the largest of these that fits.
+_ANCHOR_WIDTHS = np.array([1, 2, 4, 8, 16, 32])
+
+# For each match: its item, the places of its first and last character in the text, and its edits.
+_Matches = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """A leak is a `window` of an item's characters, with edits in up to `error_rate` of them.
 
-    Windows start every `stride` characters, and the last one ends with the item. A shorter item is
-    one window, and gets fewer edits if the lemma would otherwise promise no shared `q`-gram. An
-    item of under `min_chars` characters would be found by chance, and is not looked for.
+    The window may start anywhere in the item. A shorter item is one window, and gets fewer edits if
+    the lemma would otherwise promise no shared `q`-gram. A passage of `words` consecutive words, as
+    white space parts them in the item, is a leak too if it has no edits. An item or passage of
+    under `min_chars` characters would be found by chance, and is not looked for.
     """
 
     window: int = 96
-    stride: int = 32
     error_rate: float = 0.1
     q: int = 8
     min_chars: int = 24
+    words: int = 13
 
     def __post_init__(self) -> None:
-        if not (0 < self.q <= self.min_chars <= self.window and 0 < self.stride <= self.window):
-            raise ValueError("the sizes must satisfy q <= min_chars <= window and stride <= window")
+        if not (0 < self.q <= self.min_chars <= self.window and self.words > 0):
+            raise ValueError("the sizes must be positive and satisfy q <= min_chars <= window")
 
     def edit_budget(self, length: int | np.ndarray) -> int | np.ndarray:
         """The edits allowed in a window of this length."""
@@ -72,7 +84,7 @@ def find_leaks(
     """Add `leaks` and `contaminated` to documents, given the `item_id` and `text` of a benchmark.
 
     `leaks` lists each item found: its `item_id`, the characters of the text from `start` to before
-    `end` within which its windows match, and the fewest `edits` of any of them. The benchmark goes
+    `end` within which its matches lie, and the fewest `edits` of any of them. The benchmark goes
     to the tasks in blocks of about `block_chars` characters, and every text meets every block. The
     leaks of all blocks but the last are stored at once, and joined back by `doc_id` and text.
 
@@ -176,46 +188,116 @@ def _qgram_slots(chars: np.ndarray, q: int, bits: int) -> np.ndarray:
 
 def _index_items(items: pa.Table, rule: MatchRule) -> dict:
     """The fields of `_Search` for a block of the benchmark."""
-    chars, starts = _normalise(as_list(items["text"].combine_chunks()), rule.window)
-    ends = starts[1:] - rule.window
-    sizes = ends - (chars[ends - 1] == _SPACE) - starts[:-1]
-    slack = np.maximum(sizes - rule.window, 0)
-    counts = (-(-slack // rule.stride) + 1) * (sizes >= rule.min_chars)
-    item = owners_of(counts)
-    offsets = np.minimum(ranges(np.zeros_like(counts), counts) * rule.stride, slack[item])
-    firsts, lengths = starts[item] + offsets, np.minimum(sizes, rule.window)[item]
+    texts = as_list(items["text"].combine_chunks())
+    chars, starts = _normalise(texts, rule.window)
+    starts, ends = starts[:-1], starts[1:] - rule.window
+    sizes = ends - (chars[ends - 1] == _SPACE) - starts
+    lengths = np.minimum(sizes, rule.window)
+    item = np.searchsorted(ends, np.arange(len(chars)), "right").astype(np.int32)
+
+    firsts = ranges(starts, (sizes - lengths + 1) * (sizes >= rule.min_chars))
     # An item that repeats itself would otherwise multiply the hits in a text that does so too.
-    windows = chars[firsts[:, None] + np.arange(rule.window)]
-    _, once = np.unique(np.column_stack([item, windows]), return_index=True, axis=0)
-    item, windows, firsts, lengths = item[once], windows[once], firsts[once], lengths[once]
-
-    qgrams = lengths - rule.q + 1
-    bits = min(len(chars).bit_length() + 4, 23)
-    slots = _qgram_slots(chars, rule.q, bits)[ranges(firsts, qgrams)]
-    order = np.argsort(slots, kind="stable")
+    contents = _window_ranks(chars, rule.window)[firsts] << 32 | item[firsts]
+    opens = np.zeros(len(chars), bool)
+    opens[firsts[np.unique(contents, return_index=True)[1]]] = True
+
+    places = ranges(starts, np.maximum(sizes - rule.q + 1, 0))
+    places = places[covered(opens, rule.window - rule.q + 1)[places]]
+    needed = np.zeros(len(chars), np.int32)
+    needed[places] = (lengths - rule.q + 1 - rule.q * rule.edit_budget(lengths))[item[places]]
+    phrases = [
+        (start + offset, length)
+        for text, start, size in zip(texts, starts.tolist(), sizes.tolist())
+        for offset, length in _phrases(text, chars[start : start + size], rule)
+    ]
+    phrase_first, phrase_length = np.array(phrases, np.int64).reshape(-1, 2).T
+    widths = _ANCHOR_WIDTHS[np.searchsorted(_ANCHOR_WIDTHS, phrase_length, "right") - 1]
+    by_width = {width: np.flatnonzero(widths == width) for width in distinct(widths).tolist()}
     return {
         "item_ids": items["item_id"].combine_chunks(),
-        "item": item,
-        "windows": windows,
         "length": lengths,
-        "slot_bounds": bounds_of(np.bincount(slots, minlength=2**bits)).astype(np.int32),
-        "hit_window": owners_of(qgrams)[order].astype(np.int32),
-        "hit_offset": ranges(np.zeros_like(qgrams), qgrams)[order].astype(np.int32),
+        "item_chars": chars,
+        "item": item,
+        "opens": opens,
+        "needed": needed,
+        "qgrams": _Grams.of(chars, rule.q, places, places),
+        "phrase_first": phrase_first,
+        "phrase_length": phrase_length,
+        "anchors": [_Grams.of(chars, q, phrase_first[own], own) for q, own in by_width.items()],
     }
 
 
+def _window_ranks(chars: np.ndarray, width: int) -> np.ndarray:
+    """A number for the `width` characters at each place, which only equal ones share."""
+    ranks, reach = chars.astype(np.int64), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        _, ranks = np.unique(ranks[:-step] << 32 | ranks[step:], return_inverse=True)
+        reach += step
+    return ranks
+
+
+def _phrases(text: str, chars: np.ndarray, rule: MatchRule) -> list[tuple[int, int]]:
+    """The offset and length, in an item's compared `chars`, of each distinct phrase to look up."""
+    words = [word.start() for word in re.finditer(r"\S+", text)]
+    bounds = [*np.searchsorted(_original_places(text), words).tolist(), len(chars) + 1]
+    passages = {
+        chars[first : after - 1].tobytes(): (first, after - 1 - first)
+        for first, after in zip(bounds, bounds[rule.words :])
+        if rule.min_chars <= after - 1 - first < rule.window
+    }
+    return list(passages.values())
+
+
+@dataclass(frozen=True)
+class _Grams:
+    """A hash table from q-grams to the `values` that were stored under them."""
+
+    q: int
+    bits: int
+    bounds: np.ndarray
+    values: np.ndarray
+
+    @staticmethod
+    def of(chars: np.ndarray, q: int, places: np.ndarray, values: np.ndarray) -> _Grams:
+        """The table with a value for the q-gram at each of the `places`."""
+        bits = min(len(places).bit_length() + 5, 23)
+        slots = _qgram_slots(chars, q, bits)[places]
+        bounds = bounds_of(np.bincount(slots, minlength=2**bits)).astype(np.int32)
+        return _Grams(q, bits, bounds, values[np.argsort(slots, kind="stable")].astype(np.int32))
+
+    def hits(self, chars: np.ndarray, overlap: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The values that a text's q-grams find, and where, in runs that share `overlap` places."""
+        slots = _qgram_slots(chars, self.q, self.bits)
+        firsts = self.bounds.take(slots)
+        counts = self.bounds[1:].take(slots) - firsts
+        places = np.flatnonzero(counts > 0)
+        firsts, counts = firsts[places], counts[places]
+        for run in slices(counts, _HITS_AT_ONCE):
+            run = slice(run.start, run.stop + overlap)
+            values = self.values.take(ranges(firsts[run], counts[run]))
+            yield values, np.repeat(places[run], counts[run])
+
+
 @dataclass(frozen=True)
 class _Search:
-    """The windows of a block of items, and for each q-gram slot the places that have it."""
+    """A block of items, laid end to end in `item_chars`, with the `length` of each one's windows.
+
+    Each place has its `item`, whether it `opens` a window, and the hits `needed` by a window over
+    it. `qgrams` leads to such places, and `anchors` from the beginning of a phrase to its number.
+    """
 
     rule: MatchRule
     item_ids: pa.Array
-    item: np.ndarray
-    windows: np.ndarray
     length: np.ndarray
-    slot_bounds: np.ndarray
-    hit_window: np.ndarray
-    hit_offset: np.ndarray
+    item_chars: np.ndarray
+    item: np.ndarray
+    opens: np.ndarray
+    needed: np.ndarray
+    qgrams: _Grams
+    phrase_first: np.ndarray
+    phrase_length: np.ndarray
+    anchors: list[_Grams]
 
     @property
     def _lane(self) -> int:
@@ -227,11 +309,18 @@ class _Search:
         texts = as_list(batch)
         chars, starts = _normalise(texts, self.rule.window + 2 * self._lane)
         found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-        for window, last, edits in self._matches(chars):
-            row = int(np.searchsorted(starts, last, "right")) - 1
-            first = last - self.length[window] - edits + 1
-            span = first - starts[row], last - starts[row], edits
-            found.setdefault((row, int(self.item[window])), []).append(span)
+        matches = chain(self._window_matches(chars), self._phrase_matches(chars))
+        for items, firsts, lasts, edits in matches:
+            rows = np.searchsorted(starts, lasts, "right") - 1
+            pairs = rows << 32 | items
+            groups = Groups(pairs, np.argsort(pairs))
+            spans = zip(
+                groups.reduce(np.minimum, firsts - starts[rows]).tolist(),
+                groups.reduce(np.maximum, lasts - starts[rows]).tolist(),
+                groups.reduce(np.minimum, edits).tolist(),
+            )
+            for pair, span in zip(groups.keys.tolist(), spans):
+                found.setdefault(divmod(pair, 2**32), []).append(span)
 
         leaks = np.zeros((len(found), 5), np.int64)
         for leak, ((row, item), spans) in zip(leaks, sorted(found.items())):
@@ -243,49 +332,66 @@ class _Search:
         listed = pa.StructArray.from_arrays([self.item_ids.take(items), *columns], names)
         return pack_lists(listed, np.bincount(rows, minlength=len(texts)))
 
-    def _matches(self, chars: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Each match's window, the place of its last character, and its edits."""
-        slots = _qgram_slots(chars, self.rule.q, (len(self.slot_bounds) - 2).bit_length())
-        firsts = self.slot_bounds.take(slots)
-        counts = self.slot_bounds[1:].take(slots) - firsts
-        places = np.flatnonzero(counts)
-        firsts, counts = firsts[places], counts[places]
-        bands = [np.empty(0, np.int64)]
-        for run in slices(counts, _HITS_AT_ONCE):
-            # The runs overlap by the reach of a band, so that each band is whole in one of them.
-            run = slice(run.start, run.stop + self.rule.window + 2 * self._lane)
-            hits = ranges(firsts[run], counts[run])
-            bands.append(self._filter(hits, np.repeat(places[run], counts[run])))
-        bands = distinct(np.concatenate(bands))
-        for run in slices(np.full(len(bands), 2 * self._lane), _HITS_AT_ONCE):
-            yield from self._align(chars, *np.divmod(bands[run], 2**32))
+    def _phrase_matches(self, chars: np.ndarray) -> Iterator[_Matches]:
+        """The phrases that the text holds without edits."""
+        for phrases, places in chain.from_iterable(table.hits(chars) for table in self.anchors):
+            firsts, lengths = self.phrase_first[phrases], self.phrase_length[phrases]
+            offset = 0
+            while offset < lengths.max(initial=0):
+                at = np.minimum(offset, lengths - 1)
+                same = chars[places + at] == self.item_chars[firsts + at]
+                firsts, lengths, places = firsts[same], lengths[same], places[same]
+                offset += 1
+            yield self.item[firsts], places, places + lengths - 1, np.zeros_like(places)
+
+    def _window_matches(self, chars: np.ndarray) -> Iterator[_Matches]:
+        """The windows that the text holds within their budget of edits."""
+        # The runs overlap by the reach of a match, so that each match is whole in one of them.
+        for hits, places in self.qgrams.hits(chars, self.rule.window + 2 * self._lane):
+            windows = self._filter(hits, places)
+            for start in range(0, len(windows), _WINDOWS_AT_ONCE):
+                bands, firsts = np.divmod(windows[start : start + _WINDOWS_AT_ONCE], 2**32)
+                yield self._align(chars, firsts, firsts + bands * self._lane)
 
     def _filter(self, hits: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The bands that reach the lemma's bound, each as window * 2**32 + its first lane."""
-        window, offset = self.hit_window.take(hits), self.hit_offset.take(hits)
-        lanes = window.astype(np.int64) << 32 | (places - offset) // self._lane
-        ordered = np.sort(lanes)
-        starts, counts = runs(ordered)
-        lanes = ordered[starts]
-        shared = counts + np.append(counts[1:] * (np.diff(lanes) == 1), 0)
-        length = self.length[lanes >> 32]
-        bound = length - self.rule.q + 1 - self.rule.q * self.rule.edit_budget(length)
-        return np.concatenate([lanes[shared >= bound], lanes[counts >= bound] - 1])
-
-    def _align(
-        self, chars: np.ndarray, window: np.ndarray, lane: np.ndarray
-    ) -> Iterator[tuple[int, int, int]]:
-        """Align each window within its band, one row of all the edit tables at a time."""
-        steps = np.arange(2 * self._lane, dtype=np.int16)
-        firsts, length = lane * self._lane, self.length[window]
-        text = chars.take(firsts[:, None] + np.arange(self.rule.window + len(steps)), mode="clip")
-        costs = np.zeros((len(window), len(steps)), np.int16)
-        final = np.empty_like(costs)
-        for row, wanted in enumerate(self.windows[window].T):
-            after = costs + (text[:, row : row + len(steps)] != wanted[:, None])
-            np.minimum(after[:, :-1], costs[:, 1:] + 1, out=after[:, :-1])
-            costs = np.minimum.accumulate(after - steps, axis=1) + steps
-            final[length == row + 1] = costs[length == row + 1]
-        edits, lasts = final.min(1), firsts + final.argmin(1) + length - 1
-        matched = edits <= self.rule.edit_budget(length)
-        return zip(window[matched].tolist(), lasts[matched].tolist(), edits[matched].tolist())
+        """The windows that reach the lemma's bound in a band, as its first lane * 2**32 + start."""
+        keys = (places - hits) // self._lane << 32 | hits
+        keys = np.sort(np.concatenate([keys, keys - 2**32]))
+        # A window must reach from some hit to the one that makes up the needed number.
+        ahead = np.arange(len(keys)) + self.needed.take(keys & _PLACE) - 1
+        lows = keys.take(ahead, mode="clip") - (self.rule.window - self.rule.q)
+        enough = (lows <= keys) & (ahead < len(keys))
+        lows, highs = lows[enough], keys[enough]
+        lows[1:] = np.maximum(lows[1:], highs[:-1] + 1)
+        windows = ranges(lows, highs - lows + 1)
+        return windows[self.opens.take(windows & _PLACE)]
+
+    def _align(self, chars: np.ndarray, firsts: np.ndarray, places: np.ndarray) -> _Matches:
+        """Align each window in the band from its place on, one row of all edit tables at a time."""
+        width, items = 2 * self._lane, self.item[firsts]
+        length = self.length[items]
+        budget = self.rule.edit_budget(length)
+        edits, lasts, alive = budget + 1, places + length - 1, np.arange(len(items))
+        costs = np.zeros((width, len(alive)), np.min_scalar_type(2 * self.rule.window + width))
+        skips = [1 << bit for bit in range(self._lane.bit_length())]
+        for top in range(0, length.max(), _ROWS_AT_ONCE):
+            # Costs never fall, so a window that is over its budget on every diagonal is done with.
+            hopeful = (costs.min(0) <= budget[alive]) & (length[alive] > top)
+            alive, costs = alive[hopeful], costs.compress(hopeful, axis=1)
+            if not len(alive):
+                break
+            rows = np.arange(top, top + _ROWS_AT_ONCE + width)[:, None]
+            text = chars.take(rows + places[alive], mode="clip")
+            wanted = self.item_chars.take(rows[:_ROWS_AT_ONCE] + firsts[alive], mode="clip")
+            left = length[alive] - top
+            for row in range(_ROWS_AT_ONCE):
+                after = costs + (text[row : row + width] != wanted[row]).view(np.uint8)
+                np.minimum(after[:-1], costs[1:] + 1, out=after[:-1])
+                for skip in skips:
+                    np.minimum(after[skip:], after[:-skip] + skip, out=after[skip:])
+                costs, ended = after, np.flatnonzero(left == row + 1)
+                if len(ended):
+                    edits[alive[ended]] = costs[:, ended].min(0)
+                    lasts[alive[ended]] += costs[:, ended].argmin(0)
+        matched = edits <= budget
+        return items[matched], (lasts - length - edits + 1)[matched], lasts[matched], edits[matched]

@@ -14,14 +14,15 @@ ITEMS = "item_id long, text string"
 ITEM = prose(1, 45, "abcdefghijklmnoß")
 
 
-def fewest_edits(window, text):
-    """The edit distance from the window to the closest substring of the text."""
+def fewest_edits(item, width, text):
+    """The edit distance from any `width` characters of the item to any substring of the text."""
+    windows = np.lib.stride_tricks.sliding_window_view(list(map(ord, item)), width)
     steps = np.arange(len(text) + 1)
-    costs, chars = np.zeros_like(steps), np.array(list(text))
-    for char in window:
+    costs, chars = np.zeros((len(windows), len(steps)), int), np.array(list(map(ord, text)))
+    for wanted in windows.T:
         after = costs + 1
-        after[1:] = np.minimum(after[1:], costs[:-1] + (chars != char))
-        costs = np.minimum.accumulate(after - steps) + steps
+        after[:, 1:] = np.minimum(after[:, 1:], costs[:, :-1] + (chars != wanted[:, None]))
+        costs = np.minimum.accumulate(after - steps, axis=1) + steps
     return costs.min()
 
 
@@ -33,7 +34,7 @@ def corrupted(text, edits, chance):
     return text
 
 
-@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(40, 15, 0.2, q=4, min_chars=10)])
+@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(40, 0.2, q=4, min_chars=10)])
 def test_the_filter_loses_no_match_and_invents_none(spark, rule):
     chance = random.Random(0)
 
@@ -46,13 +47,14 @@ def test_the_filter_loses_no_match_and_invents_none(spark, rule):
         for item in items
         for i, rate in enumerate(np.linspace(0, 0.45, 16))
     ]
+    excerpts = [items[6][start : start + rule.window] for start in range(0, 75, 2)]
+    texts += [letters(9) + corrupted(text, chance.randrange(16), chance) for text in excerpts]
     expected = {}
     for item_id, item in enumerate(items):
-        starts = [*range(0, len(item) - rule.window, rule.stride), max(0, len(item) - rule.window)]
-        windows = [item[start : start + rule.window] for start in starts]
+        width = min(len(item), rule.window)
         for doc_id, text in enumerate(texts):
-            edits = min(fewest_edits(window, text) for window in windows)
-            if len(item) >= rule.min_chars and edits <= rule.edit_budget(len(windows[0])):
+            edits = fewest_edits(item, width, text)
+            if len(item) >= rule.min_chars and edits <= rule.edit_budget(width):
                 expected[doc_id, item_id] = edits
     benchmark = spark.createDataFrame(enumerate(items), ITEMS)
     judged = find_leaks(documents(spark, enumerate(texts)), benchmark, rule, block_chars=300)
@@ -61,6 +63,30 @@ def test_the_filter_loses_no_match_and_invents_none(spark, rule):
     assert 20 < len(expected) < len(texts)
 
 
+@pytest.mark.parametrize("edits", [9, 10])
+def test_a_stretch_has_its_whole_edit_budget_at_every_offset(spark, edits):
+    item, texts = prose(4, 50).replace(" ", ""), []
+    for start in range(len(item) - 95):
+        # The digits are edits made up for the test, spaced to spoil as many q-grams as they can.
+        stretch = list(item[start : start + 96])
+        stretch[7 : 8 * edits : 8] = "0" * edits
+        texts.append(f"{prose(5, 20)} {''.join(stretch)} {prose(6, 20)}")
+    benchmark = spark.createDataFrame([(1, item)], ITEMS)
+    rows = find_leaks(documents(spark, enumerate(texts)), benchmark).collect()
+    expected = [9] if edits == 9 else []
+    assert [[leak.edits for leak in row.leaks] for row in rows] == [expected] * len(texts)
+
+
+@pytest.mark.parametrize("count", [12, 13])
+def test_thirteen_words_are_a_leak_even_if_they_fill_no_window(spark, count):
+    words = [word[: 1 + place // 12] for place, word in enumerate(prose(7, 48).split())]
+    passages = [" ".join(words[start : start + count]) for start in range(len(words) - count + 1)]
+    docs = documents(spark, enumerate(f"1234 {passage.upper()} 5678" for passage in passages))
+    rows = find_leaks(docs, spark.createDataFrame([(1, f"({', '.join(words)})")], ITEMS)).collect()
+    expected = [[(1, 5, 5 + len(passage), 0)] if count == 13 else [] for passage in passages]
+    assert [row.leaks for row in rows] == expected
+
+
 def test_case_and_punctuation_hide_no_leak(spark):
     before, shouted = "Straße: " * 20, ITEM.upper().replace(" ", "!!\n")
     texts = [f"{before}{shouted} {prose(2, 50)}", f"{prose(3, 90_000)} {ITEM[60:200]}", ITEM[:70]]
