@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -59,8 +60,10 @@ class MatchRule:
 
     The window may start anywhere in the item. A shorter item is one window, and gets fewer edits if
     the lemma would otherwise promise no shared `q`-gram. A passage of `words` consecutive words, as
-    white space parts them in the item, is a leak too if it has no edits. An item or passage of
-    under `min_chars` characters would be found by chance, and is not looked for.
+    white space parts them in the item, is a leak too if it has no edits.
+
+    With edits, an item of under `min_chars` characters would be found by chance. It must occur
+    whole, unedited and not as part of a longer word.
     """
 
     window: int = 96
@@ -239,16 +242,29 @@ def _window_ranks(chars: np.ndarray, width: int) -> np.ndarray:
 
 def _phrases(text: str, chars: np.ndarray, rule: MatchRule) -> list[tuple[int, int]]:
     """The offset and length, in an item's compared `chars`, of each distinct phrase to look up."""
+    if 0 < len(chars) < rule.min_chars:
+        return [(0, len(chars))]
     words = [word.start() for word in re.finditer(r"\S+", text)]
     bounds = [*np.searchsorted(_original_places(text), words).tolist(), len(chars) + 1]
     passages = {
         chars[first : after - 1].tobytes(): (first, after - 1 - first)
         for first, after in zip(bounds, bounds[rule.words :])
-        if rule.min_chars <= after - 1 - first < rule.window
+        if 0 < after - 1 - first < rule.window
     }
     return list(passages.values())
 
 
+def _splits_word(chars: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a cut before each place goes through a word.
+
+    Scripts without case, such as Chinese, may part their words by nothing, and can be cut anywhere.
+    """
+    sides = chars[np.stack([places - 1, places])]
+    letters = [char for char in map(chr, np.unique(sides)) if char.isalnum()]
+    joining = [ord(char) for char in letters if unicodedata.category(char) not in ("Lo", "Lm")]
+    return np.isin(sides, joining).all(0)
+
+
 @dataclass(frozen=True)
 class _Grams:
     """A hash table from q-grams to the `values` that were stored under them."""
@@ -342,6 +358,9 @@ class _Search:
                 same = chars[places + at] == self.item_chars[firsts + at]
                 firsts, lengths, places = firsts[same], lengths[same], places[same]
                 offset += 1
+            in_word = _splits_word(chars, places) | _splits_word(chars, places + lengths)
+            kept = (lengths >= self.rule.min_chars) | ~in_word
+            firsts, lengths, places = firsts[kept], lengths[kept], places[kept]
             yield self.item[firsts], places, places + lengths - 1, np.zeros_like(places)
 
     def _window_matches(self, chars: np.ndarray) -> Iterator[_Matches]:

@@ -127,7 +127,25 @@ def test_a_benchmark_of_many_blocks_finds_the_same_with_one_index_at_a_time(spar
     assert max(len(row.leaks) for row in rows) == len(passages)
 
 
-@pytest.mark.parametrize("items", [[], [(1, "short")]])
+def test_short_items_are_found_whole_and_unedited(spark):
+    # The questions and the misspelt copies are made up for the test.
+    chinese = "世界上海拔最高的淡水湖位于哪一个国家境内"
+    items = [(1, f"{chinese}？"), (2, "Who wrote Emma?"), (3, "short"), (4, "7"), (5, ITEM)]
+    cases = {
+        f"请问{chinese}呢": [(1, 2, 22, 0)],
+        f"请问{chinese[:-1]}呢": [],
+        "Quiz: WHO wrote -- Emma!": [(2, 6, 23, 0)],
+        "Who wrote Emmanuel? Who wrate Emma?": [],
+        "short": [(3, 0, 5, 0)],
+        "shorts, ultrashort, 1776": [],
+        "shorter, or short by 7": [(3, 12, 17, 0), (4, 21, 22, 0)],
+        ITEM: [(5, 0, len(ITEM), 0)],
+    }
+    judged = find_leaks(documents(spark, enumerate(cases)), spark.createDataFrame(items, ITEMS))
+    assert {row.text: row.leaks for row in judged.collect()} == cases
+
+
+@pytest.mark.parametrize("items", [[], [(1, "?!")], [(1, "shirt")]])
 def test_a_benchmark_without_passages_finds_nothing(spark, items):
     benchmark = spark.createDataFrame(items, ITEMS)
     assert find_leaks(documents(spark, [(1, "short")]), benchmark).first()[2:] == ([], False)
