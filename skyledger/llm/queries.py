@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.byte_bpe import Vocabulary, decode_documents, encode_documents
-from skyledger.llm.chat import format_conversations, loss_text, parse_turns
+from skyledger.llm.chat import format_turns, loss_text, parse_turns, validate_turn_order
 from skyledger.llm.decontamination import find_leaks
 from skyledger.llm.katz import fit_katz_model, score_documents
 from skyledger.llm.language import fit_language_model, identify_languages
@@ -100,18 +100,41 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Format conversations, and give digests of their turns and loss text as read back."""
-    examples = format_conversations(turns).withColumns(
-        {"turns": parse_turns(F.col("formatted")), "learned": loss_text(F.col("segments"))}
+    """Format conversations, and give digests of their turns and loss text as read back.
+
+    Each turn is formatted, read back and counted where it lies. A SHA-256 cannot be put together
+    from parts, so the strings of a conversation's digests are still gathered in one row.
+    """
+    formatted = F.array_join("segments.text", "")
+    each = format_turns(turns).select(
+        "conv_id",
+        F.struct(F.col("turn").isNull(), "turn", F.col("role").isNull()).alias("place"),
+        parse_turns(formatted).alias("read"),
+        loss_text(F.col("segments")).alias("learned"),
+        F.length(formatted).alias("formatted_chars"),
+    )
+    # Loss text that equals the turn's text travels as null, so that no text is shuffled twice.
+    differing = F.nullif("learned", F.array_join("read.text", "")).alias("learned")
+    key = F.struct("conv_id").alias("conversation")
+    gathered = each.groupBy(key).agg(
+        F.sum(F.size("read")).alias("n_turns"),
+        F.sum(F.length("learned")).alias("loss_chars"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+        F.sort_array(F.collect_list(F.struct("place", "read", differing))).alias("turns"),
+    )
+    lines = F.transform(
+        F.flatten("turns.read"), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))
+    )
+    learned = F.transform(
+        "turns", lambda turn: F.coalesce(turn.learned, F.array_join(turn.read.text, ""))
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return examples.select(
+    return gathered.join(validate_turn_order(turns).select(key, "*"), "conversation").select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
+        "n_turns",
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("learned").cast("long").alias("loss_chars"),
-        F.sha2("learned", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+        "loss_chars",
+        F.sha2(F.array_join(learned, ""), 256).alias("loss_sha256"),
+        "formatted_chars",
         "valid",
     )
 

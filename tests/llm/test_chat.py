@@ -1,6 +1,7 @@
 """Chat formatting. All conversations here are made up for the tests."""
 
 from dataclasses import replace
+from hashlib import sha256
 from itertools import count, product
 
 import pytest
@@ -15,6 +16,7 @@ from skyledger.llm.chat import (
     parse_turns,
     validate_turn_order,
 )
+from skyledger.llm.queries import chat_round_trip
 from tests.comparison import physical_plan
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -88,6 +90,22 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     assert examples[None].turns == [(role or "", text or "") for _, role, text in ordered]
 
 
+def test_the_round_trip_works_turn_by_turn_and_equals_that_of_whole_conversations(spark):
+    roles, texts = ["user", "assistant", "", None], ["b", "a\\<|im_start|>😀\n", "", None]
+    rows = [(None, *turn) for turn in product([None, 1, 0], roles, texts)] * 2
+    rows += [(1, 1, "assistant", "Hello."), (1, 0, "user", "Hi"), (2, 0, "user", "Hi")]
+    expected = set()
+    for conv_id, whole in read_back(spark, rows).items():
+        lines = "".join(f"{role}\n{text}\n" for role, text in whole.turns)
+        of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (lines, whole.loss))
+        figures = len(whole.turns), of_turns, len(whole.loss), of_loss, len(whole.formatted)
+        expected.add((conv_id, *figures, whole.valid))
+    digests = chat_round_trip(spark.createDataFrame(rows, TURNS))
+    after_shuffle, _, before_shuffle = physical_plan(digests).partition("Exchange")
+    assert "regexp" in before_shuffle and "regexp" not in after_shuffle
+    assert set(digests.collect()) == expected
+
+
 def test_it_runs_without_python_and_on_no_rows(spark):
     examples = format_conversations(spark.createDataFrame([], TURNS))
     assert not any(node in physical_plan(examples) for node in ("EvalPython", "Pandas", "Arrow"))
