@@ -101,7 +101,7 @@ def test_the_round_trip_works_turn_by_turn_and_equals_that_of_whole_conversation
         figures = len(whole.turns), of_turns, len(whole.loss), of_loss, len(whole.formatted)
         expected.add((conv_id, *figures, whole.valid))
     digests = chat_round_trip(spark.createDataFrame(rows, TURNS))
-    after_shuffle, _, before_shuffle = physical_plan(digests).partition("Exchange")
+    before_shuffle, _, after_shuffle = physical_plan(digests).rpartition("Exchange")
     assert "regexp" in before_shuffle and "regexp" not in after_shuffle
     assert set(digests.collect()) == expected
 
