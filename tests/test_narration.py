@@ -16,7 +16,7 @@ from skyledger.functions.measures import MEASURES, WRITTEN_UNITS
 from skyledger.jobs.narrate import NarrationSettings, narrate_pending, progress_by_month
 from skyledger.narration.backlog import narrative_records
 from skyledger.narration.prompts import assign_batches, build_prompts, records_in
-from skyledger.narration.text_models import StandInModel, generate_batches
+from skyledger.narration.text_models import StandInModel, generate_batches, read_journal
 from skyledger.plans import narratives, streams
 from skyledger.schemas import STATION_DAY
 from skyledger.session import materialize
@@ -215,3 +215,22 @@ def test_concurrency_is_the_number_of_calling_tasks(days, tmp_path):
 def test_records_show_nan_as_null(spark):
     rows = mart_frame(spark, [{"observation_date": day(0), "tmax_c": float("nan")}])
     assert rows_of(narrative_records(rows), "observation_date", "tmax_c") == [("2024-01-01", None)]
+
+
+def numbered_requests(spark, count: int):
+    key = "named_struct('city', 'Alpha', 'station_id', 'XX1', 'observation_date', '2024-01-01')"
+    columns = ["id AS call_id", f"array({key}) AS requested", "'[]' AS prompt"]
+    return spark.range(count, numPartitions=1).selectExpr(*columns)
+
+
+def test_a_long_journal_is_read_from_a_short_listing(spark, tmp_path):
+    calls = generate_batches(numbered_requests(spark, 1200), StandInModel(), str(tmp_path))
+    answered = rows_of(calls)
+    assert len(list(tmp_path.iterdir())) == 3
+    (tmp_path / "calls-0/.half-written.draft").write_text('{"call_id": 99')
+    assert rows_of(read_journal(spark, str(tmp_path))) == answered
+
+
+def test_a_journal_without_subfolders_is_still_read(spark, tmp_path):
+    (tmp_path / "7-0123.json").write_text('{"call_id": 7, "reply": "{}"}')
+    assert rows_of(read_journal(spark, str(tmp_path)), "call_id", "reply") == [(7, "{}")]
