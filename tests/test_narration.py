@@ -234,3 +234,10 @@ def test_a_long_journal_is_read_from_a_short_listing(spark, tmp_path):
 def test_a_journal_without_subfolders_is_still_read(spark, tmp_path):
     (tmp_path / "7-0123.json").write_text('{"call_id": 7, "reply": "{}"}')
     assert rows_of(read_journal(spark, str(tmp_path)), "call_id", "reply") == [(7, "{}")]
+
+
+def test_a_finished_run_leaves_a_small_journal_and_no_backlog_to_search(warehouse, days):
+    report = narrate_pending(warehouse, days)
+    assert report.pending_after.inputFiles() == [] and report.pending_after.isEmpty()
+    (entry,) = Path(warehouse.root, "call-journal").rglob("*.json*")
+    assert entry.stat().st_size < len(warehouse.read("model_replies").first().reply) / 2
