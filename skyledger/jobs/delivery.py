@@ -9,7 +9,7 @@ from skyledger.config import DEFAULT_WINDOW, DateWindow
 from skyledger.functions.dates import timestamp_literal, utc_now, within_months
 from skyledger.models import WeatherModels
 from skyledger.operators import merging
-from skyledger.operators.joins import shuffled, without_matches
+from skyledger.operators.joins import shuffled, sized_filter, without_matches
 from skyledger.schemas import MART_KEY, STATION_DAY
 from skyledger.session import materialize
 from skyledger.sources.observation_lines import (
@@ -49,7 +49,7 @@ def refresh_mart(warehouse: Warehouse, models: WeatherModels, touched: DataFrame
     """Recompute the `touched` station-days of the stored mart, and return what changed.
 
     `models` must stand on the merged readings. Days are compared with what the mart holds now, so
-    after a stop the next run makes up whatever is left.
+    after a stop the next run makes up whatever is left. Other days are copied where they lie.
     """
     mart = warehouse.table("mart_daily_weather")
     touched = materialize(touched, "touched-days")
@@ -58,11 +58,14 @@ def refresh_mart(warehouse: Warehouse, models: WeatherModels, touched: DataFrame
     raw = models.read("raw_observations").where(within_months(months, "obs_date"))
     raw = merging.observations_of_days(raw, touched)
     new_rows = models.with_tables(raw_observations=raw).mart_daily_weather
-    old_rows = mart.read(months).join(shuffled(touched), STATION_DAY, "left_semi")
+    affected = sized_filter(touched, STATION_DAY)
+    old_rows = mart.read(months).where(affected).join(shuffled(touched), STATION_DAY, "left_semi")
     changes = materialize(merging.mart_changes(old_rows, new_rows), "mart-changes")
 
     changed_months = mart.months_of(changes)
-    unchanged = without_matches(mart.read(changed_months), changes, MART_KEY)
+    stored = mart.read(changed_months)
+    unchanged = without_matches(stored.where(affected), changes, MART_KEY)
     written = changes.where(F.col("change_type") != "deleted").drop("change_type")
-    mart.replace_months(unchanged.unionByName(written), changed_months)
+    rows = stored.where(~affected).unionByName(mart.gathered(unchanged.unionByName(written)))
+    mart.replace_months(rows, changed_months, gather=False)
     return changes

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import days_of_month, includes_day, month_of
 from skyledger.functions.measures import MEASURES
 from skyledger.functions.rules import first_that_applies
-from skyledger.operators.joins import join_lookup, may_match, shuffled
+from skyledger.operators.joins import join_lookup, shuffled, sized_filter
 from skyledger.operators.relational import first_per_group
 from skyledger.schemas import MART_KEY, STATION_DAY
 
@@ -59,9 +59,9 @@ def observations_of_days(raw: DataFrame, days: DataFrame) -> DataFrame:
     """The raw observations that feed some station-days."""
     station_month = ["key_station", "month"]
     wanted = days.select(STATION_DAY).toDF("key_station", "obs_date")
-    wanted = _days_by(wanted.withColumn("month", month_of("obs_date")), station_month)
-    likely = _keyed(raw).where(may_match(wanted, station_month))
-    matched = join_lookup(likely, wanted, station_month, ["obs_date"])
+    wanted = wanted.withColumn("month", month_of("obs_date"))
+    likely = _keyed(raw).where(sized_filter(wanted, ["key_station", "obs_date"]))
+    matched = join_lookup(likely, _days_by(wanted, station_month), station_month, ["obs_date"])
     return matched.where(includes_day("days", "obs_date")).select(raw.columns)
 
 

@@ -90,12 +90,12 @@ def publish_weather_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart, apply the landed delivery to it, and report the rows that changed."""
     models, warehouse = WeatherModels.from_archive(spark, data_dir), Warehouse.fresh(spark)
-    warehouse.replace_all(
-        {
-            "raw_observations": as_stored(models.read("raw_observations")),
-            "mart_daily_weather": models.mart_daily_weather,
-        }
-    )
+    initial = {
+        "raw_observations": as_stored(models.read("raw_observations")),
+        "mart_daily_weather": models.mart_daily_weather,
+    }
+    staged = {name: warehouse.table(name).stage_in_place(rows) for name, rows in initial.items()}
+    warehouse.replace_all({}, **staged)
     lines = models.read("observation_lines")
     touched = upsert_readings(warehouse, lines, models.stg_configured_stations)
     merged = models.with_tables(raw_observations=warehouse.read("raw_observations"))

@@ -13,6 +13,7 @@ from skyledger.jobs.mart import backfill_history, months_of_years, store_mart
 from skyledger.models import WeatherModels
 from skyledger.schemas import OBSERVATION_FIELDS
 from tests.builders import day, inventory_line, reading, rows_of, station_line, write_archive
+from tests.comparison import shuffled_rows
 from tests.interruptions import stopped_before_changing
 
 DELIVERY = [
@@ -96,3 +97,28 @@ def test_a_backfill_resumes_and_leaves_stored_years_alone(warehouse, models):
 def test_a_year_that_the_window_only_touches_is_not_finished(warehouse, models):
     store_mart(warehouse, models.with_window(DateWindow(date(2020, 1, 1), date(2024, 3, 1))))
     assert backfill_history(warehouse, models, years_per_save=1) == [2024, 2026]
+
+
+@pytest.fixture(scope="module")
+def network(spark, tmp_path_factory) -> WeatherModels:
+    """Forty stations with a month of highs, and a delivery that corrects one of them."""
+    stations = [f"XX{number}" for number in range(40)]
+    folder = write_archive(
+        tmp_path_factory.mktemp("network"),
+        configured_stations=[("Alpha", station) for station in stations],
+        station_lines=[station_line(station) for station in stations],
+        inventory_lines=[inventory_line(station, "TMAX") for station in stations],
+        raw_observations=[reading(s, day(n), "TMAX", 10) for s in stations for n in range(30)],
+        observation_lines=[("XX1.csv.gz", 1, "XX1,20240101,TMAX,20,,,C,")],
+    )
+    return WeatherModels.from_archive(spark, folder)
+
+
+def test_a_refresh_shuffles_only_the_touched_stations(spark, warehouse, network):
+    store_mart(warehouse, network)
+    touched = spark.createDataFrame([("XX1", day(0))], "station_id string, observation_date date")
+    warmer = network.read("raw_observations").replace(10, 20, "obs_value")
+    with shuffled_rows(spark) as stages:
+        refresh_mart(warehouse, network.with_tables(raw_observations=warmer), touched)
+    assert rows_of(warehouse.read("mart_daily_weather"), "tmax_c") == [(1.0,)] * 1199 + [(2.0,)]
+    assert max(stages) < 100

@@ -78,3 +78,10 @@ def test_rows_are_numbered_in_one_order_across_many_tasks(spark):
     assert len(numbered.inputFiles()) > 1
     assert rows_of(numbered) == [(value, value + 1) for value in range(5000)]
     assert number_rows(scrambled.limit(0), ["value"], "place").isEmpty()
+
+
+def test_a_sized_filter_stays_selective_with_many_keys(spark):
+    rows = spark.range(900_000).toDF("key")
+    passed = rows.where(joins.sized_filter(rows.where("key < 300000"), ["key"]))
+    matches, strays = passed.selectExpr("count_if(key < 300000)", "count_if(key >= 300000)").first()
+    assert matches == 300_000 and strays < 40_000
