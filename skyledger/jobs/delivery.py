@@ -30,7 +30,7 @@ def upsert_readings(
     """Merge numbered station-file `lines` into `raw_observations`; return the station-days touched.
 
     Malformed lines go to `rejected_lines`. Only the months that the delivery touches are rewritten,
-    and they all change at once.
+    and they all change at once. Readings that it does not touch are copied without a shuffle.
     """
     parsed = materialize(parse_lines(lines_in_scope(lines, configured), window), "parsed-lines")
     warehouse.table("rejected_lines").append_unseen(rejected_lines(parsed).drop("line_no"))
@@ -41,7 +41,9 @@ def upsert_readings(
 
     readings = warehouse.table("raw_observations").ensure()
     months = readings.months_of(delivery)
-    readings.replace_months(merging.merge_readings(readings.read(months), delivery), months)
+    stored, affected = readings.read(months), merging.may_be_replaced(delivery)
+    merged = readings.gathered(merging.merge_readings(stored.where(affected), delivery))
+    readings.replace_months(stored.where(~affected).unionByName(merged), months, gather=False)
     return merging.touched_days(delivery)
 
 

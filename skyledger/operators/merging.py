@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import days_of_month, includes_day, month_of
@@ -32,6 +32,14 @@ def last_word_per_reading(delivered: DataFrame) -> DataFrame:
     return winners.select(delivered.columns).drop("file_name", "line_no")
 
 
+def may_be_replaced(delivery: DataFrame) -> Column:
+    """A filter on stored rows: true for all that `merge_readings` has to see, and few others."""
+    series = [F.trim("station_id"), F.trim("element")]
+    # A very large delivery crowds the filter on days, but has far fewer months.
+    by_month = sized_filter(delivery, [*series, month_of("obs_date")])
+    return by_month & sized_filter(delivery, [*series, "obs_date"])
+
+
 def merge_readings(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """Let each delivered row replace all stored rows of its station, day and element.
 

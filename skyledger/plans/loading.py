@@ -68,6 +68,7 @@ def rejected_observation_lines(
 def upsert_landed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed lines into a copy of the observations; return it with each row's origin."""
     read, warehouse = Archive(spark, data_dir).read, Warehouse.fresh(spark)
-    warehouse.table("raw_observations").replace(load.as_stored(read("raw_observations")))
+    readings = warehouse.table("raw_observations")
+    readings.publish(readings.stage_in_place(load.as_stored(read("raw_observations"))))
     delivery.upsert_readings(warehouse, read("observation_lines"), read("configured_stations"))
     return warehouse.read("raw_observations").select(*OBSERVATION_FIELDS, "origin")

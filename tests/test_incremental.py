@@ -122,3 +122,13 @@ def test_a_refresh_shuffles_only_the_touched_stations(spark, warehouse, network)
         refresh_mart(warehouse, network.with_tables(raw_observations=warmer), touched)
     assert rows_of(warehouse.read("mart_daily_weather"), "tmax_c") == [(1.0,)] * 1199 + [(2.0,)]
     assert max(stages) < 100
+
+
+def test_a_merge_shuffles_only_the_delivered_series(spark, warehouse, network):
+    warehouse.table("raw_observations").replace(as_stored(network.read("raw_observations")))
+    lines = network.read("observation_lines")
+    with shuffled_rows(spark) as stages:
+        upsert_readings(warehouse, lines, network.stg_configured_stations)
+    merged = rows_of(warehouse.read("raw_observations"), "obs_value", "origin")
+    assert merged == [(10, "kept")] * 1199 + [(20, "updated")]
+    assert max(stages) < 400
