@@ -6,16 +6,15 @@ window; its own observations are not read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.functions.dates import month_of
 from skyledger.functions.measures import MEASURES
 from skyledger.jobs.narrate import narrate_from_template
 from skyledger.models import WeatherModels
 from skyledger.operators import enrichment, mart
-from skyledger.operators.joins import code_list, may_match
+from skyledger.operators.joins import code_list, may_match, sized_filter
 from skyledger.operators.staging import valid_readings
 from skyledger.schemas import MART_KEY, STATION_DAY
 from skyledger.session import materialize
@@ -41,24 +40,28 @@ def maintain_daily_mart(
     def save(batch: DataFrame, _batch_id: int) -> None:
         changed = materialize(_mart_of_batch(batch, models), "batch-days")
         months = table.months_of(changed)
-        stored, touched = table.read(months), may_match(changed, STATION_DAY, _FILTER_BITS)
-        merged = stored.where(touched).unionByName(changed).groupBy(MART_KEY).agg(*maxima)
-        by_month = merged.withColumn("month", month_of()).hint("rebalance", "month").drop("month")
-        table.replace_months(stored.where(~touched).unionByName(by_month), months, gather=False)
+        stored = table.read(months)
+        late = _not_after(stored)
+        touched = sized_filter(changed.where(late), STATION_DAY)
+        merged = stored.where(touched).unionByName(changed.where(late))
+        merged = merged.groupBy(MART_KEY).agg(*maxima).unionByName(changed.where(~late))
+        rows = stored.where(~touched).unionByName(table.gathered(merged))
+        table.replace_months(rows, months, gather=False)
 
     return for_each_batch(valid_readings(models.in_window(readings)), warehouse, "daily_mart", save)
 
 
+def _not_after(stored: DataFrame) -> Column:
+    """True up to the last date of `stored`. Rows of later dates cannot meet any of its rows."""
+    day = F.unix_date("observation_date")
+    (last,) = stored.agg(F.max(day)).first()
+    return F.lit(False) if last is None else day <= last
+
+
 def _mart_of_batch(batch: DataFrame, models: WeatherModels) -> DataFrame:
-    identities = models.int_target_stations.select("station_id", "city", "station_name").distinct()
-    scope = enrichment.attach_station(enrichment.covering_ranges(models.stg_inventory), identities)
-    return (
-        enrichment.match_inventory(models.in_scope(batch), scope)
-        .transform(enrichment.filter_inventory_years)
-        .transform(enrichment.normalize_units, models.read("element_metadata"))
-        .transform(enrichment.flag_validity)
-        .transform(mart.daily_weather, F.max("received_at").alias("last_received_at"))
-    )
+    readings, catalog = models.in_scope(batch), models.read("element_metadata")
+    measures = mart.daily_measures(readings, models.stg_inventory, catalog, with_arrival=True)
+    return mart.mart_rows(measures, models.int_target_stations)
 
 
 def pass_distinct_readings(readings: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -187,3 +187,16 @@ def test_a_late_batch_with_an_old_stamp_counts_and_shuffles_only_itself(
         catch_up()
     assert warehouse.read(table).count() == {"distinct_readings": 367}.get(table, 361)
     assert max(stages) <= 32
+
+
+def test_the_live_mart_shuffles_days_and_not_readings(spark, warehouse, models, tmp_path):
+    rows = [reading("XX1", day(0), "TMAX", n, received_at=at(n)) for n in range(201)]
+    rows.append(reading("XX1", day(0), "PRCP", 5, received_at=at(999)))
+    raw = spark.createDataFrame(rows, schemas.RAW_OBSERVATIONS)
+    raw.coalesce(1).write.mode("append").parquet(str(tmp_path))
+    with shuffled_rows(spark) as stages:
+        readings = arriving_readings(spark, str(tmp_path))
+        run_until_idle(weather.maintain_daily_mart(readings, warehouse, models))
+    columns = ["tmax_c", "precipitation_mm", "last_received_at"]
+    assert rows_of(warehouse.read("live_daily_weather"), *columns) == [(20.0, None, at(200))]
+    assert max(stages) < 20
