@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import tracemalloc
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -241,3 +242,18 @@ def test_a_finished_run_leaves_a_small_journal_and_no_backlog_to_search(warehous
     assert report.pending_after.inputFiles() == [] and report.pending_after.isEmpty()
     (entry,) = Path(warehouse.root, "call-journal").rglob("*.json*")
     assert entry.stat().st_size < len(warehouse.read("model_replies").first().reply) / 2
+
+
+def test_a_task_does_not_pile_up_its_replies(spark, tmp_path):
+    calls = iter(range(400))
+
+    def reports_its_memory(_records):
+        tracemalloc.start()
+        held, _ = tracemalloc.get_traced_memory()
+        if next(calls) == 399:
+            tracemalloc.stop()
+        return str(held).ljust(100_000)
+
+    model = model_that(reports_its_memory)
+    replies = generate_batches(numbered_requests(spark, 400), model, str(tmp_path))
+    assert replies.selectExpr("max(bigint(trim(reply)))").first()[0] < 15_000_000
