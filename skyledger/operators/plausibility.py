@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import tenths
 from skyledger.functions.rules import first_that_applies
 from skyledger.operators.relational import rows_per_rule
-from skyledger.operators.series import by_date, consecutive_runs, on_day, temperature_series
+from skyledger.operators.series import (
+    TEMPERATURE_SERIES,
+    by_date,
+    consecutive_runs,
+    on_day,
+    temperature_series,
+)
 from skyledger.schemas import STATION_DAY
 
 
@@ -27,13 +33,25 @@ def cross_measure_conflicts(days: DataFrame, warm_snow_c: float = 7.0) -> DataFr
 
 def stuck_sensor_streaks(days: DataFrame, min_days: int = 5) -> DataFrame:
     """Runs of consecutive days on which a station's high, or its low, did not change at all."""
+    candidates = _repeated_temperatures(days) if min_days > 1 else days
     return (
-        consecutive_runs(temperature_series(days), ["measure_name", "value_c"])
+        consecutive_runs(temperature_series(candidates), ["measure_name", "value_c"])
         .where(F.col("day_count") >= min_days)
         .select("station_id", "measure_name", "start_date", "end_date", "day_count", "value_c")
     )
 
 
+def _repeated_temperatures(days: DataFrame) -> DataFrame:
+    """Blank the highs and lows that equal neither adjacent day's: each is a run of its own."""
+
+    def if_repeated(measure: str) -> Column:
+        adjacent = [on_day(offset, measure, by_date()) for offset in (-1, 1)]
+        return F.when(F.col(measure).isin(adjacent), F.col(measure)).alias(measure)
+
+    measured = days.dropna(how="all", subset=TEMPERATURE_SERIES)
+    return measured.select(*STATION_DAY, *map(if_repeated, TEMPERATURE_SERIES))
+
+
 def temperature_spikes(days: DataFrame, jump_c: float = 15.0) -> DataFrame:
     """Highs and lows that lie at least `jump_c` above, or below, both adjacent days."""
     series = by_date("measure_name")

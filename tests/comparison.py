@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import json
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from pathlib import Path
 from tempfile import TemporaryDirectory
 
@@ -58,9 +58,14 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
             raise AssertionError(f"first difference in {name}: {got} instead of {wanted}")
 
 
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """A list that ends up with the rows shuffled by each stage in the block."""
+    return stage_totals(spark, "shuffle.write.recordsWritten")
+
+
 @contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
-    """A list that ends up with the rows shuffled by each stage in the block, from an event log."""
+def stage_totals(spark: SparkSession, metric: str) -> Iterator[list[int]]:
+    """A list that ends up with a task metric of each stage in the block, from an event log."""
     jvm, context, counts = spark._jvm, spark.sparkContext._jsc.sc(), []
     settings = jvm.org.apache.spark.SparkConf(False).set("spark.eventLog.compress", "false")
     with TemporaryDirectory() as folder:
@@ -79,4 +84,4 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     for event in map(json.loads, written.splitlines()):
         if event["Event"] == "SparkListenerStageCompleted":
             metrics = {m["Name"]: m["Value"] for m in event["Stage Info"]["Accumulables"]}
-            counts.append(metrics.get("internal.metrics.shuffle.write.recordsWritten", 0))
+            counts.append(metrics.get(f"internal.metrics.{metric}", 0))

@@ -8,13 +8,15 @@ import pytest
 
 from skyledger import schemas
 from skyledger.config import DateWindow
+from skyledger.functions.measures import MEASURES
 from skyledger.jobs.load import as_stored
 from skyledger.models import WeatherModels
+from skyledger.operators import plausibility
 from skyledger.operators.checks import REQUIRED_COLUMNS, check_not_null
 from skyledger.plans import climate, narratives, quality
 from skyledger.session import session_setting
 from tests.builders import day, inventory_line, reading, station_line, write_archive
-from tests.comparison import physical_plan, shuffled_rows
+from tests.comparison import physical_plan, shuffled_rows, stage_totals
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 PER_STATION_QUERIES = [
@@ -114,3 +116,23 @@ def test_replies_are_parsed_once_and_judged_without_a_shuffle(spark, small_dir):
     plan = physical_plan(narratives.rejected_model_replies(spark, small_dir))
     assert plan.count("from_json") == 1
     assert "Exchange" not in plan
+
+
+def memory_per_further_day(spark, operator) -> float:
+    """The bytes by which one task's memory grows per station-day, if no value repeats."""
+
+    def peak(count: int) -> int:
+        days = spark.range(count, numPartitions=1).selectExpr(
+            "string(id div 500) AS station_id",
+            "date_add(DATE '2024-01-01', int(id % 500)) AS observation_date",
+            *(f"id % 500 / 10 AS {measure}" for measure in MEASURES),
+        )
+        with stage_totals(spark, "peakExecutionMemory") as stages:
+            operator(days).collect()
+        return max(stages)
+
+    return (peak(330_000) - peak(30_000)) / 300_000
+
+
+def test_streaks_hold_no_state_for_days_that_repeat_nothing(spark):
+    assert memory_per_further_day(spark, plausibility.stuck_sensor_streaks) < 200
