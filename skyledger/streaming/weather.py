@@ -6,23 +6,26 @@ window; its own observations are not read.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.functions.dates import month_of
 from skyledger.functions.measures import MEASURES
 from skyledger.jobs.narrate import narrate_from_template
 from skyledger.models import WeatherModels
 from skyledger.operators import enrichment, mart
-from skyledger.operators.joins import code_list, may_match, sized_filter
+from skyledger.operators.joins import code_list, sized_filter
+from skyledger.operators.relational import first_per_group
 from skyledger.operators.staging import valid_readings
 from skyledger.schemas import MART_KEY, STATION_DAY
 from skyledger.session import materialize
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.feed import for_each_batch
 
-# The size of the filter on a batch's keys: a batch of 80,000 lets 1% of the other rows through.
-_FILTER_BITS = 2**23
+_READINGS_PER_PIECE = 500_000
 
 
 def maintain_daily_mart(
@@ -69,15 +72,25 @@ def pass_distinct_readings(readings: DataFrame, warehouse: Warehouse) -> DataStr
 
     The table itself is the memory of what was seen, so a resend is recognised however late it is.
     Only the months that a batch touches are scanned, and only its own readings in them shuffled.
+    That one shuffle is by pieces of months, so it also gathers the rows for their files.
     """
     table = warehouse.table("distinct_readings").ensure()
 
     def save(batch: DataFrame, _batch_id: int) -> None:
-        resent = may_match(batch, batch.columns, _FILTER_BITS)
-        seen = table.read(table.months_of(batch)).where(resent).withColumn("seen", F.lit(True))
+        sizes = dict(batch.groupBy(month_of()).count().collect())
+        if not sizes:
+            return
+        stored = table.read(sizes)
+        resent = sized_filter(batch.where(_not_after(stored)), batch.columns)
+        seen = stored.where(resent).withColumn("seen", F.lit(True))
+        counts = [math.ceil(size / _READINGS_PER_PIECE) for size in sizes.values()]
+        months = F.lit([month.isoformat() for month in sizes]).cast("array<date>")
+        pieces = F.map_from_arrays(months, F.lit(counts))[month_of()]
+        place = {"month": month_of(), "piece": F.pmod(F.xxhash64(*batch.columns), pieces)}
         both = batch.withColumn("seen", F.lit(False)).unionByName(seen)
-        distinct = both.groupBy(batch.columns).agg(F.bool_or("seen").alias("seen"))
-        table.append(distinct.where(~F.col("seen")))
+        both = both.withColumns(place).repartition(*place)
+        distinct = first_per_group(both, [*batch.columns, *place], [F.desc("seen")])
+        table.append(distinct.where(~F.col("seen")), gather=False)
 
     return for_each_batch(readings.drop("received_at"), warehouse, "distinct_readings", save)
 

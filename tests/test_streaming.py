@@ -200,3 +200,15 @@ def test_the_live_mart_shuffles_days_and_not_readings(spark, warehouse, models,
     columns = ["tmax_c", "precipitation_mm", "last_received_at"]
     assert rows_of(warehouse.read("live_daily_weather"), *columns) == [(20.0, None, at(200))]
     assert max(stages) < 20
+
+
+def test_distinct_readings_are_shuffled_once(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(weather, "_READINGS_PER_PIECE", 50, raising=False)
+    rows = [reading("XX1", day(n % 60), "TMAX", n) for n in range(600)]
+    raw = spark.createDataFrame(rows + rows[:10], schemas.RAW_OBSERVATIONS)
+    raw.coalesce(1).write.mode("append").parquet(str(tmp_path))
+    with shuffled_rows(spark) as stages:
+        readings = arriving_readings(spark, str(tmp_path))
+        run_until_idle(weather.pass_distinct_readings(readings, warehouse))
+    assert rows_of(warehouse.read("distinct_readings"), "raw_value") == [(n,) for n in range(600)]
+    assert sum(stages) < 700
