@@ -30,7 +30,7 @@ from tests.builders import (
     station_line,
     write_archive,
 )
-from tests.comparison import run_partial_sql
+from tests.comparison import physical_plan, run_partial_sql
 from tests.interruptions import stopped_before_changing
 
 
@@ -257,3 +257,10 @@ def test_a_task_does_not_pile_up_its_replies(spark, tmp_path):
     model = model_that(reports_its_memory)
     replies = generate_batches(numbered_requests(spark, 400), model, str(tmp_path))
     assert replies.selectExpr("max(bigint(trim(reply)))").first()[0] < 15_000_000
+
+
+def test_a_request_gathers_each_key_once(days):
+    prompts = build_prompts(assign_batches(days, 10))
+    gathered = re.search(r"partial_collect_list\(.*", physical_plan(prompts))[0]
+    assert gathered.count("station_id#") == 1
+    assert prompts.first().requested == [("Alpha", "XX1", day(n)) for n in range(25, 35)]
