@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import plausible_temperature
 from skyledger.learning.linear import fit_weights, weighted_sum
-from skyledger.operators.joins import salted_join
+from skyledger.operators.joins import salted_join, sized_filter
 from skyledger.operators.series import by_date, on_day
 from skyledger.schemas import STATION_DAY
 from skyledger.session import materialize
@@ -20,6 +20,7 @@ _EXAMPLE = [*STATION_DAY, "element", "raw_value"]
 _SHOWN = [*_EXAMPLE, "is_flagged"]
 _ELEMENTS = ["TMAX", "TMIN"]
 _DEPARTURES_C = (5, 8, 11, 15)
+_DAYS_AROUND = 3
 
 
 def suspect_examples(readings: DataFrame) -> DataFrame:
@@ -45,18 +46,41 @@ def suspect_examples(readings: DataFrame) -> DataFrame:
         **{f"leaps_{limit}c": leap > limit * 10 for limit in _DEPARTURES_C},
     }
     return (
-        salted_join(examples, _daily_context(examples), STATION_DAY, ["element", "raw_value"])
+        _with_context(examples)
         .withColumn("own", F.when(is_high, F.col("TMAX")).otherwise(F.col("TMIN")))
         .withColumn("other", F.when(is_high, F.col("TMIN.today")).otherwise(F.col("TMAX.today")))
         .select(*_SHOWN, *(F.when(f, 1).otherwise(0).alias(name) for name, f in features.items()))
     )
 
 
+def _is_plausible() -> Column:
+    return plausible_temperature(F.col("raw_value") / 10)
+
+
+def _with_context(examples: DataFrame) -> DataFrame:
+    """Each example beside the context of its day.
+
+    A day can have only so many plausible values, so these travel with it and need no join. The
+    others have no such limit, and are joined to a context made from just the days around them.
+    """
+    usual = _daily_context(examples.where(_is_plausible()).repartition("station_id"))
+    usual = usual.select(*STATION_DAY, *_ELEMENTS, F.inline("plausible"))
+
+    odd, day = examples.where(~_is_plausible()), F.col("observation_date")
+    week = F.explode(F.array(*(day + n for n in range(-_DAYS_AROUND, _DAYS_AROUND + 1))))
+    around = examples.where(sized_filter(odd.withColumn("observation_date", week), STATION_DAY))
+    context = _daily_context(around).drop("plausible")
+    return usual.unionByName(salted_join(odd, context, STATION_DAY, ["element", "raw_value"]))
+
+
 def _daily_context(examples: DataFrame) -> DataFrame:
-    """Per station-day and element: its level that day, on the adjacent days, and in the week."""
+    """Per station-day and element: its level that day, on the adjacent days, and in the week.
+
+    `plausible` lists the examples that the day's levels are made of.
+    """
     days = by_date()
-    week = days.rangeBetween(-3, 3)
-    plausible = plausible_temperature(F.col("raw_value") / 10)
+    week = days.rangeBetween(-_DAYS_AROUND, _DAYS_AROUND)
+    plausible = _is_plausible()
 
     def level(element: str) -> Column:
         return F.avg(F.when(plausible & (F.col("element") == element), F.col("raw_value")))
@@ -73,8 +97,11 @@ def _daily_context(examples: DataFrame) -> DataFrame:
             rest_of_week.alias("surrounding"),
         )
 
-    levels = examples.groupBy(STATION_DAY).agg(*(level(e).alias(e) for e in _ELEMENTS))
-    return levels.select(*STATION_DAY, *(context(e).alias(e) for e in _ELEMENTS))
+    listed = F.collect_list(F.when(plausible, F.struct("element", "raw_value", "is_flagged")))
+    levels = examples.groupBy(STATION_DAY).agg(
+        listed.alias("plausible"), *(level(e).alias(e) for e in _ELEMENTS)
+    )
+    return levels.select(*STATION_DAY, "plausible", *(context(e).alias(e) for e in _ELEMENTS))
 
 
 def fit_suspect_model(examples: DataFrame, model_path: str) -> None:

@@ -10,12 +10,13 @@ from skyledger import schemas
 from skyledger.config import DateWindow
 from skyledger.functions.measures import MEASURES
 from skyledger.jobs.load import as_stored
+from skyledger.learning.suspects import suspect_examples
 from skyledger.models import WeatherModels
 from skyledger.operators import plausibility
 from skyledger.operators.checks import REQUIRED_COLUMNS, check_not_null
 from skyledger.plans import climate, narratives, quality
 from skyledger.session import session_setting
-from tests.builders import day, inventory_line, reading, station_line, write_archive
+from tests.builders import day, inventory_line, reading, rows_of, station_line, write_archive
 from tests.comparison import physical_plan, shuffled_rows, stage_totals
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -136,3 +137,14 @@ def memory_per_further_day(spark, operator) -> float:
 
 def test_streaks_hold_no_state_for_days_that_repeat_nothing(spark):
     assert memory_per_further_day(spark, plausibility.stuck_sensor_streaks) < 200
+
+
+def test_suspect_examples_shuffle_each_reading_twice(spark, tmp_path):
+    rows = [reading("XX1", day(n), e, 100) for n in range(500) for e in ("TMAX", "TMIN")]
+    rows.append(reading("XX1", day(502), "TMAX", 999))
+    folder = write_archive(tmp_path, raw_observations=rows)
+    with shuffled_rows(spark) as stages:
+        examples = suspect_examples(WeatherModels.from_archive(spark, folder).readings)
+        found = rows_of(examples, "raw_value", "impossible", "departs_15c")
+    assert found == [(100, 0, 0)] * 1000 + [(999, 1, 1)]
+    assert sum(stages) < 2200
