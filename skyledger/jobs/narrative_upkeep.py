@@ -41,10 +41,8 @@ def publish_daily_reports(
     days = materialize(models.station_days, "station-days")
     checked = reports.check_candidates(narratives, days, models.int_target_stations)
     checked = materialize(checked, "checked-narratives")
-    warehouse.replace_all(
-        {
-            "withheld_narratives": checked.where("size(reasons) > 0"),
-            "daily_reports": reports.daily_reports(days, checked),
-        }
-    )
+    # The texts make up most of a report, so they are written by the tasks that made them.
+    staged = warehouse.table("daily_reports").stage_in_place(reports.daily_reports(days, checked))
+    withheld = checked.where("size(reasons) > 0")
+    warehouse.replace_all({"withheld_narratives": withheld}, daily_reports=staged)
     return warehouse.read("daily_reports")

@@ -11,14 +11,15 @@ from skyledger.functions.rules import first_that_applies
 from skyledger.narration.claims import claims_in, is_supported
 from skyledger.narration.review import broken_text_rules
 from skyledger.narration.template import TEMPLATE_MODEL_NAME, template_text
-from skyledger.operators.joins import join_per_station, salted_join, shuffled
+from skyledger.operators.joins import join_per_station, salted_join, shuffled, sized_filter
 from skyledger.schemas import STATION_DAY
 
 
 def check_candidates(narratives: DataFrame, days: DataFrame, targets: DataFrame) -> DataFrame:
     """The narratives of real station-days, each with the list of `reasons` to withhold it."""
     cities = targets.groupBy("station_id").agg(F.collect_set("city").alias("cities"))
-    facts = join_per_station(days.select(*STATION_DAY, *MEASURES), cities)
+    narrated = days.where(sized_filter(narratives, STATION_DAY))
+    facts = join_per_station(narrated.select(*STATION_DAY, *MEASURES), cities)
     faults = {
         "unsupported": F.exists(claims_in(F.col("narrative")), lambda claim: ~is_supported(claim)),
         **broken_text_rules(),

@@ -148,3 +148,22 @@ def test_suspect_examples_shuffle_each_reading_twice(spark, tmp_path):
         found = rows_of(examples, "raw_value", "impossible", "departs_15c")
     assert found == [(100, 0, 0)] * 1000 + [(999, 1, 1)]
     assert sum(stages) < 2200
+
+
+@pytest.fixture
+def unnarrated_dir(spark, tmp_path) -> str:
+    """One station with 600 days of highs and no narrative."""
+    return write_archive(
+        tmp_path,
+        configured_stations=[("Alpha", "XX1")],
+        station_lines=[station_line("XX1")],
+        inventory_lines=[inventory_line("XX1", "TMAX")],
+        raw_observations=[reading("XX1", day(n), "TMAX", n) for n in range(600)],
+    )
+
+
+def test_reports_shuffle_the_days_at_most_once_after_the_mart(spark, unnarrated_dir):
+    with shuffled_rows(spark) as stages:
+        reports = narratives.checked_daily_reports(spark, unnarrated_dir)
+    assert rows_of(reports, "origin") == [("filled",)] * 600
+    assert stages.count(600) <= 3
