@@ -167,3 +167,11 @@ def test_reports_shuffle_the_days_at_most_once_after_the_mart(spark, unnarrated_
         reports = narratives.checked_daily_reports(spark, unnarrated_dir)
     assert rows_of(reports, "origin") == [("filled",)] * 600
     assert stages.count(600) <= 3
+
+
+def test_new_narratives_are_stored_without_another_shuffle(spark, unnarrated_dir):
+    with shuffled_rows(spark) as stages:
+        appended = narratives.narrate_pending_days(spark, unnarrated_dir)
+    assert appended.count() == 600
+    # The last rows to be shuffled are the six requests.
+    assert [count for count in stages if count][-1] == 6
