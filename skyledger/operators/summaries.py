@@ -16,7 +16,7 @@ from skyledger.functions.measures import (
 from skyledger.functions.rules import first_that_applies
 from skyledger.functions.text import country_code
 from skyledger.operators.joins import code_list, join_per_station
-from skyledger.operators.relational import first_per_group, stack_values, top_per_group
+from skyledger.operators.relational import top_per_group
 from skyledger.operators.series import WET_DAY_MM
 from skyledger.schemas import CITY_DAY, STATION_DAY
 
@@ -133,20 +133,31 @@ def station_records(history: DataFrame) -> DataFrame:
         "deepest_snow": _unless_negative("snow_depth_mm"),
         "strongest_wind": _unless_negative("avg_wind_speed_ms"),
     }
-    record = ["station_id", "record_name"]
-    values = (
-        stack_values(history, STATION_DAY, contenders, "record_name", "record_value")
-        .groupBy(*record, "record_value")
-        .agg(
-            F.min("observation_date").alias("first_date"),
-            F.max("observation_date").alias("last_date"),
-            F.count("*").cast("int").alias("times_reached"),
+
+    def extreme(name: str) -> Column:
+        best = F.min(name) if name == "lowest_tmin" else F.max(name)
+        return best.over(Window.partitionBy("station_id")).alias(f"{name}_record")
+
+    def record(name: str) -> Column:
+        reached_on = F.when(F.col(name) == F.col(f"{name}_record"), F.col("observation_date"))
+        return F.struct(
+            F.lit(name).alias("record_name"),
+            F.max(f"{name}_record").alias("record_value"),
+            F.min(reached_on).alias("first_date"),
+            F.max(reached_on).alias("last_date"),
+            F.count(reached_on).cast("int").alias("times_reached"),
+            F.count(name).cast("int").alias("days_compared"),
         )
+
+    # The days stay one row each and are sorted once. The tally then has one entry per station.
+    return (
+        history.select(*STATION_DAY, *(value.alias(name) for name, value in contenders.items()))
+        .select("*", *map(extreme, contenders))
+        .groupBy("station_id")
+        .agg(F.array(*map(record, contenders)).alias("records"))
+        .select("station_id", F.inline("records"))
+        .where(F.col("days_compared") > 0)
     )
-    compared = F.sum("times_reached").over(Window.partitionBy(record)).cast("int")
-    value = F.col("record_value")
-    extreme_first = F.when(F.col("record_name") == "lowest_tmin", value).otherwise(-value)
-    return first_per_group(values.withColumn("days_compared", compared), record, [extreme_first])
 
 
 def snow_season_summary(history: DataFrame, sites: DataFrame, cover_mm: float = 10.0) -> DataFrame:

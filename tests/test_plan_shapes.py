@@ -12,7 +12,7 @@ from skyledger.functions.measures import MEASURES
 from skyledger.jobs.load import as_stored
 from skyledger.learning.suspects import suspect_examples
 from skyledger.models import WeatherModels
-from skyledger.operators import plausibility
+from skyledger.operators import plausibility, summaries
 from skyledger.operators.checks import REQUIRED_COLUMNS, check_not_null
 from skyledger.plans import climate, narratives, quality
 from skyledger.session import session_setting
@@ -175,3 +175,7 @@ def test_new_narratives_are_stored_without_another_shuffle(spark, unnarrated_dir
     assert appended.count() == 600
     # The last rows to be shuffled are the six requests.
     assert [count for count in stages if count][-1] == 6
+
+
+def test_records_hold_no_state_for_values_that_set_none(spark):
+    assert memory_per_further_day(spark, summaries.station_records) < 200
