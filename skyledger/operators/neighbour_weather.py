@@ -5,8 +5,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.functions.dates import month_of
 from skyledger.functions.measures import plausible_temperature, tenths
@@ -22,18 +26,66 @@ _STATION_MONTH = ["station_id", "month"]
 
 
 def paired_days(series: DataFrame, value: str, neighbours: DataFrame) -> DataFrame:
-    """Each day of `series` once per neighbour that has a `value` that day, as `neighbour_value`."""
-    months = _packed_by_month(series)
-    theirs = F.try_element_at("their_days", F.col("observation_date"))
+    """Each day's `value` once per neighbour that has one that day, as `neighbour_value`.
+
+    `value` is a measure or a struct of measures. A station's month is shuffled once per neighbour,
+    so it travels as two-byte tenths wherever they give back the very same numbers.
+    """
+    kind = series.schema[value].dataType
+    fields = kind.names if isinstance(kind, StructType) else []
+    measures = [F.col(value)[field] for field in fields] or [F.col(value)]
+    months = _packed_in_tenths(series, value, measures)
+
+    def value_at(packed: Column, place: Column) -> Column:
+        parts = [F.get(packed[f"tenths_{n}"], place) * 0.1 for n in range(len(measures))]
+        rebuilt = (F.struct(*parts) if fields else parts[0]).cast(kind)
+        fits, exact = F.get(packed["fits"], place), F.get(packed["exact"], place)
+        return F.when(fits, rebuilt).otherwise(exact)
+
+    theirs = months.toDF("neighbour_id", "month", "theirs")
+    their_place = F.array_position("theirs.days", F.col("day")).cast("int") - 1
     return (
-        _meet_neighbours(months, months, value, neighbours)
-        .select("station_id", "neighbour_id", "their_days", F.inline("days"))
-        .transform(computed_once, neighbour_value=theirs)
+        months.join(shuffled(neighbours.select("station_id", "neighbour_id")), "station_id")
+        .join(shuffled(theirs), ["neighbour_id", "month"])
+        .select("*", F.posexplode("packed.days").alias("place", "day"))
+        .where(their_place >= 0)
+        .select(
+            "station_id",
+            "neighbour_id",
+            F.date_add("month", "day").alias("observation_date"),
+            value_at(F.col("packed"), F.col("place")).alias(value),
+            value_at(F.col("theirs"), their_place).alias("neighbour_value"),
+        )
         .where(F.col("neighbour_value").isNotNull())
-        .drop("their_days")
     )
 
 
+def _packed_in_tenths(series: DataFrame, value: str, measures: list[Column]) -> DataFrame:
+    """Per station and month, `packed` arrays: its `days` from 0, and each measure's `tenths_<n>`.
+
+    `fits` tells the values that these restore. The others are kept as they are, in `exact`.
+    """
+    whole = [tenths(measure).try_cast("smallint") for measure in measures]
+    restored = (measure.eqNullSafe(number * 0.1) for measure, number in zip(measures, whole))
+    fits = reduce(and_, restored, F.col(value).isNotNull())
+    names = [f"tenths_{n}" for n in range(len(measures))]
+    entry = F.struct(
+        (F.dayofmonth("observation_date") - 1).cast("tinyint").alias("days"),
+        *(number.alias(name) for number, name in zip(whole, names)),
+        fits.alias("fits"),
+        F.when(~fits, F.col(value)).alias("exact"),
+    )
+    months = series.groupBy("station_id", month_of().alias("month")).agg(
+        F.sort_array(F.collect_list(entry)).alias("entries"),
+        F.bool_and(fits).alias("all_fit"),
+    )
+    packed = F.struct(
+        *(F.col("entries")[name].alias(name) for name in ["days", *names, "fits"]),
+        F.when(~F.col("all_fit"), F.col("entries.exact")).alias("exact"),
+    )
+    return materialize(months.select(*_STATION_MONTH, packed.alias("packed")), "station-months")
+
+
 def beside_neighbours(series: DataFrame, value: str, neighbours: DataFrame) -> DataFrame:
     """Add to each day of `series` an array `nearby`: its neighbours' `value` and `distance_m`."""
     months = _packed_by_month(series)

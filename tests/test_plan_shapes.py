@@ -14,6 +14,7 @@ from skyledger.learning.suspects import suspect_examples
 from skyledger.models import WeatherModels
 from skyledger.operators import plausibility, summaries
 from skyledger.operators.checks import REQUIRED_COLUMNS, check_not_null
+from skyledger.operators.neighbour_weather import paired_days
 from skyledger.plans import climate, narratives, quality
 from skyledger.session import session_setting
 from tests.builders import day, inventory_line, reading, rows_of, station_line, write_archive
@@ -179,3 +180,22 @@ def test_new_narratives_are_stored_without_another_shuffle(spark, unnarrated_dir
 
 def test_records_hold_no_state_for_values_that_set_none(spark):
     assert memory_per_further_day(spark, summaries.station_records) < 200
+
+
+def test_paired_days_travel_in_few_bytes_and_arrive_exact(spark):
+    series = spark.range(11 * 1500).selectExpr(
+        "string(id div 1500) AS station_id",
+        "date_add(DATE '2020-01-01', int(id % 1500)) AS observation_date",
+        "CASE id WHEN 7 THEN pi() WHEN 40 THEN 1e9 WHEN 70 THEN NULL"
+        " ELSE pmod(hash(id), 600) * 0.1D END AS value",
+    )
+    series = series.where("hash(station_id, observation_date) % 50 != 0")
+    ids = series.select("station_id").distinct()
+    neighbours = ids.crossJoin(ids.toDF("neighbour_id")).where("station_id != neighbour_id")
+    with stage_totals(spark, "shuffle.write.bytesWritten") as stages:
+        paired = paired_days(series, "value", neighbours)
+        found = rows_of(paired)
+    theirs = series.dropna().toDF("neighbour_id", "observation_date", "neighbour_value")
+    plain = series.join(neighbours, "station_id").join(theirs, ["neighbour_id", "observation_date"])
+    assert found == rows_of(plain, *paired.columns)
+    assert max(stages) < 3 * len(found)
