@@ -163,12 +163,17 @@ def monthly_completeness(
 def conflicting_readings(received_readings: DataFrame) -> DataFrame:
     """Days with different valid values for one element, and whether the largest is the latest.
 
-    Resends collapse inside the one scan, which leaves a row for each value of a key.
+    Nearly every key has one reading, so tallying before the shuffle would only fill the memory.
+    The readings are shuffled once, and only those of disputed keys are tallied.
     """
     key = ["station_id", "observation_date", "element"]
+    same_key = Window.partitionBy(key)
+    is_disputed = F.min("raw_value").over(same_key) < F.max("raw_value").over(same_key)
     values = (
         valid_readings(received_readings)
         .dropna(subset=["element", "raw_value"])
+        .withColumn("is_disputed", is_disputed)
+        .where("is_disputed")
         .groupBy(*key, "raw_value")
         .agg(F.count("*").alias("copies"), F.max("received_at").alias("last_received_at"))
     )
@@ -179,8 +184,7 @@ def conflicting_readings(received_readings: DataFrame) -> DataFrame:
         F.max("raw_value").alias("max_value"),
         F.max(F.struct("last_received_at", "raw_value"))["raw_value"].alias("latest_value"),
     )
-    disputed = summary.where(F.col("value_count") > 1)
-    return disputed.withColumn("latest_differs", F.col("latest_value") < F.col("max_value"))
+    return summary.withColumn("latest_differs", F.col("latest_value") < F.col("max_value"))
 
 
 def quality_flag_summary(readings: DataFrame, flags: DataFrame) -> DataFrame:

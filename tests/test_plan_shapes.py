@@ -199,3 +199,13 @@ def test_paired_days_travel_in_few_bytes_and_arrive_exact(spark):
     plain = series.join(neighbours, "station_id").join(theirs, ["neighbour_id", "observation_date"])
     assert found == rows_of(plain, *paired.columns)
     assert max(stages) < 3 * len(found)
+
+
+def test_conflicts_take_one_shuffle(spark, tmp_path):
+    rows = [reading("XX1", day(n), "TMAX", 1) for n in range(100)]
+    rows += [reading("XX1", day(0), "TMAX", 2), reading("XX1", day(1), "TMAX", 1)]
+    folder = write_archive(tmp_path, raw_observations=rows)
+    with shuffled_rows(spark) as stages:
+        found = rows_of(quality.conflicting_readings(spark, folder))
+    assert found == [("XX1", day(0), "TMAX", 2, 2, 1, 2, 2, False)]
+    assert sum(stages) == len(rows)
