@@ -42,11 +42,12 @@ def paired_days(series: DataFrame, value: str, neighbours: DataFrame) -> DataFra
         fits, exact = F.get(packed["fits"], place), F.get(packed["exact"], place)
         return F.when(fits, rebuilt).otherwise(exact)
 
+    # Hashing the single months spares the sort, and the spill, of all the copies that meet them.
     theirs = months.toDF("neighbour_id", "month", "theirs")
     their_place = F.array_position("theirs.days", F.col("day")).cast("int") - 1
     return (
         months.join(shuffled(neighbours.select("station_id", "neighbour_id")), "station_id")
-        .join(shuffled(theirs), ["neighbour_id", "month"])
+        .join(theirs.hint("shuffle_hash"), ["neighbour_id", "month"])
         .select("*", F.posexplode("packed.days").alias("place", "day"))
         .where(their_place >= 0)
         .select(

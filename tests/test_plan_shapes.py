@@ -209,3 +209,11 @@ def test_conflicts_take_one_shuffle(spark, tmp_path):
         found = rows_of(quality.conflicting_readings(spark, folder))
     assert found == [("XX1", day(0), "TMAX", 2, 2, 1, 2, 2, False)]
     assert sum(stages) == len(rows)
+
+
+def test_the_copies_of_paired_months_are_not_sorted(spark):
+    columns = "station_id string, observation_date date, value double"
+    series = spark.createDataFrame([("XX1", day(0), 1.0), ("XX2", day(0), 2.0)], columns)
+    neighbours = spark.createDataFrame([("XX1", "XX2")], "station_id string, neighbour_id string")
+    plan = physical_plan(paired_days(series, "value", neighbours))
+    assert re.search(r"\w+Join.*", plan)[0].startswith("ShuffledHashJoin Inner BuildRight")
